@@ -1,0 +1,29 @@
+"""The jobs that the library offers, found by their signature."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+_JOB_PACKAGES = ("cardmill.plans", "cardmill.streaming")
+
+
+def all_jobs() -> dict[str, Job]:
+    """By name, every public function of the job packages whose first arguments are `spark` and `data_dir`."""
+    jobs = {}
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            jobs |= {name: member for name, member in vars(module).items() if _is_job(member, found.name)}
+    return jobs
+
+
+def _is_job(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters
+    return [name for name, given in parameters.items() if given.default is given.empty] == ["spark", "data_dir"]

@@ -1 +1 @@
-"""Column expressions. Each takes column names, or SQL expressions, and runs inside the JVM."""
+"""Column expressions built from Spark's own functions, so all of them run inside the JVM."""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardmill.functions.sql_text import literal, one_of
+from cardmill.functions.numbers import ColumnOrName, as_column
 
 
 class MerchantRule(NamedTuple):
@@ -50,41 +50,40 @@ STATUS_FLAGS = {
 CHANNELS = {"web": "W", "mobile": "M", "call": "C"}
 
 
-def card_type(business_code: str = "business_code") -> Column:
+def card_type(business_code: ColumnOrName = "business_code") -> Column:
     """'YC' for a business code that starts with a capital Z; 'CR' for any other, null included."""
-    return F.expr(f"IF(startswith({business_code}, 'Z'), 'YC', 'CR')")
+    return F.when(as_column(business_code).startswith("Z"), "YC").otherwise("CR")
 
 
-def merchant_group(code: str = "merchant_code", rules: Sequence[MerchantRule] = MERCHANT_RULES) -> Column:
+def merchant_group(
+    code: ColumnOrName = "merchant_code", rules: Sequence[MerchantRule] = MERCHANT_RULES
+) -> Column:
     """The group of the first rule that covers the code, or 'other'."""
-    branches = []
+    code = as_column(code)
+    group = F.when(code.isNull(), OTHER)
     for rule in rules:
-        tests = [f"({code} >= {literal(low)} AND {code} <= {literal(high)})" for low, high in rule.ranges]
-        tests.append(one_of(code, rule.codes))
-        branches.append(f"WHEN {' OR '.join(tests)} THEN {literal(rule.group)}")
-    return F.expr(f"CASE {' '.join(branches)} ELSE '{OTHER}' END")
+        is_covered = code.isin(*rule.codes)
+        for low, high in rule.ranges:
+            is_covered |= code.between(low, high)
+        group = group.when(is_covered, rule.group)
+    return group.otherwise(OTHER)
 
 
-def payment_status_flags(history: str = "pay_history_all") -> dict[str, Column]:
+def payment_status_flags(history: ColumnOrName = "pay_history_all") -> dict[str, Column]:
     """Five 0/1 flags from the newest character of a status history; all 0 for an unknown one."""
-    newest = f"substr({history}, 1, 1)"
-    return {flag: F.expr(f"IF({one_of(newest, states)}, 1, 0)") for flag, states in STATUS_FLAGS.items()}
+    newest = F.substring(history, 1, 1)
+    return {flag: _flag(newest.isin(*states)) for flag, states in STATUS_FLAGS.items()}
 
 
-def payment_state(history: str = "pay_history_all") -> Column:
-    """The newest character of a status history, or 'other' if it is no payment state."""
-    newest = f"substr({history}, 1, 1)"
-    return F.expr(f"IF({one_of(newest, PAYMENT_STATES)}, {newest}, '{OTHER}')")
-
-
-def channel_flags(channel: str = "channel") -> dict[str, Column]:
+def channel_flags(channel: ColumnOrName = "channel") -> dict[str, Column]:
     """A 0/1 flag for each promotion channel, whose letter may come in either case."""
-    return {
-        name: F.expr(f"IF({one_of(channel, [letter, letter.lower()])}, 1, 0)")
-        for name, letter in CHANNELS.items()
-    }
+    return {name: _flag(as_column(channel).isin(letter, letter.lower())) for name, letter in CHANNELS.items()}
 
 
-def is_limit_increase(log_type: str = "log_type") -> Column:
+def is_limit_increase(log_type: ColumnOrName = "log_type") -> Column:
     """Whether a log type mentions 'increase' in any case; false for null."""
-    return F.expr(f"coalesce({log_type} RLIKE '(?i)increase', false)")
+    return F.coalesce(as_column(log_type).rlike("(?i)increase"), F.lit(False))
+
+
+def _flag(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

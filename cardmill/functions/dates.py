@@ -7,91 +7,104 @@ depends on the session's time zone. A `month` argument is a month index (see `ca
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardmill.functions.numbers import ColumnOrName, as_column
+
 DUE_DAY = 10
 SECONDS_PER_DAY = 86_400
 
 
-def packed_date(number: str) -> Column:
-    """The date in an eight-digit integer yyyyMMdd."""
-    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"int({number} % 100)"
-    return F.expr(f"""
-        CASE WHEN {number} >= 10000101 AND {number} <= 99991231 AND {month} >= 1 AND {month} <= 12 THEN
-            CASE WHEN {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
-                 THEN make_date({year}, {month}, {day}) END
-        END""")
+def packed_date(number: ColumnOrName) -> Column:
+    """The date in an eight-digit integer yyyyMMdd. Arithmetic is several times faster than a text parser."""
+    number = as_column(number)
+    year, month, day = _three_fields(number)
+    day_exists = (day >= 1) & ((day <= 28) | (day <= F.day(F.last_day(F.make_date(year, month, F.lit(1))))))
+    month_exists = number.between(10000101, 99991231) & month.between(1, 12)
+    return F.when(month_exists, F.when(day_exists, F.make_date(year, month, day)))
 
 
-def text_date(text: str) -> Column:
+def text_date(text: ColumnOrName) -> Column:
     """The date in a text of exactly eight digits yyyyMMdd; the marker '0' for "never" gives null."""
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return F.expr(f"IF({_is_digits(text, 8)} AND {text} >= '0001', try_cast({dashed} AS DATE), NULL)")
+    text = as_column(text)
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
-def packed_time(number: str) -> Column:
+def packed_time(number: ColumnOrName) -> Column:
     """Seconds since midnight in an integer HHmmss."""
-    hour, minute, second = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
-    is_valid = f"{number} >= 0 AND {hour} < 24 AND {minute} < 60 AND {second} < 60"
-    return F.expr(f"IF({is_valid}, ({hour}) * 3600 + ({minute}) * 60 + {second}, NULL)")
+    number = as_column(number)
+    hour, minute, second = _three_fields(number)
+    is_valid = number.between(0, 235959) & (minute < 60) & (second < 60)
+    return F.when(is_valid, hour * 3600 + minute * 60 + second)
 
 
-def text_time(text: str) -> Column:
+def text_time(text: ColumnOrName) -> Column:
     """Seconds since midnight in a text of exactly six digits HHmmss."""
-    return packed_time(f"IF({_is_digits(text, 6)}, try_cast({text} AS INT), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(r"\A[0-9]{6}\z"), packed_time(text.try_cast("int")))
+
+
+def instant(date: ColumnOrName, seconds_since_midnight: Column) -> Column:
+    """A day and a time of day as one count of seconds, free of any time zone."""
+    return F.unix_date(date).cast("bigint") * SECONDS_PER_DAY + seconds_since_midnight
 
 
-def parse_month(label: str) -> Column:
+def parse_month(label: ColumnOrName) -> Column:
     """The month index of six digits yyyyMM, stored as text or as an integer."""
-    text, number = f"CAST({label} AS STRING)", f"try_cast({label} AS INT)"
-    is_valid = f"length({text}) = 6 AND {text} RLIKE '^[0-9]{{4}}(0[1-9]|1[0-2])'"
-    return F.expr(f"IF({is_valid}, int({number} div 100) * 12 + {number} % 100 - 1, NULL)")
+    label = as_column(label)
+    number = label.try_cast("int")
+    is_valid = label.cast("string").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")
+    return F.when(is_valid, _quotient(number, 100) * 12 + number % 100 - 1)
 
 
-def month_of(date: str) -> Column:
+def month_of(date: ColumnOrName) -> Column:
     """The month index of a date."""
-    return F.expr(_month_index(date))
+    return F.year(date) * 12 + F.month(date) - 1
 
 
-def utc_month_of(timestamp: str) -> Column:
-    """The month index of an instant, by the UTC calendar."""
-    return month_of(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))")
+def utc_month_of(timestamp: ColumnOrName) -> Column:
+    """The month index of a timestamp, by the UTC calendar."""
+    return month_of(F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int")))
 
 
-def month_label(month: str = "month") -> Column:
+def month_label(month: ColumnOrName = "month") -> Column:
     """A month index as yyyyMM text."""
-    number = f"(({month}) div 12 * 100 + ({month}) % 12 + 1)"
-    return F.expr(f"IF({number} < 100000, lpad(string({number}), 6, '0'), string({number}))")
+    month = as_column(month)
+    text = (_quotient(month, 12) * 100 + month % 12 + 1).cast("string")
+    return F.when(month < 1000 * 12, F.lpad(text, 6, "0")).otherwise(text)
 
 
-def month_end(month: str = "month") -> Column:
+def month_end(month: ColumnOrName = "month") -> Column:
     """The last day of a month."""
-    return F.expr(f"last_day({_day_in(month, 1)})")
+    return F.last_day(_day_in(month, 1))
 
 
-def days_since(date: str, month: str = "month") -> Column:
+def days_since(date: ColumnOrName, month: ColumnOrName = "month") -> Column:
     """Days from `date` to the last day of `month`."""
-    return F.datediff(month_end(month), F.expr(date))
+    return F.datediff(month_end(month), date)
 
 
-def due_date(month: str = "month", due_day: int = DUE_DAY) -> Column:
+def due_date(month: ColumnOrName = "month", due_day: int = DUE_DAY) -> Column:
     """The day on which the month's bill falls due."""
-    return F.expr(_day_in(month, _checked(due_day)))
+    return _day_in(month, _checked(due_day))
 
 
-def billing_period(date: str, due_day: int = DUE_DAY) -> Column:
+def billing_period(date: ColumnOrName, due_day: int = DUE_DAY) -> Column:
     """The month whose bill a payment settles: its own through the due day, afterwards the next."""
-    return F.expr(f"{_month_index(date)} + int(day({date}) > {_checked(due_day)})")
+    return month_of(date) + (F.day(date) > _checked(due_day)).cast("int")
 
 
-def _is_digits(text: str, length: int) -> str:
-    return f"length({text}) = {length} AND {text} RLIKE '^[0-9]{{{length}}}'"
+def _quotient(number: Column, divisor: int) -> Column:
+    return (number / divisor).cast("int")
 
 
-def _month_index(date: str) -> str:
-    return f"year({date}) * 12 + month({date}) - 1"
+def _three_fields(number: Column) -> tuple[Column, Column, Column]:
+    """The leading digits, the two before the last two, and the last two."""
+    return _quotient(number, 10_000), _quotient(number, 100) % 100, number % 100
 
 
-def _day_in(month: str, day: int) -> str:
-    return f"make_date(int(({month}) div 12), pmod({month}, 12) + 1, {day})"
+def _day_in(month: ColumnOrName, day: int) -> Column:
+    month = as_column(month)
+    return F.make_date(_quotient(month, 12), F.pmod(month, 12) + 1, F.lit(day))
 
 
 def _checked(due_day: int) -> int:

@@ -3,26 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardmill.functions.sql_text import clipped, literal, ratio
+from cardmill.functions.numbers import ColumnOrName, as_column, clip, ratio
 
 # The range to which the share of unused credit is held.
 AVAILABLE_RATIO_RANGE = (-1.1, 1.0)
 
 
-def available_credit_ratio(available: str, limit: str) -> Column:
+def available_credit_ratio(available: ColumnOrName, limit: ColumnOrName) -> Column:
     """Unused credit over the limit, clipped. A zero limit gives 0, or the lower bound if overdrawn."""
-    low, high = map(literal, AVAILABLE_RATIO_RANGE)
-    return F.expr(f"""
-        CASE WHEN {limit} = 0 AND {available} < 0 THEN {low}
-             WHEN {limit} = 0 AND {available} >= 0 THEN 0D
-             ELSE {clipped(ratio(available, limit), low, high)} END""")
+    available, limit = as_column(available), as_column(limit)
+    low, high = AVAILABLE_RATIO_RANGE
+    without_limit = F.when(available < 0, low).when(available >= 0, 0.0)
+    return F.when(limit == 0, without_limit).otherwise(clip(ratio(available, limit), low, high))
 
 
-def days_vs_due(applies: str, paid_on: str, due: Column) -> Column:
+def days_vs_due(applies: ColumnOrName, paid_on: ColumnOrName, due: Column) -> Column:
     """Days from the due date to a payment, negative if early; null unless the flag `applies` is 1."""
-    return F.datediff(F.expr(f"IF({applies} = 1, {paid_on}, NULL)"), due)
+    return F.when(as_column(applies) == 1, F.datediff(paid_on, due))
 
 
-def online_promo_share(web: str, mobile: str, call: str) -> Column:
+def online_promo_share(web: ColumnOrName, mobile: ColumnOrName, call: ColumnOrName) -> Column:
     """The share of promotion responses made by web or mobile; null if all three counts are zero."""
-    return F.expr(ratio(f"{web} + {mobile}", f"{web} + {mobile} + {call}"))
+    online = as_column(web) + as_column(mobile)
+    return ratio(online, online + as_column(call))

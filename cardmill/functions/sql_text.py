@@ -4,8 +4,6 @@ The feature tables have hundreds of columns. Spark takes such an expression as t
 the same tree of `Column` objects costs several calls for every node.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,32 +21,20 @@ def literal(value: Scalar) -> str:
     return str(value)
 
 
-def one_of(value: str, choices: Iterable[Scalar]) -> str:
-    """A test that `value` is among `choices`, which may be empty."""
-    listed = ", ".join(literal(choice) for choice in choices)
-    return f"{value} IN ({listed})" if listed else "false"
+def quoted(column: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
 
 
-def finite(value: str) -> str:
-    """`value`, with NaN and the infinities turned into null."""
+def finite(column: str) -> str:
+    """A column as a double, with NaN and the infinities turned into null."""
+    value = f"double({quoted(column)})"
     return f"IF(abs({value}) < CAST('Infinity' AS DOUBLE), {value}, NULL)"
 
 
-def clipped(value: str, low: str, high: str) -> str:
-    """`value` held within two bounds. Unlike with `least` and `greatest`, null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-
-
-def ratio(numerator: str, denominator: str) -> str:
-    """A quotient in double precision; null when the denominator is zero."""
-    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
-
-
-def money_total(amount: str) -> str:
-    """The exact sum of an amount, which is 0 when there is nothing to add."""
-    return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(28, 2))"
-
-
-def named(**expressions: str) -> list[Column]:
-    """One column for each keyword, for `agg` and `select`."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+def named(**expressions: str | Column) -> list[Column]:
+    """One column for each keyword, given as SQL text or as a `Column`, for `agg` and `select`."""
+    return [
+        F.expr(f"{value} AS {quoted(name)}") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]

@@ -55,6 +55,11 @@ class Months:
     def labels(self) -> list[str]:
         return [to_label(index) for index in self.indices]
 
+    @property
+    def is_range(self) -> bool:
+        """Whether there are months, and none is missing between the first and the last."""
+        return bool(self.indices) and self.indices[-1] - self.indices[0] + 1 == len(self.indices)
+
     def __len__(self) -> int:
         return len(self.indices)
 

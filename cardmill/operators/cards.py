@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from cardmill.functions.codes import card_type
 from cardmill.functions.sql_text import named
+from cardmill.operators.filters import drop_missing
+from cardmill.operators.joins import join_null_safe
 
 
 def card_types(cards: DataFrame) -> DataFrame:
     """The distinct pairs of `card_no` and `card_type`."""
-    return cards.where("card_no IS NOT NULL").select("card_no", card_type().alias("card_type")).distinct()
+    return drop_missing(cards, "card_no").select("card_no", card_type().alias("card_type")).distinct()
 
 
 def join_card_type(rows: DataFrame, cards: DataFrame) -> DataFrame:
@@ -23,5 +25,7 @@ def join_card_type(rows: DataFrame, cards: DataFrame) -> DataFrame:
 def join_unexpired_cards(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
     """The snapshots whose card the register lists for that customer as valid in `period_no`."""
     holder = ["customer_id", "card_no"]
-    expiries = cards.groupBy(*holder).agg(*named(_last_month="max(substr(expire_date, 1, 6))"))
-    return snapshots.join(expiries, holder).where("period_no <= _last_month").drop("_last_month")
+    listed = drop_missing(cards, *holder).groupBy(*holder)
+    expiries = listed.agg(*named(_last_month="max(substr(expire_date, 1, 6))"))
+    matched = join_null_safe(drop_missing(snapshots, *holder), expiries, holder, "inner")
+    return matched.where("period_no <= _last_month").drop("_last_month")

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardmill.functions.dates import month_label
-from cardmill.functions.sql_text import Scalar, literal
+from cardmill.functions.sql_text import Scalar, finite, literal, quoted
 
 
 def select_by_name(columns: Iterable[str], contains: str = "", exclude: Iterable[str] = ()) -> list[str]:
@@ -16,23 +17,22 @@ def select_by_name(columns: Iterable[str], contains: str = "", exclude: Iterable
 
 def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """`withColumns` for SQL text: existing columns keep their place and new ones follow."""
-    merged = {**{column: f"`{column}`" for column in rows.columns}, **expressions}
-    return rows.selectExpr(*(f"{expression} AS `{column}`" for column, expression in merged.items()))
+    merged = {column: quoted(column) for column in rows.columns}
+    merged |= {column: f"{expression} AS {quoted(column)}" for column, expression in expressions.items()}
+    return rows.selectExpr(*merged.values())
 
 
 def cast_schema(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types. NaN becomes null."""
-    casts = []
-    for column, kind in schema.items():
-        cast = f"CAST(`{column}` AS {kind})"
-        casts.append(f"nanvl({cast}, NULL) AS `{column}`" if kind == "double" else f"{cast} AS `{column}`")
-    return rows.selectExpr(*casts)
+    casts = {column: f"CAST({quoted(column)} AS {kind})" for column, kind in schema.items()}
+    casts |= {column: f"nanvl({casts[column]}, NULL)" for column, kind in schema.items() if kind == "double"}
+    return rows.selectExpr(*(f"{cast} AS {quoted(column)}" for column, cast in casts.items()))
 
 
 def sentinel_to_null(rows: DataFrame, sentinels: Mapping[str, Scalar]) -> DataFrame:
     """Replace each column's code for "unknown" by null."""
     return with_expressions(
-        rows, {column: f"nullif(`{column}`, {literal(code)})" for column, code in sentinels.items()}
+        rows, {column: f"nullif({quoted(column)}, {literal(code)})" for column, code in sentinels.items()}
     )
 
 
@@ -41,16 +41,26 @@ def stamp_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_label()).withColumnRenamed("month", "date_of_data")
 
 
-def conform_output(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def conform_output(rows: DataFrame) -> DataFrame:
     """The layout of every feature table: customer, month label, then the features with money as double."""
-    kinds = dict(rows.dtypes)
-    typed = [f"double({name}) AS {name}" if kinds[name].startswith("decimal") else name for name in features]
-    return stamp_month(rows.selectExpr("customer_id", "month", *typed))
+    features = [
+        f"double({name}) AS {name}" if kind.startswith("decimal") else name
+        for name, kind in rows.dtypes
+        if name not in ("customer_id", "month")
+    ]
+    labelled = rows.select("*", month_label().alias("date_of_data"))
+    return labelled.selectExpr("customer_id", "date_of_data", *features)
 
 
-def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "feature") -> DataFrame:
-    """One row per input row and listed column, with the column's name and its `value` as a double."""
-    values = ", ".join(f"double(`{column}`)" for column in columns)
-    names = ", ".join(map(literal, columns))
-    exploded = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_position, value)")
-    return exploded.selectExpr(*keep, f"array({names})[_position] AS {name}", "value")
+def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per input row and listed column: its `place` in the list and its `value`, null unless finite.
+
+    A number is cheaper to group and shuffle by than a name. `name_at` turns it into one afterwards.
+    """
+    values = ", ".join(map(finite, columns))
+    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, value)")
+
+
+def name_at(columns: Sequence[str], place: str = "place") -> Column:
+    """The name at a zero-based place in a list of columns."""
+    return F.expr(f"array({', '.join(map(literal, columns))})[{place}]")

@@ -5,19 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.sql_text import Scalar, literal
+from cardmill.functions.sql_text import Scalar
 from cardmill.months import Months, last_day_text
 
 
 def filter_codes(rows: DataFrame, **codes: Scalar) -> DataFrame:
     """The rows in which every named column has exactly the given value."""
-    return rows.where(" AND ".join(f"`{column}` = {literal(code)}" for column, code in codes.items()))
+    for column, code in codes.items():
+        rows = rows.where(F.col(column) == code)
+    return rows
+
+
+def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in every named column. Unlike `dropna`, this reaches the Parquet reader."""
+    for column in columns:
+        rows = rows.where(F.isnotnull(column))
+    return rows
 
 
 def filter_non_negative(rows: DataFrame, column: str = "amount") -> DataFrame:
     """The rows whose value is zero or more. Null goes, and so does NaN, which Spark sorts above all."""
-    is_float = dict(rows.dtypes)[column] in ("float", "double")
-    return rows.where(f"{column} >= 0 AND NOT isnan({column})" if is_float else f"{column} >= 0")
+    if dict(rows.dtypes)[column] in ("float", "double"):
+        rows = rows.where(~F.isnan(column))
+    return rows.where(F.col(column) >= 0)
 
 
 def filter_as_of(rows: DataFrame, date_columns: Sequence[str], months: Months) -> DataFrame:
@@ -26,10 +36,10 @@ def filter_as_of(rows: DataFrame, date_columns: Sequence[str], months: Months) -
     Dates compare as text, so '0' ("never") always passes, and null never does. This does not recover a
     row's earlier state: one changed after a month is simply absent from that month.
     """
-    passed = [
-        f"IF(_newest <= '{last_day_text(index)}', {index}, NULL)" for index in months.indices
-    ]
-    newest = "greatest('', " + ", ".join(date_columns) + ")"
-    dated = rows.dropna(subset=list(date_columns)).withColumn("_newest", F.expr(newest))
-    qualifying = f"CAST(array({', '.join(passed)}) AS ARRAY<INT>)"
-    return dated.selectExpr(*rows.columns, f"explode({qualifying}) AS month").where("month IS NOT NULL")
+    ends = F.lit([last_day_text(index) for index in months.indices]).cast("array<string>")
+    indices = F.lit(list(months.indices)).cast("array<int>")
+    calendar = F.inline(F.arrays_zip(indices, ends)).alias("month", "_month_end")
+    monthly = drop_missing(rows, *date_columns).select("*", calendar)
+    for column in date_columns:
+        monthly = monthly.where(F.col(column) <= F.col("_month_end"))
+    return monthly.drop("_month_end")

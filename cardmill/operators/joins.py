@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from cardmill.workspace import pin
 
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROWS_SETTING = "spark.cardmill.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, where null equals null. The keys appear once in the result."""
+    """Join on equal keys, where null equals null. The keys appear once in the result.
+
+    This is also the join for a `left` with hot keys. Spark shuffles both of its sides afresh, even one that
+    was just aggregated by the same keys, and only then can adaptive execution split a skewed partition.
+    """
     theirs = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
     joined = left.join(right.withColumnsRenamed(theirs), F.expr(condition), how)
@@ -22,8 +27,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def assemble_features(spine: DataFrame, blocks: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Attach blocks of features to a base population. A block without the key leaves its columns null."""
-    return reduce(lambda rows, block: join_null_safe(rows, block, keys, "left"), blocks, spine)
+    """Attach blocks of features to a base population. A block without the key leaves its columns null.
+
+    The blocks hold one row per key and are combined first, so a hot key of `spine` meets a single join.
+    """
+    combined = reduce(lambda left, right: merge_populations(left, right, keys), blocks)
+    return join_null_safe(spine, combined, keys, "left")
 
 
 def merge_populations(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,9 +45,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Pin and count a lookup table; mark it for broadcast if small, else leave it to a shuffle join."""
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Pin and count a narrow table; mark it for broadcast if small, else leave it to a shuffle join."""
     pinned = pin(lookup)
+    max_rows = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
 
 
@@ -56,7 +66,7 @@ def join_as_of(
     states = states.select(*keys, time, F.struct(time, *values).alias("_state"))
     timeline, groups = events.withColumn("_is_event", F.lit(True)), list(keys)
     if within is not None:
-        span = F.expr(f"floor({time} / {within})")
+        span = F.floor(F.col(time) / within)
         timeline, groups = timeline.withColumn("_span", span), [*keys, "_span"]
         states = states.withColumn("_span", F.explode(F.array(span, span + 1)))
     so_far = (
@@ -65,7 +75,8 @@ def join_as_of(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     timeline = stack([timeline, states]).withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-    applies = "true" if within is None else f"{time} - _state.{time} <= {within}"
-    return timeline.where("_is_event").selectExpr(
-        *events.columns, *(f"IF({applies}, _state.{value}, NULL) AS {value}" for value in values)
-    )
+    state = F.col("_state")
+    if within is not None:
+        state = F.when(F.col(time) - state[time] <= within, state)
+    looked_up = [state[value].alias(value) for value in values]
+    return timeline.where("_is_event").select(*events.columns, *looked_up)

@@ -1,40 +1,51 @@
 """Statistics of credit limits and their changes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from cardmill.functions.codes import is_limit_increase
 from cardmill.functions.measures import available_credit_ratio
 from cardmill.functions.sql_text import named
 from cardmill.operators.cards import join_unexpired_cards
+from cardmill.operators.dedup import dedup_keep_max
+from cardmill.operators.filters import drop_missing
+from cardmill.sources.scans import scan_month
 
+AMOUNTS = ("limit_amount_from", "limit_amount_to")
+# Log rows that agree in these columns report the same change.
+CHANGE_KEY = ("customer_id", "card_no", "input_date", "log_type")
 
-def customer_limits(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per customer and `month`, over unexpired cards: the highest unused credit, highest limit and ratio.
 
-    The two maxima may come from different cards, and a limit that is missing on all of them is 0.
+def complete_changes(log: DataFrame) -> DataFrame:
+    """The log rows with a valid date and both amounts, repeats included."""
+    return scan_month(drop_missing(log, *AMOUNTS), "input_date")
+
+
+def limit_increases(log: DataFrame) -> DataFrame:
+    """The complete log rows that report an increase for a known customer."""
+    return complete_changes(drop_missing(log, "customer_id")).where(is_limit_increase())
+
+
+def distinct_changes(log: DataFrame, nulls_win: bool = True) -> DataFrame:
+    """Of the rows that report one change, that with the highest new limit, provided it has both amounts.
+
+    With `nulls_win`, a row without a new limit counts as the highest and so voids its whole change.
     """
-    highest = named(available_cr_limit="max(available_cr_limit)", limit_cr="max(limit_cr)")
-    per_card = snapshots.groupBy("customer_id", "card_no", "month", "period_no").agg(*highest)
-    limits = join_unexpired_cards(per_card, cards).groupBy("customer_id", "month").agg(*highest)
-    return limits.fillna({"limit_cr": 0}).withColumn(
-        "pct_available_cr_limit", available_credit_ratio("available_cr_limit", "limit_cr")
-    )
+    highest = dedup_keep_max(log, CHANGE_KEY, "limit_amount_to", ["limit_amount_from"], nulls_win)
+    return drop_missing(highest, *AMOUNTS)
 
 
-def limit_change_stats(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many days saw an increase or another change, when the last did, and how high increases went.
+def limit_change_stats(changes: DataFrame) -> DataFrame:
+    """Per customer and `month`: days with an increase or another change, the last ones, and new limits.
 
     Every change must have a `limit_amount_to`. A kind of change that did not occur is null, count included.
     """
     days = (
         changes.withColumn("is_increase", is_limit_increase())
-        .groupBy(*keys, "input_date")
+        .groupBy("customer_id", "month", "input_date")
         .agg(*named(raised_to="max(IF(is_increase, limit_amount_to, NULL))", other="any(NOT is_increase)"))
     )
     increase_date = "IF(raised_to IS NOT NULL, input_date, NULL)"
-    return days.groupBy(*keys).agg(
+    return days.groupBy("customer_id", "month").agg(
         *named(
             count_inc="nullif(count(raised_to), 0)",
             max_limit="max(raised_to)",
@@ -44,3 +55,17 @@ def limit_change_stats(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
             last_chg_limit_date="max(IF(other, input_date, NULL))",
         )
     )
+
+
+def customer_limits(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per customer and `month`, over unexpired cards: the highest unused credit, highest limit and ratio.
+
+    The two maxima may come from different cards, and a limit that is missing on all of them is 0.
+    """
+    limits = (
+        join_unexpired_cards(snapshots, cards)
+        .groupBy("customer_id", "month")
+        .agg(*named(available_cr_limit="max(available_cr_limit)", limit_cr="coalesce(max(limit_cr), 0)"))
+    )
+    share = available_credit_ratio("available_cr_limit", "limit_cr")
+    return limits.withColumn("pct_available_cr_limit", share)

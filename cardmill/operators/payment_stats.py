@@ -1,80 +1,93 @@
-"""Statistics of the payments in a billing cycle.
+"""Statistics of the payments in a billing cycle. The input comes from `scan_billing_window`."""
 
-A block without payments is null throughout. One whose amounts are all missing has count 0 and sum 0.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmill.functions.numbers import money_total
+from cardmill.functions.sql_text import named
+from cardmill.operators.joins import stack
+from cardmill.operators.ranking import running_totals, running_totals_in_task
+from cardmill.operators.skew import per_key
+from cardmill.operators.validation import Watch, unwatched
 
-from cardmill.functions.sql_text import literal, named, ratio
-from cardmill.operators.joins import assemble_features
-from cardmill.operators.ranking import exact_quantiles
-from cardmill.operators.skew import HotKeys
+CYCLE = ("customer_id", "month")
+# The means of payment that have feature columns of their own.
+PAYMENT_TYPES = ("4",)
+
+_SINGLE, _DAILY, _FIRST_TYPE = range(3)
 
 
 def payment_stats(
-    payments: DataFrame, keys: Sequence[str], payment_types: Sequence[str] = (), hot: HotKeys | None = None
+    payments: DataFrame, payment_types: Sequence[str] = PAYMENT_TYPES, watch: Watch = unwatched
 ) -> DataFrame:
-    """Count, sum, maximum, minimum, mean and exact median of `payment_amount`, overall and per listed type.
+    """Count, sum, maximum, minimum, mean and exact median of each customer's distinct payments in a cycle.
 
-    The medians of hot keys come from a distributed sort. Pass `hot` if those keys are already known.
+    There is a block of these six for single payments, one for the totals of each day and one for each of
+    `payment_types`. A block without payments is null throughout; if only the amounts are missing, its
+    count and sum are 0. The medians of a hot customer come from a distributed sort.
     """
-    blocks = {"": "true"}
-    blocks |= {f"_payment_type_{kind}": f"payment_type = {literal(kind)}" for kind in payment_types}
+    suffixes = ["", "_daily", *(f"_payment_type_{kind}" for kind in payment_types)]
+    series = [*CYCLE, "block"]
 
-    def in_one_pass(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*named(**_totals(blocks), **_medians(blocks)))
+    def amounts(rows: DataFrame) -> DataFrame:
+        return _amounts_by_block(watch("distinct payments", rows.distinct()), payment_types)
 
-    def with_sorted_medians(rows: DataFrame) -> DataFrame:
-        medians = [
-            exact_quantiles(rows.where(member), keys, "double(payment_amount)", {f"md_pmt_amt{suffix}": 0.5})
-            for suffix, member in blocks.items()
-        ]
-        return assemble_features(rows.groupBy(*keys).agg(*named(**_totals(blocks))), medians, keys)
+    def together(rows: DataFrame) -> DataFrame:
+        counted = amounts(rows).withColumn("n", F.isnotnull("value").cast("bigint"))
+        return _summarize(running_totals_in_task(counted, series, ["value"], ["n"]), suffixes)
 
-    return (hot or HotKeys.find(payments, keys)).route(payments, in_one_pass, with_sorted_medians)
+    def spread(rows: DataFrame) -> DataFrame:
+        counted = amounts(rows).groupBy(*series, "value").agg(*named(n="count(value)"))
+        return _summarize(running_totals(counted, series, ["value"], ["n"]), suffixes)
 
-
-def daily_payment_stats(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same six figures over each day's total, so the count is that of the days with a payment."""
-    days = payments.groupBy(*keys, "payment_date").agg(
-        *named(payment_amount="coalesce(sum(payment_amount), 0)")
-    )
-    blocks = {"_daily": "true"}
-    return days.groupBy(*keys).agg(*named(**_totals(blocks), **_medians(blocks)))
+    return per_key(payments, CYCLE, together, spread)
 
 
 def payment_boundary_dates(payments: DataFrame) -> DataFrame:
-    """For each customer and cycle `month`: the last payment in that cycle and the first in the next."""
-    cycles = payments.groupBy("customer_id", "month").agg(
-        *named(first_paid="min(payment_date)", last_paid="max(payment_date)")
-    )
-    told_to_both_months = cycles.selectExpr(
-        "customer_id", "stack(2, month, NULL, last_paid, month - 1, first_paid, NULL) AS (month, next, last)"
+    """For each customer and cycle `month`: the first payment in the next cycle and the last in this one."""
+    told_to_both_months = payments.selectExpr(
+        "customer_id",
+        "stack(2, month, NULL, payment_date, month - 1, payment_date, NULL) AS (month, in_next, in_current)",
     )
-    return told_to_both_months.groupBy("customer_id", "month").agg(
-        *named(next_first_pmt_date="min(next)", current_last_pmt_date="max(last)")
+    return told_to_both_months.groupBy(*CYCLE).agg(
+        *named(next_first_pmt_date="min(in_next)", current_last_pmt_date="max(in_current)")
     )
 
 
-def _totals(blocks: Mapping[str, str]) -> dict[str, str]:
+def paid_per_cycle(payments: DataFrame) -> DataFrame:
+    """The exact `paid_amount` of each customer's distinct payments in each cycle that has any."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(*CYCLE).agg(money_total("payment_amount").alias("paid_amount"))
+
+    return per_key(payments, CYCLE, totals)
+
+
+def _amounts_by_block(payments: DataFrame, payment_types: Sequence[str]) -> DataFrame:
+    """Each amount once for every block that it belongs to."""
+    typed = [
+        F.when(F.col("payment_type") == kind, block) for block, kind in enumerate(payment_types, _FIRST_TYPE)
+    ]
+    blocks = F.explode(F.array(F.lit(_SINGLE), *typed))
+    singles = payments.select(*CYCLE, *named(block=blocks, value="payment_amount")).where("block IS NOT NULL")
+    days = payments.groupBy(*CYCLE, "payment_date").agg(money_total("payment_amount").alias("value"))
+    return stack([singles, days.select(*CYCLE, F.lit(_DAILY).alias("block"), "value")])
+
+
+def _summarize(ranked: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    holds_middle = "n_through * 2 >= n_total AND (n_through - n) * 2 <= n_total"
     figures = {}
-    for suffix, member in blocks.items():
-        count = f"sum(IF({member}, int(payment_amount IS NOT NULL), NULL))"
-        total = f"sum(IF({member}, coalesce(payment_amount, 0), NULL))"
+    for block, suffix in enumerate(suffixes):
+        count = f"sum(IF(block = {block}, n, NULL))"
+        total = f"sum(IF(block = {block}, coalesce(value * n, 0), NULL))"
         figures |= {
             f"count_pmt{suffix}": count,
             f"sum_pmt_amt{suffix}": total,
-            f"max_pmt_amt{suffix}": f"max(IF({member}, payment_amount, NULL))",
-            f"min_pmt_amt{suffix}": f"min(IF({member}, payment_amount, NULL))",
-            f"avg_pmt_amt{suffix}": ratio(total, count),
+            f"max_pmt_amt{suffix}": f"max(IF(block = {block}, value, NULL))",
+            f"min_pmt_amt{suffix}": f"min(IF(block = {block}, value, NULL))",
+            f"avg_pmt_amt{suffix}": f"try_divide(double({total}), {count})",
+            f"md_pmt_amt{suffix}": f"avg(IF(block = {block} AND {holds_middle}, double(value), NULL))",
         }
-    return figures
-
-
-def _medians(blocks: Mapping[str, str]) -> dict[str, str]:
-    return {
-        f"md_pmt_amt{suffix}": f"median(IF({member}, double(payment_amount), NULL))"
-        for suffix, member in blocks.items()
-    }
+    return ranked.groupBy(*CYCLE).agg(*named(**figures))

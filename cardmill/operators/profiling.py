@@ -3,44 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cardmill.functions.sql_text import literal, named
+from cardmill.functions.sql_text import named
+from cardmill.operators.columns import melt, name_at, select_by_name
 from cardmill.operators.joins import join_null_safe
 from cardmill.operators.ranking import interpolated_quantile, running_totals, value_counts
 
 
-def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ("customer_id",)) -> list[str]:
-    """The names of the columns that are worth describing."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return [name for name in numeric if name not in exclude]
-
-
 def profile(rows: DataFrame, groups: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles for each group and numeric column.
+    """Count, mean, sample deviation, extremes and exact quartiles for each group and column.
 
-    Nulls and NaN are skipped; a column without values keeps its row. `rows` is read twice.
+    Without `columns`, all numeric ones but `customer_id` are described. Only finite values count, and a
+    column without any keeps its row. `rows` is read twice.
     """
-    columns = columns or numeric_columns(rows, ("customer_id", *groups))
-    cells = ", ".join(f"double(`{column}`)" for column in columns)
-    long = rows.selectExpr(*groups, f"posexplode(array({cells})) AS (place, cell)")
+    if columns is None:
+        numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        columns = select_by_name(numeric, exclude=["customer_id", *groups])
     series = ["place", *groups]
-    counts = value_counts(long, series, "nanvl(cell, NULL)").selectExpr("*", "value * n AS mass")
-    ranked = running_totals(counts, series, ["value"], ["n", "mass"])
+    counts = value_counts(melt(rows, groups, columns), series, "value").selectExpr("*", "value * n AS mass")
     is_constant = "min(value) = max(value)"
     squares = "sum(n * pow(value - mass_total / n_total, 2))"
-    described = ranked.groupBy(*series).agg(
-        *named(
-            n_values="sum(n)",
-            mean_value=f"IF({is_constant}, min(value), sum(mass) / sum(n))",
-            std_value=f"sqrt(try_divide(IF({is_constant}, 0D, {squares}), sum(n) - 1))",
-            min_value="min(value)",
-            p25=interpolated_quantile(0.25),
-            p50=interpolated_quantile(0.5),
-            p75=interpolated_quantile(0.75),
-            max_value="max(value)",
-        )
-    )
-    names = f"posexplode(array({', '.join(map(literal, columns))})) AS (place, column_name)"
-    expected = rows.groupBy(*groups).count().selectExpr(*groups, names)
-    return join_null_safe(expected, described, series, "left").drop("place").fillna({"n_values": 0})
+    figures = {
+        "n_values": "sum(n)",
+        "mean_value": f"IF({is_constant}, min(value), sum(mass) / sum(n))",
+        "std_value": f"sqrt(try_divide(IF({is_constant}, 0D, {squares}), sum(n) - 1))",
+        "min_value": "min(value)",
+        "p25": interpolated_quantile(0.25),
+        "p50": interpolated_quantile(0.5),
+        "p75": interpolated_quantile(0.75),
+        "max_value": "max(value)",
+    }
+    ranked = running_totals(counts, series, ["value"], ["n", "mass"])
+    described = ranked.groupBy(*series).agg(*named(**figures))
+    places = F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))).alias("place")
+    expected = rows.groupBy(*groups).count().select(*groups, places)
+    complete = join_null_safe(expected, described, series, "left").fillna({"n_values": 0})
+    return complete.select(*groups, name_at(columns).alias("column_name"), *figures)

@@ -27,22 +27,31 @@ def running_totals(
 ) -> DataFrame:
     """Add `<amount>_through`, the sum up to and including each row, and `<amount>_total`, that of its group.
 
-    `order` must not tie within a group, and the amounts must not be null.
+    Combine the rows that tie in `order` first, as no cut separates them. The amounts must not be null.
     """
-    if not groups:
-        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     sliced = sorted_slices(rows, [*groups, *order])
+    local = running_totals_in_task(sliced, [SLICE, *groups], order, amounts)
     # Only the first and the last group of a slice can reach into another: two rows per slice at most.
     carried = F.broadcast(_sums_of_other_slices(sliced, groups, amounts))
-    in_slice = Window.partitionBy(SLICE, *groups).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {}
-    for amount in amounts:
-        added[f"{amount}_through"] = F.sum(amount).over(so_far) + F.expr(f"coalesce(_{amount}_before, 0)")
-        added[f"{amount}_total"] = F.coalesce(f"_{amount}_total", F.sum(amount).over(whole))
-    joined = join_null_safe(sliced, carried, [SLICE, *groups], "left")
-    return joined.withColumns(added).selectExpr(*rows.columns, *added)
+    return join_null_safe(local, carried, [SLICE, *groups], "left").selectExpr(
+        *rows.columns,
+        *(f"{amount}_through + coalesce(_{amount}_before, 0) AS {amount}_through" for amount in amounts),
+        *(f"coalesce(_{amount}_total, {amount}_total) AS {amount}_total" for amount in amounts),
+    )
+
+
+def running_totals_in_task(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+) -> DataFrame:
+    """`running_totals` by a plain window, for groups that are known to be small."""
+    ordered = Window.partitionBy(*groups).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(amount).over(so_far).alias(f"{amount}_through") for amount in amounts),
+        *(F.sum(amount).over(whole).alias(f"{amount}_total") for amount in amounts),
+    )
 
 
 def _sums_of_other_slices(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -98,7 +107,7 @@ def exact_quantiles(
 
 
 def _as_fraction(share: float) -> tuple[int, int]:
-    """Ranks are compared in integers, because in floating point 0.7 * 10 exceeds 7."""
+    """Ranks are compared in integers, because in floating point 0.07 * 100 exceeds 7."""
     if not 0 <= share <= 1:
         raise ValueError(f"A quantile must lie between 0 and 1, not {share}")
     return Fraction(share).limit_denominator(100_000).as_integer_ratio()

@@ -4,53 +4,53 @@ A purchase and its reversals share a key. The group is cancelled when one of its
 reversal and its amounts add up to exactly zero, so a partial or unmarked refund cancels nothing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardmill.functions.sql_text import named
 from cardmill.operators.joins import join_null_safe
-from cardmill.operators.skew import HotKeys, Step
+from cardmill.operators.skew import Step, per_key
 
-# The most selective column leads, which lets the sort decide most comparisons on it alone.
+# The most selective column leads, which lets a sort decide most comparisons on it alone.
 REVERSAL_KEY = ("ref_no", "customer_id", "card_no", "sales_date", "sale_time")
 IS_REVERSAL = "reverse_adj <=> '3'"
 
 
-def is_cancelled(over: str = "") -> str:
+def _is_cancelled(over: str = "") -> str:
     """The rule as an aggregate of a group, or as a window expression if an OVER clause is given."""
-    return f"(bool_or({IS_REVERSAL}) {over} AND coalesce(sum(amount) {over}, 0) = 0)"
+    return f"bool_or({IS_REVERSAL}) {over} AND coalesce(sum(amount) {over}, 0) = 0"
 
 
-def reversal_candidates(transactions: DataFrame, keys: Sequence[str] = REVERSAL_KEY) -> DataFrame:
+def reversal_candidates(transactions: DataFrame) -> DataFrame:
     """All rows of the groups that hold a marked reversal."""
-    marked = transactions.where(IS_REVERSAL).select(*keys).distinct()
-    return join_null_safe(transactions, marked, keys, "left_semi")
+    marked = transactions.where(IS_REVERSAL).select(*REVERSAL_KEY).distinct()
+    return join_null_safe(transactions, marked, REVERSAL_KEY, "left_semi")
 
 
-def zero_sum_groups(transactions: DataFrame, keys: Sequence[str] = REVERSAL_KEY) -> DataFrame:
-    """The keys of the cancelled groups."""
-    groups = transactions.groupBy(*keys).agg(*named(_cancelled=is_cancelled()))
-    return groups.where("_cancelled").drop("_cancelled")
+def zero_sum_groups(transactions: DataFrame) -> DataFrame:
+    """The keys of the cancelled groups among distinct transactions, with `is_cancelled` set."""
+    return transactions.groupBy(*REVERSAL_KEY).agg(*named(is_cancelled=_is_cancelled())).where("is_cancelled")
 
 
-def cancel_reversals(
-    transactions: DataFrame, keys: Sequence[str] = REVERSAL_KEY, dedup: Step = lambda rows: rows.distinct()
-) -> DataFrame:
-    """Remove repeated rows with `dedup`, then every row of a cancelled group.
+def flag_cancelled(transactions: DataFrame, dedup: Step) -> DataFrame:
+    """Remove repeated rows with `dedup`, then say in `is_cancelled` whether a row's group is cancelled.
 
-    Both steps share one shuffle. An oversized group, such as a row sent millions of times or a day's rows
-    without ids, is summed in parts instead.
+    Both steps share one shuffle by card, which also serves a card lookup inside `dedup` and lets later
+    totals by card or customer combine before they move. The groups of a hot card, such as a row that was
+    sent millions of times, are summed in parts instead.
     """
 
     def by_window(rows: DataFrame) -> DataFrame:
-        cancelled = F.expr(is_cancelled(f"OVER (PARTITION BY {', '.join(keys)})"))
-        return dedup(rows).withColumn("_cancelled", cancelled).where("NOT _cancelled").drop("_cancelled")
+        in_group = f"OVER (PARTITION BY {', '.join(REVERSAL_KEY)})"
+        return dedup(rows).selectExpr("*", f"{_is_cancelled(in_group)} AS is_cancelled")
 
-    def by_anti_join(rows: DataFrame) -> DataFrame:
+    def by_join(rows: DataFrame) -> DataFrame:
         distinct = dedup(rows)
-        # These are some of the hot keys, whose number is bounded.
-        return join_null_safe(distinct, F.broadcast(zero_sum_groups(distinct, keys)), keys, "left_anti")
+        flagged = join_null_safe(distinct, zero_sum_groups(distinct), REVERSAL_KEY, "left")
+        return flagged.fillna({"is_cancelled": False})
+
+    return per_key(transactions, ["card_no"], by_window, by_join)
+
 
-    return HotKeys.find(transactions, keys).route(transactions, by_window, by_anti_join)
+def cancel_reversals(transactions: DataFrame, dedup: Step) -> DataFrame:
+    """Remove repeated rows with `dedup`, then every row of a cancelled group."""
+    return flag_cancelled(transactions, dedup).where("NOT is_cancelled").drop("is_cancelled")

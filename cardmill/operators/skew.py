@@ -1,57 +1,55 @@
 """Keeping very frequent keys out of steps that bring a key's rows together in one task."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.operators.joins import join_null_safe
-from cardmill.sources.tables import small_table
-
 HOT_ROWS_SETTING = "spark.cardmill.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
-# Bounds the broadcast. A key that misses this list holds less than one row in MAX_HOT_KEYS.
-MAX_HOT_KEYS = 100_000
-_SIGHTINGS_NEEDED = 20
+
+_BUCKETS_PER_PARTITION = 16
+_MAX_BUCKETS = 65_536
+# A bucket is hot above this multiple of the mean, so fewer than one bucket in this many can be.
+_HOT_FACTOR = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The most frequent values of some key columns, or none.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of every key that would overload a task; None if none would.
 
-    They only decide which of two equivalent routes a row takes. Every row is processed either way, so an
-    imprecise list can cost time but cannot change a result.
+    Rows are counted by hash bucket rather than by key, which reads only the key columns and shuffles
+    next to nothing. Keys that share a bucket with a hot one count as hot too.
     """
+    n_buckets = min(shuffle_partitions(rows) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*keys), n_buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    harmless = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    threshold = max(harmless, _HOT_FACTOR * sum(sizes.values()) / n_buckets)
+    hot = [number for number, size in sizes.items() if size > threshold]
+    return bucket.isin(hot) if hot else None
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], together: Step, spread: Step | None = None) -> DataFrame:
+    """Apply a computation that treats each key on its own, by one of two routes with the same result.
+
+    Ordinary keys are shuffled once, after which `together` groups, joins and windows by the key without
+    another shuffle. Hot keys stay where they are and go to `spread`, which must combine rows before it
+    moves them. If `together` consists of plain aggregations, it serves for both.
+    """
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return together(rows.repartition(*keys))
+    ordinary = together(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName((spread or together)(rows.where(is_hot)))
+
 
-    columns: Sequence[str]
-    values: DataFrame | None = None
-
-    @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """Estimate which keys have more rows than `spark.cardmill.hotKeyRows`."""
-        spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        sightings = min(_SIGHTINGS_NEEDED, hot_rows)
-        keys = rows.selectExpr(*columns)
-        seen = keys.sample(sightings / hot_rows, seed=0).groupBy(*columns).count()
-        found = seen.where(f"count >= {sightings}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(columns, small_table(spark, [row[:-1] for row in found], keys.schema) if found else None)
-
-    def route(self, rows: DataFrame, together: Step, spread: Step | None = None) -> DataFrame:
-        """Apply a per-key computation to all rows.
-
-        Ordinary keys are shuffled once, after which `together` groups and windows by the key without
-        another shuffle. Hot keys stay where they are and go to `spread`, which must combine rows before it
-        moves them. If `together` consists of plain aggregations, it serves for both.
-        """
-        if self.values is None:
-            return together(rows.repartition(*self.columns))
-        listed = F.broadcast(self.values)
-        ordinary = join_null_safe(rows, listed, self.columns, "left_anti").repartition(*self.columns)
-        hot = join_null_safe(rows, listed, self.columns, "left_semi")
-        return together(ordinary).unionByName((spread or together)(hot))
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly to all tasks, ahead of a step that costs far more per row than moving it does."""
+    return rows.repartition(shuffle_partitions(rows))

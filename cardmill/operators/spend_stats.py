@@ -45,11 +45,10 @@ def spend_stats(
     if len(parts) > _MAX_PARTS:
         raise ValueError(f"At most {_MAX_PARTS} parts fit the membership mask, not {len(parts)}")
     membership = " + ".join(f"IF({_condition(part)}, {1 << bit}L, 0L)" for bit, part in enumerate(parts))
-    cells = (
-        purchases.selectExpr(*keys, "amount", "sales_date", f"{membership} AS parts")
-        .groupBy(*keys, "parts")
-        .agg(*named(n="count(*)", total="sum(amount)", top="max(amount)", low="min(amount)"),
-             *named(last_date="max(sales_date)"))
+    cells = purchases.groupBy(*keys, *named(parts=membership)).agg(
+        *named(
+            n="count(*)", total="sum(amount)", top="max(amount)", low="min(amount)", last="max(sales_date)"
+        )
     )
     figures = {}
     for bit, part in enumerate(parts):
@@ -84,5 +83,5 @@ def _figures(part: Part, is_member: str, tag: str) -> dict[str, str]:
         f"avg{tag}_amt": f"double({combine('sum', 'total')}) / {combine('sum', 'n')}",
     }
     if part.has_last_date:
-        figures[f"last_date{tag}"] = combine("max", "last_date")
+        figures[f"last_date{tag}"] = combine("max", "last")
     return {name + part.suffix: figure for name, figure in figures.items()}

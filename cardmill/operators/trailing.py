@@ -13,25 +13,22 @@ HISTORY_MONTHS = max(last for _, last in WINDOWS.values()) - 1
 
 
 class Trailing(NamedTuple):
-    """An aggregate function applied to one monthly column over one of the `WINDOWS`."""
+    """An aggregate function applied to a monthly value, given as SQL, over one of the `WINDOWS`."""
 
     function: str
-    column: str
+    value: str
     window: str = "m1"
 
 
-def trailing_features(monthly: DataFrame, key: str, features: Mapping[str, Trailing]) -> DataFrame:
-    """One row per key and `month` that has a monthly row within reach, even if it has none of its own.
+def trailing_features(monthly: DataFrame, features: Mapping[str, Trailing]) -> DataFrame:
+    """One row per customer and `month` that has a monthly row within reach, even if it has none of its own.
 
     Every monthly row is handed to the later months that can see it. A gap thus stays a gap and never pulls
-    an older month into a window. A key has only a few rows per month, so one shuffle by key is enough.
+    an older month into a window. If `monthly` is partitioned by customer, none of this needs a shuffle.
     """
-    values = [column for column in monthly.columns if column != "month"]
-    ages = ", ".join(str(age) for age in range(1, HISTORY_MONTHS + 2))
-    seen = monthly.repartition(key).selectExpr("*", f"explode(array({ages})) AS age")
+    seen = monthly.selectExpr("*", f"explode(sequence(1, {HISTORY_MONTHS + 1})) AS age")
     aggregates = {}
-    for name, (function, column, window) in features.items():
+    for name, (function, value, window) in features.items():
         first, last = WINDOWS[window]
-        aggregates[name] = f"{function}(IF(age >= {first} AND age <= {last}, {column}, NULL))"
-    by_viewer = seen.selectExpr(*values, "age", "month + age - 1 AS month").groupBy(key, "month")
-    return by_viewer.agg(*named(**aggregates))
+        aggregates[name] = f"{function}(IF(age >= {first} AND age <= {last}, {value}, NULL))"
+    return seen.groupBy("customer_id", *named(month="month + age - 1")).agg(*named(**aggregates))

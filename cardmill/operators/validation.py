@@ -1,6 +1,7 @@
 """Counting rows on their way through a job, and refusing joins that multiply them."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from cardmill.errors import DataCheckError
 from cardmill.functions.sql_text import named
 
+Watch = Callable[[str, DataFrame], DataFrame]
+
 
 class StageCounts:
     """Row counts at named points of a plan, gathered while it runs and so without a pass of their own.
@@ -16,16 +19,20 @@ class StageCounts:
     """
 
     def __init__(self) -> None:
-        self._observations: dict[str, Observation] = {}
+        self._observations: list[tuple[str, Observation]] = []
 
     def watch(self, stage: str, rows: DataFrame) -> DataFrame:
-        """The same rows, counted under the name `stage` when they are first computed."""
-        self._observations[stage] = Observation()
-        return rows.observe(self._observations[stage], F.expr("count(*) AS n"))
+        """The same rows, added to the count of `stage` when they are first computed."""
+        observation = Observation()
+        self._observations.append((stage, observation))
+        return rows.observe(observation, F.expr("count(*) AS n"))
 
-    def result(self) -> dict[str, int | None]:
-        """The counts, once the plan has run; None for a stage that Spark found it could skip."""
-        return {stage: observation.get.get("n") for stage, observation in self._observations.items()}
+    def result(self) -> dict[str, int]:
+        """The counts, once the plan has run."""
+        counts: Counter[str] = Counter()
+        for stage, observation in self._observations:
+            counts[stage] += observation.get.get("n", 0)
+        return dict(counts)
 
 
 def unwatched(stage: str, rows: DataFrame) -> DataFrame:
@@ -34,7 +41,7 @@ def unwatched(stage: str, rows: DataFrame) -> DataFrame:
 
 
 def fanout_keys(base: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys of `base` that match several rows of `lookup`, with the rows that a join would add."""
+    """The non-null keys of `base` that match several rows of `lookup`, and the rows that a join would add."""
     repeated = lookup.groupBy(*keys).agg(*named(n_matches="count(*)")).where("n_matches > 1")
     used = base.groupBy(*keys).agg(*named(n_base_rows="count(*)"))
     return repeated.join(used, list(keys)).selectExpr("*", "n_base_rows * (n_matches - 1) AS extra_rows")

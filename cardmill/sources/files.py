@@ -1,9 +1,12 @@
 """Small control files on whichever file system a path names."""
 
+from __future__ import annotations
+
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +18,10 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._hadoop_path(self.path)
+        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Folder":
+    def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
@@ -25,19 +29,23 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
-        root = self._hadoop_path(self.path)
-        if not self._system.exists(root):
+        if not self._system.exists(self._root):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(root))
+        entries = self._system.listStatus(self._root)
+        return sorted(entries[place].getPath().getName() for place in range(len(entries)))
+
+    def data_names(self) -> list[str]:
+        """The entries that Spark reads as data: all but those that start with a dot or an underscore."""
+        return [name for name in self.names() if not name.startswith((".", "_"))]
 
-    def read_json(self, name: str):
+    def read_json(self, name: str) -> Any:
         stream = self._system.open(self._entry(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_json(self, name: str, content) -> None:
+    def write_json(self, name: str, content: Any) -> None:
         """Create a new file. It gets its name only once complete, so nobody reads half of it."""
         draft = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
@@ -49,7 +57,7 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}")
 
     @contextmanager
-    def scratch(self, commit_file: str) -> Iterator["Folder"]:
+    def scratch(self, commit_file: str) -> Iterator[Folder]:
         """A new subfolder that is removed if the block succeeds and left for recovery if it fails.
 
         `commit_file` goes first, so that a half-removed subfolder never passes for a complete one.
@@ -59,5 +67,5 @@ class Folder:
         self._system.delete(self._entry(f"{name}/{commit_file}"), False)
         self._system.delete(self._entry(name), True)
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")

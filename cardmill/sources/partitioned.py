@@ -1,4 +1,7 @@
-"""Output tables: ordinary partitioned Parquet folders that can be rerun and merged into safely."""
+"""Output tables: ordinary partitioned Parquet folders that jobs can be rerun against safely.
+
+All data is written by Spark's dynamic partition overwrite. One job at a time may write to a table.
+"""
 
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
@@ -8,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.errors import SchemaMismatchError
-from cardmill.functions.sql_text import one_of
 from cardmill.operators.joins import join_null_safe
 from cardmill.sources.files import Folder
 
@@ -19,61 +21,93 @@ _RECOVERED_FILE = "recovered.json"
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-class PartitionedTable:
+class _ParquetTable:
     """A Parquet table with one folder per value of a non-null text column, normally the month.
 
-    Spark swaps partitions one after another, so a stop in between could lose some. New content for stored
-    partitions is therefore first written to `_journal`, and the next use of the table finishes whatever
-    was interrupted. One job at a time may write to a table.
+    The schema is kept beside the data, so an empty table can be read and yyyyMM stays text.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str = "date_of_data") -> None:
         self.spark = spark
         self.column = column
         self.folder = Folder(spark, path)
-        self._journal = self.folder / "_journal"
 
     def exists(self) -> bool:
         return self.folder.has(_SCHEMA_FILE)
 
     def declare(self, schema: StructType) -> None:
         """Create the table, empty, with this schema; if it exists, insist that the schema is the same."""
-        if not self.exists():
+        if self.exists():
+            if (stored := self._schema().simpleString()) != schema.simpleString():
+                raise SchemaMismatchError(f"{self.folder.path} holds {stored}, not {schema.simpleString()}")
+        elif self.folder.data_names():
+            raise FileExistsError(f"{self.folder.path} already holds files that are not one of our tables")
+        else:
             self.folder.write_json(_SCHEMA_FILE, schema.jsonValue())
-        elif (stored := self._schema().simpleString()) != schema.simpleString():
-            raise SchemaMismatchError(f"{self.folder.path} holds {stored}, not {schema.simpleString()}")
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. The result is valid until those partitions are next replaced."""
-        self._recover()
-        schema = self._schema()
-        rows = self.spark.read.schema(schema).parquet(self.folder.path)
-        rows = rows.selectExpr(
-            *(f"coalesce({name}, '') AS {name}" if name == self.column else name for name in schema.names)
-        )
-        return rows if partitions is None else rows.where(one_of(self.column, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
         return sorted(value for (value,) in rows.select(self.column).distinct().collect())
 
-    def stored_partitions(self) -> dict[str, str]:
-        """The folder name of every stored partition, by partition value."""
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self.folder.read_json(_SCHEMA_FILE))
+
+    def _stored(self, partitions: Collection[str] | None) -> dict[str, str]:
+        """The folder names, by value, of those of the partitions that exist."""
         prefix = f"{self.column}="
-        names = [name for name in self.folder.names() if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix).replace(_EMPTY_VALUE, "")): name for name in names}
+        names = {
+            unquote(name.removeprefix(prefix).replace(_EMPTY_VALUE, "")): name
+            for name in self.folder.data_names()
+        }
+        return {value: name for value, name in names.items() if partitions is None or value in partitions}
+
+    def _scan(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
+        paths = [f"{self.folder.path}/{name}" for name in self._stored(partitions).values()]
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*paths) if paths else reader.parquet(self.folder.path).where("false")
+        return rows.fillna({self.column: ""}).selectExpr(*schema.names)
+
+    def _writer(self, rows: DataFrame, *inner_columns: str) -> DataFrameWriter:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        writer = rows.hint("rebalance", self.column).write.partitionBy(self.column, *inner_columns)
+        return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+
+
+class BatchTable(_ParquetTable):
+    """A table that only grows, by the numbered batches of a stream."""
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch. A replayed batch takes the place of its first attempt."""
+        self.declare(rows.schema)
+        self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id").parquet(self.folder.path)
+
+    def read(self, partitions: Collection[str] | None = None, before_batch: int | None = None) -> DataFrame:
+        """The stored rows, if asked only those of some partitions and of earlier batches."""
+        rows = self._scan(self._schema().add("batch_id", "long"), partitions)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        return rows.drop("batch_id")
+
+
+class PartitionedTable(_ParquetTable):
+    """A table whose partitions are replaced as a whole.
+
+    Spark swaps partitions one after another, so a stop in between could lose some. New content for stored
+    partitions is therefore first written to `_journal`, and the next use of the table finishes whatever
+    was interrupted.
+    """
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows. The result is valid until those partitions are next replaced."""
+        self._recover()
+        return self._scan(self._schema(), partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A second call with the same rows stores them twice."""
+        self._recover()
         self.declare(rows.schema)
         self._writer(rows).mode("append").parquet(self.folder.path)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch of a stream. A replayed batch takes the place of its first attempt."""
-        self.declare(rows.schema)
-        tagged = rows.withColumn("batch_id", F.lit(batch_id))
-        self._writer(tagged, "batch_id").mode("overwrite").parquet(self.folder.path)
-
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of the table; others stay untouched.
 
@@ -81,46 +115,39 @@ class PartitionedTable:
         """
         self._recover()
         self.declare(rows.schema)
-        replaced = [value for value in self.stored_partitions() if partitions is None or value in partitions]
-        if not replaced:
-            self._writer(rows).mode("overwrite").parquet(self.folder.path)
-            return
-        with self._journal.scratch(_PLAN_FILE) as entry:
-            rows.write.parquet(f"{entry.path}/rows")
-            entry.write_json(_PLAN_FILE, replaced)
-            self._replay(entry)
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], delete_when: str = "false") -> None:
-        """Insert or update one row per key, and delete the keys whose change meets `delete_when`.
-
-        Only partitions with changes are rewritten. `changes` is read more than once, so pin or cache it.
+        if replaced := list(self._stored(partitions)):
+            with (self.folder / "_journal").scratch(_PLAN_FILE) as entry:
+                rows.write.parquet(f"{entry.path}/rows")
+                entry.write_json(_PLAN_FILE, replaced)
+                self._apply(entry)
+        else:
+            self._writer(rows).parquet(self.folder.path)
+
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, partitions: Sequence[str] | None = None
+    ) -> None:
+        """Put `rows` in place of whatever is stored under `keys`; a key without new rows is deleted.
+
+        Only the partitions of `keys` are rewritten. Pass them if they are already known.
         """
-        self.declare(changes.schema)
-        if touched := self.partitions_of(changes):
-            unchanged = join_null_safe(self.read(touched), changes.select(*keys), keys, "left_anti")
-            self.replace(unchanged.unionByName(changes.where(f"({delete_when}) IS NOT TRUE")), touched)
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self.folder.read_json(_SCHEMA_FILE))
-
-    def _writer(self, rows: DataFrame, *inner_columns: str) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.column).write.partitionBy(self.column, *inner_columns)
-        return writer.option("partitionOverwriteMode", "dynamic")
+        self.declare(rows.schema)
+        if touched := self.partitions_of(keys) if partitions is None else partitions:
+            others = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
+            self.replace(others.unionByName(rows), touched)
 
-    def _replay(self, entry: Folder) -> None:
+    def _apply(self, entry: Folder) -> None:
         rows = self.spark.read.schema(self._schema()).parquet(f"{entry.path}/rows")
-        self._writer(rows).mode("overwrite").parquet(self.folder.path)
+        self._writer(rows).parquet(self.folder.path)
         # A dynamic overwrite passes over the partitions that get no rows.
         emptied = set(entry.read_json(_PLAN_FILE)) - set(self.partitions_of(rows))
-        for value, name in self.stored_partitions().items():
-            if value in emptied:
-                nothing = rows.drop(self.column).where("false")
-                nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{name}")
+        nothing = rows.drop(self.column).where("false")
+        for name in self._stored(emptied).values():
+            nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{name}")
 
     def _recover(self) -> None:
-        for name in self._journal.names():
-            entry = self._journal / name
+        journal = self.folder / "_journal"
+        for name in journal.names():
+            entry = journal / name
             if entry.has(_PLAN_FILE) and not entry.has(_RECOVERED_FILE):
-                self._replay(entry)
+                self._apply(entry)
                 entry.write_json(_RECOVERED_FILE, True)

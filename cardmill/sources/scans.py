@@ -5,10 +5,10 @@ whose date is not valid and adds the month index as `month`. Without `months`, a
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardmill.functions.dates import DUE_DAY, billing_period, month_of, packed_date, parse_month, text_date
-from cardmill.functions.sql_text import literal, one_of
 from cardmill.months import Months, to_label
 
 
@@ -16,15 +16,15 @@ def scan_month(events: DataFrame, date_column: str, months: Months | None = None
     """The events of the given calendar months, with `date_column` turned into a date."""
     if months:
         events = _stored_between(events, date_column, f"{months.labels[0]}01", f"{months.labels[-1]}31")
-    dated = events.withColumn(date_column, stored_date(events, date_column))
-    return _keep_months(dated, month_of(date_column), f"{date_column} IS NOT NULL", months)
+    return _drop_gaps(_dated(events, date_column).withColumn("month", month_of(date_column)), months)
 
 
 def scan_period(snapshots: DataFrame, month_column: str, months: Months | None = None) -> DataFrame:
     """The rows of a monthly table whose yyyyMM `month_column` is one of the given months."""
     if months:
         snapshots = _stored_between(snapshots, month_column, months.labels[0], months.labels[-1])
-    return _keep_months(snapshots, parse_month(month_column), "month IS NOT NULL", months)
+    indexed = snapshots.withColumn("month", parse_month(month_column))
+    return _drop_gaps(indexed.where("month IS NOT NULL"), months)
 
 
 def scan_billing_window(
@@ -34,11 +34,11 @@ def scan_billing_window(
 
     A month's cycle starts on the day after the previous due date and ends on its own.
     """
+    cycle = billing_period("payment_date", due_day)
     if cycles:
         opens = f"{to_label(max(cycles.indices[0] - 1, 0))}{due_day + 1:02d}"
         payments = _stored_between(payments, "payment_date", opens, f"{cycles.labels[-1]}{due_day:02d}")
-    dated = payments.withColumn("payment_date", stored_date(payments, "payment_date"))
-    return _keep_months(dated, billing_period("payment_date", due_day), "payment_date IS NOT NULL", cycles)
+    return _drop_gaps(_dated(payments, "payment_date").withColumn("month", cycle), cycles)
 
 
 def stored_date(table: DataFrame, column: str) -> Column:
@@ -46,17 +46,23 @@ def stored_date(table: DataFrame, column: str) -> Column:
     return text_date(column) if _is_text(table, column) else packed_date(column)
 
 
+def months_of(rows: DataFrame) -> Months:
+    """The months that occur in the `month` column of a scan."""
+    return Months(tuple(sorted(month for (month,) in rows.select("month").distinct().collect())))
+
+
 def _is_text(table: DataFrame, column: str) -> bool:
     return isinstance(table.schema[column].dataType, StringType)
 
 
 def _stored_between(table: DataFrame, column: str, low: str, high: str) -> DataFrame:
     as_stored = str if _is_text(table, column) else int
-    return table.where(f"{column} >= {literal(as_stored(low))} AND {column} <= {literal(as_stored(high))}")
+    return table.where(F.col(column).between(as_stored(low), as_stored(high)))
+
+
+def _dated(table: DataFrame, column: str) -> DataFrame:
+    return table.withColumn(column, stored_date(table, column)).where(F.isnotnull(column))
 
 
-def _keep_months(table: DataFrame, month: Column, is_valid: str, months: Months | None) -> DataFrame:
-    rows = table.withColumn("month", month).where(is_valid)
-    if months is None or (months and months.indices[-1] - months.indices[0] < len(months)):
-        return rows
-    return rows.where(one_of("month", months.indices))
+def _drop_gaps(rows: DataFrame, months: Months | None) -> DataFrame:
+    return rows if months is None or months.is_range else rows.where(F.col("month").isin(*months.indices))

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardmill.errors import SchemaMismatchError
-from cardmill.sources.schemas import SCHEMAS, ddl
+from cardmill.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stored.selectExpr(*SCHEMAS[table])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """`read_table` for several tables, in the order given."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def check_schema(table: str, stored: DataFrame) -> None:
     """Raise unless `stored` has every declared column of `table` with its declared type."""
     found = dict(stored.dtypes)
@@ -34,17 +39,12 @@ def check_schema(table: str, stored: DataFrame) -> None:
         raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in `inbox`, as a stream with the declared schema of `table`."""
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
-
-
 def sql_source(
     spark: SparkSession,
     data_dir: str,
     statement: str,
     parameters: Mapping[str, object] | None = None,
-    tables: Iterable[str] = tuple(SCHEMAS),
+    tables: Sequence[str] = tuple(SCHEMAS),
 ) -> DataFrame:
     """Run Spark SQL over the source tables by name. `:name` markers are bound, never pasted into the text."""
     for table in tables:

@@ -1,22 +1,26 @@
-"""Plain SQL statements of what the queries return.
+"""Plain SQL statements of what the jobs return.
 
-A query with an exact result has a DuckDB `.sql` file beside its code, written the obvious way with no
-regard for scale. The tests compare the two. `${name}` in one file stands for the whole of another.
+A job with an exact result has a DuckDB `.sql` file of its name beside its code, written the obvious way
+with no regard for scale. The tests compare the two. `${name}` in one file stands for the whole of another.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def spec_sql(name: str) -> str:
-    """The self-contained statement in `name`.sql."""
-    (path,) = _PACKAGE.rglob(f"{name}.sql")
-    return expand(path.read_text(encoding="utf-8"))
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
 
+def has_spec(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _files()
 
-def expand(statement: str) -> str:
-    """Replace every `${name}` by that statement as a subquery."""
-    return _INCLUDE.sub(lambda found: f"(\n{spec_sql(found[1])})", statement)
+
+def spec_sql(name: str) -> str:
+    """The statement in `name`.sql, with everything that it includes written out as subqueries."""
+    return _INCLUDE.sub(lambda found: f"(\n{spec_sql(found[1])})", _files()[name].read_text(encoding="utf-8"))
