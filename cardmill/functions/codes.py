@@ -27,6 +27,8 @@ MERCHANT_RULES = (
     MerchantRule("fashion", [("5600", "5699")], ["5311"]),
 )
 OTHER = "other"
+# Stands in a report for a dimension that is summed over.
+ALL = "all"
 
 # The values that have feature columns of their own, in column order.
 MERCHANT_GROUPS = ("restaurants", "transportation", "leisure", "wellness", "fashion", "airline")

@@ -1,5 +1,7 @@
 """Feature formulas that combine other columns of the same row."""
 
+from typing import TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from cardmill.functions.numbers import ColumnOrName, as_column, clip, ratio
 # The range to which the share of unused credit is held.
 AVAILABLE_RATIO_RANGE = (-1.1, 1.0)
 
+Quartile = TypeVar("Quartile", float, Column)
+
 
 def available_credit_ratio(available: ColumnOrName, limit: ColumnOrName) -> Column:
     """Unused credit over the limit, clipped. A zero limit gives 0, or the lower bound if overdrawn."""
@@ -26,3 +30,9 @@ def online_promo_share(web: ColumnOrName, mobile: ColumnOrName, call: ColumnOrNa
     """The share of promotion responses made by web or mobile; null if all three counts are zero."""
     online = as_column(web) + as_column(mobile)
     return ratio(online, online + as_column(call))
+
+
+def outlier_bounds(q1: Quartile, q3: Quartile) -> tuple[Quartile, Quartile]:
+    """The points one and a half interquartile ranges outside the quartiles. Decimals stay exact."""
+    reach = (q3 - q1) * 3 / 2
+    return q1 - reach, q3 + reach

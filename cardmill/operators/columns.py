@@ -36,20 +36,26 @@ def sentinel_to_null(rows: DataFrame, sentinels: Mapping[str, Scalar]) -> DataFr
     )
 
 
-def stamp_month(rows: DataFrame) -> DataFrame:
-    """Replace the month index `month` by its label `date_of_data`, in the same place."""
-    return rows.withColumn("month", month_label()).withColumnRenamed("month", "date_of_data")
+def stamp_month(rows: DataFrame, name: str = "date_of_data") -> DataFrame:
+    """Replace the month index `month` by its yyyyMM label, in the same place."""
+    return rows.withColumn("month", month_label()).withColumnRenamed("month", name)
+
+
+def money_as_double(rows: DataFrame) -> DataFrame:
+    """Turn the decimal columns, in which sums are exact, into the doubles that feature tables hold."""
+    money = [column for column, kind in rows.dtypes if kind.startswith("decimal")]
+    return with_expressions(rows, {column: f"double({quoted(column)})" for column in money})
 
 
 def conform_output(rows: DataFrame) -> DataFrame:
     """The layout of every feature table: customer, month label, then the features with money as double."""
-    features = [
-        f"double({name}) AS {name}" if kind.startswith("decimal") else name
-        for name, kind in rows.dtypes
-        if name not in ("customer_id", "month")
-    ]
-    labelled = rows.select("*", month_label().alias("date_of_data"))
-    return labelled.selectExpr("customer_id", "date_of_data", *features)
+    key = ["customer_id", "month"]
+    return stamp_month(money_as_double(rows).selectExpr(*key, f"* EXCEPT ({', '.join(key)})"))
+
+
+def finite_values(columns: Sequence[str]) -> Column:
+    """The columns as one array of doubles, with null for every value that is not finite."""
+    return F.expr(f"array({', '.join(map(finite, columns))})")
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -57,8 +63,7 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFr
 
     A number is cheaper to group and shuffle by than a name. `name_at` turns it into one afterwards.
     """
-    values = ", ".join(map(finite, columns))
-    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, value)")
+    return rows.select(*keep, F.posexplode(finite_values(columns)).alias("place", "value"))
 
 
 def name_at(columns: Sequence[str], place: str = "place") -> Column:

@@ -1,8 +1,3 @@
-WITH kept AS (
-    SELECT * FROM ${dated_limit_changes}
-    QUALIFY is_complete AND 1 = row_number() OVER (
-        PARTITION BY customer_id, card_no, input_date, log_type
-        ORDER BY limit_amount_to DESC NULLS FIRST, limit_amount_from DESC NULLS LAST))
 SELECT customer_id, strftime(changed_on, '%Y%m') AS date_of_data,
        nullif(count(DISTINCT changed_on) FILTER (is_increase), 0) AS count_inc,
        max(limit_amount_to::DOUBLE) FILTER (is_increase) AS max_limit,
@@ -11,5 +6,5 @@ SELECT customer_id, strftime(changed_on, '%Y%m') AS date_of_data,
        last(limit_amount_to::DOUBLE ORDER BY changed_on, limit_amount_to) FILTER (is_increase)
            AS last_inc_limit_amount_to,
        max(changed_on) FILTER (NOT is_increase) AS last_chg_limit_date
-FROM kept
+FROM ${distinct_changes}
 GROUP BY ALL

@@ -29,6 +29,8 @@ def running_totals(
 
     Combine the rows that tie in `order` first, as no cut separates them. The amounts must not be null.
     """
+    if not groups:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     sliced = sorted_slices(rows, [*groups, *order])
     local = running_totals_in_task(sliced, [SLICE, *groups], order, amounts)
     # Only the first and the last group of a slice can reach into another: two rows per slice at most.
@@ -54,6 +56,12 @@ def running_totals_in_task(
     )
 
 
+def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number each group's rows from 1 in an `order` without ties."""
+    counted = running_totals(rows.selectExpr("*", "1L AS _row"), groups, order, ["_row"])
+    return counted.select(*rows.columns, F.col("_row_through").alias(name))
+
+
 def _sums_of_other_slices(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(groups)}"
     earlier = f"{group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -50,6 +50,9 @@ def per_key(rows: DataFrame, keys: Sequence[str], together: Step, spread: Step |
     return ordinary.unionByName((spread or together)(rows.where(is_hot)))
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to all tasks, ahead of a step that costs far more per row than moving it does."""
-    return rows.repartition(shuffle_partitions(rows))
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all tasks, by `keys` if given, ahead of a step that costs far more than moving them.
+
+    Left to itself Spark sizes tasks by bytes, and would give such a step too few.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)

@@ -27,6 +27,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
+    def has_file(self, name: str) -> bool:
+        return self._system.isFile(self._entry(name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._system.exists(self._root):

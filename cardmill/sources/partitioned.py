@@ -3,7 +3,7 @@
 All data is written by Spark's dynamic partition overwrite. One job at a time may write to a table.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -135,6 +135,12 @@ class PartitionedTable(_ParquetTable):
             others = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
             self.replace(others.unionByName(rows), touched)
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that `rows` fall into as `combine` of their stored and their new rows."""
+        self.declare(rows.schema)
+        if touched := self.partitions_of(rows):
+            self.replace(combine(self.read(touched).unionByName(rows)), touched)
+
     def _apply(self, entry: Folder) -> None:
         rows = self.spark.read.schema(self._schema()).parquet(f"{entry.path}/rows")
         self._writer(rows).parquet(self.folder.path)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardmill.sources.files import Folder
 
@@ -21,9 +22,20 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/v{max(complete)}" if complete else None
 
 
+def save_version(
+    spark: SparkSession, folder: str, write: Callable[[str], None], notes: Mapping | None = None
+) -> str:
+    """Have `write` fill the path of the folder's next version, then mark that complete and return it."""
+    versions = Folder(spark, folder)
+    name = f"v{max((int(found[1]) for found in _versions(versions)), default=0) + 1:06d}"
+    write(f"{folder}/{name}")
+    versions.write_json(f"{name}.json", dict(notes or {}))
+    return f"{folder}/{name}"
+
+
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, notes: Mapping | None = None) -> str:
     """Save a fitted pipeline as the folder's next version, with notes such as its metrics."""
-    return _publish(spark, folder, model.save, notes or {})
+    return save_version(spark, folder, model.save, notes)
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
@@ -38,15 +50,23 @@ def load_notes(spark: SparkSession, folder: str) -> dict:
 
 
 def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Save a whole table as the folder's next version and return it as stored."""
+    """Save a whole table as the folder's next version and return it as stored.
+
+    The columns in `partition_by` must be text and never null.
+    """
     writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    _publish(rows.sparkSession, folder, writer.parquet, {"schema": rows.schema.toNullable().toDDL()})
-    return load_snapshot(rows.sparkSession, folder).select(*rows.columns)
+    layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+    save_version(rows.sparkSession, folder, writer.parquet, layout)
+    return load_snapshot(rows.sparkSession, folder)
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest table saved in the folder."""
-    return spark.read.schema(load_notes(spark, folder)["schema"]).parquet(_required_version(spark, folder))
+    layout = load_notes(spark, folder)
+    schema = StructType.fromJson(layout["schema"])
+    rows = spark.read.schema(schema).parquet(_required_version(spark, folder))
+    # Spark reads an empty partition value back as null.
+    return rows.fillna("", subset=layout["partition_by"]).select(*schema.names)
 
 
 def _versions(folder: Folder) -> list[re.Match]:
@@ -57,11 +77,3 @@ def _required_version(spark: SparkSession, folder: str) -> str:
     if path := latest_version(spark, folder):
         return path
     raise FileNotFoundError(f"Nothing has been saved in {folder}")
-
-
-def _publish(spark: SparkSession, path: str, write: Callable[[str], None], notes: Mapping) -> str:
-    folder = Folder(spark, path)
-    name = f"v{max((int(found[1]) for found in _versions(folder)), default=0) + 1:06d}"
-    write(f"{folder.path}/{name}")
-    folder.write_json(f"{name}.json", dict(notes))
-    return f"{folder.path}/{name}"

@@ -1,26 +1,36 @@
 """Plain SQL statements of what the jobs return.
 
-A job with an exact result has a DuckDB `.sql` file of its name beside its code, written the obvious way
-with no regard for scale. The tests compare the two. `${name}` in one file stands for the whole of another.
+A job with an exact result has DuckDB SQL beside its code, written the obvious way with no regard for scale:
+either the file `<job>.sql` or, if it is short, the constant `<JOB>_SQL`. The tests compare the two.
+`${name}` in a statement stands for the whole of `name.sql`.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def spec_of(job: Callable) -> str | None:
+    """The self-contained statement of what a job returns with its default arguments, if it has one."""
+    if job.__name__ in _files():
+        return _read(job.__name__)
+    statement = getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)
+    return None if statement is None else expand(statement)
+
 
+def expand(statement: str) -> str:
+    """Write out everything that a statement includes as subqueries."""
+    return _INCLUDE.sub(lambda found: f"(\n{_read(found[1])})", statement)
 
-def has_spec(name: str) -> bool:
-    """Whether there is a statement of that name."""
-    return name in _files()
 
+def _read(name: str) -> str:
+    return expand(_files()[name].read_text(encoding="utf-8"))
 
-def spec_sql(name: str) -> str:
-    """The statement in `name`.sql, with everything that it includes written out as subqueries."""
-    return _INCLUDE.sub(lambda found: f"(\n{spec_sql(found[1])})", _files()[name].read_text(encoding="utf-8"))
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -1 +1,6 @@
-"""Jobs that keep tables current from files as they arrive, by Structured Streaming."""
+"""Jobs that keep tables current from files as they arrive, by Structured Streaming.
+
+Each call works off the files that are new since the last call with the same `target`, and returns the
+table. No row is ever too late, so no watermark could bound a state store. What a job must remember is kept
+in Parquet tables under `target` instead, and every write is safe to repeat.
+"""

@@ -8,20 +8,16 @@ from pyspark.sql import DataFrame
 
 from cardmill.sources.schemas import SCHEMAS
 from cardmill.sources.tables import table_path
-from cardmill.specs import spec_sql
+from cardmill.specs import expand
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over the source tables in a folder."""
+    """The result of DuckDB SQL over the source tables in a folder. It may include statements by name."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        return connection.execute(statement).to_arrow_table()
-
-
-def run_spec(name: str, data_dir: str) -> pa.Table:
-    return run_sql(spec_sql(name), data_dir)
+        return connection.execute(expand(statement)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
