@@ -5,8 +5,9 @@ import inspect
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
-from typing import Any
+from datetime import date, datetime, timezone
+from types import UnionType
+from typing import Any, get_args, get_origin
 
 from cardmill.catalog import Job, all_jobs
 from cardmill.session import build_session
@@ -42,18 +43,24 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--output", help="a new folder for the result as Parquet, instead of showing its top")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.default is not parameter.empty:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reader(parameter.default))
+            flag, reader = f"--{name.replace('_', '-')}", _reader(parameter.annotation)
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reader)
 
 
-def _reader(default: Any) -> dict[str, Any]:
-    """How to read an option, judging by its default."""
-    if isinstance(default, bool):
-        return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
-        return {"nargs": "+", "type": type(default[0])}
-    if isinstance(default, Mapping):
+def _reader(annotation: Any) -> dict[str, Any]:
+    """How to read an option of the annotated type. Where text is one of several types, it is passed as is."""
+    kinds = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
+    kind = str if str in kinds else kinds[0]
+    if get_origin(kind) is Sequence:
+        return {"nargs": "+", "type": get_args(kind)[0]}
+    if get_origin(kind) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
-    if isinstance(default, date):
-        return {"type": type(default).fromisoformat}
-    return {"type": str if default is None else type(default)}
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": {date: date.fromisoformat, datetime: _instant}.get(kind, kind)}
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date and time, which is in UTC unless it says otherwise."""
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=timezone.utc)

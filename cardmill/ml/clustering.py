@@ -21,7 +21,10 @@ def assign_clusters(
     One start can settle on a poor solution, so several run side by side and the tightest is kept.
     """
     rows = pin(rows)
-    if not (n_rows := rows.count()):
+    varies = F.array_max(F.array(*(F.min(column) < F.max(column) for column in columns)))
+    n_rows, has_several_points = rows.agg(F.count("*"), varies).first()
+    # Spark's k-means fails without two distinct points.
+    if not has_several_points:
         return rows.withColumn("cluster_id", F.lit(0))
     points = arrange(rows, keys, n_rows).withColumn("features", array_to_vector(F.array(*columns)))
 

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ Watch = Callable[[str, DataFrame], DataFrame]
 class StageCounts:
     """Row counts at named points of a plan, gathered while it runs and so without a pass of their own.
 
-    They are meant for logs: a task that Spark had to repeat may be counted twice.
+    They are meant for logs: a task that Spark had to repeat may be counted twice, and a stage that
+    Spark found it could skip is left out.
     """
 
     def __init__(self) -> None:
@@ -31,7 +34,9 @@ class StageCounts:
         """The counts, once the plan has run."""
         counts: Counter[str] = Counter()
         for stage, observation in self._observations:
-            counts[stage] += observation.get.get("n", 0)
+            # Spark discards a branch that cannot contribute a row, and then fails to produce its count.
+            with suppress(Py4JJavaError):
+                counts[stage] += observation.get["n"]
         return dict(counts)
 
 

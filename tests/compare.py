@@ -1,9 +1,13 @@
 """Comparing a job's result with its SQL statement."""
 
+from decimal import Decimal
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from cardmill.sources.schemas import SCHEMAS
@@ -17,7 +21,27 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        return connection.execute(expand(statement)).to_arrow_table()
+        return connection.sql(expand(statement)).to_arrow_table()
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order with nulls first. Decimals become floats."""
+    chosen = frame.select(*(columns or frame.columns))
+    rows = chosen.orderBy(*chosen.columns).collect()
+    return [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in rows]
+
+
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike, weights: ArrayLike | None = None) -> float:
+    """The AUC by its definition: over every pair of a positive and a negative, with ties counting half."""
+    positive, scores = np.asarray(labels) == 1, np.asarray(scores)
+    weights = np.ones(len(scores)) if weights is None else np.asarray(weights)
+    wins = (np.sign(scores[positive, None] - scores[~positive]) + 1) / 2
+    return weights[positive] @ wins @ weights[~positive] / weights[positive].sum() / weights[~positive].sum()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """A table's Parquet files. Spark names them anew on every write."""
+    return set(folder.rglob("*.parquet"))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
