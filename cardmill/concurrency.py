@@ -7,15 +7,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENCY_SETTING = "spark.cardmill.concurrentJobs"
-DEFAULT_CONCURRENCY = 6
+from cardmill.settings import CONCURRENT_JOBS
 
 Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions concurrently under the caller's job group, and return their results in order."""
-    workers = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
-    with ThreadPoolExecutor(workers) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS.of(spark)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -24,6 +24,11 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def in_cents(amount: ColumnOrName) -> Column:
+    """An amount as whole cents in a double. Their sums are exact up to 90 trillion, and far cheaper than decimals."""
+    return (as_column(amount) * 100).cast("double")
+
+
 def money_total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of an amount, which is 0 when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)

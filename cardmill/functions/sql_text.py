@@ -26,10 +26,10 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def finite(column: str) -> str:
-    """A column as a double, with NaN and the infinities turned into null."""
+def finite(column: str, otherwise: float | None = None) -> str:
+    """A column as a double, with `otherwise` in place of null, NaN and the infinities."""
     value = f"double({quoted(column)})"
-    return f"IF(abs({value}) < CAST('Infinity' AS DOUBLE), {value}, NULL)"
+    return f"IF(abs({value}) < CAST('Infinity' AS DOUBLE), {value}, {literal(otherwise)})"
 
 
 def named(**expressions: str | Column) -> list[Column]:

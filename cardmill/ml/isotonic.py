@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardmill.ml.curves import score_counts
 from cardmill.operators.joins import join_as_of
 from cardmill.operators.ranking import SLICE, sorted_slices
-from cardmill.operators.skew import shuffle_partitions
+from cardmill.settings import SHUFFLE_PARTITIONS
 
 _SLICES_PER_MERGE = 256
 
@@ -25,7 +25,7 @@ def isotonic_rates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     points = sorted_slices(counts, [*groups, "score"])
     blocks, span = _pool(points.withColumn("last_slice", F.col(SLICE)), groups, 1), 1
-    while span < shuffle_partitions(rows):
+    while span < SHUFFLE_PARTITIONS.of(rows.sparkSession):
         span *= _SLICES_PER_MERGE
         blocks = _pool(blocks, groups, span)
     steps = blocks.selectExpr(

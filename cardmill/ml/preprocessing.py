@@ -18,7 +18,7 @@ from cardmill.errors import DataCheckError
 from cardmill.functions.measures import outlier_bounds
 from cardmill.functions.sql_text import finite, literal, named, quoted
 from cardmill.operators.columns import melt
-from cardmill.operators.ranking import exact_quantiles
+from cardmill.operators.profiling import describe_values
 
 # The code with which the source marks an unknown category, and the level that stands for it afterwards.
 UNKNOWN_CODE = 99
@@ -73,7 +73,9 @@ class Filler(Step):
         self.fallback = fallback
 
     def learn(self, rows: DataFrame) -> Learned:
-        figures = _figures(rows, list(self.rules), missing="count_if(value IS NULL)", max="max(value)", mean="avg(value)")
+        figures = _figures(
+            rows, list(self.rules), missing="count_if(value IS NULL)", max="max(value)", mean="avg(value)"
+        )
         learned = {}
         for column, rule in self.rules.items():
             fill = figures[column][rule] if isinstance(rule, str) else float(rule)
@@ -84,7 +86,7 @@ class Filler(Step):
         return learned
 
     def expression(self, column: str, values: Mapping[str, Any]) -> str:
-        return f"coalesce({finite(column)}, {literal(values['fill_value'])})"
+        return finite(column, otherwise=values["fill_value"])
 
 
 class OutlierCapper(Step):
@@ -106,7 +108,7 @@ class OutlierCapper(Step):
     def learn(self, rows: DataFrame) -> Learned:
         values = melt(rows, [], self.columns)
         if self.accuracy is None:
-            quantiles = exact_quantiles(values, ["place"], "value", self.shares)
+            quantiles = describe_values(values, ["place"], self.shares, rows.count())
         else:
             sketched = F.percentile_approx("value", list(self.shares.values()), self.accuracy)
             quantiles = values.groupBy("place").agg(*named(q1=sketched[0], q3=sketched[1], n_values="count(value)"))
@@ -117,8 +119,8 @@ class OutlierCapper(Step):
         return learned
 
     def expression(self, column: str, values: Mapping[str, Any]) -> str:
-        clipped = f"least(greatest({quoted(column)}, {literal(values['lower_bound'])}), {literal(values['upper_bound'])})"
-        return f"IF({quoted(column)} IS NULL, NULL, {clipped})"
+        value, low, high = quoted(column), literal(values["lower_bound"]), literal(values["upper_bound"])
+        return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
 
 
 class Standardizer(Step):

@@ -39,7 +39,7 @@ FILL_RULES: dict[str, FillRule] = {
 }
 
 # A fit runs hundreds of short jobs, so tasks smaller than the first figure cost more than they save.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 1_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000_000
 
 Setting = Mapping[str, Any]
 
@@ -54,10 +54,18 @@ def category_steps() -> list[Estimator | Transformer]:
     return [normalize_category(CATEGORY), IndicatorEncoder(CATEGORY)]
 
 
-def boosted_trees(n_trees: int = 100, max_depth: int = 5, step_size: float = 0.1) -> GBTClassifier:
+def boosted_trees(
+    n_trees: int = 100, max_depth: int = 5, step_size: float = 0.1, inputs_per_split: str = "all"
+) -> GBTClassifier:
     """Gradient-boosted trees. They have no penalty on leaf values, so a least leaf size keeps them in check."""
     return GBTClassifier(
-        labelCol=LABEL, maxIter=n_trees, maxDepth=max_depth, stepSize=step_size, minInstancesPerNode=20, seed=SEED
+        labelCol=LABEL,
+        maxIter=n_trees,
+        maxDepth=max_depth,
+        stepSize=step_size,
+        featureSubsetStrategy=inputs_per_split,
+        minInstancesPerNode=20,
+        seed=SEED,
     )
 
 

@@ -1,6 +1,6 @@
 """Estimating how a treatment's effect varies, from rows that were not treated at random.
 
-This is the R-learner of Nie and Wager, "Quasi-Oracle Estimation of Heterogeneous Treatment Effects" (2021).
+This is the R-learner of Nie and Wager (Biometrika 108, 2021).
 It removes what the features predict of both outcome and treatment, and relates what is left of the two.
 It can only correct for reasons of treatment that show in the features.
 """

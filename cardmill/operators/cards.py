@@ -1,7 +1,7 @@
 """Lookups in the card register.
 
 The register grows with the portfolio, so nothing here forces a broadcast. Spark picks one by measured
-size, and otherwise splits the partitions of a hot card.
+size, and the rows of a hot card are joined where they lie.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from cardmill.functions.codes import card_type
 from cardmill.functions.sql_text import named
 from cardmill.operators.filters import drop_missing
-from cardmill.operators.joins import join_null_safe
+from cardmill.operators.skew import join_lookup
+
+UNLISTED_CARD_TYPE = "CR"
 
 
 def card_types(cards: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def card_types(cards: DataFrame) -> DataFrame:
 
 def join_card_type(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """Add `card_type`. An unlisted card is 'CR'; the rows of one listed under both types appear twice."""
-    return rows.join(card_types(cards), "card_no", "left").fillna({"card_type": "CR"})
+    return join_lookup(rows, card_types(cards), ["card_no"], "left").fillna({"card_type": UNLISTED_CARD_TYPE})
 
 
 def join_unexpired_cards(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
@@ -27,5 +29,5 @@ def join_unexpired_cards(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
     holder = ["customer_id", "card_no"]
     listed = drop_missing(cards, *holder).groupBy(*holder)
     expiries = listed.agg(*named(_last_month="max(substr(expire_date, 1, 6))"))
-    matched = join_null_safe(drop_missing(snapshots, *holder), expiries, holder, "inner")
+    matched = join_lookup(drop_missing(snapshots, *holder), expiries, holder, "inner")
     return matched.where("period_no <= _last_month").drop("_last_month")

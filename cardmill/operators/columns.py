@@ -41,16 +41,11 @@ def stamp_month(rows: DataFrame, name: str = "date_of_data") -> DataFrame:
     return rows.withColumn("month", month_label()).withColumnRenamed("month", name)
 
 
-def money_as_double(rows: DataFrame) -> DataFrame:
-    """Turn the decimal columns, in which sums are exact, into the doubles that feature tables hold."""
-    money = [column for column, kind in rows.dtypes if kind.startswith("decimal")]
-    return with_expressions(rows, {column: f"double({quoted(column)})" for column in money})
-
-
 def conform_output(rows: DataFrame) -> DataFrame:
     """The layout of every feature table: customer, month label, then the features with money as double."""
-    key = ["customer_id", "month"]
-    return stamp_month(money_as_double(rows).selectExpr(*key, f"* EXCEPT ({', '.join(key)})"))
+    money = {name: f"double({quoted(name)})" for name, kind in rows.dtypes if kind.startswith("decimal")}
+    typed = with_expressions(rows, money) if money else rows
+    return typed.select("customer_id", month_label().alias("date_of_data"), F.expr("* EXCEPT (customer_id, month)"))
 
 
 def finite_values(columns: Sequence[str]) -> Column:
@@ -63,7 +58,9 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFr
 
     A number is cheaper to group and shuffle by than a name. `name_at` turns it into one afterwards.
     """
-    return rows.select(*keep, F.posexplode(finite_values(columns)).alias("place", "value"))
+    cells = ", ".join(f"double({quoted(column)})" for column in columns)
+    long = rows.selectExpr(*keep, f"posexplode(array({cells})) AS (place, value)")
+    return long.selectExpr(*keep, "place", f"{finite('value')} AS value")
 
 
 def name_at(columns: Sequence[str], place: str = "place") -> Column:

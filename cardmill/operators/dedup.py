@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Removing repeats, and choosing one row per key."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def merge_copies(transactions: DataFrame) -> DataFrame:
+    """The distinct rows. Copies may differ in `is_online`, which holds if it does for any of them."""
+    if "is_online" not in transactions.columns:
+        return transactions.distinct()
+    identity = transactions.drop("is_online").columns
+    return transactions.groupBy(*identity).agg(F.bool_or("is_online").alias("is_online"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Column]) -> DataFrame:
     """Each key's first row in the order of `preference`.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cardmill.functions.sql_text import named
 from cardmill.operators.joins import join_null_safe
-from cardmill.workspace import pin
+from cardmill.workspace import pin_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component's lowest id gets no row of its own.
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = pin(ordered.distinct())
+    edges = pin_as_table(ordered.distinct())
     while True:
-        edges = pin(_small_star(_large_star(edges)))
+        edges = pin_as_table(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 

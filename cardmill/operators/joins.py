@@ -6,17 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.settings import BROADCAST_ROWS
 from cardmill.workspace import pin
 
-BROADCAST_ROWS_SETTING = "spark.cardmill.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null equals null. The keys appear once in the result.
 
-    This is also the join for a `left` with hot keys. Spark shuffles both of its sides afresh, even one that
-    was just aggregated by the same keys, and only then can adaptive execution split a skewed partition.
+    Spark shuffles both sides of such a join afresh, even one that was just aggregated by the same keys.
+    That is what adaptive execution needs to split a skewed partition.
     """
     theirs = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
@@ -27,12 +25,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def assemble_features(spine: DataFrame, blocks: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Attach blocks of features to a base population. A block without the key leaves its columns null.
-
-    The blocks hold one row per key and are combined first, so a hot key of `spine` meets a single join.
-    """
-    combined = reduce(lambda left, right: merge_populations(left, right, keys), blocks)
-    return join_null_safe(spine, combined, keys, "left")
+    """Attach blocks of features to a base population. A block without the key leaves its columns null."""
+    return reduce(lambda rows, block: join_null_safe(rows, block, keys, "left"), blocks, spine)
 
 
 def merge_populations(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,8 +47,7 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int | None = None) -> DataFram
     if n_rows is None:
         lookup = pin(lookup)
         n_rows = lookup.count()
-    max_rows = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(lookup) if n_rows <= max_rows else lookup
+    return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS.of(lookup.sparkSession) else lookup
 
 
 def join_as_of(

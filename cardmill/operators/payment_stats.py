@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.numbers import money_total
+from cardmill.functions.numbers import in_cents, money_total
 from cardmill.functions.sql_text import named
 from cardmill.operators.joins import stack
 from cardmill.operators.ranking import running_totals, running_totals_in_task
@@ -35,12 +35,12 @@ def payment_stats(
         return _amounts_by_block(watch("distinct payments", rows.distinct()), payment_types)
 
     def together(rows: DataFrame) -> DataFrame:
-        counted = amounts(rows).withColumn("n", F.isnotnull("value").cast("bigint"))
-        return _summarize(running_totals_in_task(counted, series, ["value"], ["n"]), suffixes)
+        counted = amounts(rows).withColumn("n", F.isnotnull("cents").cast("bigint"))
+        return _summarize(running_totals_in_task(counted, series, ["cents"], ["n"]), suffixes)
 
     def spread(rows: DataFrame) -> DataFrame:
-        counted = amounts(rows).groupBy(*series, "value").agg(*named(n="count(value)"))
-        return _summarize(running_totals(counted, series, ["value"], ["n"]), suffixes)
+        counted = amounts(rows).groupBy(*series, "cents").agg(*named(n="count(cents)"))
+        return _summarize(running_totals(counted, series, ["cents"], ["n"]), suffixes)
 
     return per_key(payments, CYCLE, together, spread)
 
@@ -66,14 +66,12 @@ def paid_per_cycle(payments: DataFrame) -> DataFrame:
 
 
 def _amounts_by_block(payments: DataFrame, payment_types: Sequence[str]) -> DataFrame:
-    """Each amount once for every block that it belongs to."""
-    typed = [
-        F.when(F.col("payment_type") == kind, block) for block, kind in enumerate(payment_types, _FIRST_TYPE)
-    ]
-    blocks = F.explode(F.array(F.lit(_SINGLE), *typed))
-    singles = payments.select(*CYCLE, *named(block=blocks, value="payment_amount")).where("block IS NOT NULL")
-    days = payments.groupBy(*CYCLE, "payment_date").agg(money_total("payment_amount").alias("value"))
-    return stack([singles, days.select(*CYCLE, F.lit(_DAILY).alias("block"), "value")])
+    """Each amount, in `cents`, once for every block that it belongs to."""
+    payments = payments.withColumn("cents", in_cents("payment_amount"))
+    typed = [F.when(F.col("payment_type") == kind, block) for block, kind in enumerate(payment_types, _FIRST_TYPE)]
+    singles = payments.select(*CYCLE, "cents", F.explode(F.array(F.lit(_SINGLE), *typed)).alias("block"))
+    days = payments.groupBy(*CYCLE, "payment_date").agg(*named(cents="coalesce(sum(cents), 0)", block=F.lit(_DAILY)))
+    return stack([singles.where("block IS NOT NULL"), days.drop("payment_date")])
 
 
 def _summarize(ranked: DataFrame, suffixes: Sequence[str]) -> DataFrame:
@@ -81,13 +79,13 @@ def _summarize(ranked: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     figures = {}
     for block, suffix in enumerate(suffixes):
         count = f"sum(IF(block = {block}, n, NULL))"
-        total = f"sum(IF(block = {block}, coalesce(value * n, 0), NULL))"
+        total = f"sum(IF(block = {block}, coalesce(cents * n, 0), NULL)) / 100"
         figures |= {
             f"count_pmt{suffix}": count,
             f"sum_pmt_amt{suffix}": total,
-            f"max_pmt_amt{suffix}": f"max(IF(block = {block}, value, NULL))",
-            f"min_pmt_amt{suffix}": f"min(IF(block = {block}, value, NULL))",
-            f"avg_pmt_amt{suffix}": f"try_divide(double({total}), {count})",
-            f"md_pmt_amt{suffix}": f"avg(IF(block = {block} AND {holds_middle}, double(value), NULL))",
+            f"max_pmt_amt{suffix}": f"max(IF(block = {block}, cents, NULL)) / 100",
+            f"min_pmt_amt{suffix}": f"min(IF(block = {block}, cents, NULL)) / 100",
+            f"avg_pmt_amt{suffix}": f"try_divide({total}, {count})",
+            f"md_pmt_amt{suffix}": f"avg(IF(block = {block} AND {holds_middle}, cents, NULL)) / 100",
         }
     return ranked.groupBy(*CYCLE).agg(*named(**figures))

@@ -1,43 +1,75 @@
 """Summary statistics of a table's numeric columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cardmill.functions.sql_text import named
 from cardmill.operators.columns import melt, name_at, select_by_name
-from cardmill.operators.joins import join_null_safe
-from cardmill.operators.ranking import interpolated_quantile, running_totals, value_counts
+from cardmill.operators.joins import join_null_safe, stack
+from cardmill.operators.ranking import exact_quantiles
+from cardmill.settings import SORT_IN_TASK_ROWS
+from cardmill.sources.tables import small_table
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-def profile(rows: DataFrame, groups: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles for each group and column.
+# Spark generates fast code only for rows up to about this width. Parquet reads each column once anyway.
+_COLUMNS_PER_SCAN = 30
+
+
+def profile(rows: DataFrame, period: str = "date_of_data", columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each column in each period.
 
     Without `columns`, all numeric ones but `customer_id` are described. Only finite values count, and a
-    column without any keeps its row. `rows` is read twice.
+    column without any keeps its row. `rows` is scanned several times, so it should be a stored table.
     """
     if columns is None:
         numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-        columns = select_by_name(numeric, exclude=["customer_id", *groups])
-    series = ["place", *groups]
-    counts = value_counts(melt(rows, groups, columns), series, "value").selectExpr("*", "value * n AS mass")
-    is_constant = "min(value) = max(value)"
-    squares = "sum(n * pow(value - mass_total / n_total, 2))"
-    figures = {
-        "n_values": "sum(n)",
-        "mean_value": f"IF({is_constant}, min(value), sum(mass) / sum(n))",
-        "std_value": f"sqrt(try_divide(IF({is_constant}, 0D, {squares}), sum(n) - 1))",
-        "min_value": "min(value)",
-        "p25": interpolated_quantile(0.25),
-        "p50": interpolated_quantile(0.5),
-        "p75": interpolated_quantile(0.75),
-        "max_value": "max(value)",
-    }
-    ranked = running_totals(counts, series, ["value"], ["n", "mass"])
-    described = ranked.groupBy(*series).agg(*named(**figures))
-    places = F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))).alias("place")
-    expected = rows.groupBy(*groups).count().select(*groups, places)
-    complete = join_null_safe(expected, described, series, "left").fillna({"n_values": 0})
-    return complete.select(*groups, name_at(columns).alias("column_name"), *figures)
+        columns = select_by_name(numeric, exclude=["customer_id", period])
+    sizes = dict(rows.groupBy(period).count().collect())
+    periods = small_table(rows.sparkSession, [(label,) for label in sizes], rows.select(period).schema)
+    cells = [periods.selectExpr(period, f"explode(sequence(0, {len(columns) - 1})) AS place")]
+    for start in range(0, len(columns), _COLUMNS_PER_SCAN):
+        values = melt(rows, [period], columns[start : start + _COLUMNS_PER_SCAN]).where("value IS NOT NULL")
+        cells.append(values.selectExpr(period, f"place + {start} AS place", "value"))
+
+    # Sums of doubles leave a residue, so a constant column is recognised by its extremes.
+    described = describe_values(
+        stack(cells),
+        ["place", period],
+        QUARTILES,
+        max(sizes.values(), default=0),
+        n_values="count(value)",
+        mean_value="IF(min(value) = max(value), min(value), avg(value))",
+        std_value="stddev_samp(value) * int(min(value) < max(value))",
+        min_value="min(value)",
+        max_value="max(value)",
+    )
+    figures = ["n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    return described.select(period, name_at(columns).alias("column_name"), *figures)
+
+
+def describe_values(
+    values: DataFrame, groups: Sequence[str], shares: Mapping[str, float], most_rows: int, **aggregates: str
+) -> DataFrame:
+    """Per group, the exact interpolated quantiles of the double column `value`, and any other aggregates.
+
+    `most_rows` is a counted bound on the size of a group. If it is small, each group is sorted as one array
+    in a single pass. Otherwise the quantiles come from a distributed sort.
+    """
+    if most_rows <= SORT_IN_TASK_ROWS.of(values.sparkSession):
+        gathered = values.groupBy(*groups).agg(*named(**aggregates, ordered="sort_array(collect_list(value))"))
+        picked = {name: _interpolate(F.col("ordered"), share) for name, share in shares.items()}
+        return gathered.select(*groups, *aggregates, *named(**picked))
+    quantiles = exact_quantiles(values, groups, "value", shares)
+    if not aggregates:
+        return quantiles
+    return join_null_safe(values.groupBy(*groups).agg(*named(**aggregates)), quantiles, groups, "left")
+
+
+def _interpolate(ordered: Column, share: float) -> Column:
+    position = (F.array_size(ordered) - 1) * share
+    below, above = F.get(ordered, F.floor(position)), F.get(ordered, F.ceil(position))
+    return below + (above - below) * (position % 1)

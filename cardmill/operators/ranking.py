@@ -32,7 +32,9 @@ def running_totals(
     if not groups:
         return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     sliced = sorted_slices(rows, [*groups, *order])
-    local = running_totals_in_task(sliced, [SLICE, *groups], order, amounts)
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    local = running_totals_in_task(one_per_task, [SLICE, *groups], order, amounts)
     # Only the first and the last group of a slice can reach into another: two rows per slice at most.
     carried = F.broadcast(_sums_of_other_slices(sliced, groups, amounts))
     return join_null_safe(local, carried, [SLICE, *groups], "left").selectExpr(
@@ -76,14 +78,8 @@ def _sums_of_other_slices(sliced: DataFrame, groups: Sequence[str], amounts: Seq
     return carried.where("_slices > 1").drop("_slices")
 
 
-def value_counts(rows: DataFrame, groups: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
-    """Each group's distinct non-null `value`s with their frequency `n`."""
-    present = rows.selectExpr(*groups, f"{value} AS value", f"{weight} AS n").where("value IS NOT NULL")
-    return present.groupBy(*groups, "value").agg(*named(n="sum(n)"))
-
-
 def interpolated_quantile(share: float) -> str:
-    """Aggregate over value counts with running totals: the value at position `share * (n - 1)`."""
+    """Aggregate over `value` with running totals of `n`: the value at position `share * (n - 1)`."""
     top, bottom = _as_fraction(share)
     below = f"min(IF(n_through * {bottom} > (n_total - 1) * {top}, value, NULL))"
     above = f"min(IF((n_through - 1) * {bottom} >= (n_total - 1) * {top}, value, NULL))"
@@ -91,7 +87,7 @@ def interpolated_quantile(share: float) -> str:
 
 
 def stepped_quantile(share: float) -> str:
-    """Aggregate over value counts with running totals: the least value with `share` at or below it."""
+    """Aggregate over `value` with running totals of `n`: the least value with `share` at or below it."""
     top, bottom = _as_fraction(share)
     return f"min(IF(n_through * {bottom} >= n_total * {top}, value, NULL))"
 
@@ -110,7 +106,9 @@ def exact_quantiles(
     `weight` says how many times a row counts. Decimals are interpolated as decimals.
     """
     quantile = interpolated_quantile if interpolate else stepped_quantile
-    ranked = running_totals(value_counts(rows, groups, value, weight), groups, ["value"], ["n"])
+    values = rows.selectExpr(*groups, f"{value} AS value", f"{weight} AS n").where("value IS NOT NULL")
+    counts = values.groupBy(*groups, "value").agg(*named(n="sum(n)"))
+    ranked = running_totals(counts, groups, ["value"], ["n"])
     return ranked.groupBy(*groups).agg(*named(**{name: quantile(share) for name, share in shares.items()}))
 
 

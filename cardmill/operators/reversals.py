@@ -7,8 +7,9 @@ reversal and its amounts add up to exactly zero, so a partial or unmarked refund
 from pyspark.sql import DataFrame
 
 from cardmill.functions.sql_text import named
-from cardmill.operators.joins import join_null_safe
-from cardmill.operators.skew import Step, per_key
+from cardmill.operators.dedup import merge_copies
+from cardmill.operators.joins import broadcast_if_small, join_null_safe
+from cardmill.operators.skew import HotKeys, join_lookup, per_key
 
 # The most selective column leads, which lets a sort decide most comparisons on it alone.
 REVERSAL_KEY = ("ref_no", "customer_id", "card_no", "sales_date", "sale_time")
@@ -23,7 +24,7 @@ def _is_cancelled(over: str = "") -> str:
 def reversal_candidates(transactions: DataFrame) -> DataFrame:
     """All rows of the groups that hold a marked reversal."""
     marked = transactions.where(IS_REVERSAL).select(*REVERSAL_KEY).distinct()
-    return join_null_safe(transactions, marked, REVERSAL_KEY, "left_semi")
+    return join_lookup(transactions, marked, REVERSAL_KEY, "left_semi")
 
 
 def zero_sum_groups(transactions: DataFrame) -> DataFrame:
@@ -31,26 +32,37 @@ def zero_sum_groups(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*REVERSAL_KEY).agg(*named(is_cancelled=_is_cancelled())).where("is_cancelled")
 
 
-def flag_cancelled(transactions: DataFrame, dedup: Step) -> DataFrame:
-    """Remove repeated rows with `dedup`, then say in `is_cancelled` whether a row's group is cancelled.
+def flag_cancelled(transactions: DataFrame, card_facts: DataFrame | None = None) -> DataFrame:
+    """Merge the copies of each transaction, then say in `is_cancelled` whether its group is cancelled.
 
-    Both steps share one shuffle by card, which also serves a card lookup inside `dedup` and lets later
-    totals by card or customer combine before they move. The groups of a hot card, such as a row that was
-    sent millions of times, are summed in parts instead.
+    Both steps share one shuffle by card. It also serves a left join of `card_facts` by `card_no`, and lets
+    later totals by card or customer combine before they move. The rows of a hot card are shuffled by group
+    instead. A group that is hot itself, such as a row sent millions of times, is summed in parts.
     """
+    hot = HotKeys.find(transactions, ["card_no"])
 
-    def by_window(rows: DataFrame) -> DataFrame:
-        in_group = f"OVER (PARTITION BY {', '.join(REVERSAL_KEY)})"
-        return dedup(rows).selectExpr("*", f"{_is_cancelled(in_group)} AS is_cancelled")
+    def ordinary_cards(rows: DataFrame) -> DataFrame:
+        flagged = _flag_by_window(rows)
+        return flagged if card_facts is None else flagged.join(card_facts, "card_no", "left")
 
-    def by_join(rows: DataFrame) -> DataFrame:
-        distinct = dedup(rows)
-        flagged = join_null_safe(distinct, zero_sum_groups(distinct), REVERSAL_KEY, "left")
-        return flagged.fillna({"is_cancelled": False})
+    def hot_cards(rows: DataFrame) -> DataFrame:
+        flagged = per_key(rows, REVERSAL_KEY, _flag_by_window, _flag_by_join)
+        return flagged if card_facts is None else flagged.join(hot.part_of(card_facts), "card_no", "left")
 
-    return per_key(transactions, ["card_no"], by_window, by_join)
+    return hot.route(transactions, ordinary_cards, hot_cards)
 
 
-def cancel_reversals(transactions: DataFrame, dedup: Step) -> DataFrame:
-    """Remove repeated rows with `dedup`, then every row of a cancelled group."""
-    return flag_cancelled(transactions, dedup).where("NOT is_cancelled").drop("is_cancelled")
+def cancel_reversals(transactions: DataFrame, card_facts: DataFrame | None = None) -> DataFrame:
+    """The rows of `flag_cancelled` that are not cancelled."""
+    return flag_cancelled(transactions, card_facts).where("NOT is_cancelled").drop("is_cancelled")
+
+
+def _flag_by_window(rows: DataFrame) -> DataFrame:
+    in_group = f"OVER (PARTITION BY {', '.join(REVERSAL_KEY)})"
+    return merge_copies(rows).selectExpr("*", f"{_is_cancelled(in_group)} AS is_cancelled")
+
+
+def _flag_by_join(rows: DataFrame) -> DataFrame:
+    distinct = merge_copies(rows)
+    cancelled = broadcast_if_small(zero_sum_groups(distinct))
+    return join_null_safe(distinct, cancelled, REVERSAL_KEY, "left").fillna({"is_cancelled": False})

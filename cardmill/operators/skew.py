@@ -1,12 +1,19 @@
-"""Keeping very frequent keys out of steps that bring a key's rows together in one task."""
+"""Keeping very frequent keys out of steps that bring a key's rows together in one task.
+
+Rows of hot keys take another route than the rest, to the same result. No row is dropped on either.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS_SETTING = "spark.cardmill.hotKeyRows"
-DEFAULT_HOT_ROWS = 10_000
+from cardmill.operators.joins import broadcast_if_small, join_null_safe
+from cardmill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from cardmill.workspace import pin
 
 _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 65_536
@@ -16,38 +23,61 @@ _HOT_FACTOR = 8
 Step = Callable[[DataFrame], DataFrame]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class HotKeys:
+    """Some key columns, and a condition on them that holds for every hot key; None if there are none."""
 
+    columns: Sequence[str]
+    is_hot: Column | None
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of every key that would overload a task; None if none would.
+    @classmethod
+    def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+        """Find the keys that alone would fill half of a shuffle partition.
 
-    Rows are counted by hash bucket rather than by key, which reads only the key columns and shuffles
-    next to nothing. Keys that share a bucket with a hot one count as hot too.
-    """
-    n_buckets = min(shuffle_partitions(rows) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
-    bucket = F.pmod(F.xxhash64(*keys), n_buckets)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    harmless = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    threshold = max(harmless, _HOT_FACTOR * sum(sizes.values()) / n_buckets)
-    hot = [number for number, size in sizes.items() if size > threshold]
-    return bucket.isin(hot) if hot else None
+        Rows are counted by hash bucket rather than by key, which reads only the key columns and shuffles
+        next to nothing. Keys that share a bucket with a hot one count as hot too.
+        """
+        spark = rows.sparkSession
+        n_buckets = min(SHUFFLE_PARTITIONS.of(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+        bucket = F.pmod(F.xxhash64(*columns), n_buckets)
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        threshold = max(HOT_KEY_ROWS.of(spark), _HOT_FACTOR * sum(sizes.values()) / n_buckets)
+        hot = [number for number, size in sizes.items() if size > threshold]
+        return cls(columns, bucket.isin(hot) if hot else None)
+
+    def route(self, rows: DataFrame, together: Step, spread: Step) -> DataFrame:
+        """Apply a computation that treats each key on its own.
+
+        Ordinary keys are shuffled once, after which `together` groups, joins and windows by the key without
+        another shuffle. Hot keys stay where they are and go to `spread`, which must combine rows before it
+        moves them.
+        """
+        if self.is_hot is None:
+            return together(rows.repartition(*self.columns))
+        ordinary = together(rows.where(~self.is_hot).repartition(*self.columns))
+        return ordinary.unionByName(spread(rows.where(self.is_hot)))
+
+    def part_of(self, lookup: DataFrame) -> DataFrame:
+        """The rows of a lookup table that hot keys need, broadcast if a count shows them to be few."""
+        return broadcast_if_small(lookup.where(self.is_hot))
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], together: Step, spread: Step | None = None) -> DataFrame:
-    """Apply a computation that treats each key on its own, by one of two routes with the same result.
+    """`HotKeys.route` for the keys that are hot in `rows`. Plain aggregations serve as their own `spread`."""
+    return HotKeys.find(rows, keys).route(rows, together, spread or together)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table with few rows per key, bringing it to the rows of hot keys instead of moving those.
 
-    Ordinary keys are shuffled once, after which `together` groups, joins and windows by the key without
-    another shuffle. Hot keys stay where they are and go to `spread`, which must combine rows before it
-    moves them. If `together` consists of plain aggregations, it serves for both.
+    Null keys match. `how` must be an inner or a left kind of join. `rows` is read more than once.
     """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return together(rows.repartition(*keys))
-    ordinary = together(rows.where(~is_hot).repartition(*keys))
-    return ordinary.unionByName((spread or together)(rows.where(is_hot)))
+    hot = HotKeys.find(rows, keys)
+    if hot.is_hot is None:
+        return join_null_safe(rows, lookup, keys, how)
+    lookup = pin(lookup)
+    ordinary = join_null_safe(rows.where(~hot.is_hot), lookup, keys, how)
+    return ordinary.unionByName(join_null_safe(rows.where(hot.is_hot), hot.part_of(lookup), keys, how))
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -55,4 +85,4 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself Spark sizes tasks by bytes, and would give such a step too few.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *keys)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cardmill.functions.codes import CARD_TYPES, MERCHANT_GROUPS, PRODUCT_TYPES
+from cardmill.functions.numbers import in_cents
 from cardmill.functions.sql_text import literal, named
 
 
@@ -42,13 +43,9 @@ def spend_stats(
     `tag` goes into the names, as '_ol' does in `sum_ol_amt`. Purchases that belong to the same parts are
     first combined into one narrow cell, so only a few dozen cells per key are shuffled, never wide rows.
     """
-    if len(parts) > _MAX_PARTS:
-        raise ValueError(f"At most {_MAX_PARTS} parts fit the membership mask, not {len(parts)}")
-    membership = " + ".join(f"IF({_condition(part)}, {1 << bit}L, 0L)" for bit, part in enumerate(parts))
-    cells = purchases.groupBy(*keys, *named(parts=membership)).agg(
-        *named(
-            n="count(*)", total="sum(amount)", top="max(amount)", low="min(amount)", last="max(sales_date)"
-        )
+    placed = purchases.select(*keys, "sales_date", *named(cents=in_cents("amount"), parts=_mask(parts)))
+    cells = placed.groupBy(*keys, "parts").agg(
+        *named(n="count(*)", total="sum(cents)", top="max(cents)", low="min(cents)", last="max(sales_date)")
     )
     figures = {}
     for bit, part in enumerate(parts):
@@ -67,20 +64,33 @@ def card_scope_stats(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spend_stats(purchases, keys, parts)
 
 
-def _condition(part: Part) -> str:
-    return " AND ".join(f"{column} = {literal(value)}" for column, value in part.values.items()) or "true"
+def _mask(parts: Sequence[Part]) -> str:
+    """SQL for a number with one bit set for each part that a purchase belongs to."""
+    if len(parts) > _MAX_PARTS:
+        raise ValueError(f"At most {_MAX_PARTS} parts fit the membership mask, not {len(parts)}")
+
+    def admitting(column: str, value: str | None) -> int:
+        return sum(1 << bit for bit, part in enumerate(parts) if part.values.get(column, value) == value)
+
+    masks = [f"{(1 << len(parts)) - 1}L"]
+    for column in sorted({column for part in parts for column in part.values}):
+        values = sorted({part.values[column] for part in parts if column in part.values})
+        cases = " ".join(f"WHEN {literal(value)} THEN {admitting(column, value)}L" for value in values)
+        masks.append(f"CASE {column} {cases} ELSE {admitting(column, None)}L END")
+    return " & ".join(masks)
 
 
 def _figures(part: Part, is_member: str, tag: str) -> dict[str, str]:
     def combine(function: str, cell_column: str) -> str:
         return f"{function}(IF({is_member}, {cell_column}, NULL))"
 
+    count, total = combine("sum", "n"), f"{combine('sum', 'total')} / 100"
     figures = {
-        f"count{tag}_spending": combine("sum", "n"),
-        f"sum{tag}_amt": combine("sum", "total"),
-        f"max{tag}_amt": combine("max", "top"),
-        f"min{tag}_amt": combine("min", "low"),
-        f"avg{tag}_amt": f"double({combine('sum', 'total')}) / {combine('sum', 'n')}",
+        f"count{tag}_spending": count,
+        f"sum{tag}_amt": total,
+        f"max{tag}_amt": f"{combine('max', 'top')} / 100",
+        f"min{tag}_amt": f"{combine('min', 'low')} / 100",
+        f"avg{tag}_amt": f"{total} / {count}",
     }
     if part.has_last_date:
         figures[f"last_date{tag}"] = combine("max", "last")

@@ -1,34 +1,49 @@
-"""Rolling monthly values up over the months that lead to each month."""
+"""Rolling monthly values up over the months that lead to each month.
+
+The input has one row per customer and `month`, so the calendar limits what a window holds.
+"""
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from cardmill.functions.sql_text import named
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 # Windows by name. m1 is the row's own month, m2 the calendar month before it, and so on.
 WINDOWS = {"m1": (1, 1), "m1_m3": (1, 3), "m4_m6": (4, 6), "m1_m6": (1, 6)}
-HISTORY_MONTHS = max(last for _, last in WINDOWS.values()) - 1
+HISTORY_MONTHS = max(oldest for _, oldest in WINDOWS.values()) - 1
 
 
 class Trailing(NamedTuple):
-    """An aggregate function applied to a monthly value, given as SQL, over one of the `WINDOWS`."""
+    """An aggregate function applied to a monthly column over one of the `WINDOWS`."""
 
     function: str
-    value: str
+    column: str
     window: str = "m1"
 
 
+def trailing_window(key: str, window: str) -> WindowSpec:
+    """One of the `WINDOWS` as a frame of calendar months, so a gap never pulls an older month into it."""
+    newest, oldest = WINDOWS[window]
+    return Window.partitionBy(key).orderBy("month").rangeBetween(1 - oldest, 1 - newest)
+
+
 def trailing_features(monthly: DataFrame, features: Mapping[str, Trailing]) -> DataFrame:
-    """One row per customer and `month` that has a monthly row within reach, even if it has none of its own.
-
-    Every monthly row is handed to the later months that can see it. A gap thus stays a gap and never pulls
-    an older month into a window. If `monthly` is partitioned by customer, none of this needs a shuffle.
-    """
-    seen = monthly.selectExpr("*", f"explode(sequence(1, {HISTORY_MONTHS + 1})) AS age")
-    aggregates = {}
-    for name, (function, value, window) in features.items():
-        first, last = WINDOWS[window]
-        aggregates[name] = f"{function}(IF(age >= {first} AND age <= {last}, {value}, NULL))"
-    return seen.groupBy("customer_id", *named(month="month + age - 1")).agg(*named(**aggregates))
+    """Add the features to every row. They skip absent months and nulls."""
+    windows = {window: trailing_window("customer_id", window) for window in WINDOWS}
+    return monthly.withColumns(
+        {
+            name: F.expr(f"{function}({column})").over(windows[window])
+            for name, (function, column, window) in features.items()
+        }
+    )
+
+
+def with_quiet_months(monthly: DataFrame) -> DataFrame:
+    """Add a row of nulls for each absent month from which a window still reaches one of a customer's rows."""
+    next_month = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    reach = monthly.withColumn("_last_seen", F.least(F.col("month") + HISTORY_MONTHS, next_month - 1))
+    seen = reach.withColumn("_viewer", F.explode(F.sequence("month", "_last_seen")))
+    values = monthly.drop("customer_id", "month").columns
+    own = [F.when(F.col("_viewer") == F.col("month"), F.col(column)).alias(column) for column in values]
+    return seen.select("customer_id", F.col("_viewer").alias("month"), *own)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cardmill.functions.codes import merchant_group
 from cardmill.functions.sql_text import named
 from cardmill.months import Months
-from cardmill.operators.cards import join_card_type
+from cardmill.operators.cards import UNLISTED_CARD_TYPE, card_types
 from cardmill.operators.filters import drop_missing, filter_codes, filter_non_negative
 from cardmill.operators.reversals import cancel_reversals
 from cardmill.sources.scans import scan_month
@@ -37,24 +37,16 @@ def online_transactions(transactions: DataFrame, months: Months | None = None) -
     return settled_transactions(filter_codes(transactions, online_flag="Y"), months).drop("period_no")
 
 
-def merge_copies(settled: DataFrame) -> DataFrame:
-    """One row per transaction. It counts as online if any of its copies does."""
-    if "is_online" not in settled.columns:
-        return settled.distinct()
-    return settled.groupBy(*settled.drop("is_online").columns).agg(*named(is_online="bool_or(is_online)"))
-
-
 def purchases_among(settled: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """What is left of settled rows without copies, cancelled groups and refunds, with `merchant_group`.
 
     Given the card register, each purchase appears once for every `card_type` of its card.
     """
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        return merge_copies(rows) if cards is None else join_card_type(merge_copies(rows), cards)
-
-    kept = filter_non_negative(cancel_reversals(settled, distinct))
-    return kept.withColumn("merchant_group", merchant_group())
+    if cards is None:
+        standing = cancel_reversals(settled)
+    else:
+        standing = cancel_reversals(settled, card_types(cards)).fillna({"card_type": UNLISTED_CARD_TYPE})
+    return filter_non_negative(standing).withColumn("merchant_group", merchant_group())
 
 
 def purchases(transactions: DataFrame, months: Months | None = None) -> DataFrame:
@@ -62,12 +54,6 @@ def purchases(transactions: DataFrame, months: Months | None = None) -> DataFram
     return purchases_among(settled_transactions(transactions, months))
 
 
-def customer_purchases(transactions: DataFrame, months: Months | None = None) -> DataFrame:
-    """The real purchases that name a customer."""
-    return purchases(drop_missing(transactions, "customer_id"), months)
-
-
-def monthly_spend(transactions: DataFrame, months: Months | None = None) -> DataFrame:
-    """The exact `spend` of each known customer in each `month` in which they bought something."""
-    bought = customer_purchases(transactions, months)
-    return bought.groupBy("customer_id", "month").agg(*named(spend="sum(amount)"))
+def monthly_spend(bought: DataFrame) -> DataFrame:
+    """From purchases, the exact `spend` of each known customer in each `month` in which they made one."""
+    return drop_missing(bought, "customer_id").groupBy("customer_id", "month").agg(*named(spend="sum(amount)"))

@@ -10,7 +10,6 @@ from cardmill.concurrency import run_together
 from cardmill.functions.numbers import TOTAL_TYPE
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
-from cardmill.operators.columns import conform_output
 from cardmill.operators.joins import stack
 from cardmill.plans.features.account import ACCOUNT
 from cardmill.plans.features.digital import DIGITAL
@@ -32,11 +31,13 @@ def backfill(
     target: str | None = None,
     rebuild: bool = False,
     months_per_step: int = 24,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Fill feature tables for many months, and return control totals of what is stored.
 
     Each step builds up to `months_per_step` months in one plan and then records them as complete. Complete
     months are skipped unless `rebuild` is set, so a stopped run is resumed by starting it again.
+    `max_steps` stops each table after that many steps, to spread a long backfill over several runs.
     """
     wanted = Months.of(months).labels
     if not jobs or set(jobs) - set(FEATURE_JOBS):
@@ -48,7 +49,7 @@ def backfill(
         progress = Progress(spark, f"{target}/_progress/{job.name}")
         complete = set() if rebuild else progress.finished()
         pending = [month for month in wanted if month not in complete]
-        for start in range(0, len(pending), months_per_step):
+        for start in range(0, len(pending), months_per_step)[:max_steps]:
             step = pending[start : start + months_per_step]
             with progress.working_on(step):
                 job.store(spark, data_dir, Months.of(step), target)
@@ -71,20 +72,20 @@ def feature_backfill(
     """
     months, repeat = Months.of(months), Months.of(repeat)
     run = partial(backfill, spark, data_dir, jobs, target=target_or_scratch(spark, target, "features"))
-    run(months.labels[: len(months) // 3 + 1])
+    run(months, months_per_step=len(months) // 3 + 1, max_steps=1)
     run(months)
     return run(repeat, rebuild=True)
 
 
 def feature_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Describe every numeric column of the four feature tables month by month, and save that as CSV."""
+    """Build the four feature tables, describe every numeric column month by month, and save that as CSV."""
+    target = target_or_scratch(spark, target, "features")
 
     def describe(job: FeatureJob) -> DataFrame:
-        table = conform_output(job.compute(spark, data_dir, Months.of(job.months)))
-        return pin(job.describe(pin(table)))
+        return pin(job.describe(job.store(spark, data_dir, Months.of(job.months), target)))
 
     profiles = stack(run_together(spark, [partial(describe, job) for job in FEATURE_JOBS.values()]))
-    save_profiles(profiles, target_or_scratch(spark, target, "features"))
+    save_profiles(profiles, target)
     return profiles
 
 

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from cardmill.functions.dates import days_since
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
-from cardmill.operators.columns import cast_schema, stamp_month
+from cardmill.operators.columns import select_by_name, stamp_month
 from cardmill.operators.joins import stack
 from cardmill.operators.limit_stats import limit_increases
-from cardmill.operators.trailing import HISTORY_MONTHS, Trailing, trailing_features
-from cardmill.operators.transactions import customer_purchases, monthly_spend
+from cardmill.operators.trailing import HISTORY_MONTHS, Trailing, trailing_features, with_quiet_months
+from cardmill.operators.transactions import monthly_spend
 from cardmill.plans.features.publishing import FEATURE_KEY
+from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.scans import scan_month, scan_period
-from cardmill.sources.tables import read_table, read_tables
+from cardmill.sources.tables import read_tables
 
 EVENT_KINDS = ("purchase", "online_purchase", "payment", "limit_increase", "promo")
 
 
 def trailing_spend_features(
-    spark: SparkSession, data_dir: str, months: MonthSpec = "202301-202412"
+    spark: SparkSession, data_dir: str, months: MonthSpec = "202301-202412", ledger: str | None = None
 ) -> DataFrame:
     """Roll each customer's monthly spend up over months 1-3, 4-6 and 1-6.
 
@@ -27,33 +28,28 @@ def trailing_spend_features(
     of a window's figures rather than counted as zero.
     """
     months = Months.of(months)
-    transactions = read_table(spark, data_dir, "card_transactions")
-    spend = monthly_spend(transactions, months.widened(before=HISTORY_MONTHS)).repartition("customer_id")
-    features = {"spend": Trailing("sum", "spend")}
+    spend = monthly_spend(read_purchases(spark, data_dir, ledger, months.widened(before=HISTORY_MONTHS)))
+    features = {}
     for window in ("m1_m3", "m4_m6", "m1_m6"):
-        features |= {
-            f"active_months_{window}": Trailing("count", "spend", window),
-            f"sum_spend_{window}": Trailing("sum", "spend", window),
-            f"avg_spend_{window}": Trailing("avg", "double(spend)", window),
-            f"min_spend_{window}": Trailing("min", "double(spend)", window),
-            f"max_spend_{window}": Trailing("max", "double(spend)", window),
-        }
-    rows = stamp_month(trailing_features(spend, features).where(F.col("month").isin(*months.indices)))
-    types = {name: "int" if feature.function == "count" else "double" for name, feature in features.items()}
-    return cast_schema(rows, {"customer_id": "bigint", "date_of_data": "string", **types})
+        features[f"active_months_{window}"] = Trailing("count", "spend", window)
+        for function in ("sum", "avg", "min", "max"):
+            features[f"{function}_spend_{window}"] = Trailing(function, "spend", window)
+    rows = trailing_features(with_quiet_months(spend.withColumn("spend", F.col("spend").cast("double"))), features)
+    counts = {name: F.col(name).cast("int") for name in select_by_name(features, contains="active_months")}
+    return stamp_month(rows.withColumns(counts).where(F.col("month").isin(*months.indices)))
 
 
-def days_since_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_since_events(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Give each customer-month its days since the last purchase, payment, limit increase and promotion.
 
     Days are counted to the month's last day, and nothing dated after that day is looked at.
     """
-    attributes, transactions, payments, log, responses = read_tables(
-        spark, data_dir, "customer_attributes", "card_transactions", "payments", "limit_changes", "promo_responses"
+    attributes, payments, log, responses = read_tables(
+        spark, data_dir, "customer_attributes", "payments", "limit_changes", "promo_responses"
     )
     latest_in_month = [
         _latest(
-            customer_purchases(transactions),
+            read_purchases(spark, data_dir, ledger),
             purchase="sales_date",
             online_purchase="IF(is_online, sales_date, NULL)",
         ),

@@ -27,11 +27,11 @@ from cardmill.sources.sinks import write_monthly
 from cardmill.sources.tables import read_table, read_tables
 from cardmill.workspace import target_or_scratch
 
-# The columns that the model's inputs need from each feature table.
+# The monthly values that the model's inputs take from each feature table.
 MONTHLY_COLUMNS = {
     "spending": ("sum_amt", "count_spending", "min_amt_sub_prod_type_cd"),
     "payment": ("is_on_time", "is_revolver", "count_pmt", "max_pmt_amt", "sum_pmt_amt", "no_day_bf_due"),
-    "account": ("limit_cr", "last_incre_limit_date"),
+    "account": ("limit_cr", "days_from_increase"),
     "digital": ("sum_ol_amt_merchant_group_wellness",),
 }
 
@@ -49,12 +49,12 @@ TRAILING_INPUTS = {
     "count_revolver_pmt_m1_m6": Trailing("sum", "is_revolver", "m1_m6"),
     "count_pmt_m1_m3": Trailing("sum", "count_pmt", "m1_m3"),
     "max_pmt_amt_per_pmt_m1_m3": Trailing("max", "max_pmt_amt", "m1_m3"),
-    "avg_pmt_amt_mthly_m1_m3": Trailing("avg", "double(sum_pmt_amt)", "m1_m3"),
+    "avg_pmt_amt_mthly_m1_m3": Trailing("avg", "sum_pmt_amt", "m1_m3"),
     "avg_no_day_bf_due": Trailing("avg", "no_day_bf_due"),
     "min_no_day_bf_due_m1_m3": Trailing("min", "no_day_bf_due", "m1_m3"),
     "limit_cr": Trailing("max", "limit_cr"),
-    "avg_limit_cr_m1_m3": Trailing("avg", "double(limit_cr)", "m1_m3"),
-    "avg_limit_cr_m1_m6": Trailing("avg", "double(limit_cr)", "m1_m6"),
+    "avg_limit_cr_m1_m3": Trailing("avg", "limit_cr", "m1_m3"),
+    "avg_limit_cr_m1_m6": Trailing("avg", "limit_cr", "m1_m6"),
     "min_limit_cr_m1_m3": Trailing("min", "limit_cr", "m1_m3"),
     "max_limit_cr_m4_m6": Trailing("max", "limit_cr", "m4_m6"),
     "days_from_last_sys_inc_limit_date": Trailing("min", "days_from_increase"),
@@ -93,23 +93,25 @@ def attribute_months(attributes: DataFrame) -> Months:
 def assemble_model_inputs(attributes: DataFrame, features: Mapping[str, DataFrame]) -> DataFrame:
     """Attach the trailing inputs to each attribute row.
 
-    The job fails if a feature table has two rows for one customer and month, which would count it twice.
+    The job fails if a table has two rows for one customer and month, which would count that month twice.
     """
-    monthly = _side_by_side(features).withColumn("days_from_increase", days_since("last_incre_limit_date"))
-    rows = attributes.join(trailing_features(monthly, TRAILING_INPUTS), list(FEATURE_KEY), "left")
-    rows = rows.withColumn("days_from_last_salary_update", days_since(text_date("last_salary_update")))
-    return cast_schema(rows, SCHEMAS["model_inputs"])
-
-
-def _side_by_side(features: Mapping[str, DataFrame]) -> DataFrame:
-    """A full join of the feature tables in a single shuffle, which also serves the trailing windows."""
-    parts = [
-        features[name].select(*FEATURE_KEY, *columns, F.lit(True).alias(f"in_{name}"))
-        for name, columns in MONTHLY_COLUMNS.items()
-    ]
-    values = {column: f"max({column})" for columns in MONTHLY_COLUMNS.values() for column in columns}
-    most_rows = F.greatest(*(F.count(f"in_{name}") for name in MONTHLY_COLUMNS))
-    by_customer = drop_missing(stack(parts), "customer_id").repartition("customer_id")
+    account = features["account"].withColumn("days_from_increase", days_since("last_incre_limit_date"))
+    parts = {
+        name: rows.select(*FEATURE_KEY, *(F.col(column).cast("double") for column in MONTHLY_COLUMNS[name]))
+        for name, rows in {**features, "account": account}.items()
+    }
+    salary_age = days_since(text_date("last_salary_update"))
+    parts["attributes"] = attributes.withColumn("days_from_last_salary_update", salary_age)
+    rows = trailing_features(_side_by_side(parts), TRAILING_INPUTS)
+    return cast_schema(drop_missing(rows, "date_of_data"), SCHEMAS["model_inputs"])
+
+
+def _side_by_side(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """A full join of monthly tables in a single shuffle by customer, which also serves the trailing windows."""
+    marked = stack(rows.withColumn(f"in_{name}", F.lit(True)) for name, rows in parts.items())
+    values = {column: f"max({column})" for rows in parts.values() for column in rows.drop(*FEATURE_KEY).columns}
+    most_rows = F.greatest(*(F.count(f"in_{name}") for name in parts))
+    by_customer = drop_missing(marked, "customer_id").repartition("customer_id")
     joined = by_customer.groupBy(*FEATURE_KEY).agg(*named(**values, most_rows=most_rows))
     complaint = F.concat(F.lit("A feature table repeats a month of customer "), F.col("customer_id"))
     return joined.where(F.assert_true(F.col("most_rows") == 1, complaint).isNull()).drop("most_rows")

@@ -7,8 +7,9 @@ from cardmill.functions.dates import DUE_DAY, due_date
 from cardmill.functions.measures import days_vs_due
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
-from cardmill.operators.joins import assemble_features
+from cardmill.operators.joins import merge_populations
 from cardmill.operators.payment_stats import payment_boundary_dates, payment_stats
+from cardmill.operators.skew import join_lookup
 from cardmill.operators.validation import Watch, unwatched
 from cardmill.plans.features.publishing import FEATURE_KEY, FeatureJob
 from cardmill.sources.scans import scan_billing_window, scan_period
@@ -36,9 +37,10 @@ def payment_features(
     """27 features for each status row of the given months."""
     current = watch("payments", scan_billing_window(payments, months, due_day))
     current_and_next = scan_billing_window(payments, months.widened(after=1), due_day)
-    blocks = [payment_stats(current, watch=watch), payment_boundary_dates(current_and_next)]
+    stats = payment_stats(current, watch=watch)
+    cycles = merge_populations(stats, payment_boundary_dates(current_and_next), FEATURE_KEY)
     spine = watch("status rows", status_flags(status, months))
-    return with_days_vs_due(assemble_features(spine, blocks, FEATURE_KEY), due_day)
+    return with_days_vs_due(join_lookup(spine, cycles, FEATURE_KEY, "left"), due_day)
 
 
 PAYMENT = FeatureJob(

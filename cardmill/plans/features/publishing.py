@@ -72,7 +72,7 @@ class FeatureJob:
 
     def describe(self, table: DataFrame) -> DataFrame:
         """The monthly profile of the table's numeric columns."""
-        return profile(table, ["date_of_data"]).select(F.lit(self.name).alias("feature_table"), "*")
+        return profile(table).select(F.lit(self.name).alias("feature_table"), "*")
 
     def _path(self, target: str) -> str:
         return f"{target}/{self.name}_monthly"

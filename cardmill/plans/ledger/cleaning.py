@@ -8,11 +8,12 @@ from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.cards import card_types
 from cardmill.operators.columns import stamp_month
-from cardmill.operators.joins import join_null_safe
+from cardmill.operators.dedup import merge_copies
 from cardmill.operators.reversals import IS_REVERSAL, flag_cancelled
 from cardmill.operators.skew import per_key
-from cardmill.operators.transactions import IDENTITY, merge_copies, purchases, settled_transactions
-from cardmill.sources.scans import scan_month
+from cardmill.operators.transactions import IDENTITY, purchases, settled_transactions
+from cardmill.sources.partitioned import PartitionedTable
+from cardmill.sources.scans import scan_month, scan_period
 from cardmill.sources.sinks import write_monthly
 from cardmill.sources.tables import read_table, read_tables
 from cardmill.workspace import target_or_scratch
@@ -23,7 +24,8 @@ def clean_transactions(
 ) -> DataFrame:
     """Store the ledger of real purchases by sales month: settled, without copies, cancellations or refunds.
 
-    A partly refunded purchase keeps its full amount.
+    A partly refunded purchase keeps its full amount. Reports that are given `target` as their `ledger` read
+    it instead of cleaning the raw transactions again.
     """
     months = None if months is None else Months.of(months)
     bought = purchases(read_table(spark, data_dir, "card_transactions"), months)
@@ -31,32 +33,33 @@ def clean_transactions(
     return write_monthly(ledger, target_or_scratch(spark, target, "ledger"), months).drop("date_of_data")
 
 
+def read_purchases(spark: SparkSession, data_dir: str, ledger: str | None, months: Months | None = None) -> DataFrame:
+    """The real purchases: from the table that `clean_transactions` stored in `ledger`, or else cleaned afresh."""
+    if ledger is None:
+        return purchases(read_table(spark, data_dir, "card_transactions"), months)
+    return scan_period(PartitionedTable(spark, ledger).read(), "date_of_data", months).drop("date_of_data")
+
+
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count month by month the transactions that survive each cleaning stage of the spending job."""
     transactions, cards = read_tables(spark, data_dir, "card_transactions", "cards")
     arrived = scan_month(transactions, "sales_date").groupBy("month")
     arrived = arrived.agg(*named(n_raw="count(*)", n_settled="count_if(send_status = 1)"))
 
-    flagged = flag_cancelled(settled_transactions(transactions), merge_copies)
-    per_card = flagged.groupBy("card_no", "customer_id", "month").agg(
-        *named(
-            n_distinct="count(*)",
-            n_uncancelled="count_if(NOT is_cancelled)",
-            n_clean="count_if(NOT is_cancelled AND amount >= 0)",
-        )
-    )
     # The spending job counts a transaction once for each type of its card.
-    types = card_types(cards).groupBy("card_no").agg(*named(n_types="count(*)"))
-    typed = join_null_safe(per_card, types.where("n_types > 1"), ["card_no"], "left").fillna({"n_types": 1})
-    cleaned = typed.groupBy("month").agg(
-        *named(
-            n_distinct="sum(n_distinct)",
-            n_typed="sum(n_distinct * n_types)",
-            n_uncancelled="sum(n_uncancelled * n_types)",
-            n_clean="sum(n_clean * n_types)",
-            n_customers="count(DISTINCT IF(n_clean > 0, customer_id, NULL))"
-            " + int(any(n_clean > 0 AND customer_id IS NULL))",
-        )
+    types = card_types(cards).groupBy("card_no").agg(*named(n_types="count(*)")).where("n_types > 1")
+    flagged = flag_cancelled(settled_transactions(transactions), types).fillna({"n_types": 1})
+    stages = {
+        "n_distinct": "count(*)",
+        "n_typed": "sum(n_types)",
+        "n_uncancelled": "sum(IF(is_cancelled, 0, n_types))",
+        "n_clean": "sum(IF(NOT is_cancelled AND amount >= 0, n_types, 0))",
+    }
+    cleaned = (
+        flagged.groupBy("month", "customer_id")
+        .agg(*named(**stages))
+        .groupBy("month")
+        .agg(*named(**{stage: f"sum({stage})" for stage in stages}, n_customers="count_if(n_clean > 0)"))
     )
     return stamp_month(arrived.join(cleaned, "month", "left").fillna(0))
 

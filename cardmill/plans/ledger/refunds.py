@@ -8,7 +8,7 @@ from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.reversals import cancel_reversals
-from cardmill.operators.transactions import merge_copies, settled_transactions
+from cardmill.operators.transactions import settled_transactions
 from cardmill.sources.tables import read_table
 
 PURCHASE_KEY = ("ref_no", "customer_id", "card_no")
@@ -21,7 +21,7 @@ def net_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     there is none, it is unmatched and stays in its own month.
     """
     transactions = drop_missing(read_table(spark, data_dir, "card_transactions"), "customer_id")
-    standing = drop_missing(cancel_reversals(settled_transactions(transactions), merge_copies), "amount")
+    standing = drop_missing(cancel_reversals(settled_transactions(transactions)), "amount")
     days = standing.groupBy(*PURCHASE_KEY, "sales_date", "month").agg(
         *named(bought="sum(IF(amount >= 0, amount, NULL))", refunded="sum(IF(amount < 0, -amount, NULL))")
     )

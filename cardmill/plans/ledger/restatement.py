@@ -9,6 +9,7 @@ from cardmill.functions.numbers import money_total
 from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.joins import join_null_safe, merge_populations
+from cardmill.operators.skew import join_lookup
 from cardmill.operators.transactions import purchases_among, settled_transactions
 from cardmill.sources.partitioned import PartitionedTable
 from cardmill.sources.scans import months_of
@@ -49,7 +50,7 @@ def restate(table: PartitionedTable, transactions: DataFrame, cards: DataFrame,
     late = settled_transactions(transactions.where(F.col("loaded_at") >= since))
     affected = pin(late.select("customer_id", "month").distinct())
     months = months_of(affected)
-    their_rows = join_null_safe(settled_transactions(transactions, months), affected, affected.columns, "semi")
+    their_rows = join_lookup(settled_transactions(transactions, months), affected, affected.columns, "semi")
     new = spending_totals(their_rows, cards).toDF(*STORED_KEY, "new_count", "new_sum")
     stored = join_null_safe(table.read(months.labels), stamp_month(affected), STORED_KEY, "semi")
     old = stored.toDF(*STORED_KEY, "old_count", "old_sum")

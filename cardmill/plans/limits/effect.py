@@ -11,25 +11,30 @@ from cardmill.operators.filters import drop_missing
 from cardmill.operators.limit_stats import limit_increases
 from cardmill.operators.ranking import interpolated_quantile, running_totals
 from cardmill.operators.transactions import monthly_spend
-from cardmill.sources.tables import read_tables
+from cardmill.plans.ledger.cleaning import read_purchases
+from cardmill.sources.tables import read_table
 
 # Spend is compared over this many calendar months on either side of the month of an increase.
 SPAN_MONTHS = 3
 
 
-def limit_increase_effect(spark: SparkSession, data_dir: str, months: MonthSpec = "202303-202409") -> DataFrame:
+def limit_increase_effect(
+    spark: SparkSession, data_dir: str, months: MonthSpec = "202303-202409", ledger: str | None = None
+) -> DataFrame:
     """Compare spend before and after a first limit increase with that of customers who got none.
 
     Each month covers the customers who bought something in the three months before it. They are 'increased'
     if their first increase falls in the month, and 'comparison' if they have none until three months later.
     """
-    transactions, log = read_tables(spark, data_dir, "card_transactions", "limit_changes")
+    months = Months.of(months)
+    bought = read_purchases(spark, data_dir, ledger, months.widened(SPAN_MONTHS, SPAN_MONTHS))
+    log = read_table(spark, data_dir, "limit_changes")
     first_increase = limit_increases(log).groupBy("customer_id").agg(*named(raised_in="min(month)"))
     group = f"""
         CASE WHEN raised_in = month THEN 'increased'
              WHEN raised_in IS NULL OR raised_in > month + {SPAN_MONTHS} THEN 'comparison' END
     """
-    customers = spend_around(transactions, Months.of(months)).join(first_increase, "customer_id", "left")
+    customers = _spend_around(bought, months).join(first_increase, "customer_id", "left")
     groups = ["month", "customer_group"]
     changes = (
         drop_missing(customers.withColumn("customer_group", F.expr(group)), "customer_group")
@@ -49,9 +54,9 @@ def limit_increase_effect(spark: SparkSession, data_dir: str, months: MonthSpec
     )
 
 
-def spend_around(transactions: DataFrame, months: Months) -> DataFrame:
+def _spend_around(bought: DataFrame, months: Months) -> DataFrame:
     """Per customer and `month`, their spend `before` and `after` it; only for those who bought before it."""
-    spend = monthly_spend(transactions, months.widened(SPAN_MONTHS, SPAN_MONTHS)).repartition("customer_id")
+    spend = monthly_spend(bought).repartition("customer_id")
     distances = [distance for distance in range(-SPAN_MONTHS, SPAN_MONTHS + 1) if distance]
     seen = spend.withColumn("distance", F.explode(F.lit(distances))).withColumn("month", F.expr("month - distance"))
     sides = named(

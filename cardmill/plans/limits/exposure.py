@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.sources.tables import sql_source
 
 EXPOSURE_BY_BAND = """
-WITH expiry AS (
+WITH card_month AS (
+    SELECT customer_id, card_no, period_no, max(limit_cr) AS granted, max(available_cr_limit) AS unused
+    FROM card_snapshots
+    WHERE period_no >= :first_month AND period_no <= :last_month
+      AND length(period_no) = 6 AND period_no RLIKE '^[0-9]{4}(0[1-9]|1[0-2])'
+    GROUP BY customer_id, card_no, period_no
+),
+expiry AS (
     SELECT customer_id, card_no, max(substr(expire_date, 1, 6)) AS last_valid_month
     FROM cards
-    WHERE customer_id IS NOT NULL AND card_no IS NOT NULL
     GROUP BY customer_id, card_no
 ),
 credit AS (
-    SELECT s.period_no, coalesce(max(s.limit_cr), 0) AS granted, max(s.available_cr_limit) AS unused
-    FROM card_snapshots s
-    JOIN expiry e ON s.customer_id <=> e.customer_id AND s.card_no <=> e.card_no
-    WHERE s.period_no >= :first_month AND s.period_no <= :last_month AND s.period_no <= e.last_valid_month
-      AND length(s.period_no) = 6 AND s.period_no RLIKE '^[0-9]{4}(0[1-9]|1[0-2])'
-    GROUP BY s.customer_id, s.period_no
+    SELECT period_no, coalesce(max(granted), 0) AS granted, max(unused) AS unused
+    FROM card_month JOIN expiry USING (customer_id, card_no)
+    WHERE period_no <= last_valid_month
+    GROUP BY customer_id, period_no
 )
 SELECT period_no AS date_of_data,
        CASE WHEN unused IS NULL THEN 'unknown'

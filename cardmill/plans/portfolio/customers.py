@@ -10,9 +10,10 @@ from cardmill.functions.dates import month_label
 from cardmill.functions.numbers import money_total, ratio
 from cardmill.functions.sql_text import named
 from cardmill.ml.clustering import assign_clusters
+from cardmill.operators.filters import drop_missing
 from cardmill.operators.ranking import exact_quantiles
-from cardmill.operators.transactions import customer_purchases, monthly_spend
-from cardmill.sources.tables import read_table
+from cardmill.operators.transactions import monthly_spend
+from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.workspace import pin
 
 # What each grade measures, turned so that more is better.
@@ -20,13 +21,14 @@ GRADED_MEASURES = {"r_score": "-recency_days", "f_score": "n_purchases", "m_scor
 N_GRADES = 5
 
 
-def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)) -> DataFrame:
+def rfm_segments(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31), ledger: str | None = None
+) -> DataFrame:
     """Grade every customer from 1 to 5 on recency, frequency and value, and name their top merchant group.
 
     A grade tells in which fifth the share of strictly worse customers lies, so equal values grade equally.
     """
-    transactions = read_table(spark, data_dir, "card_transactions")
-    bought = customer_purchases(transactions.where(F.col("sales_date") <= int(f"{as_of:%Y%m%d}")))
+    bought = drop_missing(read_purchases(spark, data_dir, ledger), "customer_id").where(F.col("sales_date") <= as_of)
     by_spend_then_name = [
         F.when(_spend_in(group).isNotNull(), F.struct(*named(order=-_spend_in(group), name=F.lit(group))))
         for group in MERCHANT_GROUPS
@@ -41,9 +43,9 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = date(2024, 12
     return customers.select(*customers.columns[:-1], *named(**_grades(customers)), "top_merchant_group")
 
 
-def spend_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_retention(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Follow customers from the month of their first purchase: how many keep spending, or come back."""
-    spend = monthly_spend(read_table(spark, data_dir, "card_transactions"))
+    spend = monthly_spend(read_purchases(spark, data_dir, ledger))
     in_time = Window.partitionBy("customer_id").orderBy("month")
     active = spend.withColumns(
         {"cohort": F.min("month").over(in_time), "pause": F.col("month") - F.lag("month").over(in_time)}
@@ -64,9 +66,9 @@ def spend_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spend_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> DataFrame:
+def spend_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5, ledger: str | None = None) -> DataFrame:
     """Cluster customers by k-means on how they divide their spend among the merchant groups."""
-    bought = customer_purchases(read_table(spark, data_dir, "card_transactions")).where("amount > 0")
+    bought = drop_missing(read_purchases(spark, data_dir, ledger), "customer_id").where("amount > 0")
     shares = {
         f"share_{group}": F.coalesce(ratio(_spend_in(group), F.sum("amount")), F.lit(0.0))
         for group in (*MERCHANT_GROUPS, OTHER)

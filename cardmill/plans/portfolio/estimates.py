@@ -1,24 +1,26 @@
 """Spend reports from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.codes import ALL
 from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month
-from cardmill.operators.trailing import WINDOWS
-from cardmill.operators.transactions import customer_purchases, purchases
-from cardmill.sources.tables import read_table
+from cardmill.operators.filters import drop_missing
+from cardmill.operators.trailing import trailing_window
+from cardmill.plans.ledger.cleaning import read_purchases
 
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def approx_amount_profile(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+def approx_amount_profile(
+    spark: SparkSession, data_dir: str, accuracy: int = 1000, ledger: str | None = None
+) -> DataFrame:
     """Profile purchase amounts by merchant group, per month and over 'all' months.
 
     Count, extremes and mean are exact. A quantile's rank is off by about one part in `accuracy` at most.
     """
-    bought = purchases(read_table(spark, data_dir, "card_transactions"))
+    bought = read_purchases(spark, data_dir, ledger)
     levels = [["merchant_group", "month"], ["merchant_group"]]
     value = F.col("amount").cast("double")
     described = bought.groupingSets(levels, *levels[0]).agg(
@@ -34,20 +36,20 @@ def approx_amount_profile(spark: SparkSession, data_dir: str, accuracy: int = 10
     return stamp_month(described.withColumns(quantiles).drop("quantiles")).fillna({"date_of_data": ALL})
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, sketch_bits: int = 15) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, sketch_bits: int = 15, ledger: str | None = None
+) -> DataFrame:
     """Estimate how many customers bought in each merchant group in a month, and in the last three and six.
 
     Each month gets one HyperLogLog sketch of 2 ** `sketch_bits` registers, by default with a standard error
     of 0.6%. The longer windows merge sketches rather than reading purchases again.
     """
-    bought = customer_purchases(read_table(spark, data_dir, "card_transactions"))
+    bought = drop_missing(read_purchases(spark, data_dir, ledger), "customer_id")
     monthly = bought.groupBy("merchant_group", "month").agg(
         *named(n_purchases="count(*)", buyers=F.hll_sketch_agg("customer_id", sketch_bits))
     )
-    in_time = Window.partitionBy("merchant_group").orderBy("month")
     estimates = {}
     for window in ("m1", "m1_m3", "m1_m6"):
-        newest, oldest = WINDOWS[window]
-        merged = F.hll_union_agg("buyers").over(in_time.rangeBetween(1 - oldest, 1 - newest))
+        merged = F.hll_union_agg("buyers").over(trailing_window("merchant_group", window))
         estimates[f"customers_{window}"] = F.hll_sketch_estimate(merged)
     return stamp_month(monthly.withColumns(estimates).drop("buyers"))

@@ -6,8 +6,10 @@ from cardmill.functions.numbers import money_total
 from cardmill.functions.sql_text import named
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.graph import connected_components
-from cardmill.operators.joins import join_null_safe, stack
+from cardmill.operators.joins import stack
+from cardmill.operators.skew import join_lookup
 from cardmill.sources.tables import read_table
+from cardmill.workspace import pin
 
 
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +21,12 @@ def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     register = drop_missing(read_table(spark, data_dir, "cards"), "customer_id")
     holdings = drop_missing(register, "card_no")
     cards = holdings.groupBy("card_no").agg(*named(owner="min(customer_id)", card_limit="max(limit_shop)"))
-    links = join_null_safe(holdings, cards, ["card_no"], "inner").select("customer_id", "owner")
+    links = join_lookup(holdings, cards, ["card_no"], "inner").select("customer_id", "owner")
     components = connected_components(links).withColumnRenamed("node", "customer_id")
 
     owned = cards.withColumnRenamed("owner", "customer_id")
     customers = stack([register.select("customer_id"), owned]).groupBy("customer_id")
-    members = (
+    members = pin(
         customers.agg(*named(n_cards="count(card_no)", card_limit="sum(card_limit)"))
         .join(components, "customer_id", "left")
         .selectExpr("*", "coalesce(component, customer_id) AS group_id")
@@ -34,4 +36,4 @@ def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             group_customers="count(*)", group_cards="sum(n_cards)", group_limit_shop=money_total("card_limit")
         )
     )
-    return join_null_safe(members.select("customer_id", "group_id"), groups, ["group_id"], "left")
+    return join_lookup(members.select("customer_id", "group_id"), groups, ["group_id"], "left")

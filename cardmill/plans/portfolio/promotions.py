@@ -10,20 +10,21 @@ from cardmill.functions.sql_text import named
 from cardmill.operators.columns import name_at, stamp_month
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.joins import join_as_of, stack
-from cardmill.operators.transactions import customer_purchases
+from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.scans import scan_month
-from cardmill.sources.tables import read_tables
+from cardmill.sources.tables import read_table
 
 
-def promo_attribution(spark: SparkSession, data_dir: str, window_hours: int = 168) -> DataFrame:
+def promo_attribution(
+    spark: SparkSession, data_dir: str, window_hours: int = 168, ledger: str | None = None
+) -> DataFrame:
     """Credit each online purchase to the customer's last promotion response before it, and compare channels.
 
     A touch is a customer's responses at one instant; it earns credit for `window_hours`. The report has
     one row for each month and channel of the touches.
     """
-    responses, transactions = read_tables(spark, data_dir, "promo_responses", "card_transactions")
-    touches = _touches(responses)
-    online = customer_purchases(transactions).where("is_online")
+    touches = _touches(read_table(spark, data_dir, "promo_responses"))
+    online = drop_missing(read_purchases(spark, data_dir, ledger), "customer_id").where("is_online")
     baskets = (
         drop_missing(online.withColumn("at", instant("sales_date", packed_time("sale_time"))), "at")
         .groupBy("customer_id", "at")

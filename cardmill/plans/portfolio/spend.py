@@ -7,30 +7,31 @@ from cardmill.functions.codes import ALL
 from cardmill.functions.measures import outlier_bounds
 from cardmill.functions.numbers import clip, money_total, ratio
 from cardmill.functions.sql_text import named
+from cardmill.operators.cards import join_card_type
 from cardmill.operators.columns import stamp_month
+from cardmill.operators.filters import drop_missing
 from cardmill.operators.ranking import exact_quantiles
-from cardmill.operators.transactions import (
-    customer_purchases,
-    purchases,
-    purchases_among,
-    settled_transactions,
-)
-from cardmill.sources.tables import read_table, read_tables
+from cardmill.operators.transactions import purchases_among, settled_transactions
+from cardmill.plans.ledger.cleaning import read_purchases
+from cardmill.sources.tables import read_table
 from cardmill.workspace import pin
 
 CUBE_DIMENSIONS = ("date_of_data", "merchant_group", "card_type")
 
 
-def portfolio_spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_spend_cube(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Report spend, online share and active customers by month, merchant group and card type, with subtotals.
 
     A dimension that is summed over reads 'all'. Each customer's own cube is built first, within one task,
     so that counting customers exactly comes down to counting rows.
     """
-    transactions, cards = read_tables(spark, data_dir, "card_transactions", "cards")
+    cards = read_table(spark, data_dir, "cards")
+    if ledger is None:
+        typed = purchases_among(settled_transactions(read_table(spark, data_dir, "card_transactions")), cards)
+    else:
+        typed = join_card_type(read_purchases(spark, data_dir, ledger), cards)
     cells = stamp_month(
-        purchases_among(settled_transactions(transactions), cards)
-        .groupBy("customer_id", "month", "merchant_group", "card_type")
+        typed.groupBy("customer_id", "month", "merchant_group", "card_type")
         .agg(*named(n="count(*)", amount="sum(amount)", online="sum(IF(is_online, amount, 0))"))
         .repartition("customer_id")
     )
@@ -49,10 +50,10 @@ def portfolio_spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_spenders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_spenders(spark: SparkSession, data_dir: str, top: int = 10, ledger: str | None = None) -> DataFrame:
     """Name the biggest customers of each merchant group in each month, with their share of its spend."""
     market = ["month", "merchant_group"]
-    bought = customer_purchases(read_table(spark, data_dir, "card_transactions"))
+    bought = drop_missing(read_purchases(spark, data_dir, ledger), "customer_id")
     # The row without a customer is the market's total. It ranks first, so it survives the cut to the top.
     totals = bought.groupingSets([[*market, "customer_id"], market], *market, "customer_id").agg(
         *named(n_purchases="count(*)", total_amount=money_total("amount"))
@@ -68,13 +69,13 @@ def top_spenders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame
     )
 
 
-def outlier_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_purchases(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Report by merchant group and month how much spend lies beyond the group's outlier bounds.
 
     The bounds come from exact quartiles over all months. They stay decimals until the end, so an amount
     exactly on a bound is never taken for an outlier.
     """
-    bought = purchases(read_table(spark, data_dir, "card_transactions"))
+    bought = read_purchases(spark, data_dir, ledger)
     amounts = pin(bought.groupBy("merchant_group", "month", "amount").agg(*named(copies="count(*)")))
     quartiles = exact_quantiles(amounts, ["merchant_group"], "amount", {"q1": 0.25, "q3": 0.75}, weight="copies")
     lower, upper = outlier_bounds(F.col("q1"), F.col("q3"))

@@ -13,24 +13,27 @@ from cardmill.operators.payment_stats import CYCLE, paid_per_cycle, payment_boun
 from cardmill.operators.ranking import running_totals_in_task, stepped_quantile
 from cardmill.operators.transactions import monthly_spend
 from cardmill.plans.features.payment import status_flags, with_days_vs_due
+from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.scans import scan_billing_window
-from cardmill.sources.tables import read_tables
+from cardmill.sources.tables import read_table, read_tables
 
 
 def payment_timing(spark: SparkSession, data_dir: str, due_day: int = DUE_DAY) -> DataFrame:
     """Show how early or late customers pay each month, and how often a status has no payment to back it."""
     status, payments = read_tables(spark, data_dir, "payment_status", "payments")
-    payers = status_flags(status, None).where("is_on_time = 1 OR is_late = 1")
+    flags = status_flags(status, None).where("is_on_time = 1 OR is_late = 1")
+    payers = flags.groupBy(*CYCLE, "is_on_time", "is_late", "is_transactor").agg(*named(copies="count(*)"))
     dates = payment_boundary_dates(scan_billing_window(payments, due_day=due_day))
     timed = with_days_vs_due(assemble_features(payers, [dates], CYCLE), due_day).selectExpr(
         "month",
         "IF(is_on_time = 1, 'on_time', 'late') AS timing",
         "IF(is_transactor = 1, 'transactor', 'revolver') AS payer_type",
         "coalesce(no_day_bf_due, no_day_pass_due) AS value",
+        "copies",
     )
     groups = ["month", "timing", "payer_type"]
     # A cycle has at most 31 days, and so a group has at most that many values.
-    days = timed.groupBy(*groups, "value").agg(*named(n_rows="count(*)", n="count(value)"))
+    days = timed.groupBy(*groups, "value").agg(*named(n_rows="sum(copies)", n="sum(IF(value IS NULL, 0, copies))"))
     report = running_totals_in_task(days, groups, ["value"], ["n"]).groupBy(*groups)
     return stamp_month(
         report.agg(
@@ -45,10 +48,10 @@ def payment_timing(spark: SparkSession, data_dir: str, due_day: int = DUE_DAY) -
     )
 
 
-def repayment_ratio(spark: SparkSession, data_dir: str, due_day: int = DUE_DAY) -> DataFrame:
+def repayment_ratio(spark: SparkSession, data_dir: str, due_day: int = DUE_DAY, ledger: str | None = None) -> DataFrame:
     """Set each billing cycle's payments against the previous month's spend, with each customer's running gap."""
-    transactions, payments = read_tables(spark, data_dir, "card_transactions", "payments")
-    billed = monthly_spend(transactions).withColumn("month", F.col("month") + 1)
+    payments = read_table(spark, data_dir, "payments")
+    billed = monthly_spend(read_purchases(spark, data_dir, ledger)).withColumn("month", F.col("month") + 1)
     paid = paid_per_cycle(scan_billing_window(drop_missing(payments, "customer_id"), due_day=due_day))
     cycles = (
         stack([billed, paid])

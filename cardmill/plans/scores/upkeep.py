@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.concurrency import run_together
 from cardmill.functions.sql_text import finite, named
 from cardmill.ml.curves import finite_scores
-from cardmill.operators.joins import join_null_safe
+from cardmill.operators.skew import join_lookup
 from cardmill.sources.partitioned import PartitionedTable
 from cardmill.sources.progress import Progress
 from cardmill.sources.scans import scan_period
@@ -73,10 +73,10 @@ def purge(table: PartitionedTable, attributes: DataFrame) -> DataFrame:
     """
     groups = ["model_name", "date_of_data"]
     consenting = pin(consenting_customers(attributes))
-    unwanted = join_null_safe(table.read(), consenting, ["customer_id"], "left_anti").groupBy(*groups)
+    unwanted = join_lookup(table.read(), consenting, ["customer_id"], "left_anti").groupBy(*groups)
     removed = pin(unwanted.agg(*named(rows_removed="count(*)", customers_removed="count(DISTINCT customer_id)")))
     if months := table.partitions_of(removed):
-        table.replace(join_null_safe(table.read(months), consenting, ["customer_id"], "left_semi"), months)
+        table.replace(join_lookup(table.read(months), consenting, ["customer_id"], "left_semi"), months)
     kept = table.read().groupBy(*groups).agg(*named(rows_kept="count(*)"))
     return removed.join(kept, groups, "full").fillna(0)
 

@@ -115,9 +115,13 @@ def credit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAILING_LIMITS_SQL = """
-SELECT customer_id, strftime(strptime(date_of_data, '%Y%m') + to_months(age::INT), '%Y%m') AS date_of_data,
-       min(limit_cr) FILTER (age < 3) AS min_limit_cr_m1_m3, max(limit_cr) FILTER (age >= 3) AS max_limit_cr_m4_m6
-FROM ${customer_limits}, range(6) ages(age) GROUP BY 1, 2
+WITH credit AS (SELECT *, try_strptime(date_of_data, '%Y%m') AS month_start FROM ${customer_limits})
+SELECT customer_id, own.date_of_data,
+       min(past.limit_cr) FILTER (datediff('month', past.month_start, own.month_start) BETWEEN 0 AND 2)
+           AS min_limit_cr_m1_m3,
+       max(past.limit_cr) FILTER (datediff('month', past.month_start, own.month_start) BETWEEN 3 AND 5)
+           AS max_limit_cr_m4_m6
+FROM credit own JOIN credit past USING (customer_id) GROUP BY ALL
 """
 
 
@@ -127,7 +131,7 @@ def trailing_limits(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_limit_cr_m1_m3": Trailing("min", "limit_cr", "m1_m3"),
         "max_limit_cr_m4_m6": Trailing("max", "limit_cr", "m4_m6"),
     }
-    return stamp_month(trailing_features(_credit(spark, data_dir).repartition("customer_id"), features))
+    return stamp_month(trailing_features(_credit(spark, data_dir), features).select(*FEATURE_KEY, *features))
 
 
 CHANGES_WITH_AMOUNTS_SQL = "SELECT * FROM limit_changes WHERE limit_amount_from + limit_amount_to IS NOT NULL"

@@ -84,7 +84,7 @@ FROM ${input_values} GROUP BY ALL
 
 def input_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly profile of every numeric input."""
-    return profile(read_table(spark, data_dir, "model_inputs"), ["date_of_data"], NUMERIC_INPUTS)
+    return profile(read_table(spark, data_dir, "model_inputs"), columns=NUMERIC_INPUTS)
 
 
 SAVED_INPUT_PROFILES_SQL = INPUT_PROFILES_SQL

@@ -7,8 +7,8 @@ from cardmill.functions.dates import DUE_DAY, due_date, month_end, month_label
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.columns import conform_output, stamp_month
-from cardmill.operators.joins import assemble_features
 from cardmill.operators.payment_stats import CYCLE, payment_boundary_dates, payment_stats
+from cardmill.operators.skew import join_lookup
 from cardmill.operators.validation import StageCounts, check_row_preservation
 from cardmill.plans.features.payment import PAYMENT, status_flags, with_days_vs_due
 from cardmill.sources.scans import scan_billing_window, scan_period
@@ -172,4 +172,4 @@ def _block(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
 
 def _status_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = status_flags(read_table(spark, data_dir, "payment_status"), None)
-    return assemble_features(flags, [payment_boundary_dates(_dated(spark, data_dir))], CYCLE)
+    return join_lookup(flags, payment_boundary_dates(_dated(spark, data_dir)), CYCLE, "left")

@@ -8,10 +8,11 @@ from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.cards import join_card_type
 from cardmill.operators.columns import conform_output, select_by_name, stamp_month
+from cardmill.operators.dedup import merge_copies
 from cardmill.operators.filters import filter_codes, filter_non_negative
 from cardmill.operators.reversals import REVERSAL_KEY, cancel_reversals, reversal_candidates, zero_sum_groups
 from cardmill.operators.spend_stats import CARD_SCOPES, segment_stats, spend_stats
-from cardmill.operators.transactions import IDENTITY, merge_copies, purchases, purchases_among, settled_transactions
+from cardmill.operators.transactions import IDENTITY, purchases, purchases_among, settled_transactions
 from cardmill.plans.features.publishing import FEATURE_KEY
 from cardmill.plans.features.spending import SPENDING
 from cardmill.sources.scans import scan_month
@@ -80,8 +81,8 @@ FROM ({TRANSACTIONS_ONCE_SQL}) LEFT JOIN ${{card_types}} USING (card_no)
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct transaction once for every type of its card."""
-    typed = join_card_type(transactions_once(spark, data_dir), read_table(spark, data_dir, "cards"))
-    return typed.select(*IDENTITY, "card_type")
+    typed = join_card_type(settled_transactions(_raw(spark, data_dir)), read_table(spark, data_dir, "cards"))
+    return typed.select(*IDENTITY, "card_type").distinct()
 
 
 REVERSAL_GROUP_ROWS_SQL = f"""
@@ -92,7 +93,7 @@ QUALIFY bool_or(reverse_adj = '3') OVER (PARTITION BY customer_id, card_no, ref_
 
 def reversal_group_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct transactions that share their key with a marked reversal."""
-    return reversal_candidates(transactions_once(spark, data_dir))
+    return reversal_candidates(settled_transactions(_raw(spark, data_dir))).select(*IDENTITY).distinct()
 
 
 CANCELLED_KEYS_SQL = f"""
@@ -113,7 +114,7 @@ SELECT * EXCLUDE (merchant_group, is_online, date_of_data, month_start) FROM ${u
 
 def standing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct transactions outside cancelled groups, refunds included."""
-    return cancel_reversals(settled_transactions(_raw(spark, data_dir)), merge_copies).select(*IDENTITY)
+    return cancel_reversals(settled_transactions(_raw(spark, data_dir))).select(*IDENTITY)
 
 
 TYPED_CARDS_SQL = "SELECT *, CASE WHEN business_code LIKE 'Z%' THEN 'YC' ELSE 'CR' END AS card_type FROM cards"

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A wide job alone generates more classes than the default of 100, and folds and batches reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -17,6 +19,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session. Without `master`, the one given to spark-submit applies.
@@ -25,3 +30,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("cardmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Have Spark avoid generated methods that the JVM refuses to compile, unless the session says otherwise.
+
+    Tables of 30 to 100 columns produce such methods, and are then processed up to twenty times slower.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)

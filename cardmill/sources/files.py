@@ -41,6 +41,11 @@ class Folder:
         """The entries that Spark reads as data: all but those that start with a dot or an underscore."""
         return [name for name in self.names() if not name.startswith((".", "_"))]
 
+    def partition_columns(self) -> list[str]:
+        """The columns that a table in this folder is partitioned by."""
+        first = next((name for name in self.data_names() if "=" in name and not self.has_file(name)), None)
+        return [first.partition("=")[0], *(self / first).partition_columns()] if first else []
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._entry(name))
         try:

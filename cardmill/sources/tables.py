@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardmill.errors import SchemaMismatchError
-from cardmill.sources.schemas import SCHEMAS
+from cardmill.session import prepare_for_wide_rows
+from cardmill.sources.files import Folder
+from cardmill.sources.schemas import SCHEMAS, ddl
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -17,8 +19,13 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table as declared; a missing or mistyped column is an error, an extra one is left out."""
-    stored = spark.read.parquet(table_path(data_dir, table))
-    check_schema(table, stored)
+    prepare_for_wide_rows(spark)
+    path = table_path(data_dir, table)
+    stored = spark.read.parquet(path)
+    if _problems(table, dict(stored.dtypes)):
+        # Spark only guesses the type of a column that names folders, and takes a yyyyMM text for a number.
+        check_schema(table, stored, untyped=Folder(spark, path).partition_columns())
+        stored = spark.read.schema(ddl(table)).parquet(path)
     return stored.selectExpr(*SCHEMAS[table])
 
 
@@ -27,16 +34,19 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def check_schema(table: str, stored: DataFrame) -> None:
-    """Raise unless `stored` has every declared column of `table` with its declared type."""
-    found = dict(stored.dtypes)
-    problems = [
+def check_schema(table: str, stored: DataFrame, untyped: Sequence[str] = ()) -> None:
+    """Raise unless `stored` has every declared column of `table` with its declared type, or among `untyped`."""
+    found = dict(stored.dtypes) | {column: SCHEMAS[table].get(column) for column in untyped}
+    if problems := _problems(table, found):
+        raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
+
+
+def _problems(table: str, found: Mapping[str, str]) -> list[str]:
+    return [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in SCHEMAS[table].items()
         if found.get(column) != kind
     ]
-    if problems:
-        raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
 
 
 def sql_source(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.concurrency import run_together
-from cardmill.functions.dates import month_label, packed_date, packed_time, parse_month, utc_month_of
+from cardmill.functions.dates import packed_date, packed_time, parse_month, utc_month_of
 from cardmill.functions.numbers import TOTAL_TYPE
 from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month

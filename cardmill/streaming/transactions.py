@@ -7,7 +7,6 @@ from cardmill.concurrency import run_together
 from cardmill.functions.dates import month_label, packed_date, utc_month_of
 from cardmill.functions.numbers import TOTAL_TYPE, money_total
 from cardmill.functions.sql_text import named
-from cardmill.operators.columns import money_as_double
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.reversals import IS_REVERSAL
 from cardmill.operators.spend_stats import spend_stats
@@ -49,7 +48,7 @@ def stream_spending_totals(spark: SparkSession, data_dir: str, target: str | Non
     stream = _settled(read_stream(spark, data_dir, "card_transactions", f"{target}/inbox"))
 
     def totals(transactions: DataFrame) -> DataFrame:
-        return money_as_double(spend_stats(purchases_among(transactions), ["customer_id", "month"]))
+        return spend_stats(purchases_among(transactions), ["customer_id", "month"])
 
     return keep_current(stream, target, "customer_id", totals)
 

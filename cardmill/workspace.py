@@ -40,3 +40,14 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """`pin` by a table in the shared folder, for loops that join their own output.
+
+    A checkpoint keeps Spark's size estimate, which every join squares until planning grinds to a halt.
+    A table starts afresh from its true size.
+    """
+    path = target_or_scratch(rows.sparkSession, None, "pinned")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

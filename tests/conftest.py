@@ -30,6 +30,7 @@ def strained_spark(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.cardmill.hotKeyRows", "1")
     session.conf.set("spark.cardmill.broadcastRows", "0")
+    session.conf.set("spark.cardmill.sortInTaskRows", "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -1,8 +1,11 @@
 """Every job that has a SQL statement returns exactly what that statement does."""
 
+from inspect import signature
+
 import pytest
 
 from cardmill.catalog import all_jobs
+from cardmill.plans.ledger.cleaning import clean_transactions
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows, run_sql
 
@@ -10,8 +13,8 @@ STATED = {name: job for name, job in all_jobs().items() if spec_of(job)}
 WHOLE_JOBS = [name for name, job in STATED.items() if ".steps." not in job.__module__]
 
 
-def check(name, session, data_dir):
-    assert_same_rows(STATED[name](session, data_dir), run_sql(spec_of(STATED[name]), data_dir))
+def check(name, session, data_dir, **options):
+    assert_same_rows(STATED[name](session, data_dir, **options), run_sql(spec_of(STATED[name]), data_dir))
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
@@ -27,3 +30,15 @@ def test_on_messy_rows_by_the_routes_for_huge_tables(name, strained_spark, messy
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_empty_tables(name, spark, empty_dir):
     check(name, spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def stored_ledger(spark, messy_dir, tmp_path_factory):
+    ledger = str(tmp_path_factory.mktemp("ledger"))
+    clean_transactions(spark, messy_dir, target=ledger)
+    return ledger
+
+
+@pytest.mark.parametrize("name", [name for name, job in STATED.items() if "ledger" in signature(job).parameters])
+def test_from_a_stored_ledger(name, spark, messy_dir, stored_ledger):
+    check(name, spark, messy_dir, ledger=stored_ledger)

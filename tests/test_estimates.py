@@ -57,7 +57,7 @@ def test_sketched_outlier_bounds(spark, data_dir):
 
 
 def test_sketched_amount_profile(spark, data_dir):
-    both_levels = "SELECT merchant_group, unnest([date_of_data, 'all']) AS period, amount::DOUBLE AS x FROM ${purchases}"
+    both_levels = "SELECT *, unnest([date_of_data, 'all']) AS period, amount::DOUBLE AS x FROM ${purchases}"
     groups = dict(list(run_sql(both_levels, data_dir).to_pandas().groupby(["merchant_group", "period"]).x))
     found = approx_amount_profile(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(groups)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cardmill.ml.curves import separation
+from cardmill.ml.curves import CLASSES, separation
 from cardmill.ml.isotonic import isotonic_rates
 from cardmill.ml.metrics import evaluate
 from cardmill.plans.scores.evaluation import auc_interval, calibrate_scores
@@ -37,7 +37,7 @@ def test_an_evaluation_needs_scores_or_a_model(four_rows):
 
 def test_a_trillion_rows_do_not_overflow(spark):
     n = 10**12
-    columns = ", ".join(f"{kind}{part} long" for part in ("", "_through", "_total") for kind in ("positives", "negatives"))
+    columns = ", ".join(f"{kind}{part} long" for part in ("", "_through", "_total") for kind in CLASSES)
     points = [(0.9, 3 * n, n, 3 * n, n, 4 * n, 4 * n), (0.1, n, 3 * n, 4 * n, 4 * n, 4 * n, 4 * n)]
     row = separation(small_table(spark, points, f"score double, {columns}"), []).first()
     assert (row.auc, row.ks, row.cutoff) == (0.75, 0.5, 0.9)

@@ -186,9 +186,9 @@ def test_elimination_keeps_the_signal_and_drops_constants_first(spark, planted_d
     assert set(found.feature[:4]) == {*MODEL_INPUTS[21:24], "education_9999"}
     assert kept.nlargest(2, "importance").feature.tolist() == ["limit_cr", "total_current_point"]
 
-    options = {"model_dir": str(tmp_path / "model"), "trees": FEW_TREES, "inputs": list(kept.feature), "n_folds": 2}
-    assert train_propensity(spark, planted_dir, **options).first().cv_auc > 0.9
-    assert input_names(load_model(spark, options["model_dir"])) == options["inputs"]
+    options = {"model_dir": str(tmp_path / "model"), "selection": str(tmp_path / "kept")}
+    assert train_propensity(spark, planted_dir, trees=FEW_TREES, n_folds=2, **options).first().cv_auc > 0.9
+    assert input_names(load_model(spark, options["model_dir"])) == sorted(kept.feature)
 
 
 def test_both_kinds_of_importance_find_the_signal(spark, planted_dir):

@@ -14,7 +14,7 @@ from cardmill.errors import DataCheckError
 from cardmill.operators.graph import connected_components
 from cardmill.operators.joins import assemble_features, join_as_of
 from cardmill.operators.ranking import exact_quantiles, running_totals, with_rank
-from cardmill.operators.trailing import Trailing, trailing_features
+from cardmill.operators.trailing import Trailing, trailing_features, with_quiet_months
 from cardmill.operators.validation import check_row_preservation
 from cardmill.sources.tables import small_table
 from tests.compare import rows_of
@@ -91,11 +91,17 @@ def test_components_equal_those_of_repeated_merging(spark, links):
     assert rows_of(found) == sorted((node, name) for node, name in lowest.items() if node != name)
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    found = connected_components(spark.range(20_000).selectExpr("id", "id + 1"))
+    assert rows_of(found.groupBy("component").count()) == [(0, 20_000)]
+
+
 def test_a_gap_never_pulls_an_older_month_into_a_window(spark):
     monthly = small_table(spark, [(1, 10, 5), (1, 14, 7)], "customer_id long, month int, x int")
     features = {"recent": Trailing("sum", "x", "m1_m3"), "older": Trailing("sum", "x", "m4_m6")}
-    found = {month: (recent, older) for _, month, recent, older in trailing_features(monthly, features).collect()}
-    assert sorted(found) == list(range(10, 20))
+    rows = trailing_features(with_quiet_months(monthly), features).collect()
+    found = {row.month: (row.recent, row.older) for row in rows}
+    assert sorted(row.month for row in rows) == list(range(10, 20))
     assert [found[month] for month in (12, 13, 14, 16, 19)] == [(5, None), (None, 5), (7, 5), (7, None), (None, 7)]
 
 

@@ -16,7 +16,7 @@ from cardmill.sources.sinks import write_monthly
 from cardmill.sources.tables import read_table, small_table, sql_source
 from cardmill.sources.versions import load_snapshot, save_snapshot
 from cardmill.workspace import shared_folder
-from tests.compare import data_files, rows_of
+from tests.compare import assert_same_rows, data_files, rows_of
 from tests.faults import stops_at
 from tests.samples import arrow_table, write_tables
 
@@ -39,6 +39,12 @@ def test_a_missing_or_mistyped_column_is_an_error(spark, tmp_path):
         read_table(spark, str(tmp_path), "cards")
 
 
+def test_a_table_stored_by_month_can_serve_as_a_source(spark, tiny_dir, tmp_path):
+    inputs = read_table(spark, tiny_dir, "model_inputs")
+    write_monthly(inputs, str(tmp_path / "model_inputs.parquet"))
+    assert_same_rows(read_table(spark, str(tmp_path), "model_inputs"), inputs)
+
+
 def test_sql_parameters_are_values_and_never_code(spark, tmp_path):
     data_dir = write_tables(tmp_path, cards=[{"business_code": "Z01"}])
     statement = "SELECT * FROM cards WHERE business_code = :code"
