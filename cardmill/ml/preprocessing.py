@@ -18,7 +18,7 @@ from cardmill.errors import DataCheckError
 from cardmill.functions.measures import outlier_bounds
 from cardmill.functions.sql_text import finite, literal, named, quoted
 from cardmill.operators.columns import melt
-from cardmill.operators.profiling import describe_values
+from cardmill.operators.quantiles import describe_values
 
 # The code with which the source marks an unknown category, and the level that stands for it afterwards.
 UNKNOWN_CODE = 99

@@ -1,16 +1,13 @@
 """Summary statistics of a table's numeric columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from cardmill.functions.sql_text import named
 from cardmill.operators.columns import melt, name_at, select_by_name
-from cardmill.operators.joins import join_null_safe, stack
-from cardmill.operators.ranking import exact_quantiles
-from cardmill.settings import SORT_IN_TASK_ROWS
+from cardmill.operators.joins import stack
+from cardmill.operators.quantiles import describe_values
 from cardmill.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -36,40 +33,12 @@ def profile(rows: DataFrame, period: str = "date_of_data", columns: Sequence[str
         cells.append(values.selectExpr(period, f"place + {start} AS place", "value"))
 
     # Sums of doubles leave a residue, so a constant column is recognised by its extremes.
-    described = describe_values(
-        stack(cells),
-        ["place", period],
-        QUARTILES,
-        max(sizes.values(), default=0),
-        n_values="count(value)",
-        mean_value="IF(min(value) = max(value), min(value), avg(value))",
-        std_value="stddev_samp(value) * int(min(value) < max(value))",
-        min_value="min(value)",
-        max_value="max(value)",
-    )
-    figures = ["n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
-    return described.select(period, name_at(columns).alias("column_name"), *figures)
-
-
-def describe_values(
-    values: DataFrame, groups: Sequence[str], shares: Mapping[str, float], most_rows: int, **aggregates: str
-) -> DataFrame:
-    """Per group, the exact interpolated quantiles of the double column `value`, and any other aggregates.
-
-    `most_rows` is a counted bound on the size of a group. If it is small, each group is sorted as one array
-    in a single pass. Otherwise the quantiles come from a distributed sort.
-    """
-    if most_rows <= SORT_IN_TASK_ROWS.of(values.sparkSession):
-        gathered = values.groupBy(*groups).agg(*named(**aggregates, ordered="sort_array(collect_list(value))"))
-        picked = {name: _interpolate(F.col("ordered"), share) for name, share in shares.items()}
-        return gathered.select(*groups, *aggregates, *named(**picked))
-    quantiles = exact_quantiles(values, groups, "value", shares)
-    if not aggregates:
-        return quantiles
-    return join_null_safe(values.groupBy(*groups).agg(*named(**aggregates)), quantiles, groups, "left")
-
-
-def _interpolate(ordered: Column, share: float) -> Column:
-    position = (F.array_size(ordered) - 1) * share
-    below, above = F.get(ordered, F.floor(position)), F.get(ordered, F.ceil(position))
-    return below + (above - below) * (position % 1)
+    moments = {
+        "n_values": "count(value)",
+        "mean_value": "IF(min(value) = max(value), min(value), avg(value))",
+        "std_value": "stddev_samp(value) * int(min(value) < max(value))",
+    }
+    also = {**moments, "min_value": "min(value)", "max_value": "max(value)"}
+    described = describe_values(stack(cells), ["place", period], QUARTILES, max(sizes.values(), default=0), also=also)
+    name = name_at(columns).alias("column_name")
+    return described.select(period, name, *moments, "min_value", *QUARTILES, "max_value")

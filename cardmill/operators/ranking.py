@@ -1,11 +1,10 @@
-"""Running totals and exact quantiles for groups of any size.
+"""Running totals and ranks for groups of any size.
 
-A window ordered within a group runs in one task, and `percentile` holds a group's values in one buffer.
-Here the sorted rows are cut into slices of even size instead, whatever the groups look like.
+A window ordered within a group runs in one task. Here the sorted rows are cut into slices of even size
+instead, whatever the groups look like, and each slice adds the sums of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,44 +75,3 @@ def _sums_of_other_slices(sliced: DataFrame, groups: Sequence[str], amounts: Seq
         *(f"sum({amount}) OVER ({group}) AS _{amount}_total" for amount in amounts),
     )
     return carried.where("_slices > 1").drop("_slices")
-
-
-def interpolated_quantile(share: float) -> str:
-    """Aggregate over `value` with running totals of `n`: the value at position `share * (n - 1)`."""
-    top, bottom = _as_fraction(share)
-    below = f"min(IF(n_through * {bottom} > (n_total - 1) * {top}, value, NULL))"
-    above = f"min(IF((n_through - 1) * {bottom} >= (n_total - 1) * {top}, value, NULL))"
-    return f"({below} + ({above} - {below}) * int((max(n_total) - 1) * {top} % {bottom}) / {bottom})"
-
-
-def stepped_quantile(share: float) -> str:
-    """Aggregate over `value` with running totals of `n`: the least value with `share` at or below it."""
-    top, bottom = _as_fraction(share)
-    return f"min(IF(n_through * {bottom} >= n_total * {top}, value, NULL))"
-
-
-def exact_quantiles(
-    rows: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    shares: Mapping[str, float],
-    *,
-    interpolate: bool = True,
-    weight: str = "1L",
-) -> DataFrame:
-    """One row per group that has values, with a column for each entry of `shares`.
-
-    `weight` says how many times a row counts. Decimals are interpolated as decimals.
-    """
-    quantile = interpolated_quantile if interpolate else stepped_quantile
-    values = rows.selectExpr(*groups, f"{value} AS value", f"{weight} AS n").where("value IS NOT NULL")
-    counts = values.groupBy(*groups, "value").agg(*named(n="sum(n)"))
-    ranked = running_totals(counts, groups, ["value"], ["n"])
-    return ranked.groupBy(*groups).agg(*named(**{name: quantile(share) for name, share in shares.items()}))
-
-
-def _as_fraction(share: float) -> tuple[int, int]:
-    """Ranks are compared in integers, because in floating point 0.07 * 100 exceeds 7."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"A quantile must lie between 0 and 1, not {share}")
-    return Fraction(share).limit_denominator(100_000).as_integer_ratio()

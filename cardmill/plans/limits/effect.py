@@ -9,7 +9,8 @@ from cardmill.months import Months, MonthSpec
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.limit_stats import limit_increases
-from cardmill.operators.ranking import interpolated_quantile, running_totals
+from cardmill.operators.quantiles import interpolated_quantile
+from cardmill.operators.ranking import running_totals
 from cardmill.operators.transactions import monthly_spend
 from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.tables import read_table

@@ -11,7 +11,7 @@ from cardmill.functions.numbers import money_total, ratio
 from cardmill.functions.sql_text import named
 from cardmill.ml.clustering import assign_clusters
 from cardmill.operators.filters import drop_missing
-from cardmill.operators.ranking import exact_quantiles
+from cardmill.operators.quantiles import exact_quantiles
 from cardmill.operators.transactions import monthly_spend
 from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.workspace import pin

@@ -10,7 +10,7 @@ from cardmill.functions.sql_text import named
 from cardmill.operators.cards import join_card_type
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
-from cardmill.operators.ranking import exact_quantiles
+from cardmill.operators.quantiles import exact_quantiles
 from cardmill.operators.transactions import purchases_among, settled_transactions
 from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.tables import read_table

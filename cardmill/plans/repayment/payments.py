@@ -10,7 +10,8 @@ from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.joins import assemble_features, stack
 from cardmill.operators.payment_stats import CYCLE, paid_per_cycle, payment_boundary_dates
-from cardmill.operators.ranking import running_totals_in_task, stepped_quantile
+from cardmill.operators.quantiles import stepped_quantile
+from cardmill.operators.ranking import running_totals_in_task
 from cardmill.operators.transactions import monthly_spend
 from cardmill.plans.features.payment import status_flags, with_days_vs_due
 from cardmill.plans.ledger.cleaning import read_purchases

@@ -20,7 +20,7 @@ SETTINGS = {
 }
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LONGEST_COMPILED_METHOD = 8000
+_LONGEST_METHOD_BYTES = 4000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,9 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Have Spark avoid generated methods that the JVM refuses to compile, unless the session says otherwise.
+    """Have Spark avoid very long generated methods, unless the session has its own limit for them.
 
-    Tables of 30 to 100 columns produce such methods, and are then processed up to twenty times slower.
+    Tables of 30 to 100 columns produce such methods. The JVM compiles them late or never, and until then
+    they run up to twenty times slower.
     """
     if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_METHOD_BYTES)

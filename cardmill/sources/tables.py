@@ -1,4 +1,7 @@
-"""The source tables: one Parquet file or folder `<name>.parquet` each, under a data folder."""
+"""The source tables: one Parquet file or folder `<name>.parquet` each, under a data folder.
+
+Batch jobs also take `catalog:<database>` in place of a folder, and then read the tables from Spark's catalog.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -12,6 +15,8 @@ from cardmill.session import prepare_for_wide_rows
 from cardmill.sources.files import Folder
 from cardmill.sources.schemas import SCHEMAS, ddl
 
+CATALOG_PREFIX = "catalog:"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -20,12 +25,11 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table as declared; a missing or mistyped column is an error, an extra one is left out."""
     prepare_for_wide_rows(spark)
-    path = table_path(data_dir, table)
-    stored = spark.read.parquet(path)
-    if _problems(table, dict(stored.dtypes)):
-        # Spark only guesses the type of a column that names folders, and takes a yyyyMM text for a number.
-        check_schema(table, stored, untyped=Folder(spark, path).partition_columns())
-        stored = spark.read.schema(ddl(table)).parquet(path)
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        stored = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}")
+        check_schema(table, stored)
+    else:
+        stored = _read_parquet(spark, table_path(data_dir, table), table)
     return stored.selectExpr(*SCHEMAS[table])
 
 
@@ -41,14 +45,6 @@ def check_schema(table: str, stored: DataFrame, untyped: Sequence[str] = ()) ->
         raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
 
 
-def _problems(table: str, found: Mapping[str, str]) -> list[str]:
-    return [
-        f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in SCHEMAS[table].items()
-        if found.get(column) != kind
-    ]
-
-
 def sql_source(
     spark: SparkSession,
     data_dir: str,
@@ -67,3 +63,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    if not _problems(table, dict(stored.dtypes)):
+        return stored
+    # Spark only guesses the type of a column that names folders, and takes a yyyyMM text for a number.
+    check_schema(table, stored, untyped=Folder(spark, path).partition_columns())
+    return spark.read.schema(ddl(table)).parquet(path)
+
+
+def _problems(table: str, found: Mapping[str, str]) -> list[str]:
+    return [
+        f"{column} should be {kind} but is {found.get(column, 'missing')}"
+        for column, kind in SCHEMAS[table].items()
+        if found.get(column) != kind
+    ]

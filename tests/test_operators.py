@@ -1,6 +1,7 @@
 """The general operators against brute force, in the session that cuts small tables into many pieces."""
 
 import itertools
+import math
 import random
 from collections import defaultdict
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from cardmill.errors import DataCheckError
 from cardmill.operators.graph import connected_components
 from cardmill.operators.joins import assemble_features, join_as_of
-from cardmill.operators.ranking import exact_quantiles, running_totals, with_rank
+from cardmill.operators.quantiles import describe_values, exact_quantiles
+from cardmill.operators.ranking import running_totals, with_rank
 from cardmill.operators.trailing import Trailing, trailing_features, with_quiet_months
 from cardmill.operators.validation import check_row_preservation
 from cardmill.sources.tables import small_table
@@ -40,22 +42,36 @@ def test_ranks_run_through_all_slices(strained_spark):
     assert rows_of(ranked) == [(number, 1000 - number) for number in range(1000)]
 
 
-@few_examples
-@given(st.lists(st.tuples(groups, st.none() | st.integers(-20, 20)), min_size=30))
-@example([("a hundred", number) for number in range(100)] + [("single", 3), ("none", None)])
-def test_quantiles_equal_those_of_the_sorted_values(strained_spark, pairs):
-    rows = small_table(strained_spark, pairs, "g string, x double")
-    percents = [0, 7, 25, 50, 90, 100]
-    shares = {f"p{percent}": percent / 100 for percent in percents}
+QUANTILE_METHODS = {
+    "full sort": lambda rows, shares, **how: exact_quantiles(rows, ["g"], "value", shares, **how),
+    "sort near the ranks": lambda rows, shares, **how: describe_values(rows, ["g"], shares, 10**9, **how),
+    "sort in a task": lambda rows, shares, **how: describe_values(rows, ["g"], shares, 0, **how),
+}
+
+
+@pytest.mark.parametrize("method", QUANTILE_METHODS)
+@settings(few_examples, max_examples=2)
+@given(st.lists(st.tuples(groups, st.none() | st.integers(-20, 20) | st.floats(-1e30, 1e30)), min_size=30))
+@example([(f"{size} values", number - 9) for size in range(1, 102) for number in range(size)])
+@example([("close together", 5 + number * 1e-9) for number in range(50)] + [("no values", None)])
+def test_quantiles_equal_those_of_the_sorted_values(strained_spark, method, pairs):
+    rows = small_table(strained_spark, pairs, "g string, value double")
     values = defaultdict(list)
     for group, value in sorted((pair for pair in pairs if pair[1] is not None), key=lambda pair: pair[1]):
         values[group].append(value)
+    percents = [0, 7, 25, 50, 90, 100]
+
+    def found(interpolate):
+        shares = {f"p{percent}": percent / 100 for percent in percents}
+        quantiles = QUANTILE_METHODS[method](rows, shares, interpolate=interpolate)
+        return {group: rest for group, *rest in quantiles.dropna(subset="p0").collect()}
+
+    def stepped(own):
+        return [own[max(math.ceil(percent * len(own) / 100) - 1, 0)] for percent in percents]
 
-    smooth = {group: rest for group, *rest in exact_quantiles(rows, ["g"], "x", shares).collect()}
-    assert smooth == {group: pytest.approx(list(np.percentile(own, percents))) for group, own in values.items()}
-    for group, *stepped in exact_quantiles(rows, ["g"], "x", shares, interpolate=False).collect():
-        needed = [max(-(-percent * len(values[group]) // 100), 1) for percent in percents]
-        assert stepped == [values[group][count - 1] for count in needed]
+    smooth = {group: list(np.percentile(own, percents)) for group, own in values.items()}
+    assert found(True) == {group: pytest.approx(own, rel=1e-12) for group, own in smooth.items()}
+    assert found(False) == {group: stepped(own) for group, own in values.items()}
 
 
 @pytest.mark.parametrize("within", [None, 1, 7])

@@ -45,6 +45,16 @@ def test_a_table_stored_by_month_can_serve_as_a_source(spark, tiny_dir, tmp_path
     assert_same_rows(read_table(spark, str(tmp_path), "model_inputs"), inputs)
 
 
+def test_sources_can_come_from_the_catalog(spark, tiny_dir):
+    cards = read_table(spark, tiny_dir, "cards")
+    spark.sql("CREATE DATABASE issuer")
+    cards.write.saveAsTable("issuer.cards")
+    cards.write.saveAsTable("issuer.payments")
+    assert_same_rows(read_table(spark, "catalog:issuer", "cards"), cards)
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, "catalog:issuer", "payments")
+
+
 def test_sql_parameters_are_values_and_never_code(spark, tmp_path):
     data_dir = write_tables(tmp_path, cards=[{"business_code": "Z01"}])
     statement = "SELECT * FROM cards WHERE business_code = :code"
