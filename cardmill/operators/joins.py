@@ -39,15 +39,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def broadcast_if_small(lookup: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if it is small, and otherwise leave it to a shuffle join.
-
-    It is pinned and counted, unless the caller knows that it has at most `n_rows`.
-    """
-    if n_rows is None:
-        lookup = pin(lookup)
-        n_rows = lookup.count()
-    return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS.of(lookup.sparkSession) else lookup
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Pin and count a narrow table. Mark it for broadcast if small, and otherwise leave it to a shuffle join."""
+    pinned = pin(lookup)
+    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS.of(lookup.sparkSession) else pinned
 
 
 def join_as_of(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cardmill.functions.sql_text import named
 from cardmill.operators.dedup import merge_copies
 from cardmill.operators.joins import broadcast_if_small, join_null_safe
-from cardmill.operators.skew import HotKeys, join_lookup, per_key
+from cardmill.operators.skew import HotKeys, Step, join_lookup, per_key
 
 # The most selective column leads, which lets a sort decide most comparisons on it alone.
 REVERSAL_KEY = ("ref_no", "customer_id", "card_no", "sales_date", "sale_time")
@@ -32,22 +32,24 @@ def zero_sum_groups(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*REVERSAL_KEY).agg(*named(is_cancelled=_is_cancelled())).where("is_cancelled")
 
 
-def flag_cancelled(transactions: DataFrame, card_facts: DataFrame | None = None) -> DataFrame:
-    """Merge the copies of each transaction, then say in `is_cancelled` whether its group is cancelled.
+def flag_cancelled(
+    transactions: DataFrame, card_facts: DataFrame | None = None, then: Step = lambda rows: rows
+) -> DataFrame:
+    """Merge the copies of each transaction, and say in `is_cancelled` whether its group is cancelled.
 
-    Both steps share one shuffle by card. It also serves a left join of `card_facts` by `card_no`, and lets
-    later totals by card or customer combine before they move. The rows of a hot card are shuffled by group
-    instead. A group that is hot itself, such as a row sent millions of times, is summed in parts.
+    Both steps share one shuffle by card. It also serves a left join of `card_facts` by `card_no`, and `then`,
+    a further step that treats each card on its own. The rows of a hot card are shuffled by group instead.
+    A group that is hot itself, such as a row sent millions of times, is summed in parts.
     """
     hot = HotKeys.find(transactions, ["card_no"])
 
     def ordinary_cards(rows: DataFrame) -> DataFrame:
         flagged = _flag_by_window(rows)
-        return flagged if card_facts is None else flagged.join(card_facts, "card_no", "left")
+        return then(flagged if card_facts is None else flagged.join(card_facts, "card_no", "left"))
 
     def hot_cards(rows: DataFrame) -> DataFrame:
         flagged = per_key(rows, REVERSAL_KEY, _flag_by_window, _flag_by_join)
-        return flagged if card_facts is None else flagged.join(hot.part_of(card_facts), "card_no", "left")
+        return then(flagged if card_facts is None else flagged.join(hot.part_of(card_facts), "card_no", "left"))
 
     return hot.route(transactions, ordinary_cards, hot_cards)
 

@@ -7,7 +7,7 @@ from cardmill.functions.numbers import TOTAL_TYPE, money_total
 from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
-from cardmill.operators.reversals import cancel_reversals
+from cardmill.operators.reversals import flag_cancelled
 from cardmill.operators.transactions import settled_transactions
 from cardmill.sources.tables import read_table
 
@@ -21,13 +21,7 @@ def net_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     there is none, it is unmatched and stays in its own month.
     """
     transactions = drop_missing(read_table(spark, data_dir, "card_transactions"), "customer_id")
-    standing = drop_missing(cancel_reversals(settled_transactions(transactions)), "amount")
-    days = standing.groupBy(*PURCHASE_KEY, "sales_date", "month").agg(
-        *named(bought="sum(IF(amount >= 0, amount, NULL))", refunded="sum(IF(amount < 0, -amount, NULL))")
-    )
-    up_to_day = Window.partitionBy(*PURCHASE_KEY).orderBy("sales_date")
-    can_be_refunded = F.expr("bought IS NOT NULL AND ref_no IS NOT NULL AND card_no IS NOT NULL")
-    traced = days.withColumn("purchase_month", F.max(F.when(can_be_refunded, F.col("month"))).over(up_to_day))
+    traced = flag_cancelled(settled_transactions(transactions), then=_trace_refunds)
     booked = traced.groupBy("customer_id", F.coalesce("purchase_month", "month").alias("month")).agg(
         *named(
             gross_amount=money_total("bought"),
@@ -37,3 +31,14 @@ def net_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     net = F.expr("gross_amount - matched_refunds - unmatched_refunds").cast(TOTAL_TYPE)
     return stamp_month(booked.withColumn("net_amount", net))
+
+
+def _trace_refunds(flagged: DataFrame) -> DataFrame:
+    """What was `bought` and `refunded` under each purchase number on each day, with the `purchase_month`."""
+    standing = drop_missing(flagged.where("NOT is_cancelled"), "amount")
+    days = standing.groupBy(*PURCHASE_KEY, "sales_date", "month").agg(
+        *named(bought="sum(IF(amount >= 0, amount, NULL))", refunded="sum(IF(amount < 0, -amount, NULL))")
+    )
+    up_to_day = Window.partitionBy(*PURCHASE_KEY).orderBy("sales_date")
+    can_be_refunded = F.expr("bought IS NOT NULL AND ref_no IS NOT NULL AND card_no IS NOT NULL")
+    return days.withColumn("purchase_month", F.max(F.when(can_be_refunded, F.col("month"))).over(up_to_day))

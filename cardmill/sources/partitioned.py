@@ -81,11 +81,11 @@ class BatchTable(_ParquetTable):
         self.declare(rows.schema)
         self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id").parquet(self.folder.path)
 
-    def read(self, partitions: Collection[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The stored rows, if asked only those of some partitions and of earlier batches."""
+    def read(self, partitions: Collection[str] | None = None, batches: range | None = None) -> DataFrame:
+        """The stored rows, if asked only those of some partitions and some batches."""
         rows = self._scan(self._schema().add("batch_id", "long"), partitions)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
+        if batches is not None:
+            rows = rows.where(F.col("batch_id").between(batches.start, batches.stop - 1))
         return rows.drop("batch_id")
 
 

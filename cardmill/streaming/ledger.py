@@ -1,24 +1,28 @@
-"""Storing each streamed row once, and keeping a table of results in step with those rows."""
+"""Storing each streamed row once, and keeping a table of results in step with those rows.
+
+A batch only ever reads and rewrites the months that it touches. If it is small enough to broadcast, the rows
+that concern it are picked out during the scan, and the rest of those months is never shuffled.
+"""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardmill.functions.dates import month_label
 from cardmill.operators.columns import stamp_month
-from cardmill.operators.joins import broadcast_if_small, join_null_safe
+from cardmill.operators.joins import join_null_safe, stack
 from cardmill.operators.skew import Step
+from cardmill.settings import BROADCAST_ROWS
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
-from cardmill.workspace import pin
 
 
-class Arrivals(NamedTuple):
-    """The distinct rows of a batch, their number and their months."""
+class BatchExtent(NamedTuple):
+    """The months of a batch, and whether a count showed it to be small enough to broadcast."""
 
-    rows: DataFrame
-    n_rows: int
     months: list[str]
+    is_small: bool
 
 
 def drain(stream: DataFrame, target: str, handle: Callable[[DataFrame, int], object]) -> None:
@@ -32,33 +36,44 @@ def with_month_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date_of_data", month_label())
 
 
-def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int) -> Arrivals:
-    """Store the rows of the batch that no earlier batch brought. Only the batch's own months are read."""
+def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int) -> BatchExtent:
+    """Store, once each, the rows of the batch that no earlier batch brought."""
     ledger.declare(batch.schema)
-    rows = pin(batch.distinct())
-    sizes = dict(rows.groupBy(ledger.column).count().collect())
-    arrived = Arrivals(rows, sum(sizes.values()), sorted(sizes))
-    stored = ledger.read(arrived.months, before_batch=batch_id)
-    # Picking out the copies first lets a small batch be checked without shuffling the ledger.
-    copies = join_null_safe(stored, broadcast_if_small(rows, arrived.n_rows), rows.columns, "left_semi")
-    ledger.add(join_null_safe(rows, copies, rows.columns, "left_anti"), batch_id)
-    return arrived
+    sizes = dict(batch.groupBy(ledger.column).count().collect())
+    extent = BatchExtent(sorted(sizes), sum(sizes.values()) <= BROADCAST_ROWS.of(batch.sparkSession))
+    stored = ledger.read(extent.months, range(batch_id))
+    if extent.is_small:
+        fingerprint = F.xxhash64(*batch.columns)
+        arrived = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
+        stored = stored.join(arrived, fingerprint == F.col("_fingerprint"), "left_semi")
+    both = stack([batch.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))])
+    distinct = both.groupBy(*batch.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
+    ledger.add(distinct.where("NOT _is_stored").drop("_is_stored"), batch_id)
+    return extent
 
 
 def keep_current(stream: DataFrame, target: str, owner: str, derive: Step) -> DataFrame:
     """Keep `<target>/current` equal to `derive` of all distinct rows streamed so far, and return it.
 
-    `derive` must treat each pair of `owner` and `month` on its own. After a batch, the pairs that it touched
-    are derived again from `<target>/ledger`, so their results may appear, change or vanish.
+    `derive` must treat each pair of `owner` and `month` on its own. After a batch, the pairs that got new rows
+    are derived again from `<target>/ledger`, so their results may appear, change or vanish. After a large
+    batch its whole months are, since picking out the pairs would then cost as much as deriving them all.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger = BatchTable(batch.sparkSession, f"{target}/ledger")
-        arrived = add_new_rows(ledger, batch, batch_id)
-        touched = broadcast_if_small(arrived.rows.select(owner, ledger.column).distinct(), arrived.n_rows)
-        their_rows = join_null_safe(ledger.read(arrived.months), touched, touched.columns, "left_semi")
-        results = stamp_month(derive(their_rows.drop(ledger.column)))
-        PartitionedTable(batch.sparkSession, f"{target}/current").replace_keys(touched, results, arrived.months)
+        current = PartitionedTable(batch.sparkSession, f"{target}/current")
+        months, is_small = add_new_rows(ledger, batch, batch_id)
+        if is_small:
+            key = [owner, ledger.column]
+            touched = F.broadcast(ledger.read(months, range(batch_id, batch_id + 1)).select(*key).distinct())
+            their_rows = join_null_safe(ledger.read(months), touched, key, "left_semi")
+            current.replace_keys(touched, results_of(their_rows), months)
+        else:
+            current.replace(results_of(ledger.read(months)), months)
+
+    def results_of(filed: DataFrame) -> DataFrame:
+        return stamp_month(derive(filed.drop("date_of_data")))
 
     drain(with_month_label(stream), target, handle)
     return PartitionedTable(stream.sparkSession, f"{target}/current").read()

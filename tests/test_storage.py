@@ -123,7 +123,7 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         stored.add(monthly(spark, ("202401", batch_id)), batch_id)
     assert rows_of(stored.read()) == [("202401", 0), ("202401", 1)]
-    assert rows_of(stored.read(before_batch=1)) == [("202401", 0)]
+    assert rows_of(stored.read(batches=range(1))) == [("202401", 0)]
 
 
 def test_an_unfinished_version_is_not_loaded(spark, tmp_path):
