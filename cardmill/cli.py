@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from cardmill.catalog import Job, all_jobs
+from cardmill.registry import Job, all_jobs
 from cardmill.session import build_session
 
 

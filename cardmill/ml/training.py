@@ -28,6 +28,7 @@ from cardmill.operators.columns import select_by_name
 from cardmill.sources.schemas import NUMERIC_INPUTS
 from cardmill.workspace import pin
 
+# The seed of every random choice in training.
 SEED = 20250215
 CATEGORY = "education"
 # The inputs of the propensity model: the numeric ones, and whether the education level is 4.
@@ -99,8 +100,9 @@ class Family:
         """Learn preprocessing and classifier from the labelled rows, as one model."""
         rows = arrange(cohort, ROW_KEY, sum(class_sizes(cohort)))
         preparation = self.fit_preparation(rows)
-        classifier = self.classifier(**(setting or {})).fit(preparation.transform(rows))
-        return PipelineModel([*preparation.stages, classifier])
+        # Otherwise every task of the fit would carry the whole preprocessing in its lineage.
+        prepared = pin(preparation.transform(rows).select("features", LABEL))
+        return PipelineModel([*preparation.stages, self.classifier(**(setting or {})).fit(prepared)])
 
 
 BOOSTED_TREES = Family("boosted_trees", lambda: numeric_steps() + category_steps(), boosted_trees, MODEL_INPUTS)

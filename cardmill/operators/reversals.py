@@ -10,6 +10,7 @@ from cardmill.functions.sql_text import named
 from cardmill.operators.dedup import merge_copies
 from cardmill.operators.joins import broadcast_if_small, join_null_safe
 from cardmill.operators.skew import HotKeys, Step, join_lookup, per_key
+from cardmill.workspace import pin
 
 # The most selective column leads, which lets a sort decide most comparisons on it alone.
 REVERSAL_KEY = ("ref_no", "customer_id", "card_no", "sales_date", "sale_time")
@@ -65,6 +66,6 @@ def _flag_by_window(rows: DataFrame) -> DataFrame:
 
 
 def _flag_by_join(rows: DataFrame) -> DataFrame:
-    distinct = merge_copies(rows)
+    distinct = pin(merge_copies(rows))
     cancelled = broadcast_if_small(zero_sum_groups(distinct))
     return join_null_safe(distinct, cancelled, REVERSAL_KEY, "left").fillna({"is_cancelled": False})

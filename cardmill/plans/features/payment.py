@@ -7,7 +7,7 @@ from cardmill.functions.dates import DUE_DAY, due_date
 from cardmill.functions.measures import days_vs_due
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
-from cardmill.operators.joins import merge_populations
+from cardmill.operators.joins import assemble_features
 from cardmill.operators.payment_stats import payment_boundary_dates, payment_stats
 from cardmill.operators.skew import join_lookup
 from cardmill.operators.validation import Watch, unwatched
@@ -38,7 +38,8 @@ def payment_features(
     current = watch("payments", scan_billing_window(payments, months, due_day))
     current_and_next = scan_billing_window(payments, months.widened(after=1), due_day)
     stats = payment_stats(current, watch=watch)
-    cycles = merge_populations(stats, payment_boundary_dates(current_and_next), FEATURE_KEY)
+    dates = payment_boundary_dates(current_and_next)
+    cycles = assemble_features(dates, [stats], FEATURE_KEY).select(*stats.columns, *dates.drop(*FEATURE_KEY).columns)
     spine = watch("status rows", status_flags(status, months))
     return with_days_vs_due(join_lookup(spine, cycles, FEATURE_KEY, "left"), due_day)
 

@@ -9,8 +9,8 @@ from cardmill.functions.numbers import money_total
 from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.joins import join_null_safe, merge_populations
-from cardmill.operators.skew import join_lookup
 from cardmill.operators.transactions import purchases_among, settled_transactions
+from cardmill.settings import BROADCAST_ROWS
 from cardmill.sources.partitioned import PartitionedTable
 from cardmill.sources.scans import months_of
 from cardmill.sources.tables import read_tables
@@ -44,28 +44,28 @@ def spending_totals(settled: DataFrame, cards: DataFrame) -> DataFrame:
 def restate(table: PartitionedTable, transactions: DataFrame, cards: DataFrame, since: datetime) -> DataFrame:
     """Merge the effect of the rows loaded from `since` on into the table, and return the changes.
 
-    A late row may be a copy, or complete or break a cancellation, so the customer-months that it touches
-    are added up again from all their rows. Only months with a change are rewritten.
+    A late row may be a copy, or complete or break a cancellation, so the customer-months that it touches are
+    added up again from all their rows. If they are too many to broadcast, their whole months are, since
+    picking them out would cost as much. Either way only months with a change are rewritten.
     """
     late = settled_transactions(transactions.where(F.col("loaded_at") >= since))
     affected = pin(late.select("customer_id", "month").distinct())
     months = months_of(affected)
-    their_rows = join_lookup(settled_transactions(transactions, months), affected, affected.columns, "semi")
-    new = spending_totals(their_rows, cards).toDF(*STORED_KEY, "new_count", "new_sum")
-    stored = join_null_safe(table.read(months.labels), stamp_month(affected), STORED_KEY, "semi")
-    old = stored.toDF(*STORED_KEY, "old_count", "old_sum")
-    changes = pin(
-        merge_populations(old, new, STORED_KEY)
-        .where("NOT (old_count <=> new_count AND old_sum <=> new_sum)")
-        .selectExpr(
-            *STORED_KEY,
-            "IF(old_count IS NULL, 'insert', IF(new_count IS NULL, 'delete', 'update')) AS change_type",
-            *("old_count", "old_sum", "new_count", "new_sum"),
-        )
+    rows, stored = settled_transactions(transactions, months), table.read(months.labels)
+    if affected.count() <= BROADCAST_ROWS.of(table.spark):
+        rows = join_null_safe(rows, F.broadcast(affected), affected.columns, "left_semi")
+        stored = join_null_safe(stored, F.broadcast(stamp_month(affected)), STORED_KEY, "left_semi")
+    changes = pin(_differences(stored, spending_totals(rows, cards)))
+    remaining = changes.where("change_type != 'delete'").select(*STORED_KEY, "new_count", "new_sum")
+    table.replace_keys(changes.select(*STORED_KEY), remaining.toDF(*stored.columns))
+    return changes
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    both = merge_populations(
+        old.toDF(*STORED_KEY, "old_count", "old_sum"), new.toDF(*STORED_KEY, "new_count", "new_sum"), STORED_KEY
     )
-    remaining = changes.where("change_type != 'delete'")
-    table.replace_keys(
-        changes.select(*STORED_KEY),
-        remaining.selectExpr(*STORED_KEY, "new_count AS count_spending", "new_sum AS sum_amt"),
+    change_type = F.when(F.isnull("old_count"), "insert").when(F.isnull("new_count"), "delete").otherwise("update")
+    return both.where("NOT (old_count <=> new_count AND old_sum <=> new_sum)").select(
+        *STORED_KEY, change_type.alias("change_type"), "old_count", "old_sum", "new_count", "new_sum"
     )
-    return changes

@@ -19,6 +19,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the source tables in a folder. It may include statements by name."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        connection.execute("SET memory_limit = '6GB'")
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
         return connection.sql(expand(statement)).to_arrow_table()

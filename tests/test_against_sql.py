@@ -1,44 +1,51 @@
 """Every job that has a SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
 import pytest
 
-from cardmill.catalog import all_jobs
 from cardmill.plans.ledger.cleaning import clean_transactions
+from cardmill.registry import all_jobs
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows, run_sql
 
 STATED = {name: job for name, job in all_jobs().items() if spec_of(job)}
 WHOLE_JOBS = [name for name, job in STATED.items() if ".steps." not in job.__module__]
+JOBS_BY_SCENE = {
+    "sample_tables": WHOLE_JOBS,
+    "messy_rows_by_the_routes_for_huge_tables": list(STATED),
+    "messy_rows_from_a_stored_ledger": [name for name, job in STATED.items() if "ledger" in signature(job).parameters],
+    "empty_tables": WHOLE_JOBS,
+}
+CASES = [(scene, name) for scene, names in JOBS_BY_SCENE.items() for name in names]
 
 
-def check(name, session, data_dir, **options):
-    assert_same_rows(STATED[name](session, data_dir, **options), run_sql(spec_of(STATED[name]), data_dir))
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample_tables(name, spark, small_dir):
-    check(name, spark, small_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_rows_by_the_routes_for_huge_tables(name, strained_spark, messy_dir):
-    check(name, strained_spark, messy_dir)
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(name, spark, empty_dir):
-    check(name, spark, empty_dir)
+def compare(job, session, data_dir, options):
+    assert_same_rows(job(session, data_dir, **options), run_sql(spec_of(job), data_dir))
 
 
 @pytest.fixture(scope="module")
-def stored_ledger(spark, messy_dir, tmp_path_factory):
+def scenes(spark, strained_spark, small_dir, messy_dir, empty_dir, tmp_path_factory):
     ledger = str(tmp_path_factory.mktemp("ledger"))
     clean_transactions(spark, messy_dir, target=ledger)
-    return ledger
+    return {
+        "sample_tables": (spark, small_dir, {}),
+        "messy_rows_by_the_routes_for_huge_tables": (strained_spark, messy_dir, {}),
+        "messy_rows_from_a_stored_ledger": (spark, messy_dir, {"ledger": ledger}),
+        "empty_tables": (spark.newSession(), empty_dir, {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, scenes):
+    """The selected cases, run a few at a time, because one small job leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(scene, name): pool.submit(compare, STATED[name], *scenes[scene]) for scene, name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name, job in STATED.items() if "ledger" in signature(job).parameters])
-def test_from_a_stored_ledger(name, spark, messy_dir, stored_ledger):
-    check(name, spark, messy_dir, ledger=stored_ledger)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_job_returns_what_its_statement_does(case, comparisons):
+    comparisons[case].result()

@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from cardmill.catalog import all_jobs
 from cardmill.cli import build_parser, main
+from cardmill.registry import all_jobs
 from tests.samples import utc
 
 

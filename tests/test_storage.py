@@ -59,6 +59,7 @@ def test_sql_parameters_are_values_and_never_code(spark, tmp_path):
     data_dir = write_tables(tmp_path, cards=[{"business_code": "Z01"}])
     statement = "SELECT * FROM cards WHERE business_code = :code"
     assert sql_source(spark, data_dir, statement, {"code": "Z01"}).count() == 1
+    # An injection attempt, made up for the test.
     assert sql_source(spark, data_dir, statement, {"code": "' OR '1' = '1"}).count() == 0
 
 
