@@ -4,18 +4,21 @@ Pooling adjacent violators gives the same result in any order. So each slice of
 on its own, and the few blocks that remain are pooled with those of the neighbouring slices.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.functions.numbers import clip
 from cardmill.ml.curves import score_counts
-from cardmill.operators.joins import join_as_of
+from cardmill.operators.joins import broadcast_if_small, join_as_of
 from cardmill.operators.ranking import SLICE, sorted_slices
 from cardmill.settings import SHUFFLE_PARTITIONS
 
 _SLICES_PER_MERGE = 256
+_LOOKUP_CELLS = 4096
 
 
 def isotonic_rates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -37,24 +40,47 @@ def isotonic_rates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     return join_as_of(points, steps, [SLICE, *groups], "score").drop(SLICE)
 
 
+def apply_calibration(scores: DataFrame, mapping: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the `calibrated_score` of the nearest mapped score at or below each finite `score`, or of the lowest.
+
+    It is null for a group without a mapping. The mapping is reduced to its few steps, which are filed under
+    the cells of the score range that they cover, so a row meets only the steps of its own cell.
+    """
+    rising = Window.partitionBy(*groups).orderBy("calibrated_score")
+    starts = mapping.groupBy(*groups, "calibrated_score").agg(F.min("score").alias("start"))
+    steps = starts.select(
+        *(F.col(group).alias(f"step_{group}") for group in groups),
+        "calibrated_score",
+        F.when(F.row_number().over(rising) == 1, -math.inf).otherwise(F.col("start")).alias("low"),
+        F.lead("start", default=math.inf).over(rising).alias("high"),
+    )
+    filed = broadcast_if_small(steps.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high")))))
+    same_group = [F.col(group) == F.col(f"step_{group}") for group in groups]
+    on_step = [_cell("score") == F.col("cell"), F.expr("score >= low AND score < high")]
+    return scores.join(filed, same_group + on_step, "left").select(*scores.columns, "calibrated_score")
+
+
+def _cell(score: str) -> Column:
+    return F.floor(clip(score, 0.0, 1.0) * _LOOKUP_CELLS)
+
+
 def _pool(blocks: DataFrame, groups: Sequence[str], span: int) -> DataFrame:
     """Merge blocks within each run of `span` slices until their rates rise. A block keeps its lowest score."""
 
     # Defined here so that it travels with the task, and executors need no copy of this library.
     def pool_adjacent(table: pa.Table) -> pa.Table:
         table = table.sort_by("score")
-        merged_columns = ("n_rows", "n_positive", "last_slice")
-        kept: list[tuple[int, int, int, int]] = []
-        for start, (size, hits, end) in enumerate(zip(*(table[name].to_numpy().tolist() for name in merged_columns))):
-            while kept and kept[-1][2] * size >= hits * kept[-1][1]:
-                start, earlier_size, earlier_hits, _ = kept.pop()
-                size, hits = size + earlier_size, hits + earlier_hits
-            kept.append((start, size, hits, end))
-        starts, *merged = zip(*kept)
-        pooled = table.take(list(starts))
-        for name, values in zip(merged_columns, merged):
-            pooled = pooled.set_column(table.column_names.index(name), name, pa.array(values, table[name].type))
-        return pooled
+        starts, sizes, hits = [], [], []
+        counts = (table[column].to_numpy().tolist() for column in ("n_rows", "n_positive"))
+        for start, (size, hit) in enumerate(zip(*counts, strict=True)):
+            while starts and hits[-1] * size >= hit * sizes[-1]:
+                start, size, hit = starts.pop(), size + sizes.pop(), hit + hits.pop()
+            starts.append(start)
+            sizes.append(size)
+            hits.append(hit)
+        ends = [start - 1 for start in [*starts[1:], len(table)]]
+        merged = {"n_rows": sizes, "n_positive": hits, "last_slice": table["last_slice"].take(ends)}
+        return pa.table(table.take(starts).to_pydict() | merged, table.schema)
 
     runs = blocks.withColumn("run", F.expr(f"{SLICE} div {span}"))
     return runs.groupBy(*groups, "run").applyInArrow(pool_adjacent, runs.schema.toNullable())

@@ -30,6 +30,7 @@ def backfill(
     months: MonthSpec = BACKFILL_MONTHS,
     target: str | None = None,
     rebuild: bool = False,
+    profiles: bool = False,
     months_per_step: int = 24,
     max_steps: int | None = None,
 ) -> DataFrame:
@@ -38,6 +39,7 @@ def backfill(
     Each step builds up to `months_per_step` months in one plan and then records them as complete. Complete
     months are skipped unless `rebuild` is set, so a stopped run is resumed by starting it again.
     `max_steps` stops each table after that many steps, to spread a long backfill over several runs.
+    With `profiles`, each month's profile is saved too.
     """
     wanted = Months.of(months).labels
     if not jobs or set(jobs) - set(FEATURE_JOBS):
@@ -46,13 +48,14 @@ def backfill(
     target = target_or_scratch(spark, target, "features")
 
     def fill(job: FeatureJob) -> None:
+        build = job.run if profiles else job.store
         progress = Progress(spark, f"{target}/_progress/{job.name}")
         complete = set() if rebuild else progress.finished()
         pending = [month for month in wanted if month not in complete]
         for start in range(0, len(pending), months_per_step)[:max_steps]:
             step = pending[start : start + months_per_step]
             with progress.working_on(step):
-                job.store(spark, data_dir, Months.of(step), target)
+                build(spark, data_dir, Months.of(step), target)
 
     run_together(spark, [partial(fill, job) for job in chosen])
     return stack(_control_totals(job, job.read(spark, target)) for job in chosen)

@@ -12,11 +12,8 @@ from cardmill.functions.numbers import ratio
 from cardmill.functions.sql_text import named
 from cardmill.ml.bootstrap import bootstrap_auc
 from cardmill.ml.curves import approx_separation, labelled_scores, roc_points, score_counts, separation
-from cardmill.ml.isotonic import isotonic_rates
 from cardmill.ml.metrics import apply_cutoff, classification_metrics, confusion_matrix, evaluate, reported
 from cardmill.sources.tables import read_table
-from cardmill.sources.versions import save_snapshot
-from cardmill.workspace import target_or_scratch
 
 MODEL = ["model_name"]
 
@@ -98,11 +95,5 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calibrate_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Learn and save each model's never-falling mapping from its score to the observed take-up rate."""
-    mapping = isotonic_rates(_outcomes(spark, data_dir), MODEL)
-    return save_snapshot(mapping, target_or_scratch(spark, target, "calibration"))
-
-
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(read_table(spark, data_dir, "score_history"))

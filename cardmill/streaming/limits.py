@@ -12,21 +12,31 @@ from cardmill.sources.streams import read_stream
 from cardmill.streaming.ledger import drain
 from cardmill.workspace import target_or_scratch
 
-# The table is stored in this many shards by a hash of the card. Changing it needs a new table.
-_SHARDS = 8
+_MERGED_STATE = {
+    "changed_on": "max(changed_on)",
+    "current_limit": "max(struct(changed_on, current_limit)).current_limit",
+    "max_limit": "max(max_limit)",
+    "last_increase_date": "max(last_increase_date)",
+}
 
 
-def stream_latest_limits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_latest_limits(
+    spark: SparkSession, data_dir: str, target: str | None = None, n_shards: int = 8
+) -> DataFrame:
     """Keep a table of each card's current and highest limit from changes that arrive out of order.
 
-    Every column is a maximum, so merging a change twice or late does no harm and no ledger is needed.
+    Every column is a maximum, so merging a change twice or late does no harm and no ledger is needed. The
+    table is stored in `n_shards` by a hash of the card, and a batch rewrites those that it touches. Use more
+    for a large portfolio; an existing table refuses another number.
     """
     target = target_or_scratch(spark, target, "latest_limits")
     log = read_stream(spark, data_dir, "limit_changes", f"{target}/inbox")
+    # With the number in the column's name, the table's schema check catches a change of it.
+    shard = f"shard_of_{n_shards}"
     states = complete_changes(drop_missing(log, "card_no")).select(
         "card_no",
+        F.pmod(F.xxhash64("card_no"), n_shards).cast("string").alias(shard),
         *named(
-            shard=F.pmod(F.xxhash64("card_no"), _SHARDS).cast("string"),
             changed_on="input_date",
             current_limit="limit_amount_to",
             max_limit="limit_amount_to",
@@ -35,19 +45,8 @@ def stream_latest_limits(spark: SparkSession, data_dir: str, target: str | None
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = PartitionedTable(batch.sparkSession, f"{target}/current", "shard")
-        table.merge(batch, _latest_states)
+        table = PartitionedTable(batch.sparkSession, f"{target}/current", shard)
+        table.merge(batch, lambda rows: rows.groupBy("card_no", shard).agg(*named(**_MERGED_STATE)))
 
     drain(states, target, merge)
-    return PartitionedTable(spark, f"{target}/current", "shard").read().drop("shard")
-
-
-def _latest_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("card_no", "shard").agg(
-        *named(
-            changed_on="max(changed_on)",
-            current_limit="max(struct(changed_on, current_limit)).current_limit",
-            max_limit="max(max_limit)",
-            last_increase_date="max(last_increase_date)",
-        )
-    )
+    return PartitionedTable(spark, f"{target}/current", shard).read().drop(shard)

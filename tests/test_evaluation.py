@@ -6,10 +6,11 @@ import pytest
 from cardmill.ml.curves import CLASSES, separation
 from cardmill.ml.isotonic import isotonic_rates
 from cardmill.ml.metrics import evaluate
-from cardmill.plans.scores.evaluation import auc_interval, calibrate_scores
+from cardmill.plans.scores.calibration import calibrate_scores, expected_take_up
+from cardmill.plans.scores.evaluation import auc_interval
 from cardmill.sources.tables import small_table
 from cardmill.sources.versions import load_snapshot
-from tests.compare import assert_same_rows, pairwise_auc, run_sql
+from tests.compare import assert_same_rows, pairwise_auc, rows_of, run_sql
 from tests.samples import write_tables
 
 
@@ -78,6 +79,24 @@ def test_the_calibration_of_every_score_is_saved(spark, messy_dir, empty_dir, tm
     assert calibrate_scores(spark, empty_dir).isEmpty()
 
 
+def test_a_saved_calibration_applies_to_new_scores_as_steps(spark, tmp_path):
+    past = [{"score": score, "is_increase": label} for score, label in [(0.2, 0), (0.4, 1), (0.6, 0), (0.8, 1)]]
+    calibrate_scores(spark, write_tables(tmp_path / "past", score_history=past), str(tmp_path / "mapping"))
+    expected = [(-3.0, 0), (0.39999, 0), (0.4, 0.5), (0.7, 0.5), (0.8, 1), (7.0, 1)]
+    new = [{"customer_id": customer, "score": score} for customer, (score, _) in enumerate(expected)]
+    data_dir = write_tables(tmp_path / "new", score_history=[*new, {"model_name": "unknown", "score": 9.0}])
+    found = expected_take_up(spark, data_dir, str(tmp_path / "mapping"))
+    assert rows_of(found, "score", "calibrated_score") == [*expected, (9.0, None)]
+
+
+def test_known_scores_get_their_own_calibration(strained_spark, tiny_dir):
+    rates = {row[:2]: row.calibrated_score for row in calibrate_scores(strained_spark, tiny_dir).collect()}
+    found = rows_of(expected_take_up(strained_spark, tiny_dir), "model_name", "score", "calibrated_score")
+    assert len(found) == run_sql("FROM ${score_table_upsert}", tiny_dir).num_rows
+    known = [row for row in found if row[:2] in rates]
+    assert known and [rate for *_, rate in known] == [rates[row[:2]] for row in known]
+
+
 def test_the_interval_is_close_to_that_of_drawing_customers(spark, tmp_path):
     chance = np.random.default_rng(11)
     # Rows of one customer resemble each other, and one customer holds a third of all rows.

@@ -185,7 +185,8 @@ def test_a_backfill_resumes_and_equals_single_months(spark, tiny_dir, tmp_path):
     assert {path.parent.name for path in fill("202401-202403") ^ complete} == {"date_of_data=202402"}
 
     for month in ("202403", "202401", "202402"):
-        fill(month, "singly")
+        fill(month, "singly", profiles=True)
+    assert len(list((tmp_path / "singly/profiles").rglob("*.csv"))) == 3
     assert_same_rows(*(PAYMENT.read(spark, str(tmp_path / folder)) for folder in ("resumed", "singly")))
 
 
