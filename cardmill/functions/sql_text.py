@@ -4,6 +4,8 @@ The feature tables have hundreds of columns. Spark takes such an expression as t
 the same tree of `Column` objects costs several calls for every node.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def literal(value: Scalar) -> str:
     return str(value)
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """Any number of texts as a SQL array."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
+
+
 def quoted(column: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + column.replace("`", "``") + "`"

@@ -108,7 +108,7 @@ class OutlierCapper(Step):
     def learn(self, rows: DataFrame) -> Learned:
         values = melt(rows, [], self.columns)
         if self.accuracy is None:
-            quantiles = describe_values(values, ["place"], self.shares, rows.count())
+            quantiles = describe_values(values, self.shares, rows.count())
         else:
             sketched = F.percentile_approx("value", list(self.shares.values()), self.accuracy)
             quantiles = values.groupBy("place").agg(*named(q1=sketched[0], q3=sketched[1], n_values="count(value)"))

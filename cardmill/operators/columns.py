@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.dates import month_label
-from cardmill.functions.sql_text import Scalar, finite, literal, quoted
+from cardmill.functions.sql_text import Scalar, finite, literal, quoted, text_array
 
 
 def select_by_name(columns: Iterable[str], contains: str = "", exclude: Iterable[str] = ()) -> list[str]:
@@ -63,6 +63,6 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFr
     return long.selectExpr(*keep, "place", f"{finite('value')} AS value")
 
 
-def name_at(columns: Sequence[str], place: str = "place") -> Column:
-    """The name at a zero-based place in a list of columns."""
-    return F.expr(f"array({', '.join(map(literal, columns))})[{place}]")
+def name_at(names: Sequence[str], place: str = "place") -> Column:
+    """The name at a zero-based place, given as SQL, in a list."""
+    return F.expr(f"{text_array(names)}[{place}]")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cardmill.functions.sql_text import quoted, text_array
 from cardmill.operators.columns import melt, name_at, select_by_name
 from cardmill.operators.joins import stack
 from cardmill.operators.quantiles import describe_values
-from cardmill.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -21,24 +22,35 @@ def profile(rows: DataFrame, period: str = "date_of_data", columns: Sequence[str
 
     Without `columns`, all numeric ones but `customer_id` are described. Only finite values count, and a
     column without any keeps its row. `rows` is scanned several times, so it should be a stored table.
+    `period` is a text column with few values and no nulls.
     """
     if columns is None:
         numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
         columns = select_by_name(numeric, exclude=["customer_id", period])
     sizes = dict(rows.groupBy(period).count().collect())
-    periods = small_table(rows.sparkSession, [(label,) for label in sizes], rows.select(period).schema)
-    cells = [periods.selectExpr(period, f"explode(sequence(0, {len(columns) - 1})) AS place")]
-    for start in range(0, len(columns), _COLUMNS_PER_SCAN):
-        values = melt(rows, [period], columns[start : start + _COLUMNS_PER_SCAN]).where("value IS NOT NULL")
-        cells.append(values.selectExpr(period, f"place + {start} AS place", "value"))
+    periods, width = list(sizes), len(columns)
+
+    # Every pair of period and column is numbered, since a number is far cheaper to group and join by.
+    first_place = F.expr(f"int(array_position({text_array(periods)}, {quoted(period)}) - 1) * {width}")
+    numbered = rows.withColumn("first_place", first_place)
+    cells = [rows.sparkSession.range(len(periods) * width, numPartitions=1).selectExpr("int(id) AS place")]
+    for start in range(0, width, _COLUMNS_PER_SCAN):
+        values = melt(numbered, ["first_place"], columns[start : start + _COLUMNS_PER_SCAN])
+        cells.append(values.where("value IS NOT NULL").selectExpr(f"first_place + {start} + place AS place", "value"))
 
     # Sums of doubles leave a residue, so a constant column is recognised by its extremes.
-    moments = {
-        "n_values": "count(value)",
-        "mean_value": "IF(min(value) = max(value), min(value), avg(value))",
-        "std_value": "stddev_samp(value) * int(min(value) < max(value))",
-    }
-    also = {**moments, "min_value": "min(value)", "max_value": "max(value)"}
-    described = describe_values(stack(cells), ["place", period], QUARTILES, max(sizes.values(), default=0), also=also)
-    name = name_at(columns).alias("column_name")
-    return described.select(period, name, *moments, "min_value", *QUARTILES, "max_value")
+    described = describe_values(
+        stack(cells),
+        QUARTILES,
+        max(sizes.values(), default=0),
+        n_values="count(value)",
+        mean_value="IF(min(value) = max(value), min(value), avg(value))",
+        std_value="stddev_samp(value) * int(min(value) < max(value))",
+        min_value="min(value)",
+        max_value="max(value)",
+    )
+    return described.select(
+        name_at(periods, f"int(place div {width})").alias(period),
+        name_at(columns, f"place % {width}").alias("column_name"),
+        *("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
+    )

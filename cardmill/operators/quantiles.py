@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.sql_text import named
-from cardmill.operators.joins import broadcast_if_small, join_null_safe
+from cardmill.operators.joins import broadcast_if_small
 from cardmill.operators.ranking import running_totals, running_totals_in_task
 from cardmill.settings import SORT_IN_TASK_ROWS
 
@@ -46,48 +46,38 @@ def exact_quantiles(
 
 
 def describe_values(
-    values: DataFrame,
-    groups: Sequence[str],
-    shares: Shares,
-    most_rows: int,
-    *,
-    interpolate: bool = True,
-    also: Mapping[str, str] | None = None,
+    values: DataFrame, shares: Shares, most_rows: int, *, interpolate: bool = True, **also: str
 ) -> DataFrame:
-    """Per group, quantiles of the double column `value` and the SQL aggregates in `also`.
+    """For each integer `place`, as from `melt`: quantiles of the double `value`, and the SQL aggregates in `also`.
 
     This is for values that are cheaper to read again than to sort, such as the columns of a stored table.
-    `most_rows` is a counted bound on the size of a group. If it is small, each group is sorted as one array.
+    `most_rows` is a counted bound on the rows of one place. If it is small, they are sorted as one array.
     """
-    also = also or {}
     if most_rows <= SORT_IN_TASK_ROWS.of(values.sparkSession):
-        gathered = values.groupBy(*groups).agg(*named(**also, ordered="sort_array(collect_list(value))"))
+        gathered = values.groupBy("place").agg(*named(**also, ordered="sort_array(collect_list(value))"))
         picked = {name: _from_array(F.col("ordered"), share, interpolate) for name, share in shares.items()}
-        return gathered.select(*groups, *also, *named(**picked))
-    quantiles = _pick(_ranked_near(values, groups, shares), groups, shares, interpolate)
-    return join_null_safe(values.groupBy(*groups).agg(*named(**also)), quantiles, groups, "left") if also else quantiles
+        return gathered.select("place", *also, *named(**picked))
+    quantiles = _pick(_ranked_near(values, shares), ["place"], shares, interpolate)
+    return values.groupBy("place").agg(*named(**also)).join(quantiles, "place", "left") if also else quantiles
 
 
-def _ranked_near(values: DataFrame, groups: Sequence[str], shares: Shares) -> DataFrame:
+def _ranked_near(values: DataFrame, shares: Shares) -> DataFrame:
     """Only the values near the wanted quantiles, with the running totals that they have among all values.
 
     A histogram shows which bands hold the wanted ranks. Just those, a few percent as a rule, are sorted.
     """
     banded = values.where("value IS NOT NULL").withColumn("band", _band(F.col("value")))
-    cell = ["band", *groups]
-    histogram = running_totals_in_task(banded.groupBy(*cell).agg(*named(n="count(*)")), groups, ["band"], ["n"])
+    cell = ["place", "band"]
+    histogram = running_totals_in_task(banded.groupBy(*cell).agg(*named(n="count(*)")), ["place"], ["band"], ["n"])
     holds_a_rank = " OR ".join(
         f"n_total * {top} div {bottom} BETWEEN n_through - n - 1 AND n_through"
         for top, bottom in map(_as_fraction, shares.values())
     )
-    wanted = histogram.where(holds_a_rank).selectExpr(*cell, "n_through - n AS below_band", "n_total AS in_group")
-    counts = (
-        join_null_safe(banded, broadcast_if_small(wanted), cell, "inner")
-        .groupBy(*cell, "below_band", "in_group", "value")
-        .agg(*named(n="count(*)"))
-    )
+    wanted = histogram.where(holds_a_rank).selectExpr(*cell, "n_through - n AS below_band", "n_total AS in_place")
+    near = banded.join(broadcast_if_small(wanted), cell)
+    counts = near.groupBy(*cell, "below_band", "in_place", "value").agg(*named(n="count(*)"))
     ranked = running_totals(counts, cell, ["value"], ["n"])
-    return ranked.selectExpr(*groups, "value", "below_band + n_through AS n_through", "in_group AS n_total")
+    return ranked.selectExpr("place", "value", "below_band + n_through AS n_through", "in_place AS n_total")
 
 
 def _band(value: Column) -> Column:

@@ -101,7 +101,7 @@ def feature_drift(spark: SparkSession, data_dir: str, base_months: MonthSpec = T
 def _decile_edges(base: DataFrame) -> str:
     """A SQL array that holds the array of each input's edges, which are null if it has no values."""
     shares = {f"edge_{step}": step / DRIFT_BINS for step in range(1, DRIFT_BINS)}
-    deciles = describe_values(melt(base, [], NUMERIC_INPUTS), ["place"], shares, base.count(), interpolate=False)
+    deciles = describe_values(melt(base, [], NUMERIC_INPUTS), shares, base.count(), interpolate=False)
     found = {place: edges for place, *edges in deciles.collect()}
     per_input = (found.get(place, [None] * len(shares)) for place in range(len(NUMERIC_INPUTS)))
     return "array(" + ", ".join(f"array({', '.join(map(literal, edges))})" for edges in per_input) + ")"

@@ -12,6 +12,8 @@ from cardmill.operators.skew import per_key
 from cardmill.sources.scans import scan_period
 from cardmill.sources.tables import read_table
 
+_ASCII_CODES = 128
+
 
 def pay_history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the status histories into one status per customer and month, and show later corrections.
@@ -27,17 +29,22 @@ def pay_history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timeline(histories: DataFrame) -> DataFrame:
     characters = histories.select("*", F.posexplode(F.split("pay_history_all", "")).alias("age", "character"))
-    statements = characters.selectExpr(
-        "customer_id", "stated - age AS month", "stated", "ascii(character) AS code"
-    ).where(F.col("code").isin(*map(ord, PAYMENT_STATES + NO_BILL)))
-    per_period = statements.groupBy("customer_id", "month", "stated").agg(
-        *named(highest="max(code)", lowest="min(code)")
+    coded = characters.selectExpr("*", "stated - age AS month", "ascii(character) AS code")
+    statements = coded.where(F.col("code").isin(*map(ord, PAYMENT_STATES + NO_BILL)))
+    # Each period that speaks of a month does so at another age, so one bit per age counts the distinct periods.
+    per_64_ages = statements.groupBy("customer_id", "month", F.expr("age div 64")).agg(
+        *named(
+            ages="bit_or(shiftleft(1L, age % 64))",
+            latest=f"max(stated * {_ASCII_CODES} + code)",
+            highest="max(code)",
+            lowest="min(code)",
+        )
     )
-    return per_period.groupBy("customer_id", "month").agg(
+    return per_64_ages.groupBy("customer_id", "month").agg(
         *named(
-            status="char(max_by(highest, stated))",
-            stated_in=month_label(F.max("stated")),
-            n_statements="count(*)",
+            status=f"char(max(latest) % {_ASCII_CODES})",
+            stated_in=month_label(F.expr(f"int(max(latest) div {_ASCII_CODES})")),
+            n_statements="sum(bit_count(ages))",
             revised="min(lowest) != max(highest)",
         )
     )

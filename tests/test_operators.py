@@ -43,19 +43,19 @@ def test_ranks_run_through_all_slices(strained_spark):
 
 
 QUANTILE_METHODS = {
-    "full sort": lambda rows, shares, **how: exact_quantiles(rows, ["g"], "value", shares, **how),
-    "sort near the ranks": lambda rows, shares, **how: describe_values(rows, ["g"], shares, 10**9, **how),
-    "sort in a task": lambda rows, shares, **how: describe_values(rows, ["g"], shares, 0, **how),
+    "full sort": lambda rows, shares, **how: exact_quantiles(rows, ["place"], "value", shares, **how),
+    "sort near the ranks": lambda rows, shares, **how: describe_values(rows, shares, 10**9, **how),
+    "sort in a task": lambda rows, shares, **how: describe_values(rows, shares, 0, **how),
 }
 
 
 @pytest.mark.parametrize("method", QUANTILE_METHODS)
 @settings(few_examples, max_examples=2)
-@given(st.lists(st.tuples(groups, st.none() | st.integers(-20, 20) | st.floats(-1e30, 1e30)), min_size=30))
-@example([(f"{size} values", number - 9) for size in range(1, 102) for number in range(size)])
-@example([("close together", 5 + number * 1e-9) for number in range(50)] + [("no values", None)])
+@given(st.lists(st.tuples(st.integers(0, 2), st.none() | st.integers(-20, 20) | st.floats(-1e30, 1e30)), min_size=30))
+@example([(size, number - 9) for size in range(1, 102) for number in range(size)])
+@example([(0, 5 + number * 1e-9) for number in range(50)] + [(1, None)])
 def test_quantiles_equal_those_of_the_sorted_values(strained_spark, method, pairs):
-    rows = small_table(strained_spark, pairs, "g string, value double")
+    rows = small_table(strained_spark, pairs, "place int, value double")
     values = defaultdict(list)
     for group, value in sorted((pair for pair in pairs if pair[1] is not None), key=lambda pair: pair[1]):
         values[group].append(value)
