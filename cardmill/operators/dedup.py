@@ -14,6 +14,17 @@ def merge_copies(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*identity).agg(F.bool_or("is_online").alias("is_online"))
 
 
+def merge_copies_by_sort(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`merge_copies` within small groups of equal `keys`. A later window by those keys needs no sort of its own."""
+    others = transactions.drop("is_online", *keys).columns
+    copies_together = Window.partitionBy(*keys).orderBy(*others)
+    added = {"_is_first": F.row_number().over(copies_together) == F.rank().over(copies_together)}
+    if "is_online" in transactions.columns:
+        among_copies = copies_together.rangeBetween(Window.currentRow, Window.currentRow)
+        added["is_online"] = F.bool_or("is_online").over(among_copies)
+    return transactions.withColumns(added).where("_is_first").drop("_is_first")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Column]) -> DataFrame:
     """Each key's first row in the order of `preference`.
 

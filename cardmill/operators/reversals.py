@@ -7,7 +7,7 @@ reversal and its amounts add up to exactly zero, so a partial or unmarked refund
 from pyspark.sql import DataFrame
 
 from cardmill.functions.sql_text import named
-from cardmill.operators.dedup import merge_copies
+from cardmill.operators.dedup import merge_copies, merge_copies_by_sort
 from cardmill.operators.joins import broadcast_if_small, join_null_safe
 from cardmill.operators.skew import HotKeys, Step, join_lookup, per_key
 from cardmill.workspace import pin
@@ -62,7 +62,7 @@ def cancel_reversals(transactions: DataFrame, card_facts: DataFrame | None = Non
 
 def _flag_by_window(rows: DataFrame) -> DataFrame:
     in_group = f"OVER (PARTITION BY {', '.join(REVERSAL_KEY)})"
-    return merge_copies(rows).selectExpr("*", f"{_is_cancelled(in_group)} AS is_cancelled")
+    return merge_copies_by_sort(rows, REVERSAL_KEY).selectExpr("*", f"{_is_cancelled(in_group)} AS is_cancelled")
 
 
 def _flag_by_join(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ class HotKeys:
         """
         spark = rows.sparkSession
         n_buckets = min(SHUFFLE_PARTITIONS.of(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
-        bucket = F.pmod(F.xxhash64(*columns), n_buckets)
+        # A hash depends on the type, and the condition must also fit a lookup that stores the key differently.
+        typed = [F.col(column).try_cast(rows.schema[column].dataType) for column in columns]
+        bucket = F.pmod(F.xxhash64(*typed), n_buckets)
         sizes = dict(rows.groupBy(bucket).count().collect())
         threshold = max(HOT_KEY_ROWS.of(spark), _HOT_FACTOR * sum(sizes.values()) / n_buckets)
         hot = [number for number, size in sizes.items() if size > threshold]

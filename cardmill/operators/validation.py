@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from threading import Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
@@ -30,13 +31,19 @@ class StageCounts:
         self._observations.append((stage, observation))
         return rows.observe(observation, F.expr("count(*) AS n"))
 
-    def result(self) -> dict[str, int]:
-        """The counts, once the plan has run."""
+    def result(self, patience_seconds: float = 60) -> dict[str, int]:
+        """The counts, once the plan has run. They come by events that a busy Spark may drop, hence the limit."""
         counts: Counter[str] = Counter()
-        for stage, observation in self._observations:
-            # Spark discards a branch that cannot contribute a row, and then fails to produce its count.
-            with suppress(Py4JJavaError):
-                counts[stage] += observation.get["n"]
+
+        def gather() -> None:
+            for stage, observation in self._observations:
+                # Spark discards a branch that cannot contribute a row, and then fails to produce its count.
+                with suppress(Py4JJavaError):
+                    counts[stage] += observation.get["n"]
+
+        waiter = Thread(target=gather, daemon=True)
+        waiter.start()
+        waiter.join(patience_seconds)
         return dict(counts)
 
 

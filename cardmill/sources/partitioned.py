@@ -3,6 +3,7 @@
 All data is written by Spark's dynamic partition overwrite. One job at a time may write to a table.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -14,6 +15,8 @@ from cardmill.errors import SchemaMismatchError
 from cardmill.operators.joins import join_null_safe
 from cardmill.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 _PLAN_FILE = "partitions.json"
 _RECOVERED_FILE = "recovered.json"
@@ -157,3 +160,4 @@ class PartitionedTable(_ParquetTable):
             if entry.has(_PLAN_FILE) and not entry.has(_RECOVERED_FILE):
                 self._apply(entry)
                 entry.write_json(_RECOVERED_FILE, True)
+                log.warning("Finished an interrupted write. Its copy in %s is no longer needed", entry.path)

@@ -17,7 +17,7 @@ from cardmill.operators.joins import assemble_features, join_as_of
 from cardmill.operators.quantiles import describe_values, exact_quantiles
 from cardmill.operators.ranking import running_totals, with_rank
 from cardmill.operators.trailing import Trailing, trailing_features, with_quiet_months
-from cardmill.operators.validation import check_row_preservation
+from cardmill.operators.validation import StageCounts, check_row_preservation
 from cardmill.sources.tables import small_table
 from tests.compare import rows_of
 
@@ -121,6 +121,14 @@ def test_a_gap_never_pulls_an_older_month_into_a_window(spark):
     assert [found[month] for month in (12, 13, 14, 16, 19)] == [(5, None), (None, 5), (7, 5), (7, None), (None, 7)]
 
 
+def test_a_count_that_does_not_arrive_holds_nothing_up(spark):
+    counts = StageCounts()
+    rows = counts.watch("late", spark.range(5))
+    assert counts.result(patience_seconds=0.1) == {}
+    rows.collect()
+    assert counts.result() == {"late": 5}
+
+
 def test_a_block_with_a_repeated_key_is_caught(spark):
     spine = small_table(spark, [(1,), (None,)], "key int")
     assembled = assemble_features(spine, [small_table(spark, [(None, 1), (None, 2)], "key int, x int")], ["key"])

@@ -100,6 +100,11 @@ def test_a_lookup_leaves_the_rows_of_a_hot_key_where_they_are(without_broadcasts
     assert fullest_task_share(join_lookup(rows, lookup, ["id"], "inner")) < 0.15
 
 
+def test_a_hot_key_finds_its_match_in_a_lookup_of_another_integer_type(strained_spark):
+    rows = strained_spark.range(50).selectExpr("7 AS id")
+    assert join_lookup(rows, strained_spark.range(10), ["id"], "inner").count() == 50
+
+
 def test_running_totals_of_a_single_group_are_spread_out(strained_spark):
     rows = strained_spark.range(N_ROWS).withColumn("model", F.lit("only"))
     assert fullest_task_share(running_totals(rows, ["model"], ["id"], ["id"]).where("id_through >= 0")) < 0.2
