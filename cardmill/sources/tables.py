@@ -3,6 +3,7 @@
 Batch jobs also take `catalog:<database>` in place of a folder, and then read the tables from Spark's catalog.
 """
 
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from cardmill.sources.schemas import SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
 
+_views_lock = threading.Lock()
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -53,9 +56,11 @@ def sql_source(
     tables: Sequence[str] = tuple(SCHEMAS),
 ) -> DataFrame:
     """Run Spark SQL over the source tables by name. `:name` markers are bound, never pasted into the text."""
-    for table in tables:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    return spark.sql(statement, args=dict(parameters or {}))
+    # The views belong to the whole session, so no other thread may redefine them before the statement is bound.
+    with _views_lock:
+        for table in tables:
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
+        return spark.sql(statement, args=dict(parameters or {}))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -5,6 +5,7 @@ stops while saving therefore leaves the previous version in use.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
@@ -13,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from cardmill.sources.files import Folder
 
-_VERSION = re.compile(r"v([0-9]{6})(\.json)?")
+_VERSION = re.compile(r"(?P<name>v(?P<number>[0-9]{6})-[0-9a-f]+)(?P<marker>\.json)?")
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version, if there is one."""
-    complete = [found[1] for found in _versions(Folder(spark, folder)) if found[2]]
+    complete = [found["name"] for found in _versions(Folder(spark, folder)) if found["marker"]]
     return f"{folder}/v{max(complete)}" if complete else None
 
 
@@ -27,7 +28,9 @@ def save_version(
 ) -> str:
     """Have `write` fill the path of the folder's next version, then mark that complete and return it."""
     versions = Folder(spark, folder)
-    name = f"v{max((int(found[1]) for found in _versions(versions)), default=0) + 1:06d}"
+    number = max((int(found["number"]) for found in _versions(versions)), default=0) + 1
+    # Two jobs that save at the same moment get the same number, and the suffix keeps them apart.
+    name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
     write(f"{folder}/{name}")
     versions.write_json(f"{name}.json", dict(notes or {}))
     return f"{folder}/{name}"
@@ -45,8 +48,7 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 def load_notes(spark: SparkSession, folder: str) -> dict:
     """The notes saved with the newest version."""
-    _, _, name = _required_version(spark, folder).rpartition("/")
-    return Folder(spark, folder).read_json(f"{name}.json")
+    return _notes_of(spark, _required_version(spark, folder))
 
 
 def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,13 +64,19 @@ def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest table saved in the folder."""
-    layout = load_notes(spark, folder)
+    version = _required_version(spark, folder)
+    layout = _notes_of(spark, version)
     schema = StructType.fromJson(layout["schema"])
-    rows = spark.read.schema(schema).parquet(_required_version(spark, folder))
+    rows = spark.read.schema(schema).parquet(version)
     # Spark reads an empty partition value back as null.
     return rows.fillna("", subset=layout["partition_by"]).select(*schema.names)
 
 
+def _notes_of(spark: SparkSession, version: str) -> dict:
+    folder, _, name = version.rpartition("/")
+    return Folder(spark, folder).read_json(f"{name}.json")
+
+
 def _versions(folder: Folder) -> list[re.Match]:
     return [found for name in folder.names() if (found := _VERSION.fullmatch(name))]
 

@@ -1,6 +1,7 @@
 """Reading the sources, and what stored tables survive."""
 
 import shutil
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cardmill.concurrency import run_together
 from cardmill.errors import SchemaMismatchError
 from cardmill.months import Months
 from cardmill.sources.files import Folder
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
 from cardmill.sources.sinks import write_monthly
 from cardmill.sources.tables import read_table, small_table, sql_source
-from cardmill.sources.versions import load_snapshot, save_snapshot
+from cardmill.sources.versions import latest_version, load_snapshot, save_snapshot, save_version
 from cardmill.workspace import shared_folder
 from tests.compare import assert_same_rows, data_files, rows_of
 from tests.faults import stops_at
@@ -138,6 +140,18 @@ def test_an_unfinished_version_is_not_loaded(spark, tmp_path):
     assert save_snapshot(spark.range(3), folder).count() == 3
 
 
+def test_two_jobs_can_save_at_the_same_moment(spark, tmp_path):
+    both_have_a_path = threading.Barrier(2, timeout=60)
+
+    def write(path):
+        both_have_a_path.wait()
+        Path(path).mkdir()
+
+    paths = run_together(spark, [lambda: save_version(spark, str(tmp_path), write)] * 2)
+    assert len(set(paths)) == 2
+    assert latest_version(spark, str(tmp_path)) in paths
+
+
 def session_stub(master, setting):
     chosen = []
     context = SimpleNamespace(
