@@ -20,7 +20,7 @@ _VERSION = re.compile(r"(?P<name>v(?P<number>[0-9]{6})-[0-9a-f]+)(?P<marker>\.js
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version, if there is one."""
     complete = [found["name"] for found in _versions(Folder(spark, folder)) if found["marker"]]
-    return f"{folder}/v{max(complete)}" if complete else None
+    return f"{folder}/{max(complete)}" if complete else None
 
 
 def save_version(
