@@ -45,9 +45,12 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000_000
 Setting = Mapping[str, Any]
 
 
-def numeric_steps() -> list[Estimator]:
-    """Fill, cap and scale the numeric inputs."""
-    return [Filler(FILL_RULES), OutlierCapper(NUMERIC_INPUTS), Standardizer(NUMERIC_INPUTS)]
+def numeric_steps(fill_mean: Sequence[str] = ()) -> list[Estimator]:
+    """Fill, cap and scale the numeric inputs. Those in `fill_mean` are filled with their training mean."""
+    if unknown := set(fill_mean) - set(NUMERIC_INPUTS):
+        raise ValueError(f"There are no numeric inputs called {sorted(unknown)}")
+    rules = FILL_RULES | dict.fromkeys(fill_mean, "mean")
+    return [Filler(rules), OutlierCapper(NUMERIC_INPUTS), Standardizer(NUMERIC_INPUTS)]
 
 
 def category_steps() -> list[Estimator | Transformer]:
@@ -55,6 +58,16 @@ def category_steps() -> list[Estimator | Transformer]:
     return [normalize_category(CATEGORY), IndicatorEncoder(CATEGORY)]
 
 
+def tree_steps(fill_mean: Sequence[str] = ()) -> list[Estimator | Transformer]:
+    """The preprocessing of the tree family."""
+    return [*numeric_steps(fill_mean), *category_steps()]
+
+
+def linear_steps() -> list[Estimator | Transformer]:
+    """The preprocessing of the linear family, which neither caps nor scales."""
+    return [Filler(FILL_RULES), *category_steps()]
+
+
 def boosted_trees(
     n_trees: int = 100, max_depth: int = 5, step_size: float = 0.1, inputs_per_split: str = "all"
 ) -> GBTClassifier:
@@ -105,8 +118,9 @@ class Family:
         return PipelineModel([*preparation.stages, self.classifier(**(setting or {})).fit(prepared)])
 
 
-BOOSTED_TREES = Family("boosted_trees", lambda: numeric_steps() + category_steps(), boosted_trees, MODEL_INPUTS)
-LOGISTIC = Family("logistic", lambda: [Filler(FILL_RULES), *category_steps()], logistic)
+BOOSTED_TREES = Family("boosted_trees", tree_steps, boosted_trees, MODEL_INPUTS)
+LOGISTIC = Family("logistic", linear_steps, logistic)
+FAMILIES = {family.name: family for family in (BOOSTED_TREES, LOGISTIC)}
 
 
 def arrange(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:

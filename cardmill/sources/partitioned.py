@@ -70,19 +70,24 @@ class _ParquetTable:
         rows = reader.parquet(*paths) if paths else reader.parquet(self.folder.path).where("false")
         return rows.fillna({self.column: ""}).selectExpr(*schema.names)
 
-    def _writer(self, rows: DataFrame, *inner_columns: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *inner_columns: str, regroup: bool = True) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.column).write.partitionBy(self.column, *inner_columns)
+        arranged = rows.hint("rebalance", self.column) if regroup else rows
+        writer = arranged.write.partitionBy(self.column, *inner_columns)
         return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
 
 class BatchTable(_ParquetTable):
     """A table that only grows, by the numbered batches of a stream."""
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch. A replayed batch takes the place of its first attempt."""
+    def add(self, rows: DataFrame, batch_id: int, regroup: bool = True) -> None:
+        """Store one batch. A replayed batch takes the place of its first attempt.
+
+        Turn `regroup` off to save the shuffle where each task's rows already fall into few partitions.
+        """
         self.declare(rows.schema)
-        self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id").parquet(self.folder.path)
+        tagged = rows.withColumn("batch_id", F.lit(batch_id))
+        self._writer(tagged, "batch_id", regroup=regroup).parquet(self.folder.path)
 
     def read(self, partitions: Collection[str] | None = None, batches: range | None = None) -> DataFrame:
         """The stored rows, if asked only those of some partitions and some batches."""

@@ -48,7 +48,11 @@ def load_transactions(spark: SparkSession, data_dir: str, target: str | None = N
         judged = batch.drop("file").withColumn("outcome", load_outcome())
         is_good = F.col("outcome") == ACCEPTED
         typed = stamp_month(scan_month(judged.where(is_good).drop("outcome"), "sales_date"))
-        writes = [lambda: accepted.add(typed, batch_id), lambda: quarantine.add(judged.where(~is_good), batch_id)]
+        # Rows come in order of arrival, so those of one file mostly share their sales month.
+        writes = [
+            lambda: accepted.add(typed, batch_id, regroup=False),
+            lambda: quarantine.add(judged.where(~is_good), batch_id),
+        ]
         run_together(spark, writes)
 
     stream = read_stream(spark, data_dir, "card_transactions")

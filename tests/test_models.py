@@ -132,6 +132,21 @@ def test_the_grid_search_saves_its_best_setting(spark, small_dir, best_single_in
     assert load_model(spark, str(tmp_path)).stages[-1].getNumTrees == held_out.idxmax()
 
 
+def test_the_grid_search_also_tunes_the_linear_family(spark, small_dir, tmp_path):
+    grid = {"l1_share": [1.0], "penalty": [0.01, 10.0]}
+    found = grid_search(spark, small_dir, grid=grid, model_dir=str(tmp_path), n_folds=2, family="logistic")
+    assert set(rows_of(found.where("NOT is_best"), "penalty", "auc")) == {(10.0, 0.5)}
+    assert load_model(spark, str(tmp_path)).stages[-1].getRegParam() == 0.01
+
+
+def test_chosen_inputs_can_be_filled_with_their_mean(spark, tiny_dir, tmp_path):
+    train_propensity(spark, tiny_dir, model_dir=str(tmp_path), trees=FEW_TREES, fill_mean=["limit_cr"], n_folds=2)
+    mean = run_sql("SELECT avg(x) FROM ${input_values} WHERE in_cohort AND feature = 'limit_cr'", tiny_dir)
+    learned = load_notes(spark, str(tmp_path))["learned"]
+    assert learned["limit_cr"]["fill_value"] == pytest.approx(mean[0][0].as_py())
+    assert learned["sum_amt_per_month"]["fill_value"] == 0
+
+
 def test_the_report_names_the_better_family(spark, small_dir, best_single_input):
     found = best_model_report(spark, small_dir, tree_grid={"n_trees": [1, 10], "max_depth": [3]}, n_folds=3)
     winner, loser = found.orderBy("best_auc", ascending=False).collect()
