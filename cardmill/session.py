@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A wide job alone generates more classes than the default of 100, and folds and batches reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tables of 30 to 100 columns produce very long methods, which the JVM compiles late or never.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,9 +21,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LONGEST_METHOD_BYTES = 4000
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session. Without `master`, the one given to spark-submit applies.
@@ -30,13 +29,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("cardmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Have Spark avoid very long generated methods, unless the session has its own limit for them.
-
-    Tables of 30 to 100 columns produce such methods. The JVM compiles them late or never, and until then
-    they run up to twenty times slower.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_METHOD_BYTES)

@@ -7,13 +7,14 @@ import threading
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardmill.errors import SchemaMismatchError
-from cardmill.session import prepare_for_wide_rows
 from cardmill.sources.files import Folder
+from cardmill.sources.footers import files_to_inspect
 from cardmill.sources.schemas import SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -26,8 +27,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a source table as declared; a missing or mistyped column is an error, an extra one is left out."""
-    prepare_for_wide_rows(spark)
+    """Read a source table. A declared column that any file lacks or mistypes is an error; others are left out."""
     if str(data_dir).startswith(CATALOG_PREFIX):
         stored = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}")
         check_schema(table, stored)
@@ -41,11 +41,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def check_schema(table: str, stored: DataFrame, untyped: Sequence[str] = ()) -> None:
+def check_schema(table: str, stored: DataFrame, untyped: Sequence[str] = (), where: str | None = None) -> None:
     """Raise unless `stored` has every declared column of `table` with its declared type, or among `untyped`."""
     found = dict(stored.dtypes) | {column: SCHEMAS[table].get(column) for column in untyped}
     if problems := _problems(table, found):
-        raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
+        raise SchemaMismatchError(f"{where or table}: {'; '.join(problems)}")
 
 
 def sql_source(
@@ -71,11 +71,22 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def _read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    if not _problems(table, dict(stored.dtypes)):
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatchError(f"{table}: its files store a column with different types") from error
+    has_several_files = len(stored.inputFiles()) > 1
+    if not has_several_files and not _problems(table, dict(stored.dtypes)):
         return stored
     # Spark only guesses the type of a column that names folders, and takes a yyyyMM text for a number.
-    check_schema(table, stored, untyped=Folder(spark, path).partition_columns())
+    in_folder_names = Folder(spark, path).partition_columns()
+    check_schema(table, stored, in_folder_names)
+    # Spark reads a column that only some files have as null in the others.
+    in_files = {column: kind for column, kind in SCHEMAS[table].items() if column not in in_folder_names}
+    for file in files_to_inspect(spark, path, in_files):
+        check_schema(table, spark.read.parquet(file), in_folder_names, where=file)
     return spark.read.schema(ddl(table)).parquet(path)
 
 

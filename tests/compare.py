@@ -45,6 +45,13 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Compute a plan without shuffles, and return how many rows its one Parquet scan did not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any row order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

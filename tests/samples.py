@@ -2,9 +2,11 @@
 
 import itertools
 import math
+import os
 import random
+import time
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -81,15 +83,18 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, table: str, rows: Rows) -> None:
-    """Add one more file to a table that is a folder."""
+def deliver(folder: Path, table: str, rows: Rows | pa.Table, days_old: int = 0) -> None:
+    """Add one more file to a table that is a folder. An old one is like a file that was moved in late."""
     inbox = folder / f"{table}.parquet"
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), inbox / f"part-{len(list(inbox.iterdir())):03d}.parquet")
+    path = inbox / f"part {len(list(inbox.iterdir())):03d}.parquet"
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), path)
+    modified = time.time() - timedelta(days_old).total_seconds()
+    os.utime(path, (modified, modified))
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All ten tables, drawn from so few values that ties, repeats, gaps, nulls and junk meet constantly."""
+    """The issuer's tables, drawn from so few values that ties, repeats, gaps, nulls and junk meet constantly."""
     chance = random.Random(seed)
     months = [f"{year}{month:02d}" for year in (2023, 2024) for month in (1, 2, 3, 5, 6, 7, 12)]
     days = [f"{month}{day}" for month in months for day in ("01", "08", "10", "11", "28")]
