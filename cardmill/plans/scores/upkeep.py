@@ -16,6 +16,7 @@ from cardmill.sources.tables import read_table, read_tables
 from cardmill.workspace import pin, target_or_scratch
 
 SCORE_KEY = ("customer_id", "date_of_data", "model_name")
+PURGE_GROUPS = ("model_name", "date_of_data")
 SECOND_DELIVERY_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
@@ -71,7 +72,8 @@ def purge(table: PartitionedTable, attributes: DataFrame) -> DataFrame:
 
     Months with nothing to delete are not rewritten.
     """
-    groups = ["model_name", "date_of_data"]
+    table.recover()
+    groups = list(PURGE_GROUPS)
     consenting = pin(consenting_customers(attributes))
     unwanted = join_lookup(table.read(), consenting, ["customer_id"], "left_anti").groupBy(*groups)
     removed = pin(unwanted.agg(*named(rows_removed="count(*)", customers_removed="count(DISTINCT customer_id)")))
@@ -85,6 +87,7 @@ def consent_purge(spark: SparkSession, data_dir: str, target: str | None = None)
     """Delete the stored scores of customers who no longer give both consents, and report what went.
 
     The source is never changed. The first run copies `score_history` to `target`, and all runs purge that.
+    Every model and month of the source is listed, with zeros if an earlier purge has emptied it.
     """
     history, attributes = read_tables(spark, data_dir, "score_history", "customer_attributes")
     target = target_or_scratch(spark, target, "scores")
@@ -92,4 +95,5 @@ def consent_purge(spark: SparkSession, data_dir: str, target: str | None = None)
     if "copy" not in progress.finished():
         with progress.working_on(["copy"]):
             table.replace(history)
-    return purge(table, attributes)
+    every_group = history.select(*PURGE_GROUPS).distinct()
+    return purge(table, attributes).join(every_group, list(PURGE_GROUPS), "full").fillna(0)

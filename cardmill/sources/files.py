@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -64,15 +64,16 @@ class Folder:
         if not self._system.rename(draft, self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
+    def stamp(self, name: str) -> dict[str, int]:
+        """A file's length and modification time, which tell its versions apart."""
+        status = self._system.getFileStatus(self._entry(name))
+        return {"length": status.getLen(), "modified": status.getModificationTime()}
+
     @contextmanager
-    def scratch(self, commit_file: str) -> Iterator[Folder]:
-        """A new subfolder that is removed if the block succeeds and left for recovery if it fails.
-
-        `commit_file` goes first, so that a half-removed subfolder never passes for a complete one.
-        """
-        name = uuid.uuid4().hex
-        yield self / name
-        self._system.delete(self._entry(f"{name}/{commit_file}"), False)
+    def holding(self, name: str, write: Callable[[], None]) -> Iterator[None]:
+        """Have `write` make the entry `name`. Remove it if the block succeeds, and leave it for recovery otherwise."""
+        write()
+        yield
         self._system.delete(self._entry(name), True)
 
     def _entry(self, name: str) -> Any:

@@ -4,6 +4,7 @@ All data is written by Spark's dynamic partition overwrite. One job at a time ma
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -18,8 +19,8 @@ from cardmill.sources.files import Folder
 log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_schema.json"
-_PLAN_FILE = "partitions.json"
-_RECOVERED_FILE = "recovered.json"
+_JOURNAL, _STAGED_ROWS = "_journal", "rows"
+_PLAN, _RECOVERED = ".plan", ".recovered"
 # The folder name that Spark gives to an empty partition value, and reads back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -70,9 +71,13 @@ class _ParquetTable:
         rows = reader.parquet(*paths) if paths else reader.parquet(self.folder.path).where("false")
         return rows.fillna({self.column: ""}).selectExpr(*schema.names)
 
-    def _writer(self, rows: DataFrame, *inner_columns: str, regroup: bool = True) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, *inner_columns: str, regroup: bool = True, order_by: Sequence[str] = ()
+    ) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", self.column) if regroup else rows
+        if order_by:
+            arranged = arranged.sortWithinPartitions(self.column, *inner_columns, *order_by)
         writer = arranged.write.partitionBy(self.column, *inner_columns)
         return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
@@ -80,14 +85,15 @@ class _ParquetTable:
 class BatchTable(_ParquetTable):
     """A table that only grows, by the numbered batches of a stream."""
 
-    def add(self, rows: DataFrame, batch_id: int, regroup: bool = True) -> None:
+    def add(self, rows: DataFrame, batch_id: int, regroup: bool = True, order_by: Sequence[str] = ()) -> None:
         """Store one batch. A replayed batch takes the place of its first attempt.
 
         Turn `regroup` off to save the shuffle where each task's rows already fall into few partitions.
+        Files are sorted by `order_by`, which lets a reader skip most of them when it filters on those columns.
         """
         self.declare(rows.schema)
         tagged = rows.withColumn("batch_id", F.lit(batch_id))
-        self._writer(tagged, "batch_id", regroup=regroup).parquet(self.folder.path)
+        self._writer(tagged, "batch_id", regroup=regroup, order_by=order_by).parquet(self.folder.path)
 
     def read(self, partitions: Collection[str] | None = None, batches: range | None = None) -> DataFrame:
         """The stored rows, if asked only those of some partitions and some batches."""
@@ -101,35 +107,49 @@ class PartitionedTable(_ParquetTable):
     """A table whose partitions are replaced as a whole.
 
     Spark swaps partitions one after another, so a stop in between could lose some. New content for stored
-    partitions is therefore first written to `_journal`, and the next use of the table finishes whatever
-    was interrupted.
+    partitions is therefore first staged in `_journal`. Until the swap is complete readers take it from there, and
+    the next writer finishes what was interrupted. All writes stage in one place, so no rows outlast the next write.
     """
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. The result is valid until those partitions are next replaced."""
-        self._recover()
-        return self._scan(self._schema(), partitions)
+        """The stored rows, valid until the table is next written. Reading never changes a file."""
+        schema, plan = self._schema(), self._unfinished_plan()
+        if plan is None:
+            return self._scan(schema, partitions)
+        staged = self._staged_rows()
+        swapped = {*self._journal.read_json(plan), *self.partitions_of(staged)}
+        wanted = staged if partitions is None else staged.where(F.col(self.column).isin(list(partitions)))
+        return self._scan(schema, set(self._stored(partitions)) - swapped).unionByName(wanted)
+
+    def recover(self) -> None:
+        """Finish an interrupted write. A writer calls this before it reads the rows that it is going to change."""
+        if plan := self._unfinished_plan():
+            self._apply(plan)
+            self._journal.write_json(plan + _RECOVERED, True)
+            log.warning("Finished an interrupted write to %s", self.folder.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A second call with the same rows stores them twice."""
-        self._recover()
+        self.recover()
         self.declare(rows.schema)
         self._writer(rows).mode("append").parquet(self.folder.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of the table; others stay untouched.
 
-        `rows` must lie within those partitions and may be derived from the table itself.
+        `rows` must lie within those partitions. After `recover`, they may be derived from the table itself.
         """
-        self._recover()
+        self.recover()
         self.declare(rows.schema)
-        if replaced := list(self._stored(partitions)):
-            with (self.folder / "_journal").scratch(_PLAN_FILE) as entry:
-                rows.write.parquet(f"{entry.path}/rows")
-                entry.write_json(_PLAN_FILE, replaced)
-                self._apply(entry)
-        else:
+        if not (replaced := list(self._stored(partitions))):
             self._writer(rows).parquet(self.folder.path)
+            return
+        journal, plan = self._journal, uuid.uuid4().hex + _PLAN
+        with (
+            journal.holding(_STAGED_ROWS, lambda: rows.write.parquet(f"{journal.path}/{_STAGED_ROWS}", "overwrite")),
+            journal.holding(plan, lambda: journal.write_json(plan, replaced)),
+        ):
+            self._apply(plan)
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, partitions: Sequence[str] | None = None
@@ -138,6 +158,7 @@ class PartitionedTable(_ParquetTable):
 
         Only the partitions of `keys` are rewritten. Pass them if they are already known.
         """
+        self.recover()
         self.declare(rows.schema)
         if touched := self.partitions_of(keys) if partitions is None else partitions:
             others = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
@@ -145,24 +166,28 @@ class PartitionedTable(_ParquetTable):
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall into as `combine` of their stored and their new rows."""
+        self.recover()
         self.declare(rows.schema)
         if touched := self.partitions_of(rows):
             self.replace(combine(self.read(touched).unionByName(rows)), touched)
 
-    def _apply(self, entry: Folder) -> None:
-        rows = self.spark.read.schema(self._schema()).parquet(f"{entry.path}/rows")
+    @property
+    def _journal(self) -> Folder:
+        return self.folder / _JOURNAL
+
+    def _unfinished_plan(self) -> str | None:
+        """The journal's note of the partitions that the staged rows replace, if that swap is not complete."""
+        names = self._journal.names()
+        return next((name for name in names if name.endswith(_PLAN) and name + _RECOVERED not in names), None)
+
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(f"{self._journal.path}/{_STAGED_ROWS}")
+
+    def _apply(self, plan: str) -> None:
+        rows = self._staged_rows()
         self._writer(rows).parquet(self.folder.path)
         # A dynamic overwrite passes over the partitions that get no rows.
-        emptied = set(entry.read_json(_PLAN_FILE)) - set(self.partitions_of(rows))
+        emptied = set(self._journal.read_json(plan)) - set(self.partitions_of(rows))
         nothing = rows.drop(self.column).where("false")
         for name in self._stored(emptied).values():
             nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{name}")
-
-    def _recover(self) -> None:
-        journal = self.folder / "_journal"
-        for name in journal.names():
-            entry = journal / name
-            if entry.has(_PLAN_FILE) and not entry.has(_RECOVERED_FILE):
-                self._apply(entry)
-                entry.write_json(_RECOVERED_FILE, True)
-                log.warning("Finished an interrupted write. Its copy in %s is no longer needed", entry.path)
