@@ -4,20 +4,26 @@ A purchase and its reversals share a key. The group is cancelled when one of its
 reversal and its amounts add up to exactly zero, so a partial or unmarked refund cancels nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardmill.functions.sql_text import named
 from cardmill.operators.dedup import merge_copies, merge_copies_by_sort
 from cardmill.operators.joins import broadcast_if_small, join_null_safe
-from cardmill.operators.skew import HotKeys, Step, join_lookup, per_key
+from cardmill.operators.skew import HotKeys, Step, join_lookup
+from cardmill.operators.validation import Watch, unwatched
 from cardmill.workspace import pin
 
 # The most selective column leads, which lets a sort decide most comparisons on it alone.
 REVERSAL_KEY = ("ref_no", "customer_id", "card_no", "sales_date", "sale_time")
 IS_REVERSAL = "reverse_adj <=> '3'"
 
+_DISTINCT = "distinct transactions"
+
 
-def _is_cancelled(over: str = "") -> str:
+def is_cancelled(over: str = "") -> str:
     """The rule as an aggregate of a group, or as a window expression if an OVER clause is given."""
     return f"bool_or({IS_REVERSAL}) {over} AND coalesce(sum(amount) {over}, 0) = 0"
 
@@ -30,39 +36,55 @@ def reversal_candidates(transactions: DataFrame) -> DataFrame:
 
 def zero_sum_groups(transactions: DataFrame) -> DataFrame:
     """The keys of the cancelled groups among distinct transactions, with `is_cancelled` set."""
-    return transactions.groupBy(*REVERSAL_KEY).agg(*named(is_cancelled=_is_cancelled())).where("is_cancelled")
+    return transactions.groupBy(*REVERSAL_KEY).agg(*named(is_cancelled=is_cancelled())).where("is_cancelled")
 
 
 def flag_cancelled(
-    transactions: DataFrame, card_facts: DataFrame | None = None, then: Step = lambda rows: rows
+    transactions: DataFrame,
+    card_facts: DataFrame | None = None,
+    then: Step = lambda rows: rows,
+    watch: Watch = unwatched,
 ) -> DataFrame:
     """Merge the copies of each transaction, and say in `is_cancelled` whether its group is cancelled.
 
     Both steps share one shuffle by card. It also serves a left join of `card_facts` by `card_no`, and `then`,
-    a further step that treats each card on its own. The rows of a hot card are shuffled by group instead.
-    A group that is hot itself, such as a row sent millions of times, is summed in parts.
+    a further step that treats each card on its own. A hot card is split into parts by group within that same
+    shuffle. Only a group that is hot itself, such as a row sent millions of times, is read apart and summed in parts.
     """
-    hot = HotKeys.find(transactions, ["card_no"])
-
-    def ordinary_cards(rows: DataFrame) -> DataFrame:
-        flagged = _flag_by_window(rows)
+    hot_cards = HotKeys.find(transactions, ["card_no"])
+    if hot_cards.is_hot is None:
+        flagged = watch(_DISTINCT, _flag_by_window(transactions.repartition("card_no"), REVERSAL_KEY))
         return then(flagged if card_facts is None else flagged.join(card_facts, "card_no", "left"))
 
-    def hot_cards(rows: DataFrame) -> DataFrame:
-        flagged = per_key(rows, REVERSAL_KEY, _flag_by_window, _flag_by_join)
-        return then(flagged if card_facts is None else flagged.join(hot.part_of(card_facts), "card_no", "left"))
-
-    return hot.route(transactions, ordinary_cards, hot_cards)
+    hot_groups = HotKeys.find(transactions.where(hot_cards.is_hot), REVERSAL_KEY)
+    if hot_groups.is_hot is None:
+        return then(_flag_in_parts(transactions, card_facts, hot_cards, watch))
+    in_hot_group = hot_cards.is_hot & hot_groups.is_hot
+    summed = watch(_DISTINCT, _flag_by_join(transactions.where(in_hot_group)))
+    if card_facts is not None:
+        summed = summed.join(hot_cards.part_of(card_facts), "card_no", "left")
+    return then(_flag_in_parts(transactions.where(~in_hot_group), card_facts, hot_cards, watch).unionByName(summed))
 
 
-def cancel_reversals(transactions: DataFrame, card_facts: DataFrame | None = None) -> DataFrame:
+def cancel_reversals(
+    transactions: DataFrame, card_facts: DataFrame | None = None, watch: Watch = unwatched
+) -> DataFrame:
     """The rows of `flag_cancelled` that are not cancelled."""
-    return flag_cancelled(transactions, card_facts).where("NOT is_cancelled").drop("is_cancelled")
+    return flag_cancelled(transactions, card_facts, watch=watch).where("NOT is_cancelled").drop("is_cancelled")
+
+
+def _flag_by_window(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_group = f"OVER (PARTITION BY {', '.join(group)})"
+    return merge_copies_by_sort(rows, group).selectExpr("*", f"{is_cancelled(in_group)} AS is_cancelled")
 
 
-def _flag_by_window(rows: DataFrame) -> DataFrame:
-    in_group = f"OVER (PARTITION BY {', '.join(REVERSAL_KEY)})"
-    return merge_copies_by_sort(rows, REVERSAL_KEY).selectExpr("*", f"{_is_cancelled(in_group)} AS is_cancelled")
+def _flag_in_parts(rows: DataFrame, card_facts: DataFrame | None, hot_cards: HotKeys, watch: Watch) -> DataFrame:
+    salted = rows.withColumn("_part", F.pmod(F.hash(*REVERSAL_KEY), hot_cards.n_parts))
+    flagged = watch(_DISTINCT, _flag_by_window(salted.repartition("card_no", "_part"), [*REVERSAL_KEY, "_part"]))
+    if card_facts is not None:
+        for_each_part = card_facts.withColumn("_part", F.explode(F.sequence(F.lit(0), hot_cards.n_parts - 1)))
+        flagged = flagged.join(for_each_part, ["card_no", "_part"], "left")
+    return flagged.drop("_part")
 
 
 def _flag_by_join(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Rows of hot keys take another route than the rest, to the same result. No row is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,10 +26,14 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Some key columns, and a condition on them that holds for every hot key; None if there are none."""
+    """Some key columns, and a condition on them that holds for every hot key; None if there are none.
+
+    `n_parts` says into how many parts a key's rows must be split for each to be of ordinary size.
+    """
 
     columns: Sequence[str]
     is_hot: Column | None
+    n_parts: Column
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
@@ -44,8 +49,11 @@ class HotKeys:
         bucket = F.pmod(F.xxhash64(*typed), n_buckets)
         sizes = dict(rows.groupBy(bucket).count().collect())
         threshold = max(HOT_KEY_ROWS.of(spark), _HOT_FACTOR * sum(sizes.values()) / n_buckets)
-        hot = [number for number, size in sizes.items() if size > threshold]
-        return cls(columns, bucket.isin(hot) if hot else None)
+        hot = {number: math.ceil(_HOT_FACTOR * size / threshold) for number, size in sizes.items() if size > threshold}
+        if not hot:
+            return cls(columns, None, F.lit(1))
+        is_hot, parts = bucket.isin(list(hot)), F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return cls(columns, is_hot, F.when(is_hot, parts[bucket.cast("int")]).otherwise(1))
 
     def route(self, rows: DataFrame, together: Step, spread: Step) -> DataFrame:
         """Apply a computation that treats each key on its own.

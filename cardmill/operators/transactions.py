@@ -8,6 +8,7 @@ from cardmill.months import Months
 from cardmill.operators.cards import UNLISTED_CARD_TYPE, card_types
 from cardmill.operators.filters import drop_missing, filter_codes, filter_non_negative
 from cardmill.operators.reversals import cancel_reversals
+from cardmill.operators.validation import Watch, unwatched
 from cardmill.sources.scans import scan_month
 
 # Settled rows that agree in these columns are copies of one transaction.
@@ -37,15 +38,15 @@ def online_transactions(transactions: DataFrame, months: Months | None = None) -
     return settled_transactions(filter_codes(transactions, online_flag="Y"), months).drop("period_no")
 
 
-def purchases_among(settled: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+def purchases_among(settled: DataFrame, cards: DataFrame | None = None, watch: Watch = unwatched) -> DataFrame:
     """What is left of settled rows without copies, cancelled groups and refunds, with `merchant_group`.
 
     Given the card register, each purchase appears once for every `card_type` of its card.
     """
     if cards is None:
-        standing = cancel_reversals(settled)
+        standing = cancel_reversals(settled, watch=watch)
     else:
-        standing = cancel_reversals(settled, card_types(cards)).fillna({"card_type": UNLISTED_CARD_TYPE})
+        standing = cancel_reversals(settled, card_types(cards), watch).fillna({"card_type": UNLISTED_CARD_TYPE})
     return filter_non_negative(standing).withColumn("merchant_group", merchant_group())
 
 

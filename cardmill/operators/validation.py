@@ -1,7 +1,7 @@
 """Counting rows on their way through a job, and refusing joins that multiply them."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from threading import Thread
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmill.errors import DataCheckError
 from cardmill.functions.sql_text import named
+from cardmill.operators.joins import stack
 
 Watch = Callable[[str, DataFrame], DataFrame]
 
@@ -24,11 +25,13 @@ class StageCounts:
 
     def __init__(self) -> None:
         self._observations: list[tuple[str, Observation]] = []
+        self.n_columns: dict[str, int] = {}
 
     def watch(self, stage: str, rows: DataFrame) -> DataFrame:
         """The same rows, added to the count of `stage` when they are first computed."""
         observation = Observation()
         self._observations.append((stage, observation))
+        self.n_columns[stage] = len(rows.columns)
         return rows.observe(observation, F.expr("count(*) AS n"))
 
     def result(self, patience_seconds: float = 60) -> dict[str, int]:
@@ -47,6 +50,14 @@ class StageCounts:
         return dict(counts)
 
 
+def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact `n_rows` and `n_columns` of each named `stage`, empty ones included."""
+    return stack(
+        rows.agg(*named(stage=F.lit(stage), n_rows="count(*)", n_columns=F.lit(len(rows.columns))))
+        for stage, rows in stages.items()
+    )
+
+
 def unwatched(stage: str, rows: DataFrame) -> DataFrame:
     """Stands in for `StageCounts.watch` when nobody wants the counts."""
     return rows

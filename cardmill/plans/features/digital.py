@@ -26,7 +26,7 @@ def digital_features(
 ) -> DataFrame:
     """63 statistics for each customer and month with an online purchase or a promotion response."""
     online = watch("online transactions", online_transactions(transactions, months))
-    spend = segment_stats(watch("online purchases", purchases_among(online)), FEATURE_KEY, tag="_ol")
+    spend = segment_stats(watch("online purchases", purchases_among(online, watch=watch)), FEATURE_KEY, tag="_ol")
     responses = watch("promotion responses", scan_month(responses, "sent_date", months))
     promotions = channel_counts(watch("distinct promotion responses", responses.distinct()))
     return merge_populations(spend, promotions, FEATURE_KEY)

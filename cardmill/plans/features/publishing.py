@@ -54,7 +54,8 @@ class FeatureJob:
             rows = pin(rows)
             check_row_preservation(self.population(tables[0], months), rows, f"the {self.name} features")
         stored = write_monthly(rows, self._path(target), months)
-        log.info("Stored %d months of %s features. Rows: %s", len(months), self.name, counts.result())
+        log.info("Stored %d months of %s features", len(months), self.name)
+        log.info("Rows: %s. Columns: %s", counts.result(), counts.n_columns)
         return stored
 
     def run(

@@ -14,7 +14,7 @@ def spending_features(
 ) -> DataFrame:
     """177 statistics for each customer and month with a real purchase."""
     settled = watch("settled transactions", settled_transactions(transactions, months))
-    return card_scope_stats(watch("purchases", purchases_among(settled, cards)), FEATURE_KEY)
+    return card_scope_stats(watch("purchases", purchases_among(settled, cards, watch)), FEATURE_KEY)
 
 
 SPENDING = FeatureJob(
