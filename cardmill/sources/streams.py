@@ -1,40 +1,43 @@
 """The source tables as streams of files."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmill.errors import DataCheckError
 from cardmill.sources.files import Folder
 from cardmill.sources.schemas import ddl
 from cardmill.sources.tables import read_table, table_path
-from cardmill.sources.versions import latest_version, save_version
 
 # A backlog is worked off in at least this many batches, so that a stop costs only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark passes over a new file that was last modified a week before the newest one it knows.
+_ANY_AGE = "365000d"
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, inbox: str | None = None) -> DataFrame:
-    """A source table as a stream with its declared schema, which is checked first.
+def read_stream(spark: SparkSession, data_dir: str, table: str, target: str) -> DataFrame:
+    """A source table as a stream for the job that writes to `target`. Every file's schema is checked first.
 
-    A table that is a folder is followed as files are added to it. A single file would make one batch of
-    everything; given an `inbox` folder, it is first cut into parts there, once and in order of arrival.
+    A table that is a folder is followed as files are added to it, whatever their modification times. A stream reads
+    each file once, so a table that is a single file is refused if it has changed since the job first saw it.
     """
-    rows = read_table(spark, data_dir, table)
+    n_files = len(read_table(spark, data_dir, table).inputFiles())
     path = table_path(data_dir, table)
-    folder, _, name = path.rpartition("/")
-    if not Folder(spark, folder).has_file(name):
-        n_files = len(rows.inputFiles())
-    elif inbox is None:
+    parent, _, name = path.rpartition("/")
+    if (folder := Folder(spark, parent)).has_file(name):
+        _insist_on_same_file(folder, name, Folder(spark, f"{target}/sources"))
         # A file stream takes a folder or a pattern, but not a file.
-        path, n_files = f"{folder}/{{{name}}}", 1
-    else:
-        path = latest_version(spark, f"{inbox}/{table}") or _cut_into_parts(rows, f"{inbox}/{table}")
-        n_files = len(Folder(spark, path).data_names())
+        path = f"{parent}/{{{name}}}"
     files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def _cut_into_parts(rows: DataFrame, folder: str) -> str:
-    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES))
-    return save_version(rows.sparkSession, folder, writer.parquet)
+    reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(path)
+
+
+def _insist_on_same_file(folder: Folder, name: str, notes: Folder) -> None:
+    stamp, note = folder.stamp(name), f"{name}.json"
+    if not notes.has(note):
+        notes.write_json(note, stamp)
+    elif notes.read_json(note) != stamp:
+        raise DataCheckError(
+            f"{folder.path}/{name} has changed since it was streamed. "
+            "Deliver new rows as new files of a folder, or start again with a new target."
+        )

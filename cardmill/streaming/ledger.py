@@ -1,29 +1,55 @@
-"""Storing each streamed row once, and keeping a table of results in step with those rows.
+"""Storing each streamed row once, and keeping a table of monthly results in step with those rows.
 
-A batch only ever reads and rewrites the months that it touches. If it is small enough to broadcast, the rows
-that concern it are picked out during the scan, and the rest of those months is never shuffled.
+Under its target a job keeps three tables. `ledger` has the distinct rows, in files that are sorted by day. `days` has
+each owner's totals per day. `current` has the results. A batch reads only its own days of the ledger, adds new totals
+for the owners and days that it touches, and builds those owners' months from the totals.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.dates import month_label
 from cardmill.operators.columns import stamp_month
-from cardmill.operators.joins import join_null_safe, stack
+from cardmill.operators.dedup import latest_per_key
+from cardmill.operators.joins import broadcast_if_small, join_null_safe, stack
 from cardmill.operators.skew import Step
 from cardmill.settings import BROADCAST_ROWS
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
 
 
 class BatchExtent(NamedTuple):
-    """The months of a batch, and whether a count showed it to be small enough to broadcast."""
+    """The months and days of a batch, and whether a count showed it to be small enough to broadcast."""
 
     months: list[str]
+    day_column: str
+    days: list[str]
     is_small: bool
 
+    def rows_in(self, ledger: BatchTable, batches: range) -> DataFrame:
+        """The rows that the given batches stored for these days. The Parquet reader skips all other days."""
+        listed = ", ".join(f"DATE '{day}'" for day in self.days) or "NULL"
+        return ledger.read(self.months, batches).where(f"{self.day_column} IN ({listed})")
+
+    def for_join(self, keys: DataFrame) -> DataFrame:
+        """Keys of the batch, to be broadcast if it is small and otherwise shuffled. Its size decides no more."""
+        return F.broadcast(keys) if self.is_small else keys.distinct()
+
+
+class Rollup(NamedTuple):
+    """How results follow from distinct rows that have an `owner`, a `day` and a `month`.
+
+    `per_day` reduces the rows of each owner, month and day to exactly one, even where none of them counts.
+    `per_month` turns those into results, treating each owner and month on its own.
+    """
+
+    owner: str
+    day: str
+    per_day: Step
+    per_month: Step
+
 
 def drain(stream: DataFrame, target: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand every batch that is not yet done to `handle`. After a stop, the last one may come again."""
@@ -36,44 +62,58 @@ def with_month_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date_of_data", month_label())
 
 
-def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int) -> BatchExtent:
-    """Store, once each, the rows of the batch that no earlier batch brought."""
+def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int, day: str) -> BatchExtent:
+    """Store, once each, the rows of the batch that no earlier batch brought. `day` names their date."""
     ledger.declare(batch.schema)
-    sizes = dict(batch.groupBy(ledger.column).count().collect())
-    extent = BatchExtent(sorted(sizes), sum(sizes.values()) <= BROADCAST_ROWS.of(batch.sparkSession))
-    stored = ledger.read(extent.months, range(batch_id))
+    summary = batch.agg(F.collect_set(ledger.column), F.collect_set(day).cast("array<string>"), F.count("*"))
+    months, days, n_rows = summary.first()
+    extent = BatchExtent(sorted(months), day, sorted(days), n_rows <= BROADCAST_ROWS.of(batch.sparkSession))
+    stored = extent.rows_in(ledger, range(batch_id))
     if extent.is_small:
         fingerprint = F.xxhash64(*batch.columns)
         arrived = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
         stored = stored.join(arrived, fingerprint == F.col("_fingerprint"), "left_semi")
     both = stack([batch.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))])
     distinct = both.groupBy(*batch.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
-    ledger.add(distinct.where("NOT _is_stored").drop("_is_stored"), batch_id)
+    ledger.add(distinct.where("NOT _is_stored").drop("_is_stored"), batch_id, order_by=[day])
     return extent
 
 
-def keep_current(stream: DataFrame, target: str, owner: str, derive: Step) -> DataFrame:
-    """Keep `<target>/current` equal to `derive` of all distinct rows streamed so far, and return it.
+def keep_current(stream: DataFrame, target: str, rollup: Rollup) -> DataFrame:
+    """Keep `<target>/current` equal to the rollup of all distinct rows streamed so far, and return it.
 
-    `derive` must treat each pair of `owner` and `month` on its own. After a batch, the pairs that got new rows
-    are derived again from `<target>/ledger`, so their results may appear, change or vanish. After a large
-    batch its whole months are, since picking out the pairs would then cost as much as deriving them all.
+    With each batch, the results of the owners and months that got new rows may appear, change or vanish.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger = BatchTable(batch.sparkSession, f"{target}/ledger")
-        current = PartitionedTable(batch.sparkSession, f"{target}/current")
-        months, is_small = add_new_rows(ledger, batch, batch_id)
-        if is_small:
-            key = [owner, ledger.column]
-            touched = F.broadcast(ledger.read(months, range(batch_id, batch_id + 1)).select(*key).distinct())
-            their_rows = join_null_safe(ledger.read(months), touched, key, "left_semi")
-            current.replace_keys(touched, results_of(their_rows), months)
-        else:
-            current.replace(results_of(ledger.read(months)), months)
-
-    def results_of(filed: DataFrame) -> DataFrame:
-        return stamp_month(derive(filed.drop("date_of_data")))
+        ledger, (totals, _) = BatchTable(batch.sparkSession, f"{target}/ledger"), _tables(batch.sparkSession, target)
+        extent = add_new_rows(ledger, batch, batch_id, rollup.day)
+        day_key = [rollup.owner, "month", rollup.day]
+        arrived = extent.rows_in(ledger, range(batch_id, batch_id + 1)).select(*day_key)
+        so_far = extent.rows_in(ledger, range(batch_id + 1))
+        theirs = join_null_safe(so_far, extent.for_join(arrived), day_key, "left_semi")
+        totals.add(with_month_label(rollup.per_day(theirs)).withColumn("version", F.lit(batch_id)), batch_id)
+        _rebuild(target, rollup, extent.for_join(stamp_month(arrived.drop(rollup.day))), extent.months)
 
     drain(with_month_label(stream), target, handle)
-    return PartitionedTable(stream.sparkSession, f"{target}/current").read()
+    return _tables(stream.sparkSession, target)[1].read()
+
+
+def rebuild_owners(owners: DataFrame, target: str, rollup: Rollup) -> None:
+    """Build all results of some owners again, after something else that `per_month` reads has changed."""
+    totals, _ = _tables(owners.sparkSession, target)
+    if totals.exists() and not owners.isEmpty():
+        theirs = totals.read().join(broadcast_if_small(owners), rollup.owner, "left_semi")
+        keys = broadcast_if_small(theirs.select(rollup.owner, totals.column).distinct())
+        _rebuild(target, rollup, keys, totals.partitions_of(keys))
+
+
+def _rebuild(target: str, rollup: Rollup, keys: DataFrame, months: list[str]) -> None:
+    totals, current = _tables(keys.sparkSession, target)
+    theirs = join_null_safe(totals.read(months), keys, keys.columns, "left_semi").repartition(rollup.owner, "month")
+    latest = latest_per_key(theirs, [rollup.owner, "month", rollup.day], [F.desc("version")])
+    current.replace_keys(keys, stamp_month(rollup.per_month(latest.drop("version", totals.column))), months)
+
+
+def _tables(spark: SparkSession, target: str) -> tuple[BatchTable, PartitionedTable]:
+    return BatchTable(spark, f"{target}/days"), PartitionedTable(spark, f"{target}/current")

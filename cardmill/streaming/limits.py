@@ -18,24 +18,20 @@ _MERGED_STATE = {
     "max_limit": "max(max_limit)",
     "last_increase_date": "max(last_increase_date)",
 }
+_LAYER, _COMPACTED, _RECENT = "layer", "compacted", "recent"
 
 
-def stream_latest_limits(
-    spark: SparkSession, data_dir: str, target: str | None = None, n_shards: int = 8
-) -> DataFrame:
+def stream_latest_limits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep a table of each card's current and highest limit from changes that arrive out of order.
 
-    Every column is a maximum, so merging a change twice or late does no harm and no ledger is needed. The
-    table is stored in `n_shards` by a hash of the card, and a batch rewrites those that it touches. Use more
-    for a large portfolio; an existing table refuses another number.
+    Every column is a maximum, so merging a change twice or late does no harm and no ledger is needed. A batch adds
+    one row for each of its cards, and reading merges a card's rows. The table is rewritten only when the added rows
+    outnumber the others, so on average a batch costs what it brings.
     """
     target = target_or_scratch(spark, target, "latest_limits")
-    log = read_stream(spark, data_dir, "limit_changes", f"{target}/inbox")
-    # With the number in the column's name, the table's schema check catches a change of it.
-    shard = f"shard_of_{n_shards}"
+    log = read_stream(spark, data_dir, "limit_changes", target)
     states = complete_changes(drop_missing(log, "card_no")).select(
         "card_no",
-        F.pmod(F.xxhash64("card_no"), n_shards).cast("string").alias(shard),
         *named(
             changed_on="input_date",
             current_limit="limit_amount_to",
@@ -45,8 +41,23 @@ def stream_latest_limits(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = PartitionedTable(batch.sparkSession, f"{target}/current", shard)
-        table.merge(batch, lambda rows: rows.groupBy("card_no", shard).agg(*named(**_MERGED_STATE)))
+        table = _table(batch.sparkSession, target)
+        table.append(_one_row_per_card(batch).withColumn(_LAYER, F.lit(_RECENT)))
+        if table.read([_RECENT]).count() > table.read([_COMPACTED]).count():
+            table.replace(_one_row_per_card(table.read()).withColumn(_LAYER, F.lit(_COMPACTED)))
 
     drain(states, target, merge)
-    return PartitionedTable(spark, f"{target}/current", shard).read().drop(shard)
+    return read_latest_limits(spark, target)
+
+
+def read_latest_limits(spark: SparkSession, target: str) -> DataFrame:
+    """The table that `stream_latest_limits` keeps under `target`, with one row per card."""
+    return _one_row_per_card(_table(spark, target).read())
+
+
+def _table(spark: SparkSession, target: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{target}/current", _LAYER)
+
+
+def _one_row_per_card(states: DataFrame) -> DataFrame:
+    return states.groupBy("card_no").agg(*named(**_MERGED_STATE))

@@ -1,7 +1,5 @@
 """The gate through which raw card transactions enter the warehouse."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from cardmill.operators.joins import stack
 from cardmill.sources.partitioned import BatchTable
 from cardmill.sources.scans import scan_month
 from cardmill.sources.streams import read_stream
-from cardmill.sources.tables import check_schema
 from cardmill.streaming.ledger import drain
 from cardmill.workspace import target_or_scratch
 
@@ -44,8 +41,7 @@ def load_transactions(spark: SparkSession, data_dir: str, target: str | None = N
     quarantine = BatchTable(spark, f"{target}/quarantine", "outcome")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _check_files(batch)
-        judged = batch.drop("file").withColumn("outcome", load_outcome())
+        judged = batch.withColumn("outcome", load_outcome())
         is_good = F.col("outcome") == ACCEPTED
         typed = stamp_month(scan_month(judged.where(is_good).drop("outcome"), "sales_date"))
         # Rows come in order of arrival, so those of one file mostly share their sales month.
@@ -55,17 +51,8 @@ def load_transactions(spark: SparkSession, data_dir: str, target: str | None = N
         ]
         run_together(spark, writes)
 
-    stream = read_stream(spark, data_dir, "card_transactions")
-    drain(stream.withColumn("file", F.col("_metadata.file_path")), target, handle)
+    drain(read_stream(spark, data_dir, "card_transactions", target), target, handle)
     stores = [accepted.read().withColumn("outcome", F.lit(ACCEPTED)), quarantine.read()]
     loaded = stack(rows.select(utc_month_of("loaded_at").alias("month"), "outcome", "amount") for rows in stores)
     totals = named(n_rows="count(*)", total_amount=F.sum("amount").cast(TOTAL_TYPE))
     return stamp_month(loaded.groupBy("month", "outcome").agg(*totals), "load_month")
-
-
-def _check_files(batch: DataFrame) -> None:
-    """Spark reads a column that a file lacks as null, so check the schema of files with an all-null column."""
-    fewest_values = F.least(*map(F.count, batch.drop("file").columns))
-    suspects = batch.groupBy("file").agg(fewest_values.alias("n")).where("n = 0")
-    for suspect in suspects.collect():
-        check_schema("card_transactions", batch.sparkSession.read.parquet(unquote(suspect.file)))

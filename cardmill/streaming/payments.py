@@ -7,7 +7,7 @@ from cardmill.functions.sql_text import named
 from cardmill.operators.payment_stats import CYCLE
 from cardmill.sources.scans import scan_billing_window
 from cardmill.sources.streams import read_stream
-from cardmill.streaming.ledger import keep_current
+from cardmill.streaming.ledger import Rollup, keep_current
 from cardmill.workspace import target_or_scratch
 
 
@@ -16,19 +16,22 @@ def stream_payment_cycles(
 ) -> DataFrame:
     """Keep each customer's billing-cycle payment totals current. A payment sent twice counts once."""
     target = target_or_scratch(spark, target, "payment_cycles")
-    stream = scan_billing_window(read_stream(spark, data_dir, "payments", f"{target}/inbox"), due_day=due_day)
-    return keep_current(stream, target, "customer_id", cycle_totals)
+    stream = scan_billing_window(read_stream(spark, data_dir, "payments", target), due_day=due_day)
+    return keep_current(stream, target, Rollup("customer_id", "payment_date", _paid_per_day, _paid_per_cycle))
 
 
-def cycle_totals(payments: DataFrame) -> DataFrame:
-    """The totals of distinct payments per customer and cycle."""
-    return payments.groupBy(*CYCLE).agg(
+def _paid_per_day(payments: DataFrame) -> DataFrame:
+    totals = named(n="count(payment_amount)", total="sum(payment_amount)", top="max(payment_amount)")
+    return payments.groupBy(*CYCLE, "payment_date").agg(*totals)
+
+
+def _paid_per_cycle(days: DataFrame) -> DataFrame:
+    return days.groupBy(*CYCLE).agg(
         *named(
-            count_pmt="count(payment_amount)",
-            sum_pmt_amt="double(coalesce(sum(payment_amount), 0))",
-            max_pmt_amt="double(max(payment_amount))",
-            # No day of the month occurs twice in a cycle, so one bit for each counts the distinct dates.
-            count_pmt_daily="bigint(bit_count(bit_or(shiftleft(1L, day(payment_date)))))",
+            count_pmt="sum(n)",
+            sum_pmt_amt="double(coalesce(sum(total), 0))",
+            max_pmt_amt="double(max(top))",
+            count_pmt_daily="count(*)",
             current_last_pmt_date="max(payment_date)",
         )
     )

@@ -11,7 +11,7 @@ from cardmill.operators.joins import stack
 from cardmill.operators.transactions import online_transactions
 from cardmill.sources.scans import scan_month
 from cardmill.sources.streams import read_stream
-from cardmill.streaming.ledger import keep_current
+from cardmill.streaming.ledger import Rollup, keep_current
 from cardmill.workspace import target_or_scratch
 
 CONVERSION_DAYS = 7
@@ -24,21 +24,26 @@ def stream_promo_conversions(spark: SparkSession, data_dir: str, target: str | N
     """
     target = target_or_scratch(spark, target, "promo_conversions")
     responses, transactions = (
-        drop_missing(read_stream(spark, data_dir, table, f"{target}/inbox"), "customer_id")
+        drop_missing(read_stream(spark, data_dir, table, target), "customer_id")
         for table in ("promo_responses", "card_transactions")
     )
     sign_ups = scan_month(responses, "sent_date").select("customer_id", "sent_date", "month")
     # A purchase is filed under every month whose sign-ups it can follow.
     months = F.sequence(month_of(F.date_sub("sales_date", CONVERSION_DAYS)), "month")
     purchases = online_transactions(transactions.where("amount > 0")).withColumn("month", F.explode(months))
-    return keep_current(stack([sign_ups, purchases]), target, "customer_id", _conversions).drop("date_of_data")
+    events = stack([sign_ups, purchases]).withColumn("day", F.coalesce("sent_date", "sales_date"))
+    rollup = Rollup("customer_id", "day", _events_per_day, _conversions)
+    return keep_current(events, target, rollup).drop("date_of_data")
 
 
-def _conversions(events: DataFrame) -> DataFrame:
-    """Both kinds of event are reduced to days and met in a sliding window, so they are never paired."""
-    days = events.groupBy("customer_id", "month", *named(day="coalesce(sent_date, sales_date)")).agg(
+def _events_per_day(events: DataFrame) -> DataFrame:
+    return events.groupBy("customer_id", "month", "day").agg(
         *named(sent_date="max(sent_date)", bought_on="max(sales_date)", n="count(amount)", amount="sum(amount)")
     )
+
+
+def _conversions(days: DataFrame) -> DataFrame:
+    """Both kinds of event meet in a sliding window over days, so they are never paired."""
     week = Window.partitionBy("customer_id", "month").orderBy(F.unix_date("day")).rangeBetween(0, CONVERSION_DAYS)
     followed = days.select(
         "customer_id",

@@ -18,6 +18,6 @@ def stream_scoring(
     model = saved_model(spark, data_dir, model_dir)
     target = target_or_scratch(spark, target, "scores")
     table = BatchTable(spark, f"{target}/scores")
-    arriving = filter_cohort(read_stream(spark, data_dir, "model_inputs", f"{target}/inbox"))
+    arriving = filter_cohort(read_stream(spark, data_dir, "model_inputs", target))
     drain(predict_score(model, arriving, ROW_KEY, SCORE), target, table.add)
     return table.read()

@@ -8,14 +8,14 @@ from cardmill.functions.dates import month_label, packed_date, utc_month_of
 from cardmill.functions.numbers import TOTAL_TYPE, money_total
 from cardmill.functions.sql_text import named
 from cardmill.operators.filters import drop_missing
-from cardmill.operators.reversals import IS_REVERSAL
-from cardmill.operators.spend_stats import spend_stats
-from cardmill.operators.transactions import purchases_among, settled_transactions
+from cardmill.operators.reversals import IS_REVERSAL, REVERSAL_KEY, is_cancelled
+from cardmill.operators.transactions import settled_transactions
+from cardmill.sources.lookups import AppliedLookup
 from cardmill.sources.partitioned import BatchTable
 from cardmill.sources.streams import read_stream
 from cardmill.sources.tables import read_table
-from cardmill.streaming.ledger import add_new_rows, drain, keep_current, with_month_label
-from cardmill.workspace import target_or_scratch
+from cardmill.streaming.ledger import Rollup, add_new_rows, drain, keep_current, rebuild_owners, with_month_label
+from cardmill.workspace import pin, target_or_scratch
 
 
 def stream_transaction_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -26,16 +26,16 @@ def stream_transaction_dedup(spark: SparkSession, data_dir: str, target: str | N
     target = target_or_scratch(spark, target, "transaction_ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        session, dated = batch.sparkSession, with_month_label(_settled(batch))
         undated = batch.where(packed_date("sales_date").isNull())
         undated = undated.withColumn("load_month", month_label(utc_month_of("loaded_at")))
         writes = [
-            lambda: add_new_rows(BatchTable(session, f"{target}/ledger"), with_month_label(_settled(batch)), batch_id),
+            lambda: add_new_rows(BatchTable(session, f"{target}/ledger"), dated, batch_id, "sales_date"),
             lambda: BatchTable(session, f"{target}/undated", "load_month").add(undated, batch_id),
         ]
         run_together(session, writes)
 
-    drain(read_stream(spark, data_dir, "card_transactions", f"{target}/inbox"), target, handle)
+    drain(read_stream(spark, data_dir, "card_transactions", target), target, handle)
     days = BatchTable(spark, f"{target}/ledger").read().groupBy("sales_date")
     return days.agg(
         *named(n_transactions="count(*)", n_reversals=f"count_if({IS_REVERSAL})", net_amount=money_total("amount"))
@@ -45,35 +45,56 @@ def stream_transaction_dedup(spark: SparkSession, data_dir: str, target: str | N
 def stream_spending_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each customer's monthly spend current, taking a purchase back when its reversal arrives."""
     target = target_or_scratch(spark, target, "spending_totals")
-    stream = _settled(read_stream(spark, data_dir, "card_transactions", f"{target}/inbox"))
-
-    def totals(transactions: DataFrame) -> DataFrame:
-        return spend_stats(purchases_among(transactions), ["customer_id", "month"])
-
-    return keep_current(stream, target, "customer_id", totals)
+    stream = _settled(read_stream(spark, data_dir, "card_transactions", target))
+    return keep_current(stream, target, Rollup("customer_id", "sales_date", _spend_per_day, _spend_per_month))
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Flag the first day of a month on which a card's running total, refunds included, passes its limit.
 
-    The limit is the card's highest shopping limit in the register at the time of the batch. A late refund
-    can move or withdraw an alert.
+    The limit is the card's highest shopping limit in the register as it stands at this call. A late refund or a
+    change of that limit can raise, move or withdraw an alert, so the table always equals one built afresh.
     """
     target = target_or_scratch(spark, target, "limit_alerts")
-    stream = read_stream(spark, data_dir, "card_transactions", f"{target}/inbox")
+    stream = read_stream(spark, data_dir, "card_transactions", target)
+    cards = read_table(spark, data_dir, "cards").where("limit_shop > 0")
+    limits = pin(cards.groupBy("card_no").agg(*named(limit_shop="max(limit_shop)")))
+    rollup = Rollup("card_no", "sales_date", _net_per_day, lambda days: _first_days_over_limit(days, limits))
+    with AppliedLookup(spark, f"{target}/limits", "card_no").changing_to(limits) as changed_cards:
+        rebuild_owners(changed_cards, target, rollup)
+    return keep_current(_settled(drop_missing(stream, "card_no", "amount")), target, rollup)
+
+
+def _spend_per_day(transactions: DataFrame) -> DataFrame:
+    """Reversal groups are added up before they are judged, so no task needs a whole group, however large."""
+    groups = transactions.withColumn("spent", F.expr("IF(amount >= 0, amount, NULL)")).groupBy(*REVERSAL_KEY, "month")
+    figures = {"n": "count(spent)", "total": "sum(spent)", "top": "max(spent)", "low": "min(spent)"}
+    standing = groups.agg(*named(**{name: f"IF({is_cancelled()}, NULL, {value})" for name, value in figures.items()}))
+    days = standing.groupBy("customer_id", "month", "sales_date")
+    return days.agg(*named(n="sum(n)", total="sum(total)", top="max(top)", low="min(low)"))
+
+
+def _spend_per_month(days: DataFrame) -> DataFrame:
+    months = days.where("n > 0").groupBy("customer_id", "month")
+    return months.agg(
+        *named(
+            count_spending="sum(n)",
+            sum_amt="double(sum(total))",
+            max_amt="double(max(top))",
+            min_amt="double(min(low))",
+            avg_amt="double(sum(total)) / sum(n)",
+        )
+    )
 
-    def alerts(transactions: DataFrame) -> DataFrame:
-        return first_days_over_limit(transactions, read_table(transactions.sparkSession, data_dir, "cards"))
 
-    return keep_current(_settled(drop_missing(stream, "card_no", "amount")), target, "card_no", alerts)
+def _net_per_day(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("card_no", "month", "sales_date").agg(*named(spent="sum(amount)"))
 
 
-def first_days_over_limit(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per card and `month` of distinct transactions, the first day that ends above the shopping limit."""
-    limits = cards.where("limit_shop > 0").groupBy("card_no").agg(*named(limit_shop="max(limit_shop)"))
-    days = transactions.groupBy("card_no", "month", "sales_date").agg(*named(spent="sum(amount)"))
+def _first_days_over_limit(days: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per card and `month`, the first day that ends above the shopping limit."""
     month_so_far = Window.partitionBy("card_no", "month").orderBy("sales_date")
-    running = days.join(limits, "card_no").withColumn("total", F.sum("spent").over(month_so_far).cast(TOTAL_TYPE))
+    running = days.withColumn("total", F.sum("spent").over(month_so_far).cast(TOTAL_TYPE)).join(limits, "card_no")
     return (
         running.where("total > limit_shop")
         .groupBy("card_no", "month")

@@ -2,6 +2,7 @@
 
 import shutil
 import threading
+from inspect import signature
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,15 +13,22 @@ import pytest
 from cardmill.concurrency import run_together
 from cardmill.errors import SchemaMismatchError
 from cardmill.months import Months
+from cardmill.plans.features.account import account_monthly
+from cardmill.plans.features.payment import payment_monthly
+from cardmill.plans.models.propensity import score_propensity, train_propensity
+from cardmill.plans.quality.sources import source_quality_report
 from cardmill.sources.files import Folder
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
+from cardmill.sources.schemas import SCHEMAS
 from cardmill.sources.sinks import write_monthly
 from cardmill.sources.tables import read_table, small_table, sql_source
 from cardmill.sources.versions import latest_version, load_snapshot, save_snapshot, save_version
+from cardmill.streaming.loading import load_transactions
+from cardmill.streaming.payments import stream_payment_cycles
 from cardmill.workspace import shared_folder
 from tests.compare import assert_same_rows, data_files, rows_of
 from tests.faults import stops_at
-from tests.samples import arrow_table, write_tables
+from tests.samples import arrow_table, deliver, write_tables
 
 
 def monthly(spark, *rows):
@@ -41,6 +49,36 @@ def test_a_missing_or_mistyped_column_is_an_error(spark, tmp_path):
         read_table(spark, str(tmp_path), "cards")
 
 
+@pytest.mark.parametrize("fault", ["missing", "mistyped"])
+@pytest.mark.parametrize(
+    ("job", "source", "column"),
+    [
+        (payment_monthly, "payments", "payment_amount"),
+        (account_monthly, "cards", "card_no"),
+        (train_propensity, "model_inputs", "limit_cr"),
+        (score_propensity, "model_inputs", "education"),
+        (source_quality_report, "card_transactions", "loaded_at"),
+        (load_transactions, "card_transactions", "merchant_code"),
+        (stream_payment_cycles, "payments", "payment_date"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_one_bad_file_among_good_ones_stops_a_job_before_it_writes(spark, tmp_path, job, source, column, fault):
+    bad = arrow_table(source, [{}]).drop_columns([column])
+    for rows in ([{}], bad if fault == "missing" else bad.append_column(column, pa.array([True])), [{}]):
+        deliver(tmp_path / "data", source, rows)
+    options = dict.fromkeys({"target", "model_dir"} & set(signature(job).parameters), str(tmp_path / "out"))
+    with pytest.raises(SchemaMismatchError, match=f"001.parquet: {column} should be .* missing|different types"):
+        job(spark, write_tables(tmp_path / "data"), **options)
+    assert not (tmp_path / "out").exists()
+
+
+def test_files_with_only_nulls_or_extreme_values_pass_the_schema_check(spark, tmp_path):
+    for rows in ([dict.fromkeys(SCHEMAS["cards"])], [{"card_no": 1 - 2**63, "business_code": "\U0010ffff"}], []):
+        deliver(tmp_path, "cards", rows)
+    assert read_table(spark, str(tmp_path), "cards").count() == 2
+
+
 def test_a_table_stored_by_month_can_serve_as_a_source(spark, tiny_dir, tmp_path):
     inputs = read_table(spark, tiny_dir, "model_inputs")
     write_monthly(inputs, str(tmp_path / "model_inputs.parquet"))
@@ -105,7 +143,11 @@ def test_a_stop_during_the_swap_loses_no_row(spark, table, tmp_path):
         table.merge(monthly(spark, ("202402", 7)), lambda rows: rows)
     # The worst moment to stop: the old partition is gone and the new one is not yet in place.
     shutil.rmtree(tmp_path / "date_of_data=202402")
-    assert rows_of(table.read(["202402"])) == [("202402", 2), ("202402", 7)]
+    files = set(tmp_path.rglob("*"))
+    assert rows_of(table.read(["202402", "202403"])) == [("202402", 2), ("202402", 7), ("202403", 3)]
+    assert set(tmp_path.rglob("*")) == files
+    table.merge(monthly(spark, ("202403", 4)), lambda rows: rows)
+    assert rows_of(spark.read.parquet(str(tmp_path)), "key") == [(None,), (1,), (2,), (3,), (4,), (7,)]
     table.replace(monthly(spark, ("202402", 8)), ["202402"])
     assert rows_of(table.read(["202402"])) == [("202402", 8)]
 

@@ -3,19 +3,21 @@
 import random
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
+from cardmill.errors import DataCheckError
+from cardmill.sources.lookups import AppliedLookup
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
 from cardmill.specs import spec_of
+from cardmill.streaming.ledger import BatchExtent
 from cardmill.streaming.limits import stream_latest_limits
 from cardmill.streaming.loading import load_transactions
 from cardmill.streaming.payments import stream_payment_cycles
 from cardmill.streaming.promotions import stream_promo_conversions
 from cardmill.streaming.transactions import stream_limit_alerts, stream_spending_totals, stream_transaction_dedup
-from tests.compare import assert_same_rows, data_files, rows_of, run_sql
+from tests.compare import assert_same_rows, data_files, rows_of, rows_scanned, run_sql
 from tests.faults import stops_at
-from tests.samples import arrow_table, deliver, messy_tables, write_tables
+from tests.samples import deliver, messy_tables, write_tables
 
 STREAMED = ("card_transactions", "payments", "limit_changes", "promo_responses")
 
@@ -33,26 +35,52 @@ STREAMED = ("card_transactions", "payments", "limit_changes", "promo_responses")
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_arrivals_and_a_stop_in_mid_batch_change_nothing(spark, messy_dir, tmp_path, job, stop):
+def test_shuffled_and_late_arrivals_and_a_stop_in_mid_batch_change_nothing(spark, messy_dir, tmp_path, job, stop):
     tables = {name: random.Random(3).sample(rows, len(rows)) for name, rows in messy_tables().items()}
     arrivals, target = tmp_path / "arrivals", str(tmp_path / "out")
 
-    def deliver_part(part):
+    def deliver_part(part, days_old=0):
         for name in STREAMED:
-            deliver(arrivals, name, tables[name][part::3])
+            deliver(arrivals, name, tables[name][part::3], days_old)
 
     deliver_part(0)
     deliver_part(1)
     data_dir = write_tables(arrivals, cards=tables["cards"])
     with stops_at(*stop):
         job(spark, data_dir, target=target)
-    deliver_part(2)
+    deliver_part(2, days_old=31)
     assert_same_rows(job(spark, data_dir, target=target), run_sql(spec_of(job), messy_dir))
 
 
-def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, messy_dir, tmp_path):
+def test_a_backlog_is_worked_off_in_several_batches_that_read_only_their_own_days(spark, tmp_path, monkeypatch):
+    for day in (20240601, 20240602, 20240603):
+        deliver(tmp_path / "data", "card_transactions", [{"sales_date": day, "amount": x} for x in range(50)])
+    stream_spending_totals(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 3
+
+    scanned, rows_in = [], BatchExtent.rows_in
+
+    def counting(*arguments):
+        scanned.append(rows_scanned(rows := rows_in(*arguments)))
+        return rows
+
+    monkeypatch.setattr(BatchExtent, "rows_in", counting)
+    deliver(tmp_path / "data", "card_transactions", [{"sales_date": 20240602, "amount": 1000}])
+    totals = stream_spending_totals(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert rows_of(totals, "count_spending", "max_amt") == [(151, 1000)]
+    assert max(scanned) == 51
+
+
+@pytest.mark.parametrize("job", [load_transactions, stream_transaction_dedup])
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, job):
+    job(spark, write_tables(tmp_path / "data", card_transactions=[{"amount": 80}]), str(tmp_path / "out"))
+    data_dir = write_tables(tmp_path / "data", card_transactions=[{"amount": 80}, {"amount": 5}])
+    with pytest.raises(DataCheckError, match="has changed"):
+        job(spark, data_dir, str(tmp_path / "out"))
+
+
+def test_a_single_file_is_streamed_only_once(spark, messy_dir, tmp_path):
     stream_transaction_dedup(spark, messy_dir, str(tmp_path))
-    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) >= 3
     files = data_files(tmp_path)
     stream_transaction_dedup(spark, messy_dir, str(tmp_path))
     assert data_files(tmp_path) == files
@@ -88,9 +116,32 @@ def test_loading_the_same_file_again_adds_nothing(spark, tiny_dir, tmp_path):
     assert dict(BatchTable(spark, str(tmp_path / "accepted")).read().dtypes)["sales_date"] == "date"
 
 
-def test_a_later_file_without_a_column_is_not_loaded(spark, tmp_path):
-    deliver(tmp_path / "data", "card_transactions", [{"amount": 1}])
-    incomplete = arrow_table("card_transactions", [{"amount": 2}]).drop_columns(["merchant_code"])
-    pq.write_table(incomplete, tmp_path / "data/card_transactions.parquet/second file.parquet")
-    with pytest.raises(Exception, match="merchant_code should be string but is missing"):
-        load_transactions(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_alerts_follow_the_register_whatever_the_size_of_a_batch(request, session, tmp_path):
+    def alerts_with(limit):
+        data_dir = write_tables(tmp_path / "data", cards=[{"limit_shop": limit}])
+        found = stream_limit_alerts(request.getfixturevalue(session), data_dir, str(tmp_path / "out"))
+        return rows_of(found, "running_amount", "limit_shop")
+
+    deliver(tmp_path / "data", "card_transactions", [{"amount": 120}])
+    assert alerts_with(100) == [(120, 100)]
+    # The alert is withdrawn, but the job stops before it notes the new limit, and then the limit changes back.
+    with stops_at(AppliedLookup, "remember"):
+        alerts_with(500)
+    assert alerts_with(100) == [(120, 100)]
+    deliver(tmp_path / "data", "card_transactions", [{"card_no": 11, "amount": 1}])
+    assert alerts_with(500) == []
+
+
+def test_a_few_limit_changes_do_not_rewrite_the_table(spark, tmp_path):
+    def limits_after(cards, day, amount):
+        changes = [{"card_no": card, "input_date": day, "limit_amount_to": amount} for card in cards]
+        deliver(tmp_path / "data", "limit_changes", changes)
+        return rows_of(stream_latest_limits(spark, str(tmp_path / "data"), str(tmp_path / "out")), "current_limit")
+
+    limits_after(range(5), "20240601", 10)
+    files = data_files(tmp_path / "out")
+    assert limits_after([0], "20240602", 7) == [(7,), *[(10,)] * 4]
+    assert files < data_files(tmp_path / "out")
+    assert limits_after(range(6), "20240501", 99) == [(7,), *[(10,)] * 4, (99,)]
+    assert spark.read.parquet(str(tmp_path / "out/current")).count() == 6
