@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.numbers import money_total
 from cardmill.functions.sql_text import named
+from cardmill.operators.cards import card_types
 from cardmill.operators.columns import stamp_month
-from cardmill.operators.joins import join_null_safe, merge_populations
+from cardmill.operators.joins import broadcast_if_small, join_null_safe, merge_populations
 from cardmill.operators.transactions import purchases_among, settled_transactions
-from cardmill.settings import BROADCAST_ROWS
+from cardmill.sources.lookups import AppliedLookup
 from cardmill.sources.partitioned import PartitionedTable
+from cardmill.sources.progress import Progress
 from cardmill.sources.scans import months_of
 from cardmill.sources.tables import read_tables
 from cardmill.workspace import pin, target_or_scratch
@@ -26,11 +28,16 @@ def spending_restatement(
     """Store the spending totals as known at `closed_at`, merge in later rows, and list what that changed.
 
     Only months that had ended by `closed_at` are listed. The table itself ends up equal to a fresh build.
+    The first state is stored once for a target, so a second run finds nothing to change and writes nothing.
     """
     transactions, cards = read_tables(spark, data_dir, "card_transactions", "cards")
     table = PartitionedTable(spark, target_or_scratch(spark, target, "spending_totals"))
-    known = transactions.where(F.col("loaded_at") < closed_at)
-    table.replace(spending_totals(settled_transactions(known), cards))
+    progress, first_state = Progress(spark, f"{table.folder.path}/_progress"), closed_at.isoformat()
+    if first_state not in progress.finished():
+        with progress.working_on([first_state]):
+            known = transactions.where(F.col("loaded_at") < closed_at)
+            table.replace(spending_totals(settled_transactions(known), cards))
+            _applied_cards(table).remember(_cards_of_both_types(cards))
     changes = restate(table, transactions, cards, closed_at)
     return changes.where(F.col("date_of_data") < f"{closed_at:%Y%m}")
 
@@ -45,16 +52,37 @@ def restate(table: PartitionedTable, transactions: DataFrame, cards: DataFrame,
     """Merge the effect of the rows loaded from `since` on into the table, and return the changes.
 
     A late row may be a copy, or complete or break a cancellation, so the customer-months that it touches are
-    added up again from all their rows. If they are too many to broadcast, their whole months are, since
-    picking them out would cost as much. Either way only months with a change are rewritten.
+    added up again from all their rows. So are those of cards that have gained or lost a second type in the
+    register, and all of a table that has no record of the register. Only months with a change are rewritten.
     """
-    late = settled_transactions(transactions.where(F.col("loaded_at") >= since))
-    affected = pin(late.select("customer_id", "month").distinct())
+    table.recover()
+    applied, doubled = _applied_cards(table), _cards_of_both_types(cards)
+    if not applied.exists():
+        changes = _add_up_again(table, transactions, cards, transactions)
+        applied.remember(doubled)
+        return changes
+    with applied.changing_to(doubled) as changed_cards:
+        causes = transactions.where(F.col("loaded_at") >= since)
+        if not changed_cards.isEmpty():
+            causes = causes.unionByName(transactions.join(broadcast_if_small(changed_cards), "card_no", "left_semi"))
+        return _add_up_again(table, transactions, cards, causes)
+
+
+def _applied_cards(table: PartitionedTable) -> AppliedLookup:
+    return AppliedLookup(table.spark, f"{table.folder.path}/_lookups/cards", "card_no")
+
+
+def _cards_of_both_types(cards: DataFrame) -> DataFrame:
+    """All that the totals take from the register: the cards whose purchases count twice."""
+    return card_types(cards).groupBy("card_no").count().where("count > 1").select("card_no")
+
+
+def _add_up_again(table: PartitionedTable, transactions: DataFrame, cards: DataFrame, causes: DataFrame) -> DataFrame:
+    """Store the totals of the customer-months that the transactions in `causes` belong to, and return the changes."""
+    affected = broadcast_if_small(settled_transactions(causes).select("customer_id", "month").distinct())
     months = months_of(affected)
-    rows, stored = settled_transactions(transactions, months), table.read(months.labels)
-    if affected.count() <= BROADCAST_ROWS.of(table.spark):
-        rows = join_null_safe(rows, F.broadcast(affected), affected.columns, "left_semi")
-        stored = join_null_safe(stored, F.broadcast(stamp_month(affected)), STORED_KEY, "left_semi")
+    rows = join_null_safe(settled_transactions(transactions, months), affected, affected.columns, "left_semi")
+    stored = join_null_safe(table.read(months.labels), stamp_month(affected), STORED_KEY, "left_semi")
     changes = pin(_differences(stored, spending_totals(rows, cards)))
     remaining = changes.where("change_type != 'delete'").select(*STORED_KEY, "new_count", "new_sum")
     table.replace_keys(changes.select(*STORED_KEY), remaining.toDF(*stored.columns))

@@ -14,7 +14,8 @@ from cardmill.sources.partitioned import PartitionedTable
 from cardmill.sources.tables import read_table, read_tables, table_path
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows, data_files, rows_of, run_sql
-from tests.samples import utc, write_tables
+from tests.faults import stops_at
+from tests.samples import frame, utc, write_tables
 
 
 def test_late_rows_insert_update_and_delete_customer_months(spark, tmp_path):
@@ -41,9 +42,23 @@ def test_late_rows_insert_update_and_delete_customer_months(spark, tmp_path):
     everything, cards = read_tables(spark, data_dir, "card_transactions", "cards")
     assert_same_rows(table.read(), spending_totals(settled_transactions(everything), cards))
     assert restate(table, everything, cards, CLOSED_AT).isEmpty()
+    assert spending_restatement(spark, data_dir, target=str(target)).isEmpty()
     assert data_files(target) == files
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_restated_totals_follow_the_register_however_many_rows_are_late(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    late = {"customer_id": 2, "card_no": 11, "amount": 1, "loaded_at": utc(2024, 8, 1)}
+    transactions = frame(spark, "card_transactions", {"amount": 50}, late)
+    table = PartitionedTable(spark, str(tmp_path))
+    one_type, both_types = frame(spark, "cards", {}), frame(spark, "cards", {}, {"business_code": "Z01"})
+    table.replace(spending_totals(settled_transactions(transactions.where("customer_id = 1")), one_type))
+    for cards, expected in ((both_types, (1, 2, 100)), (one_type, (1, 1, 50))):
+        restate(table, transactions, cards, CLOSED_AT)
+        assert rows_of(table.read(), "customer_id", "count_spending", "sum_amt") == [expected, (2, 1, 1)]
+
+
 def test_the_order_of_deliveries_does_not_matter(spark, messy_dir, tmp_path):
     history = read_table(spark, messy_dir, "score_history")
     for year in (2025, 2023, 2024, 2023):
@@ -70,11 +85,24 @@ def test_a_purge_leaves_no_trace_and_a_second_removes_nothing(spark, tmp_path):
     assert first == [("first", "202401", 1, 1, 0), ("first", "202406", 1, 1, 2)]
     files = data_files(target)
     assert rows_of(spark.read.parquet(*map(str, files)), "customer_id") == [(1,), (1,)]
-    assert rows_of(consent_purge(spark, data_dir, str(target))) == [("first", "202406", 0, 0, 2)]
+    second = rows_of(consent_purge(spark, data_dir, str(target)))
+    assert second == [("first", "202401", 0, 0, 0), ("first", "202406", 0, 0, 2)]
     assert data_files(target) == files
     assert source.read_bytes() == original
 
 
+def test_no_copy_from_an_interrupted_write_outlasts_a_purge(spark, tmp_path):
+    def purge_all_but(*consenting):
+        attributes, scores = ([{"customer_id": customer} for customer in ids] for ids in (consenting, (1, 2, 3)))
+        data_dir = write_tables(tmp_path / "data", customer_attributes=attributes, score_history=scores)
+        consent_purge(spark, data_dir, str(tmp_path / "scores"))
+
+    with stops_at(PartitionedTable, "_apply"):
+        purge_all_but(1, 2)
+    purge_all_but(1)
+    assert rows_of(spark.read.parquet(*map(str, data_files(tmp_path / "scores"))), "customer_id") == [(1,)]
+
+
 def test_campaign_lists_are_filed_by_model_and_month(spark, tiny_dir, tmp_path):
     listed = campaign_list(spark, tiny_dir, str(tmp_path)).select("model_name", "date_of_data").distinct()
     folders = {(f"model_name={model}", f"date_of_data={month}") for model, month in listed.collect()}
