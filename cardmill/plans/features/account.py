@@ -1,6 +1,6 @@
 """The account features: each customer's limits in a month and how they changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.dates import text_date
@@ -21,14 +21,18 @@ def account_holders(cards: DataFrame, months: Months) -> DataFrame:
     return filter_as_of(cards, LIMIT_DATES, months).select(*FEATURE_KEY).distinct()
 
 
-def latest_cards(cards: DataFrame, months: Months) -> DataFrame:
-    """For each of `account_holders`, the limits and dates of the card that was raised last."""
-    preference = [
+def last_raised_first() -> list[Column]:
+    """The order of a customer's cards: by their last increase, and then so that no tie is left."""
+    return [
         F.desc("last_incre_limit_date"),
         F.asc_nulls_last("card_no"),
         *map(F.desc_nulls_last, ["limit_cash", "limit_shop", "last_reduce_limit_date"]),
     ]
-    latest = latest_per_key(filter_as_of(cards, LIMIT_DATES, months), FEATURE_KEY, preference)
+
+
+def latest_cards(cards: DataFrame, months: Months) -> DataFrame:
+    """For each of `account_holders`, the limits and dates of the card that was raised last."""
+    latest = latest_per_key(filter_as_of(cards, LIMIT_DATES, months), FEATURE_KEY, last_raised_first())
     dates = [text_date(column).alias(column) for column in LIMIT_DATES]
     return latest.select(*FEATURE_KEY, "limit_cash", "limit_shop", *dates)
 

@@ -7,11 +7,12 @@ from cardmill.functions.measures import available_credit_ratio
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.cards import join_unexpired_cards
 from cardmill.operators.columns import conform_output, sentinel_to_null, stamp_month
+from cardmill.operators.dedup import dedup_keep_max, latest_per_key
 from cardmill.operators.filters import drop_missing, filter_as_of
 from cardmill.operators.joins import assemble_features
-from cardmill.operators.limit_stats import AMOUNTS, customer_limits, distinct_changes, limit_change_stats
+from cardmill.operators.limit_stats import AMOUNTS, CHANGE_KEY, customer_limits, distinct_changes, limit_change_stats
 from cardmill.operators.trailing import Trailing, trailing_features
-from cardmill.plans.features.account import ACCOUNT, LIMIT_DATES, account_holders, latest_cards
+from cardmill.plans.features.account import ACCOUNT, LIMIT_DATES, last_raised_first
 from cardmill.plans.features.publishing import FEATURE_KEY
 from cardmill.sources.scans import scan_month, scan_period
 from cardmill.sources.tables import read_table, read_tables
@@ -42,14 +43,18 @@ def cards_at_month_end(spark: SparkSession, data_dir: str, months: MonthSpec = A
 
 
 LAST_RAISED_CARDS_SQL = """
-SELECT customer_id, date_of_data, limit_cash, limit_shop, last_incre_limit_date, last_reduce_limit_date
-FROM ${account_monthly}
+SELECT * EXCLUDE (business_code, expire_date) FROM cards
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY last_incre_limit_date DESC NULLS LAST, card_no NULLS LAST, limit_cash DESC NULLS LAST,
+             limit_shop DESC NULLS LAST, last_reduce_limit_date DESC NULLS LAST)
 """
 
 
-def last_raised_cards(spark: SparkSession, data_dir: str, months: MonthSpec = ACCOUNT.months) -> DataFrame:
-    """For each month and customer, the limits of the card that was raised last."""
-    return conform_output(latest_cards(read_table(spark, data_dir, "cards"), Months.of(months)))
+def last_raised_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer in the register, the card that was raised last and its limits."""
+    limits = read_table(spark, data_dir, "cards").drop("business_code", "expire_date")
+    return latest_per_key(limits, ["customer_id"], last_raised_first())
 
 
 SNAPSHOTS_OF_MONTHS_SQL = "SELECT * FROM card_snapshots WHERE regexp_full_match(period_no, '2023(0[1-9]|1[0-2])')"
@@ -151,14 +156,17 @@ def increase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGES_ONCE_SQL = """
-SELECT customer_id, card_no, changed_on AS input_date, log_type, limit_amount_from, limit_amount_to
-FROM ${distinct_changes}
+SELECT * EXCLUDE remark1 FROM limit_changes
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY customer_id, card_no, input_date, log_type
+    ORDER BY limit_amount_to DESC NULLS FIRST, limit_amount_from DESC NULLS LAST)
 """
 
 
 def changes_once(spark: SparkSession, data_dir: str, nulls_win: bool = True) -> DataFrame:
-    """The log with one row per change: that with the highest new limit."""
-    return distinct_changes(_dated_log(spark, data_dir).drop("remark1", "month"), nulls_win)
+    """The log with one row per change: that with the highest new limit or, with `nulls_win`, without one."""
+    log = read_table(spark, data_dir, "limit_changes").drop("remark1")
+    return dedup_keep_max(log, CHANGE_KEY, "limit_amount_to", ["limit_amount_from"], nulls_win)
 
 
 CHANGE_DAY_COUNTS_SQL = "SELECT customer_id, date_of_data, count_inc, max_limit, count_chg FROM ${limit_change_stats}"
@@ -177,15 +185,17 @@ def last_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_output(_change_stats(spark, data_dir).drop("count_inc", "max_limit", "count_chg"))
 
 
-HOLDERS_WITH_CHANGES_SQL = """
-SELECT customer_id, date_of_data, COLUMNS('^(count_|max_|last_inc_|last_chg_)') FROM ${account_monthly}
+CREDIT_WITH_CHANGES_SQL = """
+SELECT customer_id, date_of_data, available_cr_limit::DOUBLE AS available_cr_limit, limit_cr::DOUBLE AS limit_cr,
+       changes.* EXCLUDE (customer_id, date_of_data)
+FROM ${customer_limits} LEFT JOIN ${limit_change_stats} changes USING (customer_id, date_of_data)
 """
 
 
-def holders_with_changes(spark: SparkSession, data_dir: str, months: MonthSpec = ACCOUNT.months) -> DataFrame:
-    """Every account holder of a month with the statistics of their limit changes, null if there were none."""
-    holders = account_holders(read_table(spark, data_dir, "cards"), Months.of(months))
-    return conform_output(assemble_features(holders, [_change_stats(spark, data_dir)], FEATURE_KEY))
+def credit_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's credit in every month, with the statistics of their limit changes or null if there were none."""
+    credit = _credit(spark, data_dir).drop("pct_available_cr_limit")
+    return conform_output(assemble_features(credit, [_change_stats(spark, data_dir)], FEATURE_KEY))
 
 
 def _credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +203,6 @@ def _credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_limits(scan_period(snapshots, "period_no"), cards)
 
 
-def _dated_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_month(read_table(spark, data_dir, "limit_changes"), "input_date")
-
-
 def _change_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return limit_change_stats(distinct_changes(_dated_log(spark, data_dir)))
+    log = scan_month(read_table(spark, data_dir, "limit_changes"), "input_date")
+    return limit_change_stats(distinct_changes(log))

@@ -1,6 +1,6 @@
 """The steps from the modelling table to the model's input vector.
 
-The fitted steps learn from the training cohort and are shown applied to it.
+The fitted steps learn from the training cohort and are applied to every row of the table.
 """
 
 from collections.abc import Sequence
@@ -110,12 +110,13 @@ def education_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def education_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training rows with one indicator column for each education level among them."""
-    return _applied(category_steps(), training_rows(spark, data_dir).select(*ROW_KEY, CATEGORY))
+    """Every row with one indicator column for each education level that the training rows have."""
+    encoded = _applied(category_steps(), spark, data_dir)
+    return encoded.select(*ROW_KEY, *select_by_name(encoded.columns, contains=CATEGORY))
 
 
 MAX_FILLED_VALUES_SQL = """
-SELECT customer_id, date_of_data, feature, filled AS value FROM ${filled_training_values}
+SELECT customer_id, date_of_data, feature, filled AS value FROM ${filled_values}
 WHERE contains(feature, 'days_from')
 """
 
@@ -123,11 +124,11 @@ WHERE contains(feature, 'days_from')
 def max_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the recency inputs once their gaps hold the training maximum."""
     rules = {column: rule for column, rule in FILL_RULES.items() if rule == "max"}
-    return _long(_applied([Filler(rules)], training_rows(spark, data_dir)), list(rules))
+    return _long(_applied([Filler(rules)], spark, data_dir), list(rules))
 
 
 ZERO_FILLED_VALUES_SQL = """
-SELECT customer_id, date_of_data, feature, filled AS value FROM ${filled_training_values}
+SELECT customer_id, date_of_data, feature, filled AS value FROM ${filled_values}
 WHERE NOT contains(feature, 'days_from')
 """
 
@@ -135,19 +136,19 @@ WHERE NOT contains(feature, 'days_from')
 def zero_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the other numeric inputs once their gaps hold 0."""
     rules = {column: rule for column, rule in FILL_RULES.items() if rule != "max"}
-    return _long(_applied([Filler(rules)], training_rows(spark, data_dir)), list(rules))
+    return _long(_applied([Filler(rules)], spark, data_dir), list(rules))
 
 
 CAPPED_VALUES_SQL = """
 SELECT customer_id, date_of_data, feature, least(greatest(filled, lower_bound), upper_bound) AS value
-FROM ${filled_training_values} JOIN ${fit_preprocessing} USING (feature)
+FROM ${filled_values} JOIN ${fit_preprocessing} USING (feature)
 """
 
 
 def capped_values(spark: SparkSession, data_dir: str, percentile: float = 0.25) -> DataFrame:
     """The filled values once they are clipped to their outlier bounds."""
     steps = [Filler(FILL_RULES), OutlierCapper(NUMERIC_INPUTS, percentile)]
-    return _long(_applied(steps, training_rows(spark, data_dir)), NUMERIC_INPUTS)
+    return _long(_applied(steps, spark, data_dir), NUMERIC_INPUTS)
 
 
 SCALED_VALUES_SQL = f"""
@@ -158,7 +159,7 @@ FROM ({CAPPED_VALUES_SQL}) JOIN ${{fit_preprocessing}} USING (feature)
 
 def scaled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped values once they are standardised."""
-    return _long(_applied(numeric_steps(), training_rows(spark, data_dir)), NUMERIC_INPUTS)
+    return _long(_applied(numeric_steps(), spark, data_dir), NUMERIC_INPUTS)
 
 
 def prepared_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +173,9 @@ def input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared(spark, data_dir).select(*ROW_KEY, entries).withColumn("feature", name_at(MODEL_INPUTS))
 
 
-def _applied(steps: Sequence[Estimator | Transformer], rows: DataFrame) -> DataFrame:
-    return Pipeline(stages=list(steps)).fit(rows).transform(rows)
+def _applied(steps: Sequence[Estimator | Transformer], spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = Pipeline(stages=list(steps)).fit(training_rows(spark, data_dir))
+    return fitted.transform(read_table(spark, data_dir, "model_inputs"))
 
 
 def _long(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,10 +9,10 @@ from cardmill.months import Months, MonthSpec
 from cardmill.operators.columns import conform_output, stamp_month
 from cardmill.operators.payment_stats import CYCLE, payment_boundary_dates, payment_stats
 from cardmill.operators.skew import join_lookup
-from cardmill.operators.validation import StageCounts, check_row_preservation
+from cardmill.operators.validation import check_row_preservation, stage_counts
 from cardmill.plans.features.payment import PAYMENT, status_flags, with_days_vs_due
 from cardmill.sources.scans import scan_billing_window, scan_period
-from cardmill.sources.tables import read_table, small_table
+from cardmill.sources.tables import read_table
 from cardmill.workspace import pin
 
 _FIGURES = ("count_pmt", "sum_pmt_amt", "max_pmt_amt", "min_pmt_amt", "avg_pmt_amt", "md_pmt_amt")
@@ -80,18 +80,16 @@ def billing_calendar(spark: SparkSession, data_dir: str, due_day: int = DUE_DAY)
 
 
 PAYMENT_STAGE_COUNTS_SQL = """
-SELECT 'raw' AS stage, count(*) AS n_rows FROM payments
-UNION ALL SELECT 'distinct', count(*) FROM (SELECT DISTINCT * FROM payments)
-UNION ALL SELECT 'validly dated', count(*) FROM ${distinct_payments}
+SELECT 'raw' AS stage, count(*) AS n_rows, 9 AS n_columns FROM payments
+UNION ALL SELECT 'distinct', count(*), 9 FROM (SELECT DISTINCT * FROM payments)
+UNION ALL SELECT 'validly dated', count(*), 10 FROM ${distinct_payments}
 """
 
 
 def payment_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that are left after each cleaning step, all counted in one pass."""
-    counts = StageCounts()
-    distinct = counts.watch("distinct", counts.watch("raw", read_table(spark, data_dir, "payments")).distinct())
-    n_dated = scan_billing_window(distinct).count()
-    return small_table(spark, [*counts.result().items(), ("validly dated", n_dated)], "stage string, n_rows bigint")
+    """The rows and columns of the payments after each cleaning step. The last one adds the billing cycle."""
+    raw = read_table(spark, data_dir, "payments")
+    return stage_counts({"raw": raw, "distinct": raw.distinct(), "validly dated": scan_billing_window(raw.distinct())})
 
 
 SINGLE_PAYMENT_FIGURES_SQL = _FIGURES_SQL.format("", "${distinct_payments}")

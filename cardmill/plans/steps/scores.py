@@ -7,15 +7,14 @@ from cardmill.ml.cohort import LABEL, ROW_KEY, TRAINING_MONTHS, filter_cohort, r
 from cardmill.ml.curves import finite_scores, labelled_scores, roc_points, separation
 from cardmill.ml.metrics import apply_cutoff, classification_metrics, confusion_matrix, evaluate, reported
 from cardmill.ml.training import BOOSTED_TREES, LOGISTIC, Setting, input_names, predict_score
-from cardmill.plans.models.propensity import saved_model
-from cardmill.plans.models.validation import VALIDATION_TREES
+from cardmill.plans.models.propensity import PROPENSITY_TREES, saved_model
 from cardmill.plans.scores.evaluation import MODEL
 from cardmill.sources.tables import read_table, small_table
 from cardmill.sources.versions import load_model, save_model
 from cardmill.workspace import target_or_scratch
 
 
-def split_importances(spark: SparkSession, data_dir: str, trees: Setting = VALIDATION_TREES) -> DataFrame:
+def split_importances(spark: SparkSession, data_dir: str, trees: Setting = PROPENSITY_TREES) -> DataFrame:
     """Fit boosted trees once on the training cohort, and list each input's share of the splits' gain."""
     model = BOOSTED_TREES.fit(read_training_cohort(spark, data_dir, TRAINING_MONTHS), trees)
     shares = zip(input_names(model), model.stages[-1].featureImportances.toArray(), strict=True)
