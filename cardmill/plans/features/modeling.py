@@ -1,27 +1,30 @@
 """The table that training and scoring read: attributes and label with the features of trailing months."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.concurrency import run_together
 from cardmill.functions.codes import STATUS_FLAGS
-from cardmill.functions.dates import days_since, text_date
+from cardmill.functions.dates import days_since, due_date, text_date
+from cardmill.functions.measures import days_vs_due
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.columns import cast_schema
 from cardmill.operators.dedup import dedup_keep_max
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.joins import stack
+from cardmill.operators.skew import per_key
+from cardmill.operators.spend_stats import segment_stats
 from cardmill.operators.trailing import HISTORY_MONTHS, Trailing, trailing_features
+from cardmill.operators.transactions import online_transactions, purchases_among
 from cardmill.plans.features.account import ACCOUNT
 from cardmill.plans.features.backfill import FEATURE_JOBS
-from cardmill.plans.features.digital import DIGITAL
-from cardmill.plans.features.payment import PAYMENT, payment_features, status_flags
+from cardmill.plans.features.payment import PAYMENT, status_flags
 from cardmill.plans.features.publishing import FEATURE_KEY
 from cardmill.plans.features.spending import SPENDING
-from cardmill.sources.scans import months_of, scan_period
+from cardmill.sources.scans import months_of, scan_billing_window, scan_period
 from cardmill.sources.schemas import SCHEMAS
 from cardmill.sources.sinks import write_monthly
 from cardmill.sources.tables import read_table, read_tables
@@ -78,7 +81,7 @@ def modeling_table(
     months = attribute_months(attributes) if months is None else Months.of(months)
     history = months.widened(before=HISTORY_MONTHS)
     if features is None:
-        monthly = _computed_features(spark, data_dir, history)
+        monthly = computed_features(spark, data_dir, history)
     else:
         monthly = _stored_features(spark, data_dir, features, history)
     rows = assemble_model_inputs(scan_period(attributes, "date_of_data", months), monthly)
@@ -117,19 +120,40 @@ def _side_by_side(parts: Mapping[str, DataFrame]) -> DataFrame:
     return joined.where(F.assert_true(F.col("most_rows") == 1, complaint).isNull()).drop("most_rows")
 
 
-def _one_status_per_month(status: DataFrame) -> DataFrame:
+def one_status_per_month(status: DataFrame) -> DataFrame:
+    """Of each customer-month's status rows, the one that counts: that with the greatest history."""
     return dedup_keep_max(status, ["customer_id", "period_no"], "pay_history_all", nulls_win=False)
 
 
-def _computed_features(spark: SparkSession, data_dir: str, months: Months) -> dict[str, DataFrame]:
-    status, payments = read_tables(spark, data_dir, *PAYMENT.sources)
+def computed_features(
+    spark: SparkSession, data_dir: str, months: Months, tables: Sequence[str] = tuple(MONTHLY_COLUMNS)
+) -> dict[str, DataFrame]:
+    """As much of each of the feature tables as the model's inputs need, straight from the sources."""
     builders = {
         "spending": lambda: SPENDING.compute(spark, data_dir, months),
-        "payment": lambda: payment_features(_one_status_per_month(status), payments, months),
+        "payment": lambda: _payment_values(*read_tables(spark, data_dir, *PAYMENT.sources), months),
         "account": lambda: ACCOUNT.compute(spark, data_dir, months),
-        "digital": lambda: DIGITAL.compute(spark, data_dir, months),
+        "digital": lambda: _online_spend(read_table(spark, data_dir, "card_transactions"), months),
     }
-    return dict(zip(builders, run_together(spark, builders.values()), strict=True))
+    return dict(zip(tables, run_together(spark, map(builders.get, tables)), strict=True))
+
+
+def _online_spend(transactions: DataFrame, months: Months) -> DataFrame:
+    return segment_stats(purchases_among(online_transactions(transactions, months)), FEATURE_KEY, tag="_ol")
+
+
+def _payment_values(status: DataFrame, payments: DataFrame, months: Months) -> DataFrame:
+    """No input needs a median or the next cycle, so one plain aggregation of the payments does."""
+    figures = named(
+        count_pmt="count(payment_amount)",
+        max_pmt_amt="max(payment_amount)",
+        sum_pmt_amt="coalesce(sum(payment_amount), 0)",
+        last_paid="max(payment_date)",
+    )
+    in_cycles = scan_billing_window(drop_missing(payments, "customer_id"), months)
+    cycles = per_key(in_cycles, FEATURE_KEY, lambda rows: rows.distinct().groupBy(*FEATURE_KEY).agg(*figures))
+    standing = status_flags(one_status_per_month(status), months).join(cycles, list(FEATURE_KEY), "left")
+    return standing.withColumn("no_day_bf_due", days_vs_due("is_on_time", "last_paid", due_date()))
 
 
 def _stored_features(spark: SparkSession, data_dir: str, folder: str, months: Months) -> dict[str, DataFrame]:
@@ -138,6 +162,6 @@ def _stored_features(spark: SparkSession, data_dir: str, folder: str, months: Mo
     }
     # The payment table has a row for every status row. Those of one customer-month differ by their flags.
     standing = [*FEATURE_KEY, *STATUS_FLAGS]
-    counted = status_flags(_one_status_per_month(read_table(spark, data_dir, "payment_status")), months)
+    counted = status_flags(one_status_per_month(read_table(spark, data_dir, "payment_status")), months)
     variants = stored["payment"].select(*dict.fromkeys([*standing, *MONTHLY_COLUMNS["payment"]])).distinct()
     return stored | {"payment": variants.join(counted, standing, "left_semi")}

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmill.months import Months
-from cardmill.operators.joins import broadcast_if_small
+from cardmill.operators.joins import broadcast_if_small, stack
 from cardmill.operators.ranking import running_totals
 from cardmill.operators.skew import HotKeys, join_lookup
 from cardmill.operators.transactions import purchases
+from cardmill.plans.features.modeling import computed_features
 from cardmill.plans.features.spending import SPENDING
 from cardmill.plans.ledger.refunds import net_spend_monthly
 from cardmill.plans.portfolio.spend import top_spenders
 from cardmill.plans.repayment.timeline import pay_history_timeline
-from tests.samples import frame
+from tests.samples import frame, write_tables
 
 N_ROWS = 30_000
 
@@ -64,6 +65,23 @@ def test_cleaning_and_the_card_lookup_share_one_shuffle_of_the_transactions(with
     assert shuffle_keys(plan) == [*of_cells, *of_transactions, "card_no", "card_no, card_type"]
 
 
+def test_a_hot_card_costs_no_second_full_scan(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.cardmill.hotKeyRows", "100")
+    rows = [{"card_no": number * (number % 3 > 0), "ref_no": number, "amount": 1} for number in range(3000)]
+    cards = [{"card_no": 0}, {"card_no": 0, "business_code": "Z01"}]
+    data_dir = write_tables(tmp_path, card_transactions=rows, cards=cards)
+    features = SPENDING.compute(session, data_dir, Months.of("202406"))
+    assert "card_no, _part" in shuffle_keys(plan_of(features))
+    assert len(re.findall("ReadSchema: .*amount", plan_of(features, "formatted"))) == 1
+    assert tuple(features.select("count_spending", "count_spending_yc").first()) == (4000, 1000)
+
+
+def test_the_model_inputs_read_payments_once_and_no_promotions(spark, tiny_dir, plan_of):
+    plan = plan_of(stack(computed_features(spark, tiny_dir, Months.of("202406")).values()), "formatted")
+    assert (plan.count("/payments.parquet"), plan.count("/promo_responses.parquet")) == (1, 0)
+
+
 @pytest.mark.parametrize(("job", "n_shuffles"), [(net_spend_monthly, 2), (pay_history_timeline, 1)])
 def test_later_steps_reuse_the_first_shuffle(spark, tiny_dir, plan_of, job, n_shuffles):
     assert len(shuffle_keys(plan_of(job(spark, tiny_dir)))) == n_shuffles
