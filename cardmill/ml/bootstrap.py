@@ -2,76 +2,101 @@
 
 This is the Poisson bootstrap of Chamandy et al., "Estimating Uncertainty for Massive Data Streams" (2012):
 instead of drawing customers with replacement, every resample gives each a Poisson weight with mean 1.
+The rows are sorted by score once, and each stretch of that order is added up for all resamples in one pass.
 """
 
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardmill.functions.numbers import clip
 from cardmill.functions.sql_text import named
-from cardmill.ml.curves import roc_points, score_counts, separation, separation_of_few
+from cardmill.ml.cohort import LABEL
+from cardmill.ml.curves import roc_points, separation
 from cardmill.ml.training import SEED
 from cardmill.operators.joins import join_null_safe
-from cardmill.operators.skew import spread_out
+from cardmill.operators.ranking import running_totals
 
-# Rows are reduced once to at most this many random panels of customers by this many bands of scores.
-# Resampling works on those cells alone, so its cost stops growing with the data.
-_PANELS, _BANDS = 4096, 256
-_ORIGINAL = 0
-_MAX_WEIGHT = 15
+# A task holds about this many weights at a time.
+_WEIGHTS_AT_ONCE = 2_000_000
+# The Poisson distribution function with mean 1, as far as a double can tell it from 1.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(value) for value in range(18)])
+_STRETCH = "score double, positives array<double>, negatives array<double>, lead array<double>"
 
 
 def bootstrap_auc(rows: DataFrame, groups: Sequence[str], n_resamples: int, confidence: float) -> DataFrame:
     """The exact `auc` of each group with both classes, and the ends `auc_low` and `auc_high` of its interval.
 
-    Weights come from a hash of the customer, who thus keeps all their rows together, and a rerun gives the
-    same result. What banding the scores costs the original sample's AUC is added back to both ends.
+    Weights come from a hash of the customer and the resample. A customer thus keeps all their rows together, and
+    a rerun gives the same result. Each resample's AUC is exact; one that lacks a class is skipped.
     """
-    points = roc_points(rows, groups).where("positives_total > 0 AND negatives_total > 0")
-    resampled = separation_of_few(_resample(_cells(rows, points, groups), groups, n_resamples), [*groups, "draw"])
     tail = (1 - confidence) / 2
-    drawn = F.when(F.col("draw") != _ORIGINAL, F.col("auc"))
-    spread = resampled.groupBy(*groups).agg(
-        *named(banded="min_by(auc, draw)", ends=F.percentile(drawn, [tail, 1 - tail]))
+    resampled = resampled_aucs(rows, groups, n_resamples).groupBy(*groups)
+    ends = resampled.agg(F.percentile("auc", [tail, 1 - tail]).alias("ends"))
+    exact = separation(roc_points(rows, groups), groups).where("auc IS NOT NULL")
+    return join_null_safe(exact, ends, groups, "left").selectExpr(
+        *groups, "auc", "coalesce(ends[0], auc) AS auc_low", "coalesce(ends[1], auc) AS auc_high"
     )
-    low, high = (
-        clip(F.col("auc") + F.coalesce(F.col("ends")[end] - F.col("banded"), F.lit(0)), 0.0, 1.0) for end in (0, 1)
+
+
+def resampled_aucs(rows: DataFrame, groups: Sequence[str], n_resamples: int) -> DataFrame:
+    """The `auc` of each group in each `draw` that has both classes."""
+    hashed = rows.select(*groups, "score", LABEL, F.xxhash64(F.lit(SEED), "customer_id").alias("customer"))
+    counted = hashed.groupBy(*hashed.columns).count()
+    ordered = counted.repartitionByRange(*groups, "score", "customer").sortWithinPartitions(*groups, "score")
+    schema = StructType([*ordered.select(*groups).schema, *StructType.fromDDL(_STRETCH)])
+    stretches = ordered.mapInPandas(_stretch_summer(list(groups), n_resamples), schema)
+    drawn = stretches.selectExpr(*groups, "score", "posexplode(arrays_zip(positives, negatives, lead)) AS (draw, sums)")
+    # Rows of one score may lie in several stretches. They tie, and so add nothing to the lead of the positives.
+    merged = drawn.groupBy(*groups, "draw", "score").agg(
+        *named(positives="sum(sums.positives)", negatives="sum(sums.negatives)", lead="sum(sums.lead)")
+    )
+    ranked = running_totals(merged, [*groups, "draw"], ["score"], ["negatives"])
+    totals = ranked.groupBy(*groups, "draw").agg(
+        *named(
+            lead="sum(lead + positives * (2 * negatives_through - negatives - negatives_total))",
+            pairs="sum(positives) * sum(negatives)",
+        )
     )
-    exact = separation(points, groups).select(*groups, "auc")
-    return join_null_safe(exact, spread, groups, "inner").select(*groups, "auc", *named(auc_low=low, auc_high=high))
+    return totals.where("pairs > 0").selectExpr(*groups, "draw", "(1 + lead / pairs) / 2 AS auc")
 
 
-def _cells(rows: DataFrame, points: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Class counts by `panel` and by band, with the band as `score`. Bands are even steps along the curve."""
-    progress = """
-        (positives_through - positives / 2) / positives_total + (negatives_through - negatives / 2) / negatives_total
+def _stretch_summer(groups: list[str], n_resamples: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The function that reduces sorted rows to stretches. It is local, so that it travels with the tasks.
+
+    For every resample a stretch has the weight of each class, and as `lead` that of the pairs inside it which the
+    positive wins less those it loses. The first and last score at hand may go on elsewhere, so they stand alone.
     """
-    bands = points.selectExpr(*groups, "score", f"-int(({progress}) / 2 * {_BANDS}) AS band")
-    panels = rows.withColumn("panel", F.pmod(F.xxhash64("customer_id"), _PANELS))
-    banded = join_null_safe(score_counts(panels, [*groups, "panel"]), bands, [*groups, "score"], "inner")
-    return banded.groupBy(*groups, "panel", F.col("band").alias("score")).agg(
-        *named(positives="sum(positives)", negatives="sum(negatives)")
-    )
+    salts = np.random.default_rng(SEED).integers(2**64, size=n_resamples, dtype=np.uint64)
+    n_rows = max(_WEIGHTS_AT_ONCE // n_resamples, 1)
 
+    def weights_of(customers: np.ndarray) -> np.ndarray:
+        mixed = customers.view(np.uint64)[:, None] ^ salts
+        # The finaliser of SplitMix64.
+        mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+        mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+        return np.searchsorted(_POISSON_STEPS, mixed / 2.0**64).astype(float)
 
-def _resample(cells: DataFrame, groups: Sequence[str], n_resamples: int) -> DataFrame:
-    """The class counts by band in each `draw`, the original sample included."""
-    draws = F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(n_resamples)))
-    chance = F.xxhash64(F.lit(SEED), "panel", "draw") / 2.0**64 + 0.5
-    drawn = spread_out(cells, *groups, "score").withColumn("draw", draws).withColumn("chance", chance)
-    weight = F.when(F.col("draw") == _ORIGINAL, 1).otherwise(_poisson(F.col("chance")))
-    return (
-        drawn.withColumn("weight", weight)
-        .groupBy(*groups, "draw", "score")
-        .agg(*named(positives="sum(positives * weight)", negatives="sum(negatives * weight)"))
-    )
+    def stretches_of(rows: pd.DataFrame) -> Iterator[tuple]:
+        weights = weights_of(rows["customer"].to_numpy()) * rows[["count"]].to_numpy()
+        scores, firsts = np.unique(rows["score"], return_index=True)
+        positives = np.add.reduceat(weights * rows[[LABEL]].to_numpy(), firsts)
+        negatives = np.add.reduceat(weights, firsts) - positives
+        cuts = sorted({0, 1, len(scores) - 1, len(scores)})
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            above, below = positives[start:end], negatives[start:end]
+            lead = above * (2 * below.cumsum(axis=0) - below - below.sum(axis=0))
+            yield scores[start], above.sum(axis=0), below.sum(axis=0), lead.sum(axis=0)
 
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, own in batch.groupby(groups, dropna=False):
+                parts = (own.iloc[start : start + n_rows] for start in range(0, len(own), n_rows))
+                found = [(*group, *stretch) for part in parts for stretch in stretches_of(part)]
+                yield pd.DataFrame(found, columns=[*groups, "score", "positives", "negatives", "lead"])
 
-def _poisson(chance: Column) -> Column:
-    """The Poisson value with mean 1 at a uniform `chance`."""
-    cumulative = itertools.accumulate(math.exp(-1) / math.factorial(value) for value in range(_MAX_WEIGHT))
-    return sum(((chance >= share).cast("int") for share in cumulative), F.lit(0))
+    return add_up

@@ -114,6 +114,25 @@ def test_the_interval_is_close_to_that_of_drawing_customers(spark, tmp_path):
     assert auc_interval(spark, data_dir).collect() == [found]
 
 
+def test_the_interval_of_many_customers_with_tied_scores_is_that_of_drawing_them(strained_spark, tmp_path):
+    chance, n_customers = np.random.default_rng(12), 20_000
+    customers = np.repeat(np.arange(n_customers), 2)
+    labels = chance.integers(2, size=n_customers)[customers]
+    scores = np.clip(labels * 0.2 + chance.random(n_customers)[customers] + chance.random(len(labels)) / 10, 0.4, 2)
+    rows = [{"customer_id": c, "is_increase": y, "score": s} for c, y, s in zip(customers, labels, scores, strict=True)]
+
+    def auc_of(weights):
+        positives, negatives = (np.bincount(places, weights * (labels == label)) for label in (1, 0))
+        return positives @ (negatives.cumsum() - negatives / 2) / positives.sum() / negatives.sum()
+
+    places = np.unique(scores, return_inverse=True)[1]
+    draws = (np.bincount(chance.integers(n_customers, size=n_customers), minlength=n_customers) for _ in range(1000))
+    ideal = np.quantile([auc_of(times[customers]) for times in draws], [0.025, 0.975])
+    (found,) = auc_interval(strained_spark, write_tables(tmp_path, score_history=rows)).collect()
+    assert (found.n_customers, found.auc) == (n_customers, pytest.approx(auc_of(1)))
+    assert [found.auc_low, found.auc_high] == pytest.approx(ideal, abs=np.ptp(ideal) / 6)
+
+
 def test_intervals_exist_just_for_models_with_both_classes(strained_spark, messy_dir):
     found = auc_interval(strained_spark, messy_dir).collect()
     expected = run_sql("FROM ${model_cutoffs}", messy_dir)["model_name"].to_pylist()
