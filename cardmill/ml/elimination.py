@@ -21,8 +21,7 @@ def eliminate(prepared: DataFrame, names: Sequence[str], trees: Estimator, n_kep
     """Refit `trees` and drop the least important input, one at a time, until `n_kept` remain.
 
     `names` are the entries of the vector column `features`. Among equally unimportant inputs the constant
-    ones go first. Dropping an input that no tree splits on would give the same trees again, so only the
-    loss of a used input leads to a new fit.
+    ones go first.
     """
     if not 0 < n_kept <= len(names):
         raise ValueError(f"Between 1 and {len(names)} inputs can be kept, not {n_kept}")
@@ -39,6 +38,5 @@ def eliminate(prepared: DataFrame, names: Sequence[str], trees: Estimator, n_kep
     while len(importance) > n_kept:
         weakest = min(importance, key=lambda name: (importance[name], varies[name], name))
         dropped.append(weakest)
-        if importance.pop(weakest) > 0:
-            importance = importance_among(list(importance))
+        importance = importance_among([name for name in importance if name != weakest])
     return Elimination(dropped, importance)

@@ -1,8 +1,9 @@
 """The two model families, and fitting and applying one model."""
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.sql_text import quoted
 from cardmill.ml.cohort import LABEL, ROW_KEY, class_sizes
+from cardmill.ml.elimination import Elimination, eliminate
 from cardmill.ml.preprocessing import (
     Filler,
     FillRule,
@@ -41,9 +43,14 @@ FILL_RULES: dict[str, FillRule] = {
 
 # A fit runs hundreds of short jobs, so tasks smaller than the first figure cost more than they save.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000_000
+# Once a fit has this many tasks they grow, and more are added only when they are full.
+_SMALL_TASKS = 16
 
 Setting = Mapping[str, Any]
 
+# The trees that rank the inputs in each round of elimination.
+ELIMINATION_TREES: Setting = {"n_trees": 10, "max_depth": 3}
+
 
 def numeric_steps(fill_mean: Sequence[str] = ()) -> list[Estimator]:
     """Fill, cap and scale the numeric inputs. Those in `fill_mean` are filled with their training mean."""
@@ -90,24 +97,40 @@ def logistic(penalty: float = 1e-4, l1_share: float = 0.0) -> LogisticRegression
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its preprocessing, the inputs it keeps (None for all) and its classifier by setting."""
+    """A kind of model: its preprocessing, the inputs it keeps (None for all) and its classifier by setting.
+
+    With `elimination`, a setting of trees, every fit first halves the inputs, judging by its own training rows.
+    """
 
     name: str
     steps: Callable[[], list[Estimator | Transformer]]
     classifier: Callable[..., Estimator]
     inputs: Sequence[str] | None = None
+    elimination: Setting | None = None
+
+    def __post_init__(self) -> None:
+        others = set(self.inputs or ()) - set(NUMERIC_INPUTS)
+        if unknown := sorted(name for name in others if not re.fullmatch(f"{CATEGORY}_-?[0-9]+", name)):
+            raise ValueError(f"There are no inputs called {unknown}")
+
+    def with_inputs(self, inputs: Sequence[str] | None) -> "Family":
+        """The family on exactly these inputs, or as it is if none are given."""
+        return replace(self, inputs=tuple(dict.fromkeys(inputs))) if inputs else self
+
+    def eliminating(self, trees: Setting = ELIMINATION_TREES) -> "Family":
+        """The family on whichever half of all candidates elimination keeps."""
+        return replace(self, inputs=None, elimination=trees)
 
     def fit_preparation(self, rows: DataFrame) -> PipelineModel:
         """Learn everything that leads from modelling-table rows to the vector column `features`."""
         fitted = Pipeline(stages=self.steps()).fit(rows)
-        available = list(learned_values(fitted))
-        inputs = list(self.inputs or available)
-        if unknown := [name for name in inputs if name not in available and not name.startswith(f"{CATEGORY}_")]:
-            raise ValueError(f"There are no inputs called {unknown}")
-        # A column without any training value, or a level that training never saw, carries no signal.
-        complete = {name: f"coalesce({quoted(name)}, 0)" if name in available else "0" for name in inputs}
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return PipelineModel([*fitted.stages, FittedStep(complete, available), assembler])
+        if self.elimination is None:
+            return _assembling(fitted, self.inputs)
+        return _assembling(fitted, sorted(self._eliminate(fitted, rows).importance))
+
+    def eliminate(self, rows: DataFrame) -> Elimination:
+        """The course of the elimination that `fit_preparation` runs on these rows."""
+        return self._eliminate(Pipeline(stages=self.steps()).fit(rows), rows)
 
     def fit(self, cohort: DataFrame, setting: Setting | None = None) -> PipelineModel:
         """Learn preprocessing and classifier from the labelled rows, as one model."""
@@ -117,6 +140,12 @@ class Family:
         prepared = pin(preparation.transform(rows).select("features", LABEL))
         return PipelineModel([*preparation.stages, self.classifier(**(setting or {})).fit(prepared)])
 
+    def _eliminate(self, fitted: PipelineModel, rows: DataFrame) -> Elimination:
+        preparation = _assembling(fitted, self.inputs)
+        candidates, n_rows = input_names(preparation), sum(class_sizes(rows))
+        prepared = arrange(preparation.transform(rows).select(*ROW_KEY, "features", LABEL), ROW_KEY, n_rows)
+        return eliminate(prepared, candidates, boosted_trees(**self.elimination), len(candidates) // 2)
+
 
 BOOSTED_TREES = Family("boosted_trees", tree_steps, boosted_trees, MODEL_INPUTS)
 LOGISTIC = Family("logistic", linear_steps, logistic)
@@ -124,9 +153,11 @@ FAMILIES = {family.name: family for family in (BOOSTED_TREES, LOGISTIC)}
 
 
 def arrange(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """Pin rows for an iterative fit, laid out by their unique `keys` so that a seed reproduces the fit."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_rows // _MIN_TASK_ROWS, cores), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+    """Pin rows for an iterative fit. The layout follows from their number and their unique `keys` alone.
+
+    Spark samples within each task, so only then does a seed give the same fit on every cluster.
+    """
+    n_tasks = max(min(n_rows // _MIN_TASK_ROWS, _SMALL_TASKS), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
     return pin(rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
 
 
@@ -144,6 +175,16 @@ def predict_score(model: Transformer, rows: DataFrame, keep: Sequence[str], name
     return classifier.transform(prepared).select(*keep, vector_to_array("probability")[1].alias(name))
 
 
+def _assembling(fitted: PipelineModel, inputs: Sequence[str] | None) -> PipelineModel:
+    """Fitted preprocessing, followed by the stages that put the inputs, or all its columns, into `features`."""
+    available = list(learned_values(fitted))
+    inputs = list(inputs or available)
+    # A column without any training value, or a level that training never saw, carries no signal.
+    complete = {name: f"coalesce({quoted(name)}, 0)" if name in available else "0" for name in inputs}
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return PipelineModel([*fitted.stages, FittedStep(complete, available), assembler])
+
+
 def _logistic_probability(regression: LogisticRegressionModel) -> Column:
     """The regression as a plain expression.
 

@@ -51,13 +51,15 @@ def load_notes(spark: SparkSession, folder: str) -> dict:
     return _notes_of(spark, _required_version(spark, folder))
 
 
-def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_snapshot(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), notes: Mapping | None = None
+) -> DataFrame:
     """Save a whole table as the folder's next version and return it as stored.
 
     The columns in `partition_by` must be text and never null.
     """
     writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+    layout = {**(notes or {}), "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
     save_version(rows.sparkSession, folder, writer.parquet, layout)
     return load_snapshot(rows.sparkSession, folder)
 

@@ -1,31 +1,40 @@
 """Training, selection and scoring: held-out accuracy, reloading, and no look at rows that are held out."""
 
 import json
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from cardmill.errors import DataCheckError
+from cardmill.ml import training
 from cardmill.ml.cohort import ROW_KEY, filter_cohort
 from cardmill.ml.folds import assign_folds
 from cardmill.ml.search import cross_validate, expand_grid
 from cardmill.ml.training import BOOSTED_TREES, LOGISTIC, MODEL_INPUTS, Family, input_names, predict_score
-from cardmill.plans.models import end_to_end
+from cardmill.plans.models import end_to_end, promotion
 from cardmill.plans.models.propensity import SCORE, score_propensity, score_reasons, train_propensity
-from cardmill.plans.models.selection import best_model_report, eliminate_features, grid_search, train_logistic
+from cardmill.plans.models.selection import (
+    best_model_report,
+    compare_input_selections,
+    eliminate_features,
+    grid_search,
+    train_logistic,
+)
 from cardmill.plans.models.validation import feature_importance, out_of_time_backtest
 from cardmill.plans.steps import scores as steps
 from cardmill.plans.steps.inputs import training_rows
 from cardmill.sources.partitioned import BatchTable
 from cardmill.sources.tables import read_table, table_path
-from cardmill.sources.versions import load_model, load_notes, load_snapshot, save_model
+from cardmill.sources.versions import latest_version, load_model, load_notes, load_snapshot, save_model
 from cardmill.streaming.scoring import stream_scoring
 from tests.compare import assert_same_rows, data_files, pairwise_auc, rows_of, run_sql
 from tests.faults import stops_at
-from tests.samples import write_tables
+from tests.samples import deliver, messy_tables, write_tables
 
 FEW_TREES = {"n_trees": 4, "max_depth": 3}
 
@@ -69,9 +78,13 @@ def test_the_loaded_model_gives_the_reported_figures(spark, small_dir, trained):
 
 def test_batch_and_stream_score_odd_rows_alike_and_once(spark, messy_dir, trained, tmp_path):
     model_dir, _ = trained
+    rows, arrivals = messy_tables()["model_inputs"], tmp_path / "arrivals"
+    for part in (0, 1):
+        deliver(arrivals, "model_inputs", rows[part::3])
     with stops_at(BatchTable, "add", call=2):
-        stream_scoring(spark, messy_dir, model_dir, str(tmp_path / "stream"))
-    streamed = stream_scoring(spark, messy_dir, model_dir, str(tmp_path / "stream"))
+        stream_scoring(spark, str(arrivals), model_dir, str(tmp_path / "stream"))
+    deliver(arrivals, "model_inputs", rows[2::3], days_old=31)
+    streamed = stream_scoring(spark, str(arrivals), model_dir, str(tmp_path / "stream"))
     eligible = run_sql("SELECT customer_id, date_of_data FROM ${eligible_inputs}", messy_dir)
     assert_same_rows(streamed.where(f"{SCORE} BETWEEN 0 AND 1").drop(SCORE), eligible)
     for _ in range(2):
@@ -86,6 +99,23 @@ def test_a_fit_is_reproducible_and_survives_saving(spark, messy_dir, tmp_path):
     assert_same_rows(*(predict_score(model, cohort, ROW_KEY) for model in models))
 
 
+def test_a_fit_of_several_tasks_does_not_depend_on_the_cores(spark, monkeypatch):
+    values = (f"hash(id, {number}) / 2e9 AS {name}" for number, name in enumerate(MODEL_INPUTS[:-1]))
+    rows = spark.range(32_000).selectExpr("id AS customer_id", "'202401' AS date_of_data", "4 AS education", *values)
+    cohort = rows.selectExpr("*", "int(limit_cr + hash(customer_id) / 2e9 > 0) AS is_increase")
+    family, scores = Family("plain", training.linear_steps, training.boosted_trees, MODEL_INPUTS), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(predict_score(family.fit(cohort, FEW_TREES), cohort, ROW_KEY))
+    assert_same_rows(*scores)
+
+
+@pytest.mark.parametrize("job", [train_propensity, grid_search, compare_input_selections])
+def test_an_unknown_input_is_refused_before_anything_is_read(spark, job):
+    with pytest.raises(ValueError, match="education_high.*shoe_size"):
+        job(spark, "no such folder", inputs=["limit_cr", "education_2", "shoe_size", "education_high"])
+
+
 def test_training_needs_both_labels(spark, tmp_path):
     data_dir = write_tables(tmp_path, model_inputs=[{"is_increase": 1}])
     with pytest.raises(DataCheckError, match="both labels"):
@@ -147,6 +177,14 @@ def test_chosen_inputs_can_be_filled_with_their_mean(spark, tiny_dir, tmp_path):
     assert learned["sum_amt_per_month"]["fill_value"] == 0
 
 
+def test_training_and_search_take_a_list_of_inputs(spark, tiny_dir, tmp_path):
+    options = {"inputs": ["limit_cr", "education_2"], "model_dir": str(tmp_path), "n_folds": 2}
+    train_propensity(spark, tiny_dir, trees=FEW_TREES, **options)
+    assert input_names(load_model(spark, str(tmp_path))) == options["inputs"]
+    grid_search(spark, tiny_dir, grid={"n_trees": [1]}, **options)
+    assert input_names(load_model(spark, str(tmp_path))) == options["inputs"]
+
+
 def test_the_report_names_the_better_family(spark, small_dir, best_single_input):
     found = best_model_report(spark, small_dir, tree_grid={"n_trees": [1, 10], "max_depth": [3]}, n_folds=3)
     winner, loser = found.orderBy("best_auc", ascending=False).collect()
@@ -204,6 +242,55 @@ def test_elimination_keeps_the_signal_and_drops_constants_first(spark, planted_d
     options = {"model_dir": str(tmp_path / "model"), "selection": str(tmp_path / "kept")}
     assert train_propensity(spark, planted_dir, trees=FEW_TREES, n_folds=2, **options).first().cv_auc > 0.9
     assert input_names(load_model(spark, options["model_dir"])) == sorted(kept.feature)
+    by_fold = load_notes(spark, options["model_dir"])["cross_validation"]["inputs"]
+    assert by_fold[0] != by_fold[1] and all(len(own) == 13 and "limit_cr" in own for own in by_fold)
+
+
+def test_selections_are_compared_without_a_look_at_the_held_out_fold(spark, planted_dir, tmp_path, monkeypatch):
+    seen, n_fits, eliminate = [], [], training.eliminate
+
+    def watched(prepared, names, trees, n_kept):
+        seen.append(rows_of(prepared, *ROW_KEY))
+        return eliminate(prepared, names, SimpleNamespace(fit=lambda rows: n_fits.append(1) or trees.fit(rows)), n_kept)
+
+    monkeypatch.setattr(training, "eliminate", watched)
+    options = {"trees": FEW_TREES, "elimination_trees": {"n_trees": 1, "max_depth": 3}, "model_dir": str(tmp_path)}
+    own_list = ["total_current_point", "education_4"]
+    found = compare_input_selections(spark, planted_dir, inputs=own_list, n_folds=2, **options)
+    cohort = training_rows(spark, planted_dir)
+    folds = [assign_folds(cohort, 2).where(f"fold = {fold}") for fold in (0, 1)]
+    assert sorted(seen) == sorted(rows_of(rows, *ROW_KEY) for rows in (*folds, cohort))
+    assert len(n_fits) == 3 * 14
+
+    eliminated, listed = (found.where(f"selection = '{name}'").toPandas() for name in ("eliminated", "listed"))
+    assert set(listed.inputs) == {"education_4,total_current_point"}
+    assert listed.n_rows.sum() == eliminated.n_rows.sum() == 1500
+    assert eliminated.auc.min() > 0.85 > listed.auc.max() and eliminated.is_best.all() and not listed.is_best.any()
+    assert {"limit_cr", "total_current_point"} < set(input_names(load_model(spark, str(tmp_path))))
+
+
+def test_a_better_challenger_is_promoted_once_and_a_stop_leaves_a_whole_model(spark, planted_dir, tmp_path):
+    def contest(**months):
+        options = {"model_dir": str(tmp_path), "trees": FEW_TREES, **months}
+        return promotion.model_promotion(spark, planted_dir, **options).toPandas()
+
+    with stops_at(promotion, "save_model", call=3):
+        contest(champion_months="202401")
+    champion = latest_version(spark, str(tmp_path))
+    assert load_notes(spark, str(tmp_path))["months"] == ["202401"]
+
+    won = contest()
+    aucs = [pairwise_auc(won.is_increase, scores) for scores in (won.champion_score, won.challenger_score)]
+    assert len(won) == 300 and won.promoted.all() and won.live_score.equals(won.challenger_score)
+    notes, in_use = load_notes(spark, str(tmp_path)), latest_version(spark, str(tmp_path))
+    assert [notes["champion_auc"], notes["challenger_auc"]] == pytest.approx(aucs) and aucs[1] > aucs[0]
+    assert in_use != champion and PipelineModel.load(champion)
+
+    lost = contest(challenger_months="202402")
+    assert not lost.promoted.any() and lost.live_score.equals(lost.champion_score)
+    assert contest().promoted.all() and latest_version(spark, str(tmp_path)) == in_use
+    with pytest.raises(DataCheckError, match="202408"):
+        contest(challenger_months="202401", test_months="202408")
 
 
 def test_both_kinds_of_importance_find_the_signal(spark, planted_dir):
