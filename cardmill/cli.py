@@ -12,10 +12,16 @@ from typing import Any, get_args, get_origin
 from cardmill.registry import Job, all_jobs
 from cardmill.session import build_session
 
+# Without these, what a job stores would go to a scratch folder that nobody finds again.
+_STORAGE_OPTIONS = ("target", "model_dir")
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, then show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser(jobs)
+    options = vars(parser.parse_args(arguments))
+    if missing := [_flag(name) for name in _STORAGE_OPTIONS if name in options and not options[name]]:
+        parser.error(f"this job keeps tables or a model, and needs {' and '.join(missing)}")
     job, master, output = (options.pop(name) for name in ("job", "master", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardmill").setLevel(logging.INFO)
@@ -26,10 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardmill", description="Credit-card customer analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -43,8 +49,12 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--output", help="a new folder for the result as Parquet, instead of showing its top")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.default is not parameter.empty:
-            flag, reader = f"--{name.replace('_', '-')}", _reader(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reader)
+            hint = "required" if name in _STORAGE_OPTIONS else "default: %(default)s"
+            command.add_argument(_flag(name), default=parameter.default, help=hint, **_reader(parameter.annotation))
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
 
 
 def _reader(annotation: Any) -> dict[str, Any]:

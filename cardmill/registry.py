@@ -3,7 +3,7 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +12,10 @@ Job = Callable[..., DataFrame]
 _JOB_PACKAGES = ("cardmill.plans", "cardmill.streaming")
 
 
-def all_jobs() -> dict[str, Job]:
-    """By name, every public function of the job packages whose first arguments are `spark` and `data_dir`."""
+def all_jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Job]:
+    """By name, every public function of the packages whose first arguments are `spark` and `data_dir`."""
     jobs = {}
-    for package in map(importlib.import_module, _JOB_PACKAGES):
+    for package in map(importlib.import_module, packages):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             jobs |= {name: member for name, member in vars(module).items() if _is_job(member, found.name)}

@@ -33,6 +33,12 @@ def test_an_unknown_job_is_refused():
         parsed("weather", "data")
 
 
+def test_a_job_that_stores_something_needs_a_place_for_it(capsys):
+    with pytest.raises(SystemExit):
+        main(["score_propensity", "data", "--target", "scores"])
+    assert "needs --model-dir" in capsys.readouterr().err
+
+
 def test_a_job_runs_and_saves_its_result(spark, tiny_dir, tmp_path):
     main(["top_spenders", tiny_dir, "--top", "2", "--output", str(tmp_path / "top")])
     assert {row.spend_rank for row in spark.read.parquet(str(tmp_path / "top")).collect()} == {1, 2}
