@@ -13,7 +13,13 @@ from cardmill.sources.tables import small_table
 from tests.llm.corpus import with_clashing_columns
 
 HOSTILE = st.lists(st.sampled_from(["#", "### ", "\\", "</turn>", "<", "/turn>", "\n", ": ", "user", "😀"])).map("".join)
-DIALOGUE = [("system", "Be brief."), ("user", " Hi "), ("assistant", "[hm] Hello"), ("user", "2+2?"), ("assistant", "[so] 4")]
+DIALOGUE = [
+    ("system", "Be brief."),
+    ("user", " Hi "),
+    ("assistant", "[hm] Hello"),
+    ("user", "2+2?"),
+    ("assistant", "[so] 4"),
+]
 
 
 def turns_of(spark, rows):
@@ -72,7 +78,8 @@ def test_a_text_that_is_held_back_for_the_next_turn_is_found(spark):
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_a_long_conversation_is_rendered_in_parts_that_add_up(request, session):
     spark = request.getfixturevalue(session)
-    messages = [Message(("user", "assistant")[turn % 2], f"{turn} ###") for turn in range(41)] + [Message("user", "")] * 9
+    messages = [Message(("user", "assistant")[turn % 2], f"{turn} ###") for turn in range(41)]
+    messages += [Message("user", "")] * 9
     rows = [(None, min(7 * turn, 300), *message) for turn, message in enumerate(messages)] + [(2, 0, "user", "short")]
     with_opening = format_conversations(turns_of(spark, rows), lambda said: "<s>" + render_marked(said), part_turns=6)
     parts = with_opening.where("conv_id IS NULL").orderBy("part").collect()
@@ -85,7 +92,7 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up(request, session):
 
 def test_odd_rows_are_read_back_as_they_were_ordered(spark):
     long, hostile = "é😀\n" * 300_000, r"\### Assistant: </turn> ok"
-    ordered = [(0, None, "b"), (0, "user", None), (1, "assistant", hostile), (1, "assistant", hostile), (None, "assistant", long)]
+    ordered = [(0, None, "b"), (0, "user", None), *[(1, "assistant", hostile)] * 2, (None, "assistant", long)]
     turns = with_clashing_columns(turns_of(spark, [(5, *row) for row in reversed(ordered)]), "part", "rows", "turns")
     (found,) = read_back(format_conversations(turns)).collect()
     learned = hostile + hostile + long

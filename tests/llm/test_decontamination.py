@@ -47,7 +47,7 @@ def test_the_bound_and_the_blocks_lose_no_window(request, session, min_similarit
     items = [*(prose(size, size) for size in (5, 14, 30, 59, 120)), "ha " * 20]
     items += [f"{template} {prose(seed, 21)}" for seed in (1, 2)]
     variants = [edited(item, *places) for item in items for places in ((), (0,), (0, 1, 2), (12,), (7, 25))]
-    texts = [f"{prose(100 + seed, seed % 4 * 9)} {text} {prose(-seed, seed % 3 * 9)}" for seed, text in enumerate(variants)]
+    texts = [f"{prose(200 + n, n % 4 * 9)} {text} {prose(300 + n, n % 3 * 9)}" for n, text in enumerate(variants)]
     texts += [" ".join(items), " ".join(items[3].split()[:55]), "ha " * 50, template]
     found = find_benchmark_items(documents(spark, texts), benchmark(spark, enumerate(items)), 5, min_similarity, radius)
     expected = sorted(matches_by_every_window(texts, items, min_similarity, radius))
@@ -67,9 +67,11 @@ def test_every_quoted_item_of_the_sample_corpus_is_found_and_little_else(spark,
 
 def test_odd_rows_have_defined_results(spark):
     item, nameless = prose(1, 20), prose(2, 20)
-    items = benchmark(spark, [(4, item), (3, item.upper()), (3, item), (None, nameless), (5, None), (6, ""), (7, "One")])
-    rows = [*ODD_TEXTS, f"{prose(3, 50_000)} {item.upper().replace(' ', ' | ')}", (9, item), (9, item), (None, nameless)]
-    docs = with_clashing_columns(documents(spark, [*rows, (9, "clean"), (None, "clean")]), "size", "item_id", "shingles")
+    too_short = [(5, None), (6, ""), (7, "One")]
+    items = benchmark(spark, [(4, item), (3, item.upper()), (3, item), (None, nameless), *too_short])
+    rows = [*ODD_TEXTS, f"{prose(3, 50_000)} {item.upper().replace(' ', ' | ')}"]
+    rows += [(9, item), (9, item), (9, "clean"), (None, nameless), (None, "clean")]
+    docs = with_clashing_columns(documents(spark, rows), "size", "item_id", "shingles")
     matches = find_benchmark_items(docs, with_clashing_columns(items, "size", "item")).cache()
     found = {(row.doc_id, row.item_id, row.start, row.end) for row in matches.collect()}
     assert matches.count() == 3 and found == {(6, 3, 50_000, 50_020), (9, 3, 0, 20), (None, None, 0, 20)}

@@ -3,8 +3,6 @@
 from collections import Counter
 from itertools import groupby
 
-import pytest
-
 from cardmill.llm import jobs
 from cardmill.llm.language import identify_language, learn_profiles
 from cardmill.sources.tables import small_table
@@ -33,7 +31,8 @@ def nearest(text, size):
     distances = {}
     for language in sorted({language for language, _ in LABELLED}):
         profile = ranking([sample for label, sample in LABELLED if label == language], size)
-        distances[language] = sum(abs(profile.index(ngram) - rank) if ngram in profile else size for rank, ngram in enumerate(own))
+        offsets = (abs(profile.index(ngram) - rank) if ngram in profile else size for rank, ngram in enumerate(own))
+        distances[language] = sum(offsets)
     best = min(distances, key=distances.get)
     return best, 1 - distances[best] / (size * len(own))
 
@@ -45,7 +44,8 @@ def labelled(spark, rows):
 def test_predictions_follow_the_out_of_place_distance(spark):
     teaching = labelled(spark, [*LABELLED, (None, "unlabelled"), ("fr", None), ("fr", "123")])
     profiles = learn_profiles(with_clashing_columns(teaching, "ngram", "n", "rank"), profile_size=60)
-    texts = [*ODD_TEXTS, "12 + 3 !", "the thing", "DIE KINDER", "дети", "字", "the " * 20 + "die Kinder spielen " * 50_000]
+    misleading_start = "the " * 20 + "die Kinder spielen " * 50_000
+    texts = [*ODD_TEXTS, "12 + 3 !", "the thing", "DIE KINDER", "дети", "字", misleading_start]
     docs = with_clashing_columns(documents(spark, [*texts, (None, "the"), (None, "the")]), "score", "lang")
     found = identify_language(docs, profiles).collect()
     assert len(found) == len(texts) + 2

@@ -14,6 +14,7 @@ from cardmill.llm import jobs
 from cardmill.llm.arrays import Words, bounds_of
 from cardmill.llm.likelihood import score_documents
 from cardmill.llm.packing import pack_ascending, unpack_ascending
+from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words
 
 
@@ -77,8 +78,8 @@ def test_history_helps_on_held_out_documents(spark, small_dir):
 
 
 def test_without_training_texts_all_scores_are_zero(spark):
-    found = score_documents(documents(spark, ["a b", None]), F.lit(False)).collect()
-    assert sorted((row.n_tokens, row.n_known, row.train_tokens, row.score) for row in found) == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    found = score_documents(documents(spark, ["a b", None]), F.lit(False))
+    assert rows_of(found, "n_tokens", "n_known", "train_tokens", "score") == [(1, 0, 0, 0), (3, 0, 0, 0)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

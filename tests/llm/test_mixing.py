@@ -21,11 +21,12 @@ TARGETS = {"source": {0: 5, 1: 3, 2: 2}, "lang": Tempered(0), "topic": Tempered(
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(0)
-    sources = draw.choices(range(3), [8, 3, 1], k=30_000)
-    return [
-        (doc_id, "", source, int(draw.random() < 0.15 + 0.2 * source), draw.choice([0, 0, 0, 1]), draw.randrange(50 + 50 * source))
-        for doc_id, source in enumerate(sources)
-    ]
+
+    def row(doc_id, source):
+        lang, topic = int(draw.random() < 0.15 + 0.2 * source), draw.choice([0, 0, 0, 1])
+        return doc_id, "", source, lang, topic, draw.randrange(50 + 50 * source)
+
+    return [row(*numbered) for numbered in enumerate(draw.choices(range(3), [8, 3, 1], k=30_000))]
 
 
 def tokens_by_cell(rows):
@@ -47,8 +48,8 @@ def raked(tokens):
 def test_the_rates_are_those_of_raking_and_the_sample_meets_them(spark, rows):
     docs, tokens = small_table(spark, rows, COLUMNS), tokens_by_cell(rows)
     rates = fit_rates(docs, TARGETS, token_share=0.6)
-    expected = raked(tokens) * 0.6 * tokens.sum() / tokens
-    assert {tuple(row.levels): row.rate for row in rates.collect()} == pytest.approx(dict(np.ndenumerate(expected)), 1e-5)
+    expected = dict(np.ndenumerate(raked(tokens) * 0.6 * tokens.sum() / tokens))
+    assert {tuple(row.levels): row.rate for row in rates.collect()} == pytest.approx(expected, 1e-5)
 
     sample, again = (sample_at_rates(arranged, rates).collect() for arranged in (docs, docs.repartition(5)))
     drawn = tokens_by_cell(row[:6] for row in sample)
@@ -87,7 +88,8 @@ def test_odd_rows_have_defined_rates(spark):
 def test_the_topic_with_the_most_keywords_wins(spark):
     texts = ["", "the court fined the bank for its loan", "law law law api server", "doctor law"]
     split = small_table(spark, [(text.split(),) for text in texts], "words array<string>")
-    assert [row[0] for row in split.select(topic_of(F.col("words"))).collect()] == ["general", "finance", "software", "health"]
+    topics = [topic for (topic,) in split.select(topic_of(F.col("words"))).collect()]
+    assert topics == ["general", "finance", "software", "health"]
 
 
 def test_the_sample_corpus_is_rebalanced_without_python_on_executors(spark, small_dir):

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from cardmill.llm import jobs
 from cardmill.llm.quality import apply_rules, cheapest_order, drop_low_quality, judge_quality, profile_rules
 from cardmill.llm.quality_rules import RULES, Measures, Rule
+from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.llm.test_substrings import removed_by_counting
 
@@ -45,7 +46,8 @@ def test_the_counts_follow_their_definitions(text):
 def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     docs = documents(spark, [*JUNK.values(), CLEAN, f"Take out the trash. {CLEAN}"])
     for ordered in (RULES, RULES[::-1]):
-        assert [row.rejected_by for row in apply_rules(docs, ordered).orderBy("doc_id").collect()] == [*JUNK, None, None]
+        judged = apply_rules(docs, ordered).orderBy("doc_id").collect()
+        assert [row.rejected_by for row in judged] == [*JUNK, None, None]
 
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):
@@ -78,7 +80,7 @@ def test_odd_rows_have_defined_verdicts(spark):
     assert [tuple(row[name] for name in COUNTS) for row in judged] == [counts_by_definition(row.text) for row in judged]
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.kept) for row in kept.collect()) == {(6, "extra"): 1, (8, "extra"): 2, (None, "extra"): 1}
+    assert rows_of(kept, "doc_id", "kept") == [(doc_id, "extra") for doc_id in (None, 6, 8, 8)]
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
 

@@ -17,7 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 HEX = "9c1f0e7ab35d48c2f6e1a0b7d3c59e84"
 RANDOM = "q7Xk2LmZ9vBn4RtY8wPd3HsJ6cGf1AeU"
-FRAGMENTS = ["token", "API_KEY", "apikey", "paſſwd", "=", " : ", '"', "AKIA", "Z9Z9Z9Z", "abc123", "deadbeef00", ".", "😀", " "]
+FRAGMENTS = ["token", "API_KEY", "apikey", "paſſwd", " : ", "AKIA", "Z9Z9Z9Z", "abc123", "deadbeef00", *'=".😀 ']
+ALPHABETS = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"]
 
 
 def shapes_by_definition(text):
@@ -40,7 +41,7 @@ def test_incremental_entropy_equals_that_of_each_window_alone(text, window):
     assert list(window_entropies(text, window)) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"])
+@pytest.mark.parametrize("alphabet", ALPHABETS)
 def test_nearly_all_random_tokens_of_a_class_are_found(alphabet):
     draw = random.Random(0)
     found = [DEFAULT_SCANNER.spans(f"use {''.join(draw.choices(alphabet, k=32))} here") for _ in range(500)]
@@ -82,7 +83,8 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert found[0] == [] and found[6] == [("assign", 11, 43), ("hex", 11, 43), ("entropy_base64", 45, 77)]
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert Counter(row.text for row in redacted.collect()) == Counter([*ODD_TEXTS, *dirty.values(), "[SECRET]", "[SECRET]"])
+    expected = [*ODD_TEXTS, *dirty.values(), "[SECRET]", "[SECRET]"]
+    assert Counter(row.text for row in redacted.collect()) == Counter(expected)
     assert redact_secrets(documents(spark, [])).isEmpty()
 
 

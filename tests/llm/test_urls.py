@@ -14,7 +14,8 @@ from tests.llm.corpus import with_clashing_columns
 def judged(spark, pages, rules, **options):
     pages = small_table(spark, pages, "page_id long, url string").repartition(3)
     rules = small_table(spark, rules, "host string, path string, verdict string")
-    return judge_urls(with_clashing_columns(pages, "host", "key", "verdict"), with_clashing_columns(rules, "key"), **options)
+    pages, rules = with_clashing_columns(pages, "host", "key", "verdict"), with_clashing_columns(rules, "key")
+    return judge_urls(pages, rules, **options)
 
 
 def by_every_rule(url, rules):
@@ -69,7 +70,8 @@ def test_odd_urls_have_defined_verdicts(spark, default):
 
 
 def test_odd_rules_and_repeated_rows(spark):
-    rules = [(None, "/", "block"), ("", "/", "block"), ("ORG", None, None), ("com", "/", "allow"), ("com", "/", "block")]
+    rules = [(None, "/", "block"), ("", "/", "block"), ("ORG", None, None)]
+    rules += [("com", "/", "allow"), ("com", "/", "block")]
     found = judged(spark, [(None, "x://a.org"), (None, "x://a.org"), (1, "x://a.com/"), (2, "x:///")], rules).collect()
     expected = [(1, "com/", "block"), (2, None, "allow"), (None, "org", "block"), (None, "org", "block")]
     assert sorted(((row.page_id, row.rule, row.verdict) for row in found), key=str) == expected
