@@ -23,7 +23,7 @@ _HALF_BELIEF_ROWS = 200
 
 
 def fit_effect(rows: DataFrame) -> LinearRegressionModel:
-    """From customer-months with `features`, 0/1 `treated` and `outcome`: a model that predicts `effect`.
+    """From customer-months with scaled `features`, 0/1 `treated` and `outcome`: a model that predicts `effect`.
 
     Customers are split in two halves, and each half is judged by models learned from the other. The fewer
     treated rows there are, the more the estimates shrink towards the average effect.
@@ -38,8 +38,9 @@ def fit_effect(rows: DataFrame) -> LinearRegressionModel:
         "features", "unexplained / surprise AS implied_effect", "surprise * surprise AS weight"
     )
     penalty = _HALF_BELIEF_ROWS / (sizes[0, 1] + sizes[1, 1])
+    # Scaling the features by these weights would let one that hardly varies among treatable rows run wild elsewhere.
     return LinearRegression(
-        labelCol="implied_effect", weightCol="weight", predictionCol="effect", regParam=penalty
+        labelCol="implied_effect", weightCol="weight", predictionCol="effect", regParam=penalty, standardization=False
     ).fit(implied)
 
 

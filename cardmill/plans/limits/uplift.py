@@ -1,6 +1,6 @@
-"""Whose spend a limit increase would change."""
+"""Whose spend a limit increase would change, and how such estimates fare in a randomised trial."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.sql_text import named
@@ -9,52 +9,111 @@ from cardmill.ml.preprocessing import learned_values
 from cardmill.ml.training import BOOSTED_TREES
 from cardmill.ml.uplift import fit_effect
 from cardmill.operators.dedup import latest_per_key
+from cardmill.operators.filters import drop_missing
+from cardmill.operators.joins import join_as_of
 from cardmill.operators.limit_stats import limit_increases
 from cardmill.operators.ranking import with_rank
-from cardmill.plans.features.modeling import modeling_table
+from cardmill.operators.trailing import HISTORY_MONTHS
+from cardmill.plans.features.modeling import assemble_model_inputs, attribute_months, computed_features
+from cardmill.plans.features.publishing import FEATURE_KEY
 from cardmill.sources.scans import scan_period
-from cardmill.sources.tables import read_table
+from cardmill.sources.tables import read_table, read_tables
 from cardmill.workspace import pin
 
 QUARTER_SPEND = "sum_amt_per_month_m1_m3"
 # The quarter that follows next month ends this many months ahead.
 FOLLOW_UP_MONTHS = 4
-# Growth beyond this multiple of a customer's scale is a one-off, not a response to a limit.
-MAX_GROWTH = 2.0
+# This share of a typical quarter's spend is added before the logarithm, so that a quiet quarter has one too.
+OFFSET_SHARE = 0.25
+TRIAL_ARMS = ("increase", "control")
 
 
 def limit_increase_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each customer how much more they would spend in the quarter after a limit increase.
 
-    It learns from all customer-months whose sequel is known: did an increase come in the next month, and
-    what was spent in the three months after that? Every customer is then judged on their latest month.
-    `extra_spend` is the estimate and `uplift_rank` orders customers by it. Past increases were no
-    experiment, so confirm the ranking with a held-back group before relying on the amounts.
+    It learns from the customer-months whose sequel is known: did an increase come in the next month, and what was
+    spent in the three months after that? Those with an increase inside that quarter are left out. The effect is
+    learned on the logarithm of spend, which tames its long tail without cutting it, and turned back into money.
+
+    Every customer is judged on their latest month. `extra_spend` is the estimate and `uplift_rank` orders
+    customers by it. Past increases were no experiment; `uplift_in_trial` holds the estimates against one.
     """
-    history = scan_period(modeling_table(spark, data_dir), "date_of_data")
+    history = pin(_inputs_as_known_then(spark, data_dir))
     history = history.withColumn("recent_spend", F.coalesce(QUARTER_SPEND, F.lit(0.0)))
     preparation = BOOSTED_TREES.fit_preparation(history)
-    # Changes are measured against own plus typical spend, so neither huge nor dormant accounts dominate.
-    scale = F.col("recent_spend") + (learned_values(preparation)[QUARTER_SPEND]["center"] or 1.0)
+    offset = OFFSET_SHARE * (learned_values(preparation)[QUARTER_SPEND]["center"] or 1.0)
+    level = F.col("recent_spend") + offset
 
     sequels = _with_sequel(history, read_table(spark, data_dir, "limit_changes"))
-    growth = F.least((F.col("later_spend") - F.col("recent_spend")) / scale, F.lit(MAX_GROWTH))
-    examples = preparation.transform(sequels).select(*ROW_KEY, "features", "treated", growth.alias("outcome"))
-    model = fit_effect(pin(examples))
+    growth = (F.col("later_spend") + offset) / level
+    prepared = preparation.transform(sequels)
+    examples = pin(prepared.select(*ROW_KEY, "features", "treated", *named(outcome=F.log(growth), level=level)))
+    model = fit_effect(examples)
+    (drift,) = examples.where("treated = 0").selectExpr("sum(level * exp(outcome)) / sum(level)").first()
 
     latest = latest_per_key(history, ["customer_id"], [F.desc("month")])
     estimates = model.transform(preparation.transform(latest)).select(
         *ROW_KEY,
         *named(is_eligible=F.coalesce(is_eligible(), F.lit(False))),
         "recent_spend",
-        *named(extra_spend=F.col("effect") * scale),
+        *named(extra_spend=level * drift * F.expm1("effect")),
     )
     return with_rank(pin(estimates), [], [F.desc("extra_spend"), "customer_id"], "uplift_rank")
 
 
+def uplift_in_trial(spark: SparkSession, data_dir: str, n_bands: int = 4) -> DataFrame:
+    """Hold the estimates of `limit_increase_uplift` against `limit_trial`, in which increases were given by lot.
+
+    The trial's measured customers are cut into even bands by their estimate, band 1 having the highest. For each
+    band, and for all together under a null one, `estimated_effect` stands beside `measured_effect`, the difference
+    in mean spend between the two arms, and its `standard_error`.
+    """
+    trial = read_table(spark, data_dir, "limit_trial")
+    return compare_with_trial(limit_increase_uplift(spark, data_dir), trial, n_bands)
+
+
+def compare_with_trial(estimates: DataFrame, trial: DataFrame, n_bands: int) -> DataFrame:
+    """The result of `uplift_in_trial` for any table of `customer_id` and `extra_spend`."""
+    measured = drop_missing(trial, "spend_after").withColumn("arm", F.lower(F.trim("arm"))).distinct()
+    enrolled = measured.where(F.col("arm").isin(*TRIAL_ARMS))
+    both = pin(enrolled.join(estimates.select("customer_id", "extra_spend"), "customer_id"))
+    ranked = with_rank(both, [], [F.desc("extra_spend"), "customer_id"], "place")
+    banded = ranked.withColumn("band", F.expr(f"int((place - 1) * {n_bands} div {max(both.count(), 1)}) + 1"))
+    raised, control = (F.when(F.col("arm") == arm, F.col("spend_after").cast("double")) for arm in TRIAL_ARMS)
+
+    def variance_of_mean(spend: Column) -> Column:
+        return F.try_divide(F.var_samp(spend), F.count(spend))
+
+    return banded.rollup("band").agg(
+        *named(
+            n_increase=F.count(raised),
+            n_control=F.count(control),
+            estimated_effect=F.avg("extra_spend"),
+            measured_effect=F.avg(raised) - F.avg(control),
+            standard_error=F.sqrt(variance_of_mean(raised) + variance_of_mean(control)),
+        )
+    )
+
+
+def _inputs_as_known_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table, with limits from the snapshots and the log.
+
+    Today's card register would give away what came later: a card drops out of every month before its last change.
+    """
+    attributes, snapshots, log = read_tables(spark, data_dir, "customer_attributes", "card_snapshots", "limit_changes")
+    months = attribute_months(attributes)
+    history = months.widened(before=HISTORY_MONTHS)
+    limits = scan_period(snapshots, "period_no", history).groupBy(*FEATURE_KEY).agg(*named(limit_cr="max(limit_cr)"))
+    raised = limit_increases(log).groupBy(*FEATURE_KEY).agg(*named(last_incre_limit_date="max(input_date)"))
+    monthly = computed_features(spark, data_dir, history, ["spending", "payment", "digital"])
+    monthly["account"] = join_as_of(limits, raised, ["customer_id"], "month")
+    return scan_period(assemble_model_inputs(scan_period(attributes, "date_of_data", months), monthly), "date_of_data")
+
+
 def _with_sequel(history: DataFrame, log: DataFrame) -> DataFrame:
-    """The customer-months that can be followed up, with `treated` and `later_spend`."""
-    key = ["customer_id", "month"]
+    """The customer-months that can be followed up undisturbed, with `treated` and `later_spend`."""
+    key = list(FEATURE_KEY)
     later = history.selectExpr("customer_id", f"month - {FOLLOW_UP_MONTHS} AS month", "recent_spend AS later_spend")
-    raised = limit_increases(log).selectExpr("customer_id", "month - 1 AS month", "1 AS treated").distinct()
-    return history.join(later, key).join(raised, key, "left").fillna({"treated": 0})
+    ahead = limit_increases(log).withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(FOLLOW_UP_MONTHS))))
+    last_ahead = ahead.groupBy("customer_id", *named(month="month - ahead")).agg(*named(treated="max(ahead)"))
+    return history.join(later, key).join(last_ahead, key, "left").fillna({"treated": 0}).where("treated <= 1")

@@ -129,6 +129,11 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "sample_weight": "double",
         "scored_at": "timestamp",
     },
+    "limit_trial": {
+        "customer_id": "bigint",
+        "arm": "string",
+        "spend_after": MONEY,
+    },
 }
 
 

@@ -1,15 +1,17 @@
 """The estimated effect of a limit increase, on made-up portfolios in which the true effect is known."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
 from cardmill.errors import DataCheckError
 from cardmill.ml.uplift import fit_effect
-from cardmill.plans.limits.uplift import limit_increase_uplift
+from cardmill.plans.limits.uplift import compare_with_trial, limit_increase_uplift
 from cardmill.sources.tables import small_table
-from tests.compare import pairwise_auc
-from tests.samples import write_tables
+from tests.compare import assert_same_rows, pairwise_auc, rows_of
+from tests.samples import frame, write_tables
 
 
 def test_the_effect_is_found_on_unseen_rows_despite_a_biased_treatment(spark):
@@ -52,6 +54,48 @@ def test_customers_who_respond_to_increases_rank_first(spark, tmp_path):
     assert found.extra_spend.mean() == pytest.approx(3 * 500 / 2, rel=0.35)
 
 
+def long_tailed_portfolio(folder, lift):
+    """Spend varies over orders of magnitude, and big spenders get more increases. Returns the true mean effect."""
+    chance, n_customers = np.random.default_rng(4), 4000
+    tables, true_effect = defaultdict(list), 0
+    for customer in range(n_customers):
+        usual, owner = chance.lognormal(7, 1), {"customer_id": customer, "card_no": customer}
+        raised_in = chance.integers(2, 13) if chance.random() < (0.9 if usual > 1000 else 0.5) else 99
+        raised_on = f"2024{raised_in:02d}15" if raised_in < 99 else "0"
+        tables["cards"].append({**owner, "last_incre_limit_date": raised_on})
+        tables["limit_changes"].append({**owner, "input_date": raised_on, "limit_amount_to": 9000})
+        for month in range(1, 13):
+            label, amount = f"2024{month:02d}", usual * chance.lognormal(0, 0.4) * (1 + lift * (month > raised_in))
+            tables["card_transactions"].append({**owner, "sales_date": f"{label}20", "amount": round(amount, 2)})
+            limit = 9000 if month >= raised_in else 5000
+            tables["card_snapshots"].append({**owner, "period_no": label, "limit_cr": limit})
+            tables["customer_attributes"] += [{**owner, "date_of_data": label}] * (month >= 3)
+            true_effect += lift * amount * (month >= 10) / n_customers
+    return write_tables(folder, **tables), true_effect
+
+
+def test_a_known_effect_is_recovered_in_money_whatever_the_register_says_today(spark, tmp_path):
+    data_dir, true_effect = long_tailed_portfolio(tmp_path, lift=0.3)
+    found = limit_increase_uplift(spark, data_dir).drop("uplift_rank").toArrow()
+    assert np.mean(found["extra_spend"]) == pytest.approx(true_effect, rel=0.15)
+    assert_same_rows(limit_increase_uplift(spark, write_tables(tmp_path, cards=[])).drop("uplift_rank"), found)
+
+
+def test_no_effect_is_found_where_there_is_none(spark, tmp_path):
+    found = limit_increase_uplift(spark, long_tailed_portfolio(tmp_path, lift=0)[0]).toPandas()
+    assert abs(found.extra_spend.mean()) < 0.03 * found.recent_spend.mean()
+
+
+def test_the_trial_measures_each_band_of_estimates(spark):
+    estimates = spark.range(11).selectExpr("id AS customer_id", "100D - id AS extra_spend")
+    outcomes = [("increase", 30), ("Increase", 50), ("control ", 10), ("control", 10)]
+    outcomes += [("increase", 5), ("control", 5)] * 2 + [("", 1), (None, 1), ("control", None), ("control", 1)]
+    rows = [{"customer_id": number, "arm": arm, "spend_after": spend} for number, (arm, spend) in enumerate(outcomes)]
+    overall, *bands = rows_of(compare_with_trial(estimates, frame(spark, "limit_trial", *rows, rows[0]), n_bands=2))
+    assert bands == [(1, 2, 2, 98.5, 30, 10), (2, 2, 2, 94.5, 0, 0)]
+    assert overall[:5] == (None, 4, 4, 96.5, 15)
+
+
 def test_no_effect_can_be_learned_without_increases(spark, tmp_path):
     attributes = [{"date_of_data": f"2024{month:02d}"} for month in range(1, 13)]
     with pytest.raises(DataCheckError, match="treated and untreated"):
