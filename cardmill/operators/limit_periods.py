@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.sql_text import named
 from cardmill.operators.filters import drop_missing
-from cardmill.operators.joins import join_as_of
+from cardmill.operators.joins import join_null_safe
 from cardmill.operators.limit_stats import complete_changes
 
 
@@ -27,6 +27,11 @@ def limit_periods(log: DataFrame) -> DataFrame:
     )
 
 
-def with_limit_on_day(card_days: DataFrame, log: DataFrame) -> DataFrame:
-    """Add to distinct pairs of `card_no` and `day` the `limit_amount` then in force; null if unknown."""
-    return join_as_of(card_days, daily_limits(log), ["card_no"], "day")
+def with_limit_on_day(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to rows with a `card_no` and a `day` the `limit_amount` then in force; null if unknown.
+
+    Each row meets its card's changes as one list, which has no more entries than there are days.
+    """
+    changes = daily_limits(log).groupBy("card_no").agg(*named(changes="collect_list(struct(day, limit_amount))"))
+    in_force = "array_max(filter(changes, change -> change.day <= day)).limit_amount AS limit_amount"
+    return join_null_safe(rows, changes, ["card_no"], "left").selectExpr(*rows.columns, in_force)

@@ -9,12 +9,11 @@ from cardmill.functions.sql_text import named
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.limit_periods import limit_periods, with_limit_on_day
-from cardmill.operators.skew import join_lookup
 from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.scans import scan_period
 from cardmill.sources.tables import read_table, read_tables
 from cardmill.sources.versions import save_snapshot
-from cardmill.workspace import pin, target_or_scratch
+from cardmill.workspace import target_or_scratch
 
 
 def limit_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -27,9 +26,7 @@ def limit_at_purchase(spark: SparkSession, data_dir: str, ledger: str | None = N
     """Compare each card's purchases, month by month, with the limit that it had on their day."""
     log = read_table(spark, data_dir, "limit_changes")
     bought = drop_missing(read_purchases(spark, data_dir, ledger), "card_no")
-    bought = pin(bought.selectExpr("card_no", "sales_date AS day", "amount"))
-    limits = with_limit_on_day(bought.select("card_no", "day").distinct(), log)
-    limited = join_lookup(bought, drop_missing(limits, "limit_amount"), ["card_no", "day"], "left")
+    limited = with_limit_on_day(bought.selectExpr("card_no", "sales_date AS day", "amount"), log)
     return stamp_month(
         limited.groupBy("card_no", month_of("day").alias("month")).agg(
             *named(
