@@ -153,13 +153,14 @@ def test_a_grid_is_tried_from_its_lowest_values():
 
 
 def test_the_grid_search_saves_its_best_setting(spark, small_dir, best_single_input, tmp_path):
-    grid = {"max_depth": [3], "n_trees": [1, 10]}
-    found = grid_search(spark, small_dir, grid=grid, model_dir=str(tmp_path), n_folds=3).toPandas()
-    assert set(found.groupby(["n_trees", "fold"]).n_rows.sum()) == {training_rows(spark, small_dir).count()}
-    held_out = found[found.side == "validation"].groupby("n_trees").auc.mean()
+    found, setting = grid_search(spark, small_dir, model_dir=str(tmp_path)).toPandas(), ["max_depth", "n_trees"]
+    assert len(found) == 4 * 5 * 2
+    assert set(found.groupby([*setting, "fold"]).n_rows.sum()) == {training_rows(spark, small_dir).count()}
+    held_out = found[found.side == "validation"].groupby(setting).auc.mean()
     assert held_out.max() > best_single_input
-    assert found.is_best.tolist() == (found.n_trees == held_out.idxmax()).tolist()
-    assert load_model(spark, str(tmp_path)).stages[-1].getNumTrees == held_out.idxmax()
+    assert found.is_best.tolist() == (found[setting] == held_out.idxmax()).all(axis=1).tolist()
+    trees = load_model(spark, str(tmp_path)).stages[-1]
+    assert (trees.getMaxDepth(), trees.getNumTrees) == held_out.idxmax()
 
 
 def test_the_grid_search_also_tunes_the_linear_family(spark, small_dir, tmp_path):
@@ -186,10 +187,13 @@ def test_training_and_search_take_a_list_of_inputs(spark, tiny_dir, tmp_path):
 
 
 def test_the_report_names_the_better_family(spark, small_dir, best_single_input):
-    found = best_model_report(spark, small_dir, tree_grid={"n_trees": [1, 10], "max_depth": [3]}, n_folds=3)
-    winner, loser = found.orderBy("best_auc", ascending=False).collect()
-    assert (winner.is_best, loser.is_best) == (True, False)
+    winner, loser = best_model_report(spark, small_dir).orderBy("best_auc", ascending=False).collect()
+    assert (winner.is_best, loser.is_best, winner.n_settings, loser.n_settings) == (True, False, 2, 2)
     assert loser.best_auc > best_single_input
+
+
+def test_the_report_names_the_best_setting_of_a_family(spark, small_dir):
+    found = best_model_report(spark, small_dir, tree_grid={"n_trees": [1, 10], "max_depth": [3]}, n_folds=2)
     assert json.loads(found.where("model_family = 'boosted_trees'").first().best_params)["n_trees"] == 10
 
 
@@ -303,6 +307,13 @@ def test_both_kinds_of_importance_find_the_signal(spark, planted_dir):
     assert [row.feature for row in by_gain.take(2)] == ["limit_cr", "total_current_point"]
 
 
+def test_importance_at_its_defaults_rests_on_a_useful_model(spark, small_dir, best_single_input):
+    found = feature_importance(spark, small_dir).orderBy("feature_rank").toPandas()
+    assert found.feature_rank.tolist() == list(range(1, 27)) and found.auc_drop.is_monotonic_decreasing
+    assert found.base_auc.min() > best_single_input - 0.02 and found.auc_drop[0] > 0
+    assert found.auc_drop[found.feature.str.contains("wellness")].tolist() == [0]
+
+
 def test_a_backtest_never_sees_the_labels_of_its_month(spark, small_dir, best_single_input, tmp_path):
     found = out_of_time_backtest(spark, small_dir, test_months="202401,202409-202410")
     scored = found.toPandas()
@@ -336,11 +347,10 @@ def test_reasons_are_the_inputs_whose_removal_moves_the_score_most(spark, messy_
 
 
 def test_the_whole_chain_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path):
-    options = {"target": str(tmp_path), "trees": {"n_trees": 15, "max_depth": 4}}
     with stops_at(end_to_end, "save_model"):
-        end_to_end.events_to_scores(spark, small_dir, **options)
+        end_to_end.events_to_scores(spark, small_dir, target=str(tmp_path), trees=FEW_TREES)
     built = data_files(tmp_path)
-    scores = end_to_end.events_to_scores(spark, small_dir, **options)
+    scores = end_to_end.events_to_scores(spark, small_dir, target=str(tmp_path))
     assert built < data_files(tmp_path)
     assert len(list((tmp_path / "features").glob("*_monthly"))) == 4
 
