@@ -4,7 +4,8 @@ A state is a history that occurs in training. It has an arc for each token that
 to the same history without its first token. The root, the empty history, has an arc for every token.
 
 Single tokens get add-one estimates, with one share for all unknown ones. Longer n-grams take the shorter history
-as a Dirichlet prior (MacKay and Peto, 1995): P(w | h) = (c(hw) + prior * P(w | h')) / (c(h) + prior).
+as a Dirichlet prior (MacKay and Peto, 1995): P(w | h) = (c(hw) + m * P(w | h')) / (c(h) + m). As in Witten-Bell
+smoothing, m grows with the variety of what follows h. Heaps' law gives that from the count: m = prior * c(h) ** 0.75.
 """
 
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from cardmill.llm.arrays import Words, chain_hash
 # The tokens around every text. They stand among the hashes of words.
 START, END = np.uint64(1), np.uint64(2)
 
+_HEAPS_EXPONENT = 0.75
 _LANE_TOKENS = 128
 
 
@@ -67,7 +69,9 @@ class BackoffAutomaton:
         self._order, self._root = order, len(counts)
         self.labels = numbers[: len(stream.tokens)]
         self._failures = np.full(self._root, self._root, np.int32)
-        self._failure_weights = np.log10(prior / (counts + prior))
+        priors = prior * np.maximum(counts, 1) ** _HEAPS_EXPONENT
+        masses = counts + priors
+        self._failure_weights = np.log10(priors / masses)
 
         sources, labels = self._failures.copy(), np.arange(self._root, dtype=np.int32)
         probabilities = (counts + 1) / unigram_mass
@@ -76,7 +80,7 @@ class BackoffAutomaton:
             ngrams, used = numbers[used : used + len(positions)], used + len(positions)
             history, suffix = shorter_at[positions - 1], shorter_at[positions]
             sources[ngrams], labels[ngrams], self._failures[ngrams] = history, self.labels[positions], suffix
-            probabilities[ngrams] = (counts[ngrams] + prior * probabilities[suffix]) / (counts[history] + prior)
+            probabilities[ngrams] = (counts[ngrams] + priors[history] * probabilities[suffix]) / masses[history]
             shorter_at = np.empty_like(self.labels)
             shorter_at[positions] = ngrams
 

@@ -29,7 +29,8 @@ counted AS (
         count(*) FILTER (NOT held_out) OVER (PARTITION BY token) AS of_token,
         count(*) FILTER (NOT held_out) OVER (PARTITION BY history) AS of_history,
         count(*) FILTER (NOT held_out) OVER (PARTITION BY history, token) AS of_pair,
-        (of_token + 1) / (n + vocabulary + 1) AS alone
+        (of_token + 1) / (n + vocabulary + 1) AS alone,
+        10 * greatest(of_history, 1) ** 0.75 AS prior
     FROM tokens, totals
 )
 SELECT
@@ -39,6 +40,6 @@ SELECT
     count(*) FILTER (of_token > 0) AS n_known,
     n AS train_tokens,
     sum(log10(alone)) AS base_score,
-    sum(log10((of_pair + 500 * alone) / (of_history + 500))) AS score
+    sum(log10((of_pair + prior * alone) / (of_history + prior))) AS score
 FROM counted
 GROUP BY doc_id, held_out, n

@@ -23,8 +23,8 @@ from cardmill.operators.skew import spread_out
 from cardmill.settings import SHUFFLE_PARTITIONS
 
 ORDER = 2
-# The weight of the shorter history, in tokens: a history seen this often gets half the say.
-PRIOR = 500.0
+# After a history that was seen once, the shorter history weighs as much as this many tokens.
+PRIOR = 10.0
 # The n-grams of a batch, of all lengths together. A task needs about 120 bytes of memory for each.
 BATCH_NGRAMS = 1_600_000
 

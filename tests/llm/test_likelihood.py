@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardmill.llm import jobs
 from cardmill.llm.arrays import Words, bounds_of
+from cardmill.llm.automaton import BackoffAutomaton, TokenStream
 from cardmill.llm.likelihood import score_documents
 from cardmill.llm.packing import pack_ascending, unpack_ascending
 from tests.compare import rows_of
@@ -33,7 +34,8 @@ def scores_by_formula(rows, order, prior):
     def probability(ngram):
         if len(ngram) == 1:
             return (counts[ngram] + 1) / mass
-        return (counts[ngram] + prior * probability(ngram[1:])) / (counts[ngram[:-1]] + prior)
+        weight = prior * max(counts[ngram[:-1]], 1) ** 0.75
+        return (counts[ngram] + weight * probability(ngram[1:])) / (counts[ngram[:-1]] + weight)
 
     for tokens, (doc_id, *_) in zip(texts, rows, strict=True):
         ngrams = [tuple(tokens[max(end - order, 0) : end]) for end in range(2, len(tokens) + 1)]
@@ -59,16 +61,15 @@ def test_the_automaton_gives_the_smoothed_probabilities(spark, order):
     np.testing.assert_allclose(sorted(found), sorted(expected), rtol=1e-10)
 
 
-def test_the_probabilities_after_a_history_add_up_to_one(spark):
-    # With one last unknown word, the probability of the end is the same for all texts and cancels out.
-    training = ["a b a c", "a a b", "c b"]
-    probes = ["a", "a a ? ?", "a b ? ?", "a c ? ?", "a ? ? ?", "? ? ? ?"]
-    docs = documents(spark, training + probes)
-    scores = {row.doc_id: 10**row.score for row in score_documents(docs, F.col("doc_id") < 3, prior=2.0).collect()}
-    mass, counts = 12 + 4 + 1, {4: 4, 5: 3, 6: 2, 7: 0}
-    first_word = (2 + 2 * 5 / mass) / (3 + 2)
-    rest = {doc_id: 2 / (count + 2) / mass**2 * 4 / mass for doc_id, count in counts.items()}
-    assert (scores[3] + sum(scores[doc_id] / tail for doc_id, tail in rest.items())) / first_word == pytest.approx(1)
+@pytest.mark.parametrize("history", ["", "a", "a b", "b b", "a new", "c a a"])
+def test_the_arcs_after_any_history_add_up_to_one(history):
+    training, followers = ["a b a c", "a a b", "c b"], ["a", "b", "c", "unknown", ""]
+    stream = TokenStream.of(pa.array([*training, *(f"{history} {word}" for word in followers)]))
+    positions, ngrams = map(np.concatenate, zip(*stream.ngrams(3), strict=True))
+    counts = np.bincount(np.unique(ngrams, return_inverse=True)[1], positions < stream.bounds[len(training)])
+    weights = BackoffAutomaton(stream, counts, unigram_mass=12 + 4 + 1, order=3, prior=2).traverse()
+    after_history = stream.bounds[len(training) : -1] + 1 + len(history.split())
+    assert (10 ** weights[after_history]).sum() == pytest.approx(1)
 
 
 def test_history_helps_on_held_out_documents(spark, small_dir):
