@@ -151,10 +151,10 @@ class IndicatorEncoder(Step):
         self.column = column
 
     def learn(self, rows: DataFrame) -> Learned:
-        levels = rows.select(self.column).dropna().distinct()
-        if (n_levels := levels.count()) > MAX_LEVELS:
-            raise DataCheckError(f"{self.column} has {n_levels} levels, too many for a category")
-        return {f"{self.column}_{level}": {"level": level} for (level,) in sorted(levels.collect())}
+        levels = rows.select(self.column).dropna().distinct().orderBy(self.column).limit(MAX_LEVELS + 1).collect()
+        if len(levels) > MAX_LEVELS:
+            raise DataCheckError(f"{self.column} has over {MAX_LEVELS} levels, too many for a category")
+        return {f"{self.column}_{level}": {"level": level} for (level,) in levels}
 
     def expression(self, column: str, values: Mapping[str, Any]) -> str:
         return f"int({quoted(self.column)} <=> {literal(values['level'])})"

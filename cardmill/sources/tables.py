@@ -53,12 +53,15 @@ def sql_source(
     data_dir: str,
     statement: str,
     parameters: Mapping[str, object] | None = None,
-    tables: Sequence[str] = tuple(SCHEMAS),
+    tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Run Spark SQL over the source tables by name. `:name` markers are bound, never pasted into the text."""
+    """Run Spark SQL over the source tables by name. `:name` markers are bound, never pasted into the text.
+
+    Only `tables` are opened; by default those whose names occur in the statement.
+    """
     # The views belong to the whole session, so no other thread may redefine them before the statement is bound.
     with _views_lock:
-        for table in tables:
+        for table in tables or [name for name in SCHEMAS if name in statement.lower()]:
             read_table(spark, data_dir, table).createOrReplaceTempView(table)
         return spark.sql(statement, args=dict(parameters or {}))
 
