@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="cardmill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -205,5 +205,6 @@ def session_stub(master, setting):
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_stub("yarn", "hdfs:///shared")) == "hdfs:///shared"
     assert Path(shared_folder(session_stub("local[2]", None))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_stub("yarn", None))
+    for master in ("yarn", "local-cluster[3,2,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_stub(master, None))
