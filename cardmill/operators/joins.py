@@ -39,10 +39,13 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Pin and count a narrow table. Mark it for broadcast if small, and otherwise leave it to a shuffle join."""
+def broadcast_if_small(lookup: DataFrame, allowance: int = 1) -> DataFrame:
+    """Pin and count a narrow table. Mark it for broadcast if small, and otherwise leave it to a shuffle join.
+
+    `allowance` multiplies the limit, for rows of a few bytes whose other side would be very costly to shuffle.
+    """
     pinned = pin(lookup)
-    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS.of(lookup.sparkSession) else pinned
+    return F.broadcast(pinned) if pinned.count() <= allowance * BROADCAST_ROWS.of(lookup.sparkSession) else pinned
 
 
 def join_as_of(
