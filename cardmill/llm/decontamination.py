@@ -29,6 +29,8 @@ RADIUS = 15
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Weights are whole numbers, so that their sums do not depend on the order of rows. This is the highest.
 _FULL_WEIGHT = 1000
+# The benchmark's shingle hashes meet every word of the corpus, so they may be broadcast up to this multiple of rows.
+_HASH_ALLOWANCE = 25
 
 
 def find_benchmark_items(
@@ -113,8 +115,8 @@ def _possible_starts(
     counted = split.withColumn("n_shingles", F.size("words") - (shingle_words - 1))
     parts = counted.select(*KEY, "n_shingles", F.posexplode(shingle_parts("words", shingle_words)).alias("at", "parts"))
     hashed = parts.withColumn("hash", F.xxhash64(joined_shingle(F.col("parts"), shingle_words))).drop("parts")
-    known = broadcast_if_small(item_shingles.select(F.xxhash64("shingle").alias("hash"), "size").distinct())
-    hits = hashed.join(known, "hash").drop("hash").repartition(*KEY).distinct()
+    known = item_shingles.select(F.xxhash64("shingle").alias("hash"), "size").distinct()
+    hits = hashed.join(broadcast_if_small(known, _HASH_ALLOWANCE), "hash").drop("hash").repartition(*KEY).distinct()
 
     # Each window is found from its first hit: it starts after the hit before, and reaches the last hit that it needs.
     in_order = Window.partitionBy(*KEY, "size").orderBy("at")
