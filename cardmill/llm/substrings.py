@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.llm.arrays import TEXT_BYTES_AT_ONCE, Words, bounds_of, chain_hash, expand_ranges, small_batches
+from cardmill.llm.arrays import Words, bounds_of, chain_hash, expand_ranges, small_batches
 from cardmill.llm.rlz import ReferenceBlock
 from cardmill.llm.text import KEY, keyed_texts
 from cardmill.operators.skew import spread_out
@@ -153,19 +153,14 @@ def _long_factors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by `block` so that none is cut. Small blocks share one suffix array."""
-    waiting = []
+    held = []
     for batch in small_batches(batches):
-        blocks = batch["block"].to_numpy()
-        last_block = np.searchsorted(blocks, blocks[-1])
-        if last_block and sum(rows.nbytes for rows in (*waiting, batch)) >= TEXT_BYTES_AT_ONCE // 2:
-            yield pa.concat_batches([*waiting, batch.slice(0, last_block)])
-            waiting, batch = [], batch.slice(last_block)
-        elif waiting and waiting[-1]["block"][-1].as_py() != blocks[0]:
-            yield pa.concat_batches(waiting)
-            waiting = []
-        waiting.append(batch)
-    if waiting:
-        yield pa.concat_batches(waiting)
+        rows = pa.concat_batches([*held, batch])
+        blocks = rows["block"].to_numpy()
+        if last_block := np.searchsorted(blocks, blocks[-1]):
+            yield rows.slice(0, last_block)
+        held = [rows.slice(last_block)]
+    yield from held
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

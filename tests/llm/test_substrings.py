@@ -83,8 +83,7 @@ def test_very_frequent_passages_take_the_other_route_to_the_same_result(strained
 
 
 def test_no_block_is_cut_between_suffix_arrays(monkeypatch):
-    for module in (arrays, substrings):
-        monkeypatch.setattr(module, "TEXT_BYTES_AT_ONCE", 60)
+    monkeypatch.setattr(arrays, "TEXT_BYTES_AT_ONCE", 60)
     blocks = np.sort(np.random.default_rng(0).zipf(1.3, 400))
     rows = pa.table({"block": blocks, "text": ["some words"] * len(blocks)}).to_batches(max_chunksize=17)
     regrouped = [batch["block"].to_pylist() for batch in substrings._whole_blocks(iter(rows))]
