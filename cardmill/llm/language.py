@@ -28,6 +28,8 @@ Profiles = Mapping[str, Sequence[int]]
 
 _SPACE = ord(" ")
 _POINT_BITS = 21
+# Counting takes some 80 bytes for each character, so a long text is counted a stretch at a time.
+_CHARS_AT_ONCE = 1 << 18
 
 
 def learn_profiles(labelled: DataFrame, profile_size: int = PROFILE_SIZE) -> Profiles:
@@ -90,13 +92,25 @@ def _letters() -> np.ndarray:
 
 def _count_ngrams(text: str, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text's lower-cased runs of letters, each run with a space on both sides, and their counts."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
+    padded = f" {text.lower()}  "
+    starts = range(0, len(padded) - 2, _CHARS_AT_ONCE)
+    counted = [_count_stretch(padded[start : start + _CHARS_AT_ONCE + 2], is_letter) for start in starts]
+    if len(counted) == 1:
+        return counted[0]
+    ngrams, counts = np.hstack(counted)
+    distinct, numbers = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(numbers, counts).astype(np.int64)
+
+
+def _count_stretch(characters: str, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start at all but the last two characters."""
+    points = np.frombuffer(characters.encode("utf-32-le"), "<u4").astype(np.int64)
     letters = is_letter[points]
     points[~letters] = _SPACE
-    pairs = points[:-1] << _POINT_BITS | points[1:]
-    triples = pairs[:-1] << _POINT_BITS | points[2:]
-    inside_words = [points[letters], pairs[letters[:-1] | letters[1:]], triples[letters[1:-1]]]
-    return np.unique(np.concatenate(inside_words), return_counts=True)
+    pairs = points[:-2] << _POINT_BITS | points[1:-1]
+    triples = pairs << _POINT_BITS | points[2:]
+    first, second = letters[:-2], letters[1:-1]
+    return np.unique(np.concatenate([points[:-2][first], pairs[first | second], triples[second]]), return_counts=True)
 
 
 def _count_by_language(is_letter: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
