@@ -5,7 +5,6 @@ as Parquet before the next one reads it, so a lost executor costs no more than p
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmill.llm.decontamination import drop_contaminated, find_benchmark_items
 from cardmill.llm.jobs import read_corpus_table, rebalance
@@ -31,8 +30,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count `n_chars` anew. Every row stays, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a placeholder and correct `n_chars`. All other rows stay as they are, null texts too."""
+    return redact_secrets(docs, length="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
