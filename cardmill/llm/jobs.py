@@ -110,6 +110,7 @@ def balanced_sample(spark: SparkSession, data_dir: str, token_share: float = mix
 
 def rebalance(docs: DataFrame, token_share: float = mixing.TOKEN_SHARE) -> DataFrame:
     """Mix documents to `MIX_TARGETS`, taking their words as tokens and their `topic` from keywords."""
+    # The words wait in a column that is replaced anyway, so that they take no other column's name.
     split = docs.withColumn("n_tokens", words_of(F.lower(text_or_empty())))
     words = F.col("n_tokens")
     described = split.withColumns({"n_tokens": F.size(words).cast("long"), "topic": topic_of(words)})

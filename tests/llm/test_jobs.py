@@ -2,7 +2,9 @@
 
 import pytest
 
+from cardmill.cli import main
 from cardmill.llm import jobs
+from cardmill.registry import all_jobs
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import run_corpus_sql
@@ -11,3 +13,10 @@ from tests.llm.corpus import run_corpus_sql
 @pytest.mark.parametrize("job", [jobs.repeated_passage_removal, jobs.url_verdicts, jobs.document_likelihoods])
 def test_a_job_returns_what_its_statement_does(spark, tiny_dir, job):
     assert_same_rows(job(spark, tiny_dir), run_corpus_sql(spec_of(job), tiny_dir))
+
+
+def test_the_command_line_formats_every_conversation(spark, tiny_dir, tmp_path):
+    output = str(tmp_path / "formatted")
+    main(["formatted_conversations", tiny_dir, "--part-turns", "4", "--output", output], all_jobs(["cardmill.llm"]))
+    (n_turns,) = spark.read.parquet(output).selectExpr("sum(size(turns))").first()
+    assert n_turns == jobs.read_corpus_table(spark, tiny_dir, "conversations").count()
