@@ -12,14 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import small_batches
 from cardmill.llm.automaton import START, BackoffAutomaton, TokenStream
 from cardmill.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from cardmill.llm.text import text_or_empty
-from cardmill.operators.skew import spread_out
 from cardmill.settings import SHUFFLE_PARTITIONS
 
 ORDER = 2
@@ -56,30 +55,33 @@ def score_documents(
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_texts(texts, answers, train_tokens + vocabulary + 1, order, prior)
 
+    def one_per_task(numbered: DataFrame, number: str) -> GroupedData:
+        return numbered.repartitionById(n_batches, number).groupBy(number)
+
     # Asking and scoring read this one shuffle of the texts.
-    batches = spread_out(rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), n_batches)), "batch")
-    questions = batches.groupBy("batch").applyInArrow(ask, "batch long, shard long, ngrams binary, counts binary")
-    shards = spread_out(questions, "shard").groupBy("shard")
-    answers = shards.applyInArrow(_add_up_counts, "batch long, shard long, counts binary")
-    scores = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, _SCORES)
+    batches = one_per_task(rows.withColumn("batch", F.pmod(F.hash("doc_id", "text"), n_batches)), "batch")
+    questions = batches.applyInArrow(ask, "batch int, shard int, ngrams binary, counts binary")
+    answers = one_per_task(questions, "shard").applyInArrow(_add_up_counts, "batch int, shard int, counts binary")
+    scores = batches.cogroup(one_per_task(answers, "batch")).applyInArrow(score, _SCORES)
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
 def _corpus_totals(rows: DataFrame) -> tuple[int, int, int]:
     """The tokens of all texts, those of the training texts, and how many of the latter differ."""
-    counted = rows.mapInArrow(_count_tokens, "token long, n_all long, n_training long")
-    per_token = counted.groupBy("token").agg(F.sum("n_all").alias("n_all"), F.sum("n_training").alias("n_training"))
-    totals = per_token.selectExpr("sum(n_all)", "sum(n_training)", "count_if(n_training > 0)").first()
-    return tuple(total or 0 for total in totals)
+    counted = rows.mapInArrow(_count_tokens, "n_all long, n_training long, trained array<long>")
+    tokens = counted.select("n_all", "n_training", F.posexplode_outer("trained").alias("place", "token"))
+    once = [F.sum(F.when(F.col("place") > 0, None).otherwise(F.col(count))) for count in ("n_all", "n_training")]
+    return tuple(total or 0 for total in tokens.agg(*once, F.count_distinct("token")).first())
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each small batch: its tokens, its training tokens, and the distinct ones among those."""
     for batch in small_batches(batches):
         stream = TokenStream.of(batch["text"])
         in_training = stream.per_token(batch["is_training"].to_numpy(zero_copy_only=False))
-        numbers, tokens = pd.factorize(stream.tokens)
-        counts = {"n_all": np.bincount(numbers), "n_training": np.bincount(numbers[in_training], minlength=len(tokens))}
-        yield pa.record_batch({"token": tokens.view(np.int64), **counts}).filter(tokens != START)
+        trained = stream.tokens[in_training & (stream.tokens != START)].view(np.int64)
+        sizes = {"n_all": [len(stream.tokens) - len(batch)], "n_training": [len(trained)]}
+        yield pa.record_batch(sizes | {"trained": pa.array([pd.unique(trained)], pa.list_(pa.int64()))})
 
 
 def _count_ngrams(texts: pa.Table, order: int, n_shards: int) -> pa.Table:
@@ -95,7 +97,7 @@ def _count_ngrams(texts: pa.Table, order: int, n_shards: int) -> pa.Table:
     return pa.table(
         {
             "batch": pa.repeat(texts["batch"][0], len(shards)),
-            "shard": shards.view(np.int64),
+            "shard": shards.astype(np.int32),
             "ngrams": pack_ascending(ngrams, bounds),
             "counts": pack(counts, bounds),
         }
