@@ -1,12 +1,15 @@
 """Whose spend a limit increase would change, and how such estimates fare in a randomised trial."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.functions.measures import available_credit_ratio
 from cardmill.functions.sql_text import named
 from cardmill.ml.cohort import ROW_KEY, is_eligible
-from cardmill.ml.preprocessing import learned_values
-from cardmill.ml.training import BOOSTED_TREES
+from cardmill.ml.preprocessing import Filler, Standardizer, learned_values
+from cardmill.ml.training import BOOSTED_TREES, tree_steps
 from cardmill.ml.uplift import fit_effect
 from cardmill.operators.dedup import latest_per_key
 from cardmill.operators.filters import drop_missing
@@ -20,7 +23,9 @@ from cardmill.sources.scans import scan_period
 from cardmill.sources.tables import read_table, read_tables
 from cardmill.workspace import pin
 
-QUARTER_SPEND = "sum_amt_per_month_m1_m3"
+QUARTER_SPEND, EARLIER_QUARTER_SPEND = "sum_amt_per_month_m1_m3", "sum_amt_per_month_m4_m6"
+# A higher limit matters most to those who are close to theirs, so this joins the inputs of the propensity model.
+UNUSED_SHARE = "unused_credit_share"
 # The quarter that follows next month ends this many months ahead.
 FOLLOW_UP_MONTHS = 4
 # This share of a typical quarter's spend is added before the logarithm, so that a quiet quarter has one too.
@@ -40,14 +45,16 @@ def limit_increase_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = pin(_inputs_as_known_then(spark, data_dir))
     history = history.withColumn("recent_spend", F.coalesce(QUARTER_SPEND, F.lit(0.0)))
-    preparation = BOOSTED_TREES.fit_preparation(history)
+    steps = [*tree_steps(), Filler({UNUSED_SHARE: "mean"}), Standardizer([UNUSED_SHARE])]
+    preparation = replace(BOOSTED_TREES, steps=lambda: steps, inputs=None).fit_preparation(history)
     offset = OFFSET_SHARE * (learned_values(preparation)[QUARTER_SPEND]["center"] or 1.0)
-    level = F.col("recent_spend") + offset
+    level = (F.col("recent_spend") + F.coalesce(EARLIER_QUARTER_SPEND, "recent_spend")) / 2 + offset
+    history = history.withColumn("level", level)
 
     sequels = _with_sequel(history, read_table(spark, data_dir, "limit_changes"))
-    growth = (F.col("later_spend") + offset) / level
+    growth = (F.col("later_spend") + offset) / F.col("level")
     prepared = preparation.transform(sequels)
-    examples = pin(prepared.select(*ROW_KEY, "features", "treated", *named(outcome=F.log(growth), level=level)))
+    examples = pin(prepared.select(*ROW_KEY, "features", "treated", "level", F.log(growth).alias("outcome")))
     model = fit_effect(examples)
     (drift,) = examples.where("treated = 0").selectExpr("sum(level * exp(outcome)) / sum(level)").first()
 
@@ -56,7 +63,7 @@ def limit_increase_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         *ROW_KEY,
         *named(is_eligible=F.coalesce(is_eligible(), F.lit(False))),
         "recent_spend",
-        *named(extra_spend=level * drift * F.expm1("effect")),
+        *named(extra_spend=F.col("level") * drift * F.expm1("effect")),
     )
     return with_rank(pin(estimates), [], [F.desc("extra_spend"), "customer_id"], "uplift_rank")
 
@@ -96,18 +103,21 @@ def compare_with_trial(estimates: DataFrame, trial: DataFrame, n_bands: int) ->
 
 
 def _inputs_as_known_then(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table, with limits from the snapshots and the log.
+    """The modelling table and `UNUSED_SHARE`, with limits from the snapshots and the log.
 
     Today's card register would give away what came later: a card drops out of every month before its last change.
     """
     attributes, snapshots, log = read_tables(spark, data_dir, "customer_attributes", "card_snapshots", "limit_changes")
     months = attribute_months(attributes)
     history = months.widened(before=HISTORY_MONTHS)
-    limits = scan_period(snapshots, "period_no", history).groupBy(*FEATURE_KEY).agg(*named(limit_cr="max(limit_cr)"))
+    credit = named(limit_cr="max(limit_cr)", unused=F.avg(available_credit_ratio("available_cr_limit", "limit_cr")))
+    limits = scan_period(snapshots, "period_no", history).groupBy(*FEATURE_KEY).agg(*credit)
     raised = limit_increases(log).groupBy(*FEATURE_KEY).agg(*named(last_incre_limit_date="max(input_date)"))
     monthly = computed_features(spark, data_dir, history, ["spending", "payment", "digital"])
     monthly["account"] = join_as_of(limits, raised, ["customer_id"], "month")
-    return scan_period(assemble_model_inputs(scan_period(attributes, "date_of_data", months), monthly), "date_of_data")
+    inputs = assemble_model_inputs(scan_period(attributes, "date_of_data", months), monthly)
+    unused = limits.select(*FEATURE_KEY, F.col("unused").alias(UNUSED_SHARE))
+    return scan_period(inputs, "date_of_data").join(unused, list(FEATURE_KEY), "left")
 
 
 def _with_sequel(history: DataFrame, log: DataFrame) -> DataFrame:
