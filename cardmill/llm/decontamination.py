@@ -177,11 +177,15 @@ def _shingles(shingle_words: int) -> Column:
 
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
     """Add the SimHash `fingerprint` of `shingles`: the bits that are set in over half of their hashes."""
+    zero = F.lit(0).cast("long")
 
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        n_set = F.size(F.filter("hashes", lambda value: value.bitwiseAND(bit) != 0))
-        return F.when(2 * n_set > F.size("hashes"), fingerprint.bitwiseOR(bit)).otherwise(fingerprint)
+    def majority(hashes: Column) -> Column:
+        def with_bit(fingerprint: Column, bit: Column) -> Column:
+            n_set = F.size(F.filter(hashes, lambda value: value.bitwiseAND(bit) != 0))
+            return F.when(2 * n_set > F.size(hashes), fingerprint.bitwiseOR(bit)).otherwise(fingerprint)
 
-    bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
-    hashed = rows.withColumn("hashes", F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return hashed.withColumn("fingerprint", F.aggregate(bits, F.lit(0).cast("long"), with_bit)).drop("hashes")
+        return F.aggregate(F.array(*(F.lit(bit).cast("long") for bit in block_masks(64))), zero, with_bit)
+
+    # As a function's argument the hashes are computed once, and a result that is never null gets no filter on it.
+    fingerprint = F.transform(F.array(F.transform("shingles", lambda shingle: F.xxhash64(shingle))), majority)[0]
+    return rows.withColumn("fingerprint", F.coalesce(fingerprint, zero))
