@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -63,14 +63,13 @@ def format_conversations(
     def render_parts(parts: pa.Array) -> pa.Array:
         return pa.array([_render_part(template, part.as_py(), loss_roles) for part in parts], arrow_type)
 
-    dealt = spread_out(_deal_into_parts(turns, part_turns), "conv_id", "part")
-    in_order = F.sort_array(F.collect_list(F.struct("is_own", *_ORDER))).alias("rows")
-    parts = dealt.groupBy("conv_id", "part", "n_parts").agg(in_order)
+    parts = _parts(turns, part_turns)
     return parts.withColumn("formatted", render_parts("rows")).select("conv_id", "part", "n_parts", "formatted.*")
 
 
-def _deal_into_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each row with its `part`. Rows that later parts need as context appear there again, without `is_own`."""
+def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The ordered `rows` of each `part`. Those that a later part needs as context come first, without `is_own`."""
+    in_order = F.sort_array(F.collect_list(F.struct("is_own", *_ORDER))).alias("rows")
     rows = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
@@ -78,21 +77,30 @@ def _deal_into_parts(turns: DataFrame, part_turns: int) -> DataFrame:
         *(F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column) for column in ("role", "text")),
     )
     too_long = broadcast_if_small(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    whole = join_null_safe(rows, too_long, ["conv_id"], "left_anti")
-    whole = whole.selectExpr("*", "0L AS part", "1L AS n_parts", "true AS is_own")
+    short = join_null_safe(rows, too_long, ["conv_id"], "left_anti").withColumn("is_own", F.lit(True))
+    whole = spread_out(short, "conv_id").groupBy("conv_id").agg(in_order).selectExpr("*", "0L AS part", "1L AS n_parts")
     if too_long.isEmpty():
         return whole
-    distinct = join_null_safe(rows, too_long, ["conv_id"], "left_semi").groupBy("conv_id", *_ORDER).count()
-    numbered = running_totals(distinct, ["conv_id"], _ORDER, ["count"]).selectExpr(
-        "conv_id",
-        *_ORDER,
-        f"ceil(count_total / {part_turns}) AS n_parts",
-        "explode(sequence(count_through - count, count_through - 1)) AS number",
-    )
-    own, leads_on = f"number div {part_turns}", f"(number + {_CONTEXT_TURNS}) div {part_turns}"
-    last = f"IF(number < {_CONTEXT_TURNS}, n_parts - 1, least({leads_on}, n_parts - 1))"
-    dealt = numbered.withColumn("part", F.expr(f"explode(sequence({own}, {last}))"))
-    return whole.unionByName(dealt.withColumn("is_own", F.expr(f"part = {own}")).drop("number"))
+    dealt = _deal_into_parts(join_null_safe(rows, too_long, ["conv_id"], "left_semi"), part_turns)
+    return whole.unionByName(dealt.groupBy("conv_id", "part", "n_parts").agg(in_order))
+
+
+def _deal_into_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Number the rows by a distributed sort, and send each to its parts. Repeated rows travel as one."""
+    counted = running_totals(rows.groupBy("conv_id", *_ORDER).count(), ["conv_id"], _ORDER, ["count"])
+    first, last = F.col("count_through") - F.col("count"), F.col("count_through") - 1
+    n_parts, part_start = F.ceil(F.col("count_total") / part_turns), F.col("part") * part_turns
+    reach = F.when(first >= _CONTEXT_TURNS, F.floor((last + _CONTEXT_TURNS) / part_turns))
+    parts = F.explode(F.sequence(F.floor(first / part_turns), F.least(reach, n_parts - 1)))
+    dealt = spread_out(counted.withColumn("n_parts", n_parts).withColumn("part", parts), "conv_id", "part")
+
+    def numbers_between(low: Column, end: Column) -> Column:
+        low, high = F.greatest(low, first), F.least(end - 1, last)
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array())
+
+    opening = numbers_between(first, F.least(part_start, F.lit(_CONTEXT_TURNS)))
+    numbers = F.explode(F.concat(opening, numbers_between(part_start - _CONTEXT_TURNS, part_start + part_turns)))
+    return dealt.withColumn("number", numbers).withColumn("is_own", F.col("number") >= part_start)
 
 
 def _render_part(template: Template, rows: list[dict], loss_roles: Collection[str]) -> dict:
