@@ -27,6 +27,8 @@ PRIOR = 10.0
 # The n-grams of a batch, of all lengths together. A task needs about 120 bytes of memory for each.
 BATCH_NGRAMS = 1_600_000
 
+# A byte of text means far more work here than in most shuffles, so there may be this many times the usual tasks.
+_TASKS_PER_PARTITION = 4
 _SCORES = "doc_id long, is_training boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -47,7 +49,8 @@ def score_documents(
     flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), flag)
     n_tokens, train_tokens, vocabulary = _corpus_totals(rows)
-    n_batches = max(math.ceil(n_tokens * order / batch_ngrams), SHUFFLE_PARTITIONS.of(docs.sparkSession))
+    n_partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
+    n_batches = max(math.ceil(n_tokens * order / batch_ngrams), n_partitions)
 
     def ask(texts: pa.Table) -> pa.Table:
         return _count_ngrams(texts, order, n_shards=n_batches)
@@ -55,14 +58,14 @@ def score_documents(
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_texts(texts, answers, train_tokens + vocabulary + 1, order, prior)
 
-    def one_per_task(numbered: DataFrame, number: str) -> GroupedData:
-        return numbered.repartitionById(n_batches, number).groupBy(number)
+    def dealt_in_turn(numbered: DataFrame, number: str) -> GroupedData:
+        return numbered.repartitionById(min(n_batches, _TASKS_PER_PARTITION * n_partitions), number).groupBy(number)
 
     # Asking and scoring read this one shuffle of the texts.
-    batches = one_per_task(rows.withColumn("batch", F.pmod(F.hash("doc_id", "text"), n_batches)), "batch")
+    batches = dealt_in_turn(rows.withColumn("batch", F.pmod(F.hash("doc_id", "text"), n_batches)), "batch")
     questions = batches.applyInArrow(ask, "batch int, shard int, ngrams binary, counts binary")
-    answers = one_per_task(questions, "shard").applyInArrow(_add_up_counts, "batch int, shard int, counts binary")
-    scores = batches.cogroup(one_per_task(answers, "batch")).applyInArrow(score, _SCORES)
+    answers = dealt_in_turn(questions, "shard").applyInArrow(_add_up_counts, "batch int, shard int, counts binary")
+    scores = batches.cogroup(dealt_in_turn(answers, "batch")).applyInArrow(score, _SCORES)
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
