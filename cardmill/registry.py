@@ -13,7 +13,7 @@ _JOB_PACKAGES = ("cardmill.plans", "cardmill.streaming")
 
 
 def all_jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Job]:
-    """By name, every public function of the packages whose first arguments are `spark` and `data_dir`."""
+    """By name, every public function of the packages that makes a DataFrame from `spark` and `data_dir`."""
     jobs = {}
     for package in map(importlib.import_module, packages):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -25,5 +25,6 @@ def all_jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Job]:
 def _is_job(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
         return False
-    parameters = inspect.signature(member).parameters
-    return [name for name, given in parameters.items() if given.default is given.empty] == ["spark", "data_dir"]
+    signature = inspect.signature(member, eval_str=True)
+    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
