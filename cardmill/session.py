@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Even a small batch has dozens of month folders to write, which one task would do one after the other.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A wide job alone generates more classes than the default of 100, and folds and batches reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Tables of 30 to 100 columns produce very long methods, which the JVM compiles late or never.
@@ -20,8 +18,6 @@ SETTINGS = {
     # Recording the Python call site of every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    # Boosting runs thousands of jobs, and Spark would draw the whole lineage of each.
-    "spark.ui.dagGraph.retainedRootRDDs": "1",
     "spark.ui.showConsoleProgress": "false",
 }
 
