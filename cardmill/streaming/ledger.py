@@ -15,7 +15,7 @@ from cardmill.functions.dates import month_label
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.dedup import latest_per_key
 from cardmill.operators.joins import broadcast_if_small, join_null_safe, stack
-from cardmill.operators.skew import Step
+from cardmill.operators.skew import Step, spread_out
 from cardmill.settings import BROADCAST_ROWS
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
 
@@ -34,9 +34,14 @@ class BatchExtent(NamedTuple):
         return ledger.read(self.months, batches).where(f"{self.day_column} IN ({listed})")
 
     def for_join(self, keys: DataFrame) -> DataFrame:
-        """Keys of the batch, to be broadcast if it is small and otherwise shuffled. Its size decides no more."""
+        """Keys of the batch, to be broadcast if it is small and otherwise shuffled."""
         return F.broadcast(keys) if self.is_small else keys.distinct()
 
+    def store(self, table: BatchTable, rows: DataFrame, batch_id: int) -> None:
+        """Add rows, sorted by day. Spark would leave all months of a small batch to one task, so they are dealt out."""
+        dealt = spread_out(rows, table.column) if self.is_small else rows
+        table.add(dealt, batch_id, regroup=not self.is_small, order_by=[self.day_column])
+
 
 class Rollup(NamedTuple):
     """How results follow from distinct rows that have an `owner`, a `day` and a `month`.
@@ -75,7 +80,7 @@ def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int, day: str)
         stored = stored.join(arrived, fingerprint == F.col("_fingerprint"), "left_semi")
     both = stack([batch.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))])
     distinct = both.groupBy(*batch.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
-    ledger.add(distinct.where("NOT _is_stored").drop("_is_stored"), batch_id, order_by=[day])
+    extent.store(ledger, distinct.where("NOT _is_stored").drop("_is_stored"), batch_id)
     return extent
 
 
@@ -92,7 +97,7 @@ def keep_current(stream: DataFrame, target: str, rollup: Rollup) -> DataFrame:
         arrived = extent.rows_in(ledger, range(batch_id, batch_id + 1)).select(*day_key)
         so_far = extent.rows_in(ledger, range(batch_id + 1))
         theirs = join_null_safe(so_far, extent.for_join(arrived), day_key, "left_semi")
-        totals.add(with_month_label(rollup.per_day(theirs)).withColumn("version", F.lit(batch_id)), batch_id)
+        extent.store(totals, with_month_label(rollup.per_day(theirs)).withColumn("version", F.lit(batch_id)), batch_id)
         _rebuild(target, rollup, extent.for_join(stamp_month(arrived.drop(rollup.day))), extent.months)
 
     drain(with_month_label(stream), target, handle)
