@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import small_batches
 from cardmill.llm.automaton import START, BackoffAutomaton, TokenStream
+from cardmill.llm.copies import with_copies_merged
 from cardmill.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from cardmill.llm.text import text_or_empty
 from cardmill.settings import SHUFFLE_PARTITIONS
@@ -48,8 +49,13 @@ def score_documents(
         raise ValueError("The order must be at least 1 and the prior above 0.")
     flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), flag)
+    return with_copies_merged(rows, lambda merged: _score_in_batches(merged, order, prior, batch_ngrams))
+
+
+def _score_in_batches(rows: DataFrame, order: int, prior: float, batch_ngrams: int) -> DataFrame:
+    """The scores of rows that each count `n_copies` times in training."""
     n_tokens, train_tokens, vocabulary = _corpus_totals(rows)
-    n_partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
+    n_partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
     n_batches = max(math.ceil(n_tokens * order / batch_ngrams), n_partitions)
 
     def ask(texts: pa.Table) -> pa.Table:
@@ -65,7 +71,7 @@ def score_documents(
     batches = dealt_in_turn(rows.withColumn("batch", F.pmod(F.hash("doc_id", "text"), n_batches)), "batch")
     questions = batches.applyInArrow(ask, "batch int, shard int, ngrams binary, counts binary")
     answers = dealt_in_turn(questions, "shard").applyInArrow(_add_up_counts, "batch int, shard int, counts binary")
-    scores = batches.cogroup(dealt_in_turn(answers, "batch")).applyInArrow(score, _SCORES)
+    scores = batches.cogroup(dealt_in_turn(answers, "batch")).applyInArrow(score, f"{_SCORES}, n_copies long")
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
@@ -81,19 +87,28 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One row for each small batch: its tokens, its training tokens, and the distinct ones among those."""
     for batch in small_batches(batches):
         stream = TokenStream.of(batch["text"])
-        in_training = stream.per_token(batch["is_training"].to_numpy(zero_copy_only=False))
-        trained = stream.tokens[in_training & (stream.tokens != START)].view(np.int64)
-        sizes = {"n_all": [len(stream.tokens) - len(batch)], "n_training": [len(trained)]}
+        weights = _training_weights(batch)
+        trained = stream.tokens[stream.per_token(weights > 0) & (stream.tokens != START)].view(np.int64)
+        sizes = {"n_all": [len(stream.tokens) - len(batch)], "n_training": [weights @ (np.diff(stream.bounds) - 1)]}
         yield pa.record_batch(sizes | {"trained": pa.array([pd.unique(trained)], pa.list_(pa.int64()))})
 
 
+def _training_weights(texts: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """How often each text counts in training."""
+    return np.asarray(texts["is_training"]) * np.asarray(texts["n_copies"])
+
+
 def _count_ngrams(texts: pa.Table, order: int, n_shards: int) -> pa.Table:
     """A batch's distinct n-grams and their training counts, as one row for each shard that owns some of them."""
     stream = TokenStream.of(texts["text"].combine_chunks())
-    in_training, levels = stream.per_token(texts["is_training"].to_numpy()), stream.ngrams(order)
+    weights, levels = _training_weights(texts), stream.ngrams(order)
     ngrams, counts = np.unique(np.concatenate([hashes for _, hashes in levels]), return_counts=True)
-    held_out = np.concatenate([hashes[~in_training[positions]] for positions, hashes in levels])
-    counts -= np.bincount(np.searchsorted(ngrams, np.sort(held_out)), minlength=len(ngrams))
+    # Most texts count once, so only the n-grams of the others are looked up and corrected.
+    corrections = stream.per_token(weights - 1)
+    for positions, hashes in levels:
+        others = np.flatnonzero(corrections[positions])
+        others = others[np.argsort(hashes[others])]
+        np.add.at(counts, np.searchsorted(ngrams, hashes[others]), corrections[positions[others]])
     # Shards own ranges of hashes, so their answers line up with the sorted n-grams.
     shards, firsts = np.unique((ngrams >> 32) * n_shards >> 32, return_index=True)
     bounds = np.append(firsts, len(ngrams))
@@ -128,5 +143,6 @@ def _score_texts(texts: pa.Table, answers: pa.Table, unigram_mass: int, order: i
             "n_known": stream.sum_per_text(token_counts > 0),
             "unigram_score": stream.sum_per_text(np.log10((token_counts + 1) / unigram_mass)),
             "score": stream.sum_per_text(automaton.traverse()),
+            "n_copies": texts["n_copies"],
         }
     )

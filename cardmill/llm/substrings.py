@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import Words, bounds_of, chain_hash, expand_ranges, small_batches
+from cardmill.llm.copies import with_copies_merged
 from cardmill.llm.rlz import ReferenceBlock
-from cardmill.llm.text import KEY, keyed_texts
+from cardmill.llm.text import KEY, keyed_texts, words_of
 from cardmill.operators.skew import spread_out
 from cardmill.workspace import pin_as_table
 
@@ -54,7 +55,11 @@ def remove_repeated_passages(
     """
     if min(min_words, anchor_words) < 1:
         raise ValueError("Windows and anchors need at least one word.")
-    texts = keyed_texts(docs)
+    return with_copies_merged(keyed_texts(docs), partial(_without_repeats, min_words, anchor_words, max_occurrences))
+
+
+def _without_repeats(min_words: int, anchor_words: int, max_occurrences: int, texts: DataFrame) -> DataFrame:
+    """The result for texts that each stand for `n_copies` rows."""
     # All joins below read this one shuffle of the texts.
     by_key = spread_out(texts, *KEY)
 
@@ -70,7 +75,12 @@ def remove_repeated_passages(
     factors = blocks.mapInArrow(partial(_long_factors, min_words), f"{_KEY_COLUMNS}, start int, end int")
     spans = factors.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     columns = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text string"
-    return by_key.join(spans, list(KEY), "left").mapInArrow(_remove_spans, columns)
+    # Against a copy of itself, a whole text is one factor.
+    n_words = F.size(words_of(F.col("text")))
+    whole = F.when(n_words >= min_words, F.array(F.struct(F.lit(0).alias("start"), n_words.alias("end"))))
+    removed = F.when(F.col("n_copies") > 1, whole).otherwise(F.col("spans"))
+    marked = by_key.join(spans, list(KEY), "left").withColumn("spans", removed)
+    return marked.mapInArrow(_remove_spans, f"{columns}, n_copies long")
 
 
 def _home_block() -> Column:
@@ -184,6 +194,7 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "n_removed": words.counts - np.diff(kept_bounds),
                 "spans": pa.ListArray.from_arrays(span_bounds, spans),
                 "text": _join_words(words.values.filter(kept), kept_bounds),
+                "n_copies": batch["n_copies"],
             }
         )
 
