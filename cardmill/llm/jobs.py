@@ -1,8 +1,8 @@
 """The corpus operators as jobs over a data folder.
 
 They read `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text), `pages` (page_id, url)
-and `conversations` (conv_id, turn, role, text). Most return a compact report with one row for each input row; the
-operators behind them also return the texts and spans.
+and `conversations` (conv_id, turn, role, text), and `labels` (doc_id, toxic) if it is there. Most return a compact
+report with one row for each input row; the operators behind them also return the texts and spans.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cardmill.llm import decontamination, language, likelihood, mixing, quality, simhash, substrings
 from cardmill.llm.chat import PART_TURNS, format_conversations
-from cardmill.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS
+from cardmill.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, RULES, Rule, rules_with_insults
 from cardmill.llm.secret_scan import SHAPES, find_secrets
 from cardmill.llm.text import text_or_empty, words_of
 from cardmill.llm.topics import topic_of
 from cardmill.llm.urls import ALLOW, BLOCK, judge_urls
+from cardmill.sources.files import Folder
 from cardmill.sources.tables import small_table, table_path
 
 # The rules that apply unless a table of them is given: host, path and verdict.
@@ -44,7 +45,20 @@ def predicted_languages(spark: SparkSession, data_dir: str, profile_size: int =
     return language.identify_language(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, sample_rows: int = quality.SAMPLE_ROWS) -> DataFrame:
+def quality_rules_for(docs: DataFrame, data_dir: str, labelled_rows: int = quality.LABELLED_ROWS) -> list[Rule]:
+    """The quality rules, with the insults that the folder's `labels` reveal in these documents, if it has labels."""
+    if not Folder(docs.sparkSession, data_dir).has("labels.parquet"):
+        return list(RULES)
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return rules_with_insults(quality.learn_insults(docs, labels, labelled_rows))
+
+
+def quality_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    sample_rows: int = quality.SAMPLE_ROWS,
+    labelled_rows: int = quality.LABELLED_ROWS,
+) -> DataFrame:
     """Whether the quality rules keep each document, with its basic counts.
 
     `base_failed` marks the documents that are too short or that repeat themselves, which are never kept.
@@ -52,7 +66,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str, sample_rows: int = qual
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed"
-    judged = quality.judge_quality(docs, measures=counts, sample_rows=sample_rows)
+    judged = quality.judge_quality(docs, quality_rules_for(docs, data_dir, labelled_rows), counts, sample_rows)
     return judged.selectExpr("doc_id", *counts, base_failed, "kept")
 
 

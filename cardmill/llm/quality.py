@@ -8,6 +8,7 @@ import logging
 import time
 from collections.abc import Sequence
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase, punctuation
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,15 @@ from pyspark.sql import functions as F
 
 from cardmill.llm.annotate import annotate
 from cardmill.llm.quality_rules import RULES, Measures, Rule
+from cardmill.llm.text import text_or_empty, words_of
 
 SAMPLE_ROWS = 2000
+# The most labelled ids from which insults are learned.
+LABELLED_ROWS = 10_000
 
 _SEED = 7
+# An insult has at least this many different uses in toxic texts, and this many for each in another text.
+_MIN_TOXIC_USES, _MIN_ODDS = 5, 4
 _log = logging.getLogger(__name__)
 
 
@@ -73,6 +79,27 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     return judge_quality(packed, rules).where("kept").select("row.*")
 
 
+def learn_insults(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> list[str]:
+    """Words for the `abusive` rule in the corpus's own languages: those that occur almost only in toxic texts.
+
+    `labels` has `doc_id` and `toxic`, 0 or 1. The whole texts of a uniform sample of at most `labelled_rows` ids are
+    read. Null ids and labels are left out, and an id with both labels is toxic. Toxic uses count as different only if
+    the next new word differs, so the copies of one toxic text do not turn its ordinary words into insults.
+    """
+    by_id = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(toxic) > 0 AS is_toxic"))
+    sample = by_id.orderBy(F.xxhash64("doc_id", F.lit(_SEED)), "doc_id").limit(labelled_rows)
+    plain = F.translate(text_or_empty(), ascii_uppercase + punctuation, ascii_lowercase)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    split = labelled.select("is_toxic", F.array_distinct(words_of(plain)).alias("word"))
+    followed = split.withColumn("next", F.expr("slice(array_append(word, ''), 2, size(word))"))
+    uses = followed.select("is_toxic", F.inline_outer(F.arrays_zip("word", "next")))
+    counted = uses.groupBy("word").agg(
+        F.expr("count(DISTINCT if(is_toxic, next, NULL)) AS n_toxic"), F.expr("count_if(NOT is_toxic) AS n_other")
+    )
+    insults = counted.where(f"n_toxic >= greatest({_MIN_TOXIC_USES}, {_MIN_ODDS} * n_other)")
+    return sorted(word for (word,) in insults.select("word").collect())
+
+
 def _try_rules(rules: Sequence[Rule], text: str) -> dict:
     trials = []
     for rule in rules:

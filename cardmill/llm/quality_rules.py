@@ -5,7 +5,8 @@ They follow those published for the Gopher (Rae et al., 2021) and C4 (Raffel et
 
 import string
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import Any, NamedTuple
 
 REPEAT_WINDOW_WORDS = 8
@@ -52,8 +53,9 @@ def _words_in_repeats(text: Measures) -> int:
     return covered
 
 
-def _insults(text: Measures) -> int:
-    return sum(map(_INSULTS.__contains__, text["utf8"].lower().translate(None, _PUNCTUATION).split()))
+def _is_abusive(insults: frozenset[bytes], text: Measures) -> bool:
+    n_insults = sum(map(insults.__contains__, text["utf8"].lower().translate(None, _PUNCTUATION).split()))
+    return n_insults >= 2 and 100 * n_insults >= text["n_words"]
 
 
 # Words are split at ASCII white space, characters are code points, and lines are those that hold a word.
@@ -66,7 +68,6 @@ MEASURES: dict[str, Callable[[Measures], Any]] = {
     "n_non_letters": lambda text: text.count(string.digits.encode() + _PUNCTUATION),
     "n_dup_lines": lambda text: len(text["lines"]) - len(set(text["lines"])),
     "n_repeat_words": _words_in_repeats,
-    "n_insults": _insults,
 }
 
 MIN_WORDS = 20
@@ -80,5 +81,11 @@ RULES = (
     Rule("many_symbols", lambda text: 10 * text["n_symbols"] > text["n_words"]),
     Rule("mostly_capitals", lambda text: 2 * text["n_capitals"] > text["word_chars"]),
     Rule("few_letters", lambda text: 2 * text["n_non_letters"] > text["word_chars"]),
-    Rule("abusive", lambda text: text["n_insults"] >= 2 and 100 * text["n_insults"] >= text["n_words"]),
+    Rule("abusive", partial(_is_abusive, _INSULTS)),
 )
+
+
+def rules_with_insults(insults: Iterable[str]) -> list[Rule]:
+    """`RULES`, of which `abusive` also knows these words, given without A to Z and without ASCII punctuation."""
+    rejects = partial(_is_abusive, _INSULTS | {word.encode() for word in insults})
+    return [Rule(rule.name, rejects) if rule.name == "abusive" else rule for rule in RULES]

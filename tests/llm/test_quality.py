@@ -1,5 +1,6 @@
 """Quality rules and their cascade. The junk and the insults here are made up for the tests."""
 
+import os
 import time
 from collections import Counter
 
@@ -7,8 +8,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cardmill.llm import jobs
-from cardmill.llm.quality import apply_rules, cheapest_order, drop_low_quality, judge_quality, profile_rules
-from cardmill.llm.quality_rules import RULES, Measures, Rule
+from cardmill.llm.quality import (
+    apply_rules,
+    cheapest_order,
+    drop_low_quality,
+    judge_quality,
+    learn_insults,
+    profile_rules,
+)
+from cardmill.llm.quality_rules import RULES, Measures, Rule, rules_with_insults
+from cardmill.sources.tables import small_table
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.llm.test_substrings import removed_by_counting
@@ -84,6 +93,27 @@ def test_odd_rows_have_defined_verdicts(spark):
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
 
+def test_insults_are_learned_from_different_texts_and_not_from_copies(spark):
+    toxic = [f"{prose(seed, 40)} Grébbish! {prose(100 + seed, 40)} the" for seed in range(10, 16)] + [CLEAN] * 50
+    others = [f"the {prose(20, 40)}", f"the {prose(21, 40)}", *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, [*toxic, *others, (None, "grébbish")]), "toxic", "word", "next")
+    marks = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + others))]
+    labels = small_table(spark, [*marks, (0, 0), (1, None), (None, 0), (999, 1)], "doc_id long, toxic int")
+    assert learn_insults(docs, labels) == ["grébbish"]
+    assert learn_insults(docs, labels, labelled_rows=4) == []
+    assert learn_insults(docs, labels.limit(0)) == learn_insults(docs.limit(0), labels) == []
+
+
+def test_learned_insults_catch_toxic_documents_that_were_held_out(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (jobs.read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    rules = rules_with_insults(learn_insults(docs, labels.where("doc_id % 4 != 0")))
+    held_out = docs.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id")
+    verdicts = Counter(rows_of(apply_rules(held_out, rules), "toxic", "rejected_by"))
+    assert verdicts[1, None] <= 0.05 * verdicts[1, "abusive"]
+    assert verdicts[0, "abusive"] <= 0.002 * verdicts[0, None]
+
+
 def test_the_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     judged = jobs.quality_verdicts(spark, small_dir).join(labels, "doc_id").collect()
