@@ -7,7 +7,7 @@ as Parquet before the next one reads it, so a lost executor costs no more than p
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.llm.decontamination import drop_contaminated, find_benchmark_items
-from cardmill.llm.jobs import read_corpus_table, rebalance
+from cardmill.llm.jobs import quality_rules_for, read_corpus_table, rebalance
 from cardmill.llm.quality import drop_low_quality
 from cardmill.llm.secret_scan import redact_secrets
 from cardmill.llm.simhash import drop_near_duplicates
@@ -16,7 +16,7 @@ from cardmill.workspace import pin_as_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, which include null and empty texts."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, quality_rules_for(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
