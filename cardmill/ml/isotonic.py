@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.numbers import clip
+from cardmill.functions.sql_text import named
 from cardmill.ml.curves import score_counts
 from cardmill.operators.joins import broadcast_if_small, join_as_of
 from cardmill.operators.ranking import SLICE, sorted_slices
@@ -27,7 +28,7 @@ def isotonic_rates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         *groups, "score", "positives + negatives AS n_rows", "positives AS n_positive"
     )
     points = sorted_slices(counts, [*groups, "score"])
-    blocks, span = _pool(points.withColumn("last_slice", F.col(SLICE)), groups, 1), 1
+    blocks, span = _pool(_falling_runs(points, groups).withColumn("last_slice", F.col(SLICE)), groups, 1), 1
     while span < SHUFFLE_PARTITIONS.of(rows.sparkSession):
         span *= _SLICES_PER_MERGE
         blocks = _pool(blocks, groups, span)
@@ -64,6 +65,15 @@ def _cell(score: str) -> Column:
     return F.floor(clip(score, 0.0, 1.0) * _LOOKUP_CELLS)
 
 
+def _falling_runs(points: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Merge the neighbours in a slice whose rates do not rise. They always end up in one block."""
+    in_order = Window.partitionBy(SLICE, *groups).orderBy("score")
+    rate = F.col("n_positive") / F.col("n_rows")
+    marked = points.withColumn("rises", rate > F.lag(rate).over(in_order))
+    runs = marked.withColumn("run", F.count_if("rises").over(in_order)).groupBy(SLICE, *groups, "run")
+    return runs.agg(*named(score="min(score)", n_rows="sum(n_rows)", n_positive="sum(n_positive)")).drop("run")
+
+
 def _pool(blocks: DataFrame, groups: Sequence[str], span: int) -> DataFrame:
     """Merge blocks within each run of `span` slices until their rates rise. A block keeps its lowest score."""
 
