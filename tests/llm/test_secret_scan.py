@@ -23,7 +23,7 @@ ALPHABETS = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii
 
 def shapes_by_definition(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 12]
+    found = [("assign", *match.span()) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(found, key=lambda span: span[1])
@@ -34,6 +34,12 @@ def test_known_shapes_are_always_reported(text):
     assert [span for span in DEFAULT_SCANNER.spans(text) if "entropy" not in span.kind] == shapes_by_definition(text)
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_judged_by_its_value():
+    text = "é Token: 'no-real-one-1' password=too.short"
+    assert DEFAULT_SCANNER.spans(text) == [("assign", 2, 23)]
+    assert DEFAULT_SCANNER.spans(text, values_only=True) == [("assign", 10, 23)]
+
+
 @given(st.text("abcdef", max_size=80), st.integers(1, 12))
 def test_incremental_entropy_equals_that_of_each_window_alone(text, window):
     windows = (Counter(text[start : start + window]) for start in range(len(text) - window + 1))
@@ -80,7 +86,7 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     rows = [*ODD_TEXTS, *dirty, (None, HEX), (None, HEX)]
     docs = with_clashing_columns(documents(spark, rows), "secrets", "redacted")
     found = {row.doc_id: list(map(tuple, row.secrets)) for row in find_secrets(docs).collect()}
-    assert found[0] == [] and found[6] == [("assign", 11, 43), ("hex", 11, 43), ("entropy_base64", 45, 77)]
+    assert found[0] == [] and found[6] == [("assign", 2, 43), ("hex", 11, 43), ("entropy_base64", 45, 77)]
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     expected = [*ODD_TEXTS, *dirty.values(), "[SECRET]", "[SECRET]"]
