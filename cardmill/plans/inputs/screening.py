@@ -9,8 +9,10 @@ from cardmill.concurrency import run_together
 from cardmill.functions.sql_text import named
 from cardmill.ml.cohort import LABEL, TRAINING_MONTHS, filter_cohort
 from cardmill.months import Months, MonthSpec
-from cardmill.operators.columns import conform_output, melt
+from cardmill.operators.columns import conform_output, finite_values
+from cardmill.operators.filters import drop_missing
 from cardmill.operators.joins import stack
+from cardmill.operators.skew import in_bounded_tasks
 from cardmill.operators.trailing import HISTORY_MONTHS, WINDOWS
 from cardmill.plans.features.account import ACCOUNT
 from cardmill.plans.features.digital import DIGITAL
@@ -29,6 +31,8 @@ ROLLUPS = (
 )
 # The key, and a measure that looks past the month's end.
 _NO_CANDIDATES = ("customer_id", "no_day_pass_due")
+# A feature row counts as one more narrow row for each so many of its values.
+_VALUES_PER_ROW = 40
 
 
 def screen_candidate_features(spark: SparkSession, data_dir: str, months: MonthSpec = TRAINING_MONTHS) -> DataFrame:
@@ -42,16 +46,13 @@ def screen_candidate_features(spark: SparkSession, data_dir: str, months: MonthS
     cohort = pin(filter_cohort(attributes, labelled=True).select(*FEATURE_KEY, LABEL))
     sizes = dict(cohort.groupBy(LABEL).count().collect())
 
-    # For each customer-month, the cohort rows whose windows reach back to it.
-    reached = cohort.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(HISTORY_MONTHS + 1))))
-    viewers = reached.groupBy("customer_id", *named(month="month - age + 1")).agg(
-        *named(viewers=f"collect_list(struct(age, {LABEL}))")
-    )
+    history = months.widened(before=HISTORY_MONTHS)
+    (n_customers,) = attributes.agg(F.approx_count_distinct("customer_id")).first()
     names, moments = [], []
-    for table in _feature_tables(spark, data_dir, months.widened(before=HISTORY_MONTHS)):
+    for table in _feature_tables(spark, data_dir, history):
         numeric = [name for name, kind in conform_output(table).dtypes if kind in ("int", "bigint", "double")]
         columns = [name for name in numeric if name not in _NO_CANDIDATES]
-        found = _moments(table.join(viewers, list(FEATURE_KEY)), columns)
+        found = _moments(_trailing_values(cohort, table, columns, n_customers * len(history)))
         moments.append(found.withColumn("place", F.col("place") + len(names)))
         names += columns
 
@@ -72,18 +73,51 @@ def _feature_tables(spark: SparkSession, data_dir: str, months: Months) -> list[
     return run_together(spark, builders)
 
 
-def _moments(viewed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sums over the non-null values of each candidate: the column at `place`, rolled up in the way `kind`.
+def _trailing_values(cohort: DataFrame, table: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """For each cohort row and the column at each `place`: the label, and the monthly values `m1`, `m2` and so on.
 
-    Wide rows are shuffled once, by customer. They are then melted and rolled up in place, without their many nulls.
+    The table's rows, about `n_rows`, are shuffled once and gathered by customer, so the calendar limits a group.
+    They are multiplied only after that, as a stream that is never sorted or stored.
     """
-    by_customer = viewed.select(*FEATURE_KEY, "viewers", *columns).repartition("customer_id")
-    values = melt(by_customer, [*FEATURE_KEY, "viewers"], columns).where("value IS NOT NULL")
-    seen = values.select("*", F.inline("viewers")).groupBy("customer_id", F.expr("month + age"), LABEL, "place")
-    inside = {name: f"IF(age BETWEEN {first} AND {last}, value, NULL)" for name, (first, last) in WINDOWS.items()}
-    rollups = [F.expr(f"{statistic.replace('value', 'max')}({inside[window]})") for window, statistic in ROLLUPS]
-    per_row = seen.agg(F.array(*rollups).alias("rolled"))
-    candidates = per_row.select("place", LABEL, F.posexplode("rolled").alias("kind", "value")).dropna()
+    monthly = table.select(*FEATURE_KEY, finite_values(columns).alias("cells"))
+    both = drop_missing(stack([monthly, cohort]), "customer_id")
+    by_customer = in_bounded_tasks(both, ["customer_id"], n_rows * (1 + len(columns) // _VALUES_PER_ROW))
+    customers = by_customer.groupBy("customer_id").agg(
+        *named(
+            by_month="map_from_entries(collect_list(IF(cells IS NULL, NULL, struct(month, cells))))",
+            members=f"collect_list(IF(cells IS NULL, struct(month, {LABEL}), NULL))",
+        )
+    )
+    absent = F.array_repeat(F.lit(None).cast("double"), len(columns))
+    earlier = [
+        F.coalesce(F.try_element_at("by_month", F.col("month") - age), absent).alias(f"m{age + 1}")
+        for age in range(HISTORY_MONTHS + 1)
+    ]
+    members = customers.select("by_month", F.inline("members"))
+    series = members.select(LABEL, F.posexplode(F.arrays_zip(*earlier)).alias("place", "series"))
+    return series.select(LABEL, "place", "series.*")
+
+
+def _rollup(window: str, statistic: str) -> str:
+    """SQL for a statistic of the non-null monthly values in a window; null if it has none."""
+    first, last = WINDOWS[window]
+    values = [f"m{age}" for age in range(first, last + 1)]
+    listed, total = ", ".join(values), " + ".join(f"coalesce({value}, 0D)" for value in values)
+    count = " + ".join(f"double({value} IS NOT NULL)" for value in values)
+    return {
+        "value": listed,
+        "sum": f"IF(coalesce({listed}) IS NULL, NULL, {total})",
+        "avg": f"try_divide({total}, {count})",
+        "min": f"least({listed})",
+        "max": f"greatest({listed})",
+    }[statistic]
+
+
+def _moments(trailing: DataFrame) -> DataFrame:
+    """Sums over the non-null values of each candidate: the column at `place`, rolled up in the way `kind`."""
+    seen = trailing.where(F.coalesce(*trailing.drop(LABEL, "place").columns).isNotNull())
+    rolled = F.array(*(F.expr(_rollup(*rollup)) for rollup in ROLLUPS))
+    candidates = seen.select("place", LABEL, F.posexplode(rolled).alias("kind", "value")).dropna()
     return candidates.groupBy("place", "kind").agg(
         *named(
             n_values="count(*)",

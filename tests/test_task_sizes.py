@@ -65,3 +65,8 @@ def checked(small_tasks, portfolio_dir):
 )
 def test_fits_that_run_side_by_side_get_fewer_small_tasks(spark, n_rows, n_fits, n_tasks):
     assert arrange(spark.range(100), ["id"], n_rows, n_fits).rdd.getNumPartitions() == n_tasks
+
+
+def test_screening_gathers_a_bounded_number_of_customers_in_a_task(small_tasks, checked, is_bounded):
+    small_tasks.conf.set("spark.cardmill.taskRows", str(15 * TASK_ROWS))
+    assert is_bounded(checked("screen_candidate_features"), "customer_id")
