@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from cardmill.functions.codes import CARD_TYPES, MERCHANT_GROUPS, PRODUCT_TYPES
 from cardmill.functions.numbers import in_cents
 from cardmill.functions.sql_text import literal, named
+from cardmill.operators.skew import in_bounded_tasks
 
 
 class Part(NamedTuple):
@@ -36,12 +37,13 @@ _MAX_PARTS = 63
 
 
 def spend_stats(
-    purchases: DataFrame, keys: Sequence[str], parts: Sequence[Part] = (EVERYTHING,), tag: str = ""
+    purchases: DataFrame, keys: Sequence[str], parts: Sequence[Part] = (EVERYTHING,), tag: str = "", n_rows: int = 0
 ) -> DataFrame:
     """Count, sum, maximum, minimum and mean of `amount`, and the last `sales_date`, for each key and part.
 
     `tag` goes into the names, as '_ol' does in `sum_ol_amt`. Purchases that belong to the same parts are
     first combined into one narrow cell, so only a few dozen cells per key are shuffled, never wide rows.
+    `n_rows`, a counted bound on the purchases, limits how many wide rows one task builds.
     """
     placed = purchases.select(*keys, "sales_date", *named(cents=in_cents("amount"), parts=_mask(parts)))
     cells = placed.groupBy(*keys, "parts").agg(
@@ -50,18 +52,18 @@ def spend_stats(
     figures = {}
     for bit, part in enumerate(parts):
         figures |= _figures(part, f"parts & {1 << bit}L != 0", tag)
-    return cells.repartition(*keys).groupBy(*keys).agg(*named(**figures))
+    return in_bounded_tasks(cells, keys, n_rows).groupBy(*keys).agg(*named(**figures))
 
 
-def segment_stats(purchases: DataFrame, keys: Sequence[str], tag: str = "") -> DataFrame:
+def segment_stats(purchases: DataFrame, keys: Sequence[str], tag: str = "", n_rows: int = 0) -> DataFrame:
     """`spend_stats` overall and for each merchant group and product."""
-    return spend_stats(purchases, keys, (EVERYTHING, *SEGMENTS), tag)
+    return spend_stats(purchases, keys, (EVERYTHING, *SEGMENTS), tag, n_rows)
 
 
-def card_scope_stats(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
+def card_scope_stats(purchases: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
     """`segment_stats` for all cards together and for each `card_type`."""
     parts = [part.within(scope) for scope in (EVERYTHING, *CARD_SCOPES) for part in (EVERYTHING, *SEGMENTS)]
-    return spend_stats(purchases, keys, parts)
+    return spend_stats(purchases, keys, parts, n_rows=n_rows)
 
 
 def _mask(parts: Sequence[Part]) -> str:

@@ -9,6 +9,7 @@ from cardmill.operators.dedup import latest_per_key
 from cardmill.operators.filters import filter_as_of
 from cardmill.operators.joins import assemble_features
 from cardmill.operators.limit_stats import customer_limits, distinct_changes, limit_change_stats
+from cardmill.operators.skew import per_key
 from cardmill.operators.validation import Watch, unwatched
 from cardmill.plans.features.publishing import FEATURE_KEY, FeatureJob
 from cardmill.sources.scans import scan_month, scan_period
@@ -32,7 +33,12 @@ def last_raised_first() -> list[Column]:
 
 def latest_cards(cards: DataFrame, months: Months) -> DataFrame:
     """For each of `account_holders`, the limits and dates of the card that was raised last."""
-    latest = latest_per_key(filter_as_of(cards, LIMIT_DATES, months), FEATURE_KEY, last_raised_first())
+
+    def per_month(rows: DataFrame) -> DataFrame:
+        return latest_per_key(filter_as_of(rows, LIMIT_DATES, months), FEATURE_KEY, last_raised_first())
+
+    # The cards are moved before each is repeated for every month.
+    latest = per_key(cards, ["customer_id"], per_month, weight=len(months))
     dates = [text_date(column).alias(column) for column in LIMIT_DATES]
     return latest.select(*FEATURE_KEY, "limit_cash", "limit_shop", *dates)
 

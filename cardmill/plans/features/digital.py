@@ -25,8 +25,9 @@ def digital_features(
     transactions: DataFrame, responses: DataFrame, months: Months | None, watch: Watch = unwatched
 ) -> DataFrame:
     """63 statistics for each customer and month with an online purchase or a promotion response."""
-    online = watch("online transactions", online_transactions(transactions, months))
-    spend = segment_stats(watch("online purchases", purchases_among(online, watch=watch)), FEATURE_KEY, tag="_ol")
+    online = online_transactions(transactions, months)
+    bought = watch("online purchases", purchases_among(watch("online transactions", online), watch=watch))
+    spend = segment_stats(bought, FEATURE_KEY, tag="_ol", n_rows=online.count())
     responses = watch("promotion responses", scan_month(responses, "sent_date", months))
     promotions = channel_counts(watch("distinct promotion responses", responses.distinct()))
     return merge_populations(spend, promotions, FEATURE_KEY)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cardmill.ml.training import arrange
+from cardmill.months import Months
+from cardmill.plans.features.backfill import FEATURE_JOBS
 from cardmill.registry import all_jobs
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows, run_sql
@@ -70,3 +72,11 @@ def test_fits_that_run_side_by_side_get_fewer_small_tasks(spark, n_rows, n_fits,
 def test_screening_gathers_a_bounded_number_of_customers_in_a_task(small_tasks, checked, is_bounded):
     small_tasks.conf.set("spark.cardmill.taskRows", str(15 * TASK_ROWS))
     assert is_bounded(checked("screen_candidate_features"), "customer_id")
+
+
+@pytest.mark.parametrize(
+    ("table", "keys"),
+    [("payment", "customer_id, month"), ("digital", "customer_id, month"), ("account", "customer_id")],
+)
+def test_feature_tables_are_built_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded, table, keys):
+    assert is_bounded(FEATURE_JOBS[table].compute(small_tasks, portfolio_dir, Months.of("202406")), keys)
