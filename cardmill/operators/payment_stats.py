@@ -42,7 +42,7 @@ def payment_stats(
         counted = amounts(rows).groupBy(*series, "cents").agg(*named(n="count(cents)"))
         return _summarize(running_totals(counted, series, ["cents"], ["n"]), suffixes)
 
-    return per_key(payments, CYCLE, together, spread)
+    return per_key(payments, CYCLE, together, spread, weight=len(suffixes))
 
 
 def payment_boundary_dates(payments: DataFrame) -> DataFrame:

@@ -80,3 +80,8 @@ def test_screening_gathers_a_bounded_number_of_customers_in_a_task(small_tasks,
 )
 def test_feature_tables_are_built_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded, table, keys):
     assert is_bounded(FEATURE_JOBS[table].compute(small_tasks, portfolio_dir, Months.of("202406")), keys)
+
+
+def test_a_payment_weighs_once_for_each_block_of_statistics(small_tasks, checked, is_bounded):
+    small_tasks.conf.set("spark.cardmill.taskRows", str(3 * TASK_ROWS))
+    assert is_bounded(checked("single_payment_figures"), "customer_id, month")
