@@ -85,3 +85,7 @@ def test_feature_tables_are_built_in_bounded_tasks(small_tasks, portfolio_dir, i
 def test_a_payment_weighs_once_for_each_block_of_statistics(small_tasks, checked, is_bounded):
     small_tasks.conf.set("spark.cardmill.taskRows", str(3 * TASK_ROWS))
     assert is_bounded(checked("single_payment_figures"), "customer_id, month")
+
+
+def test_statistics_by_payment_type_are_computed_in_bounded_tasks(checked, is_bounded):
+    assert is_bounded(checked("type_4_payment_figures"), "customer_id, month")
