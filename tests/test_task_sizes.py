@@ -89,3 +89,7 @@ def test_a_payment_weighs_once_for_each_block_of_statistics(small_tasks, checked
 
 def test_statistics_by_payment_type_are_computed_in_bounded_tasks(checked, is_bounded):
     assert is_bounded(checked("type_4_payment_figures"), "customer_id, month")
+
+
+def test_daily_payment_statistics_are_computed_in_bounded_tasks(checked, is_bounded):
+    assert is_bounded(checked("daily_payment_figures"), "customer_id, month")
