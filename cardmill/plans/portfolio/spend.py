@@ -11,6 +11,7 @@ from cardmill.operators.cards import join_card_type
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.quantiles import exact_quantiles
+from cardmill.operators.skew import in_bounded_tasks
 from cardmill.operators.transactions import purchases_among, settled_transactions
 from cardmill.plans.ledger.cleaning import read_purchases
 from cardmill.sources.tables import read_table
@@ -27,14 +28,15 @@ def portfolio_spend_cube(spark: SparkSession, data_dir: str, ledger: str | None
     """
     cards = read_table(spark, data_dir, "cards")
     if ledger is None:
-        typed = purchases_among(settled_transactions(read_table(spark, data_dir, "card_transactions")), cards)
+        source = read_table(spark, data_dir, "card_transactions")
+        typed = purchases_among(settled_transactions(source), cards)
     else:
-        typed = join_card_type(read_purchases(spark, data_dir, ledger), cards)
-    cells = stamp_month(
-        typed.groupBy("customer_id", "month", "merchant_group", "card_type")
-        .agg(*named(n="count(*)", amount="sum(amount)", online="sum(IF(is_online, amount, 0))"))
-        .repartition("customer_id")
+        source = read_purchases(spark, data_dir, ledger)
+        typed = join_card_type(source, cards)
+    cells = typed.groupBy("customer_id", "month", "merchant_group", "card_type").agg(
+        *named(n="count(*)", amount="sum(amount)", online="sum(IF(is_online, amount, 0))")
     )
+    cells = stamp_month(in_bounded_tasks(cells, ["customer_id"], source.count()))
     for dimension in CUBE_DIMENSIONS:
         cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
     per_customer = cells.groupBy("customer_id", *CUBE_DIMENSIONS).agg(

@@ -93,3 +93,7 @@ def test_statistics_by_payment_type_are_computed_in_bounded_tasks(checked, is_bo
 
 def test_daily_payment_statistics_are_computed_in_bounded_tasks(checked, is_bounded):
     assert is_bounded(checked("daily_payment_figures"), "customer_id, month")
+
+
+def test_the_cubes_of_customers_are_built_in_bounded_tasks(checked, is_bounded):
+    assert is_bounded(checked("portfolio_spend_cube"), "customer_id")
