@@ -3,19 +3,21 @@
 Under its target a job keeps three tables. `ledger` has the distinct rows, in files that are sorted by day. `days` has
 each owner's totals per day. `current` has the results. A batch reads only its own days of the ledger, adds new totals
 for the owners and days that it touches, and builds those owners' months from the totals.
+
+A small batch picks out its rows by broadcast joins. A large one joins nothing: it shuffles once for each table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.dates import month_label
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.dedup import latest_per_key
 from cardmill.operators.joins import broadcast_if_small, join_null_safe, stack
-from cardmill.operators.skew import Step, spread_out
+from cardmill.operators.skew import HotKeys, Step, in_bounded_tasks, spread_out, tasks_for
 from cardmill.settings import BROADCAST_ROWS
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
 
@@ -33,14 +35,18 @@ class BatchExtent(NamedTuple):
         listed = ", ".join(f"DATE '{day}'" for day in self.days) or "NULL"
         return ledger.read(self.months, batches).where(f"{self.day_column} IN ({listed})")
 
-    def for_join(self, keys: DataFrame) -> DataFrame:
-        """Keys of the batch, to be broadcast if it is small and otherwise shuffled."""
-        return F.broadcast(keys) if self.is_small else keys.distinct()
+    def in_day_order(self, rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+        """Bring equal `keys` of a day together, in tasks of neighbouring days that can be stored as they are."""
+        order = dict.fromkeys([self.day_column, *keys])
+        return rows.repartitionByRange(tasks_for(rows.sparkSession, n_rows), *order)
 
     def store(self, table: BatchTable, rows: DataFrame, batch_id: int) -> None:
-        """Add rows, sorted by day. Spark would leave all months of a small batch to one task, so they are dealt out."""
+        """Add rows, sorted by day. Spark would leave all months of a small batch to one task, so they are dealt out.
+
+        Those of a large batch should come from `in_day_order`.
+        """
         dealt = spread_out(rows, table.column) if self.is_small else rows
-        table.add(dealt, batch_id, regroup=not self.is_small, order_by=[self.day_column])
+        table.add(dealt, batch_id, regroup=False, order_by=[self.day_column])
 
 
 class Rollup(NamedTuple):
@@ -78,7 +84,11 @@ def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int, day: str)
         fingerprint = F.xxhash64(*batch.columns)
         arrived = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
         stored = stored.join(arrived, fingerprint == F.col("_fingerprint"), "left_semi")
+    elif (is_hot := HotKeys.find(batch, batch.columns).is_hot) is not None:
+        batch = stack([batch.where(~is_hot), batch.where(is_hot).distinct()])
     both = stack([batch.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))])
+    if not extent.is_small:
+        both = extent.in_day_order(both, batch.columns, n_rows + stored.count())
     distinct = both.groupBy(*batch.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
     extent.store(ledger, distinct.where("NOT _is_stored").drop("_is_stored"), batch_id)
     return extent
@@ -91,14 +101,18 @@ def keep_current(stream: DataFrame, target: str, rollup: Rollup) -> DataFrame:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger, (totals, _) = BatchTable(batch.sparkSession, f"{target}/ledger"), _tables(batch.sparkSession, target)
+        ledger = BatchTable(batch.sparkSession, f"{target}/ledger")
+        totals, current = _tables(batch.sparkSession, target)
         extent = add_new_rows(ledger, batch, batch_id, rollup.day)
-        day_key = [rollup.owner, "month", rollup.day]
-        arrived = extent.rows_in(ledger, range(batch_id, batch_id + 1)).select(*day_key)
-        so_far = extent.rows_in(ledger, range(batch_id + 1))
-        theirs = join_null_safe(so_far, extent.for_join(arrived), day_key, "left_semi")
-        extent.store(totals, with_month_label(rollup.per_day(theirs)).withColumn("version", F.lit(batch_id)), batch_id)
-        _rebuild(target, rollup, extent.for_join(stamp_month(arrived.drop(rollup.day))), extent.months)
+        days = with_month_label(_changed_days(ledger, extent, batch_id, rollup))
+        extent.store(totals, days.withColumn("version", F.lit(batch_id)), batch_id)
+        if extent.is_small:
+            arrived = extent.rows_in(ledger, range(batch_id, batch_id + 1)).select(rollup.owner, "month")
+            _rebuild(target, rollup, F.broadcast(stamp_month(arrived)), extent.months)
+        else:
+            # The months are rewritten anyway, and picking out many owners costs more than building them all.
+            of_months = totals.read(extent.months)
+            current.replace(_results(of_months, rollup, of_months.count()), extent.months)
 
     drain(with_month_label(stream), target, handle)
     return _tables(stream.sparkSession, target)[1].read()
@@ -113,11 +127,35 @@ def rebuild_owners(owners: DataFrame, target: str, rollup: Rollup) -> None:
         _rebuild(target, rollup, keys, totals.partitions_of(keys))
 
 
+def _changed_days(ledger: BatchTable, extent: BatchExtent, batch_id: int, rollup: Rollup) -> DataFrame:
+    """The totals of the owners and days for which a batch has stored rows."""
+    key = [rollup.owner, "month", rollup.day]
+    arrived = extent.rows_in(ledger, range(batch_id, batch_id + 1))
+    if extent.is_small:
+        so_far = extent.rows_in(ledger, range(batch_id + 1))
+        return rollup.per_day(join_null_safe(so_far, F.broadcast(arrived.select(*key)), key, "left_semi"))
+
+    so_far = stack([arrived.withColumn("_is_new", F.lit(True)), extent.rows_in(ledger, range(batch_id))])
+    hot = HotKeys.find(so_far, key)
+    ordinary = so_far if hot.is_hot is None else so_far.where(~hot.is_hot)
+    together = extent.in_day_order(ordinary, [rollup.owner], hot.n_rows)
+    changed = together.withColumn("_is_new", F.bool_or("_is_new").over(Window.partitionBy(*key))).where("_is_new")
+    days = rollup.per_day(changed.drop("_is_new"))
+    # The few hot days are added up where their rows lie, whether or not they have changed.
+    return days if hot.is_hot is None else days.unionByName(rollup.per_day(so_far.where(hot.is_hot).drop("_is_new")))
+
+
 def _rebuild(target: str, rollup: Rollup, keys: DataFrame, months: list[str]) -> None:
     totals, current = _tables(keys.sparkSession, target)
-    theirs = join_null_safe(totals.read(months), keys, keys.columns, "left_semi").repartition(rollup.owner, "month")
-    latest = latest_per_key(theirs, [rollup.owner, "month", rollup.day], [F.desc("version")])
-    current.replace_keys(keys, stamp_month(rollup.per_month(latest.drop("version", totals.column))), months)
+    theirs = join_null_safe(totals.read(months), keys, keys.columns, "left_semi")
+    current.replace_keys(keys, _results(theirs, rollup), months)
+
+
+def _results(totals: DataFrame, rollup: Rollup, n_rows: int = 0) -> DataFrame:
+    """The results that follow from the latest version of each day's totals."""
+    together = in_bounded_tasks(totals, [rollup.owner, "month"], n_rows)
+    latest = latest_per_key(together, [rollup.owner, "month", rollup.day], [F.desc("version")])
+    return stamp_month(rollup.per_month(latest.drop("version", "date_of_data")))
 
 
 def _tables(spark: SparkSession, target: str) -> tuple[BatchTable, PartitionedTable]:

@@ -9,6 +9,7 @@ from cardmill.errors import DataCheckError
 from cardmill.sources.lookups import AppliedLookup
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
 from cardmill.specs import spec_of
+from cardmill.streaming import ledger
 from cardmill.streaming.ledger import BatchExtent
 from cardmill.streaming.limits import stream_latest_limits
 from cardmill.streaming.loading import load_transactions
@@ -145,3 +146,22 @@ def test_a_few_limit_changes_do_not_rewrite_the_table(spark, tmp_path):
     assert files < data_files(tmp_path / "out")
     assert limits_after(range(6), "20240501", 99) == [(7,), *[(10,)] * 4, (99,)]
     assert spark.read.parquet(str(tmp_path / "out/current")).count() == 6
+
+
+@pytest.mark.parametrize(
+    "job", [stream_spending_totals, stream_limit_alerts, stream_payment_cycles, stream_promo_conversions]
+)
+def test_large_batches_need_no_join_and_survive_a_stop(strained_spark, tmp_path, monkeypatch, job):
+    tables = {name: random.Random(5).sample(rows, len(rows)) for name, rows in messy_tables().items()}
+    # One customer's day is crowded, both with different purchases and with copies of one.
+    tables["card_transactions"] += [{"ref_no": number * (number % 2), "amount": 3} for number in range(3000)]
+    arrivals, target = tmp_path / "arrivals", str(tmp_path / "out")
+    for part in (0, 1):
+        for name in STREAMED:
+            deliver(arrivals, name, tables[name][part::3] + tables[name][2::3])
+    data_dir = write_tables(arrivals, cards=tables["cards"])
+    monkeypatch.delattr(ledger, "join_null_safe")
+    with stops_at(BatchTable, "add", 4):
+        job(strained_spark, data_dir, target=target)
+    expected = run_sql(spec_of(job), write_tables(tmp_path / "whole", **tables))
+    assert_same_rows(job(strained_spark, data_dir, target=target), expected)
