@@ -15,7 +15,7 @@ from cardmill.operators.columns import cast_schema
 from cardmill.operators.dedup import dedup_keep_max
 from cardmill.operators.filters import drop_missing
 from cardmill.operators.joins import stack
-from cardmill.operators.skew import per_key
+from cardmill.operators.skew import in_bounded_tasks, per_key
 from cardmill.operators.spend_stats import segment_stats
 from cardmill.operators.trailing import HISTORY_MONTHS, Trailing, trailing_features
 from cardmill.operators.transactions import online_transactions, purchases_among
@@ -105,16 +105,20 @@ def assemble_model_inputs(attributes: DataFrame, features: Mapping[str, DataFram
     }
     salary_age = days_since(text_date("last_salary_update"))
     parts["attributes"] = attributes.withColumn("days_from_last_salary_update", salary_age)
-    rows = trailing_features(_side_by_side(parts), TRAILING_INPUTS)
+    (n_keys,) = attributes.selectExpr(f"count(*) + {HISTORY_MONTHS} * approx_count_distinct(customer_id)").first()
+    rows = trailing_features(_side_by_side(parts, n_keys), TRAILING_INPUTS)
     return cast_schema(drop_missing(rows, "date_of_data"), SCHEMAS["model_inputs"])
 
 
-def _side_by_side(parts: Mapping[str, DataFrame]) -> DataFrame:
-    """A full join of monthly tables in a single shuffle by customer, which also serves the trailing windows."""
+def _side_by_side(parts: Mapping[str, DataFrame], n_keys: int) -> DataFrame:
+    """A full join of monthly tables in a single shuffle by customer, which also serves the trailing windows.
+
+    `n_keys` is about how many customer-months each table has.
+    """
     marked = stack(rows.withColumn(f"in_{name}", F.lit(True)) for name, rows in parts.items())
     values = {column: f"max({column})" for rows in parts.values() for column in rows.drop(*FEATURE_KEY).columns}
     most_rows = F.greatest(*(F.count(f"in_{name}") for name in parts))
-    by_customer = drop_missing(marked, "customer_id").repartition("customer_id")
+    by_customer = in_bounded_tasks(drop_missing(marked, "customer_id"), ["customer_id"], n_keys * len(parts))
     joined = by_customer.groupBy(*FEATURE_KEY).agg(*named(**values, most_rows=most_rows))
     complaint = F.concat(F.lit("A feature table repeats a month of customer "), F.col("customer_id"))
     return joined.where(F.assert_true(F.col("most_rows") == 1, complaint).isNull()).drop("most_rows")

@@ -7,7 +7,10 @@ import pytest
 from cardmill.ml.training import arrange
 from cardmill.months import Months
 from cardmill.plans.features.backfill import FEATURE_JOBS
+from cardmill.plans.features.modeling import assemble_model_inputs, computed_features
 from cardmill.registry import all_jobs
+from cardmill.sources.scans import scan_period
+from cardmill.sources.tables import read_table
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import write_tables
@@ -97,3 +100,10 @@ def test_daily_payment_statistics_are_computed_in_bounded_tasks(checked, is_boun
 
 def test_the_cubes_of_customers_are_built_in_bounded_tasks(checked, is_bounded):
     assert is_bounded(checked("portfolio_spend_cube"), "customer_id")
+
+
+def test_model_inputs_are_assembled_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded):
+    attributes = scan_period(read_table(small_tasks, portfolio_dir, "customer_attributes"), "date_of_data")
+    monthly = computed_features(small_tasks, portfolio_dir, Months.of("202406"))
+    without_rows = {name: rows.limit(0) for name, rows in monthly.items()}
+    assert is_bounded(assemble_model_inputs(attributes, without_rows), "customer_id")
