@@ -107,3 +107,7 @@ def test_model_inputs_are_assembled_in_bounded_tasks(small_tasks, portfolio_dir,
     monthly = computed_features(small_tasks, portfolio_dir, Months.of("202406"))
     without_rows = {name: rows.limit(0) for name, rows in monthly.items()}
     assert is_bounded(assemble_model_inputs(attributes, without_rows), "customer_id")
+
+
+def test_reversal_groups_are_audited_in_bounded_tasks(checked, is_bounded):
+    assert is_bounded(checked("reversal_audit"), "card_no")
