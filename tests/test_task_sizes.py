@@ -8,6 +8,7 @@ from cardmill.ml.training import arrange
 from cardmill.months import Months
 from cardmill.plans.features.backfill import FEATURE_JOBS
 from cardmill.plans.features.modeling import assemble_model_inputs, computed_features
+from cardmill.plans.limits.uplift import _inputs_as_known_then
 from cardmill.registry import all_jobs
 from cardmill.sources.scans import scan_period
 from cardmill.sources.tables import read_table
@@ -111,3 +112,8 @@ def test_model_inputs_are_assembled_in_bounded_tasks(small_tasks, portfolio_dir,
 
 def test_reversal_groups_are_audited_in_bounded_tasks(checked, is_bounded):
     assert is_bounded(checked("reversal_audit"), "card_no")
+
+
+def test_the_history_behind_the_uplift_is_built_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded):
+    history = _inputs_as_known_then(small_tasks, portfolio_dir)
+    assert is_bounded(history, "customer_id") and is_bounded(history, "customer_id, month")
