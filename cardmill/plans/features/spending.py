@@ -13,8 +13,9 @@ def spending_features(
     transactions: DataFrame, cards: DataFrame, months: Months | None, watch: Watch = unwatched
 ) -> DataFrame:
     """177 statistics for each customer and month with a real purchase."""
-    settled = watch("settled transactions", settled_transactions(transactions, months))
-    return card_scope_stats(watch("purchases", purchases_among(settled, cards, watch)), FEATURE_KEY)
+    settled = settled_transactions(transactions, months)
+    bought = watch("purchases", purchases_among(watch("settled transactions", settled), cards, watch))
+    return card_scope_stats(bought, FEATURE_KEY, settled.count())
 
 
 SPENDING = FeatureJob(

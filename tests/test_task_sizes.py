@@ -117,3 +117,8 @@ def test_reversal_groups_are_audited_in_bounded_tasks(checked, is_bounded):
 def test_the_history_behind_the_uplift_is_built_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded):
     history = _inputs_as_known_then(small_tasks, portfolio_dir)
     assert is_bounded(history, "customer_id") and is_bounded(history, "customer_id, month")
+
+
+def test_wide_spending_rows_are_built_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded):
+    features = FEATURE_JOBS["spending"].compute(small_tasks, portfolio_dir, Months.of("202406"))
+    assert is_bounded(features, "customer_id, month")
