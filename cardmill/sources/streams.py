@@ -1,5 +1,7 @@
 """The source tables as streams of files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.errors import DataCheckError
@@ -27,7 +29,9 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, target: str) ->
         _insist_on_same_file(folder, name, Folder(spark, f"{target}/sources"))
         # A file stream takes a folder or a pattern, but not a file.
         path = f"{parent}/{{{name}}}"
-    files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    # Rounded up where enough batches remain, as a batch of a few leftover files can cost as much as a full one.
+    even_share = min(math.ceil(n_files / MIN_BATCHES), (n_files - 1) // (MIN_BATCHES - 1))
+    files_per_batch = min(max(even_share, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.parquet(path)
 

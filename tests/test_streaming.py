@@ -8,6 +8,7 @@ import pytest
 from cardmill.errors import DataCheckError
 from cardmill.sources.lookups import AppliedLookup
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
+from cardmill.sources.streams import read_stream
 from cardmill.specs import spec_of
 from cardmill.streaming import ledger
 from cardmill.streaming.ledger import BatchExtent
@@ -165,3 +166,13 @@ def test_large_batches_need_no_join_and_survive_a_stop(strained_spark, tmp_path,
         job(strained_spark, data_dir, target=target)
     expected = run_sql(spec_of(job), write_tables(tmp_path / "whole", **tables))
     assert_same_rows(job(strained_spark, data_dir, target=target), expected)
+
+
+@pytest.mark.parametrize(("n_files", "expected"), [(4, [1, 1, 1, 1]), (7, [3, 3, 1])])
+def test_leftover_files_add_no_batch_where_enough_batches_remain(spark, tmp_path, n_files, expected):
+    for number in range(n_files):
+        deliver(tmp_path / "data", "card_transactions", [{"amount": number}])
+    target, sizes = str(tmp_path / "out"), []
+    stream = read_stream(spark, str(tmp_path / "data"), "card_transactions", target)
+    ledger.drain(stream, target, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == expected
