@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.sql_text import named
 from cardmill.operators.dedup import merge_copies, merge_copies_by_sort
 from cardmill.operators.joins import broadcast_if_small, join_null_safe
-from cardmill.operators.skew import HotKeys, Step, join_lookup
+from cardmill.operators.skew import HotKeys, Step, in_bounded_tasks, join_lookup
 from cardmill.operators.validation import Watch, unwatched
 from cardmill.workspace import pin
 
@@ -53,7 +53,8 @@ def flag_cancelled(
     """
     hot_cards = HotKeys.find(transactions, ["card_no"])
     if hot_cards.is_hot is None:
-        flagged = watch(_DISTINCT, _flag_by_window(transactions.repartition("card_no"), REVERSAL_KEY))
+        by_card = in_bounded_tasks(transactions, ["card_no"], hot_cards.n_rows)
+        flagged = watch(_DISTINCT, _flag_by_window(by_card, REVERSAL_KEY))
         return then(flagged if card_facts is None else flagged.join(card_facts, "card_no", "left"))
 
     hot_groups = HotKeys.find(transactions.where(hot_cards.is_hot), REVERSAL_KEY)
@@ -80,7 +81,8 @@ def _flag_by_window(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _flag_in_parts(rows: DataFrame, card_facts: DataFrame | None, hot_cards: HotKeys, watch: Watch) -> DataFrame:
     salted = rows.withColumn("_part", F.pmod(F.hash(*REVERSAL_KEY), hot_cards.n_parts))
-    flagged = watch(_DISTINCT, _flag_by_window(salted.repartition("card_no", "_part"), [*REVERSAL_KEY, "_part"]))
+    by_part = in_bounded_tasks(salted, ["card_no", "_part"], hot_cards.n_rows)
+    flagged = watch(_DISTINCT, _flag_by_window(by_part, [*REVERSAL_KEY, "_part"]))
     if card_facts is not None:
         for_each_part = card_facts.withColumn("_part", F.explode(F.sequence(F.lit(0), hot_cards.n_parts - 1)))
         flagged = flagged.join(for_each_part, ["card_no", "_part"], "left")

@@ -122,3 +122,7 @@ def test_the_history_behind_the_uplift_is_built_in_bounded_tasks(small_tasks, po
 def test_wide_spending_rows_are_built_in_bounded_tasks(small_tasks, portfolio_dir, is_bounded):
     features = FEATURE_JOBS["spending"].compute(small_tasks, portfolio_dir, Months.of("202406"))
     assert is_bounded(features, "customer_id, month")
+
+
+def test_refunds_are_traced_in_bounded_tasks(checked, is_bounded):
+    assert is_bounded(checked("net_spend_monthly"), "card_no")
