@@ -6,6 +6,7 @@ import pytest
 
 from cardmill.ml.cohort import ROW_KEY, TRAINING_MONTHS, read_training_cohort
 from cardmill.ml.training import BOOSTED_TREES, predict_score
+from cardmill.plans.models.propensity import score_reasons
 from cardmill.sources.versions import load_model, save_model
 
 # The JVM only interprets a method of more bytes than this.
@@ -31,3 +32,8 @@ def test_a_saved_model_runs_as_compiled_code_in_an_untuned_session(spark, small_
     predict_score(load_model(untuned, model_dir), rows, ROW_KEY).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_the_variants_behind_the_reasons_are_sorted_once(spark, small_dir, model_dir, capsys):
+    score_reasons(spark, small_dir, model_dir=model_dir).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
