@@ -1,10 +1,13 @@
 """Fitting and applying models takes no more work or memory than their results need."""
 
 import re
+import threading
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from cardmill.ml.cohort import ROW_KEY, TRAINING_MONTHS, read_training_cohort
+from cardmill.ml.search import cross_validate
 from cardmill.ml.training import BOOSTED_TREES, predict_score
 from cardmill.plans.models.propensity import score_reasons
 from cardmill.sources.versions import load_model, save_model
@@ -25,6 +28,19 @@ def model_dir(spark, cohort, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The thread and the number of trees of every boosted fit."""
+    seen, fit = [], GBTClassifier.fit
+
+    def recording(classifier, rows):
+        seen.append((threading.get_ident(), classifier.getMaxIter()))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording)
+    return seen
+
+
 def test_a_saved_model_runs_as_compiled_code_in_an_untuned_session(spark, small_dir, model_dir, capsys):
     untuned = spark.newSession()
     untuned.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
@@ -37,3 +53,12 @@ def test_a_saved_model_runs_as_compiled_code_in_an_untuned_session(spark, small_
 def test_the_variants_behind_the_reasons_are_sorted_once(spark, small_dir, model_dir, capsys):
     score_reasons(spark, small_dir, model_dir=model_dir).explain()
     assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_fits_that_would_overflow_the_cache_take_turns(spark, small_dir, fits):
+    cramped = spark.newSession()
+    cramped.conf.set("spark.cardmill.fitRowsPerCore", "1")
+    rows = read_training_cohort(cramped, small_dir, TRAINING_MONTHS)
+    cross_validate(rows, BOOSTED_TREES, [{"n_trees": 2, "max_depth": 2}], n_folds=2)
+    (first_thread, _), (second_thread, _) = fits
+    assert first_thread == second_thread
