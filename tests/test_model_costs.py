@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from cardmill.ml.cohort import ROW_KEY, TRAINING_MONTHS, read_training_cohort
-from cardmill.ml.search import cross_validate
+from cardmill.ml.search import cross_validate, expand_grid
 from cardmill.ml.training import BOOSTED_TREES, predict_score
 from cardmill.plans.models.propensity import score_reasons
 from cardmill.sources.versions import load_model, save_model
@@ -62,3 +62,12 @@ def test_fits_that_would_overflow_the_cache_take_turns(spark, small_dir, fits):
     cross_validate(rows, BOOSTED_TREES, [{"n_trees": 2, "max_depth": 2}], n_folds=2)
     (first_thread, _), (second_thread, _) = fits
     assert first_thread == second_thread
+
+
+def test_fewer_trees_are_read_off_a_longer_fit_with_the_same_metrics(cohort, fits):
+    settings = expand_grid({"max_depth": (1, 2), "n_trees": (2, 4), "inputs_per_split": ("onethird",)})
+    shared = cross_validate(cohort, BOOSTED_TREES, settings, n_folds=2)
+    assert [n_trees for _, n_trees in fits] == [4] * 4
+    alone = cross_validate(cohort, BOOSTED_TREES, settings[::2], n_folds=2)
+    assert [row[1:] for row in shared.folds if row.setting % 2 == 0] == [row[1:] for row in alone.folds]
+    assert len(shared.folds) == 2 * len(alone.folds) == 16
