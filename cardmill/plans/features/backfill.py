@@ -16,6 +16,7 @@ from cardmill.plans.features.digital import DIGITAL
 from cardmill.plans.features.payment import PAYMENT
 from cardmill.plans.features.publishing import FeatureJob, save_profiles
 from cardmill.plans.features.spending import SPENDING
+from cardmill.session import for_wide_rows
 from cardmill.sources.progress import Progress
 from cardmill.workspace import pin, target_or_scratch
 
@@ -46,6 +47,8 @@ def backfill(
         raise ValueError(f"The jobs must be among {list(FEATURE_JOBS)}, not {list(jobs)}")
     chosen = [job for name, job in FEATURE_JOBS.items() if name in jobs]
     target = target_or_scratch(spark, target, "features")
+    # Generated code is reused only within a session, so all steps share one.
+    session = for_wide_rows(spark)
 
     def fill(job: FeatureJob) -> None:
         build = job.run if profiles else job.store
@@ -55,7 +58,7 @@ def backfill(
         for start in range(0, len(pending), months_per_step)[:max_steps]:
             step = pending[start : start + months_per_step]
             with progress.working_on(step):
-                build(spark, data_dir, Months.of(step), target)
+                build(session, data_dir, Months.of(step), target)
 
     run_together(spark, [partial(fill, job) for job in chosen])
     return stack(_control_totals(job, job.read(spark, target)) for job in chosen)

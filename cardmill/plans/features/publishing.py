@@ -11,6 +11,7 @@ from cardmill.months import Months, MonthSpec
 from cardmill.operators.columns import conform_output
 from cardmill.operators.profiling import profile
 from cardmill.operators.validation import StageCounts, check_row_preservation
+from cardmill.session import for_wide_rows
 from cardmill.sources.partitioned import PartitionedTable
 from cardmill.sources.sinks import write_monthly, write_profile_csv
 from cardmill.sources.tables import read_tables
@@ -47,16 +48,16 @@ class FeatureJob:
 
     def store(self, spark: SparkSession, data_dir: str, months: Months, target: str, **options) -> DataFrame:
         """Replace the given months of the table and return them as stored. `options` go to `build`."""
-        tables = read_tables(spark, data_dir, *self.sources)
+        tables = read_tables(for_wide_rows(spark), data_dir, *self.sources)
         counts = StageCounts()
         rows = counts.watch("output", conform_output(self.build(*tables, months, watch=counts.watch, **options)))
         if self.population:
             rows = pin(rows)
             check_row_preservation(self.population(tables[0], months), rows, f"the {self.name} features")
-        stored = write_monthly(rows, self._path(target), months)
+        write_monthly(rows, self._path(target), months)
         log.info("Stored %d months of %s features", len(months), self.name)
         log.info("Rows: %s. Columns: %s", counts.result(), counts.n_columns)
-        return stored
+        return self.read(spark, target, months)
 
     def run(
         self, spark: SparkSession, data_dir: str, months: MonthSpec, target: str | None, **options

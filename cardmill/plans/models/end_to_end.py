@@ -13,6 +13,7 @@ from cardmill.operators.trailing import HISTORY_MONTHS
 from cardmill.plans.features.backfill import backfill
 from cardmill.plans.features.modeling import attribute_months, modeling_table
 from cardmill.plans.models.propensity import PROPENSITY_TREES, SCORE
+from cardmill.session import for_wide_rows
 from cardmill.sources.partitioned import PartitionedTable
 from cardmill.sources.progress import Progress
 from cardmill.sources.tables import read_table
@@ -34,6 +35,7 @@ def events_to_scores(
     The stages write to `features`, `model_inputs`, `model` and `scores` under `target`. Started again with
     the same target, the job goes on after the last stage that finished; new data needs a new target.
     """
+    caller, spark = spark, for_wide_rows(spark)
     training_months = Months.of(training_months)
     target = target_or_scratch(spark, target, "propensity")
     features, model_dir = f"{target}/features", f"{target}/model"
@@ -64,4 +66,4 @@ def events_to_scores(
             log.info("Starting the stage %s", name)
             with progress.working_on([name]):
                 run()
-    return scores.read()
+    return PartitionedTable(caller, scores.folder.path).read()
