@@ -44,14 +44,16 @@ def flag_cancelled(
     card_facts: DataFrame | None = None,
     then: Step = lambda rows: rows,
     watch: Watch = unwatched,
+    hot_cards: HotKeys | None = None,
 ) -> DataFrame:
     """Merge the copies of each transaction, and say in `is_cancelled` whether its group is cancelled.
 
     Both steps share one shuffle by card. It also serves a left join of `card_facts` by `card_no`, and `then`,
     a further step that treats each card on its own. A hot card is split into parts by group within that same
     shuffle. Only a group that is hot itself, such as a row sent millions of times, is read apart and summed in parts.
+    Pass `hot_cards` if they were already found among these rows, which saves a scan.
     """
-    hot_cards = HotKeys.find(transactions, ["card_no"])
+    hot_cards = hot_cards or HotKeys.find(transactions, ["card_no"])
     if hot_cards.is_hot is None:
         by_card = in_bounded_tasks(transactions, ["card_no"], hot_cards.n_rows)
         flagged = watch(_DISTINCT, _flag_by_window(by_card, REVERSAL_KEY))
@@ -68,10 +70,14 @@ def flag_cancelled(
 
 
 def cancel_reversals(
-    transactions: DataFrame, card_facts: DataFrame | None = None, watch: Watch = unwatched
+    transactions: DataFrame,
+    card_facts: DataFrame | None = None,
+    watch: Watch = unwatched,
+    hot_cards: HotKeys | None = None,
 ) -> DataFrame:
     """The rows of `flag_cancelled` that are not cancelled."""
-    return flag_cancelled(transactions, card_facts, watch=watch).where("NOT is_cancelled").drop("is_cancelled")
+    flagged = flag_cancelled(transactions, card_facts, watch=watch, hot_cards=hot_cards)
+    return flagged.where("NOT is_cancelled").drop("is_cancelled")
 
 
 def _flag_by_window(rows: DataFrame, group: Sequence[str]) -> DataFrame:

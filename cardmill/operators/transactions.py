@@ -1,5 +1,8 @@
 """From raw card transactions to the purchases that count as spend."""
 
+import threading
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from cardmill.functions.codes import merchant_group
@@ -8,6 +11,7 @@ from cardmill.months import Months
 from cardmill.operators.cards import UNLISTED_CARD_TYPE, card_types
 from cardmill.operators.filters import drop_missing, filter_codes, filter_non_negative
 from cardmill.operators.reversals import cancel_reversals
+from cardmill.operators.skew import HotKeys
 from cardmill.operators.validation import Watch, unwatched
 from cardmill.sources.scans import scan_month
 
@@ -38,15 +42,40 @@ def online_transactions(transactions: DataFrame, months: Months | None = None) -
     return settled_transactions(filter_codes(transactions, online_flag="Y"), months).drop("period_no")
 
 
-def purchases_among(settled: DataFrame, cards: DataFrame | None = None, watch: Watch = unwatched) -> DataFrame:
+class HotCards(NamedTuple):
+    """The hot cards and the number of rows among `settled_transactions`, and among `online_transactions`."""
+
+    settled: HotKeys
+    online: HotKeys
+
+
+class CardCounts:
+    """Finds the `HotCards` of one transaction table. Jobs that share an instance count the same months only once."""
+
+    def __init__(self) -> None:
+        self._found: dict[Months | None, HotCards] = {}
+        self._lock = threading.Lock()
+
+    def of(self, transactions: DataFrame, months: Months | None) -> HotCards:
+        with self._lock:
+            if months not in self._found:
+                settled = settled_transactions(transactions, months)
+                self._found[months] = HotCards(*HotKeys.find_among(settled, ["card_no"], ["true", "is_online"]))
+            return self._found[months]
+
+
+def purchases_among(
+    settled: DataFrame, cards: DataFrame | None = None, watch: Watch = unwatched, hot_cards: HotKeys | None = None
+) -> DataFrame:
     """What is left of settled rows without copies, cancelled groups and refunds, with `merchant_group`.
 
     Given the card register, each purchase appears once for every `card_type` of its card.
     """
     if cards is None:
-        standing = cancel_reversals(settled, watch=watch)
+        standing = cancel_reversals(settled, watch=watch, hot_cards=hot_cards)
     else:
-        standing = cancel_reversals(settled, card_types(cards), watch).fillna({"card_type": UNLISTED_CARD_TYPE})
+        typed = cancel_reversals(settled, card_types(cards), watch, hot_cards)
+        standing = typed.fillna({"card_type": UNLISTED_CARD_TYPE})
     return filter_non_negative(standing).withColumn("merchant_group", merchant_group())
 
 

@@ -1,6 +1,7 @@
 """Jobs that work on all four feature tables at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from cardmill.functions.numbers import TOTAL_TYPE
 from cardmill.functions.sql_text import named
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.joins import stack
+from cardmill.operators.transactions import CardCounts
 from cardmill.plans.features.account import ACCOUNT
 from cardmill.plans.features.digital import DIGITAL
 from cardmill.plans.features.payment import PAYMENT
@@ -45,7 +47,7 @@ def backfill(
     wanted = Months.of(months).labels
     if not jobs or set(jobs) - set(FEATURE_JOBS):
         raise ValueError(f"The jobs must be among {list(FEATURE_JOBS)}, not {list(jobs)}")
-    chosen = [job for name, job in FEATURE_JOBS.items() if name in jobs]
+    chosen = _sharing_card_counts(job for name, job in FEATURE_JOBS.items() if name in jobs)
     target = target_or_scratch(spark, target, "features")
     # Generated code is reused only within a session, so all steps share one.
     session = for_wide_rows(spark)
@@ -95,6 +97,15 @@ def feature_profiles(spark: SparkSession, data_dir: str, target: str | None = No
     return profiles
 
 
+def _sharing_card_counts(jobs: Iterable[FeatureJob]) -> list[FeatureJob]:
+    """The jobs for one run, in which those that read the transactions count them only once between them."""
+    counts = CardCounts()
+    return [
+        replace(job, build=partial(job.build, card_counts=counts)) if "card_transactions" in job.sources else job
+        for job in jobs
+    ]
+
+
 def _control_totals(job: FeatureJob, stored: DataFrame) -> DataFrame:
     # The column holds whole cents, so adding it up as a decimal makes the total independent of row order.
     totals = stored.groupBy("date_of_data").agg(

@@ -8,7 +8,7 @@ from cardmill.functions.measures import online_promo_share
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.joins import merge_populations
 from cardmill.operators.spend_stats import segment_stats
-from cardmill.operators.transactions import online_transactions, purchases_among
+from cardmill.operators.transactions import CardCounts, online_transactions, purchases_among
 from cardmill.operators.validation import Watch, unwatched
 from cardmill.plans.features.publishing import FEATURE_KEY, FeatureJob
 from cardmill.sources.scans import scan_month
@@ -22,12 +22,17 @@ def channel_counts(responses: DataFrame) -> DataFrame:
 
 
 def digital_features(
-    transactions: DataFrame, responses: DataFrame, months: Months | None, watch: Watch = unwatched
+    transactions: DataFrame,
+    responses: DataFrame,
+    months: Months | None,
+    watch: Watch = unwatched,
+    card_counts: CardCounts | None = None,
 ) -> DataFrame:
     """63 statistics for each customer and month with an online purchase or a promotion response."""
     online = online_transactions(transactions, months)
-    bought = watch("online purchases", purchases_among(watch("online transactions", online), watch=watch))
-    spend = segment_stats(bought, FEATURE_KEY, tag="_ol", n_rows=online.count())
+    hot_cards = (card_counts or CardCounts()).of(transactions, months).online
+    bought = purchases_among(watch("online transactions", online), watch=watch, hot_cards=hot_cards)
+    spend = segment_stats(watch("online purchases", bought), FEATURE_KEY, tag="_ol", n_rows=hot_cards.n_rows)
     responses = watch("promotion responses", scan_month(responses, "sent_date", months))
     promotions = channel_counts(watch("distinct promotion responses", responses.distinct()))
     return merge_populations(spend, promotions, FEATURE_KEY)

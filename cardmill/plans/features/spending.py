@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.months import Months, MonthSpec
 from cardmill.operators.spend_stats import card_scope_stats
-from cardmill.operators.transactions import purchases_among, settled_transactions
+from cardmill.operators.transactions import CardCounts, purchases_among, settled_transactions
 from cardmill.operators.validation import Watch, unwatched
 from cardmill.plans.features.publishing import FEATURE_KEY, FeatureJob
 
 
 def spending_features(
-    transactions: DataFrame, cards: DataFrame, months: Months | None, watch: Watch = unwatched
+    transactions: DataFrame,
+    cards: DataFrame,
+    months: Months | None,
+    watch: Watch = unwatched,
+    card_counts: CardCounts | None = None,
 ) -> DataFrame:
     """177 statistics for each customer and month with a real purchase."""
     settled = settled_transactions(transactions, months)
-    bought = watch("purchases", purchases_among(watch("settled transactions", settled), cards, watch))
-    return card_scope_stats(bought, FEATURE_KEY, settled.count())
+    hot_cards = (card_counts or CardCounts()).of(transactions, months).settled
+    bought = watch("purchases", purchases_among(watch("settled transactions", settled), cards, watch, hot_cards))
+    return card_scope_stats(bought, FEATURE_KEY, hot_cards.n_rows)
 
 
 SPENDING = FeatureJob(

@@ -1,5 +1,7 @@
 """Comparing a job's result with its SQL statement."""
 
+import uuid
+from collections.abc import Callable
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.sources.schemas import SCHEMAS
 from cardmill.sources.tables import table_path
@@ -52,6 +54,21 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows all of its Spark jobs read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, listed = context._jsc.sc().statusStore(), context._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    jobs = [job for job in listed(status.jobsList(None)) if job.jobTags().contains(tag)]
+    stages = {stage for job in jobs for stage in listed(job.stageIds())}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any row order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
