@@ -92,7 +92,8 @@ def feature_profiles(spark: SparkSession, data_dir: str, target: str | None = No
     def describe(job: FeatureJob) -> DataFrame:
         return pin(job.describe(job.store(spark, data_dir, Months.of(job.months), target)))
 
-    profiles = stack(run_together(spark, [partial(describe, job) for job in FEATURE_JOBS.values()]))
+    jobs = _sharing_card_counts(FEATURE_JOBS.values())
+    profiles = stack(run_together(spark, [partial(describe, job) for job in jobs]))
     save_profiles(profiles, target)
     return profiles
 

@@ -5,7 +5,7 @@ import pytest
 from cardmill.months import Months
 from cardmill.operators.skew import HotKeys
 from cardmill.operators.transactions import CardCounts, online_transactions, settled_transactions
-from cardmill.plans.features.backfill import FEATURE_JOBS, backfill
+from cardmill.plans.features.backfill import FEATURE_JOBS, backfill, feature_profiles
 from cardmill.specs import spec_of
 from tests.compare import assert_same_rows, rows_of, rows_read, run_sql
 from tests.samples import frame, write_tables
@@ -43,6 +43,14 @@ def test_a_backfill_reads_the_transactions_once_to_count_and_once_for_each_table
     assert_same_rows(fill(), run_sql(spec_of(backfill), sales_dir))
 
 
+def test_profiles_read_the_transactions_once_to_count_and_once_for_each_table(spark, tmp_path):
+    # Two customers leave so few stored rows that reading them back adds up to less than one more pass.
+    sales = [*(row | {"customer_id": 1} for row in TRANSACTIONS), *ODD_ROWS]
+    data_dir, found = write_tables(tmp_path, card_transactions=sales), []
+    assert rows_read(spark, lambda: found.append(feature_profiles(spark, data_dir))) // len(sales) == 3
+    assert_same_rows(found[0], run_sql(spec_of(feature_profiles), data_dir))
+
+
 def test_the_shared_pass_finds_what_each_table_would_find_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.cardmill.hotKeyRows", "20")
