Plan large batches of stream_spending_totals from counts per day

Symptom: stream_spending_totals read the rows of a large batch seven times, and the stored rows of its days six times.
Evidence: both range shuffles first read their input to sample it, and two more passes searched all rows for hot keys; at 10 times sf0.1, 3.5 million transactions led to 45.1 million rows read.
Fix: the passes that counted the batch and the stored rows now count by day. Those counts cut the days into even tasks without sampling and limit the hot-key search to crowded days. The other streams that keep a ledger share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1365 -> 1195 s, shuffle 5.64 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 4.53 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 315 MB; at 6 GB of input CPU 5786 -> 5086 s, shuffle 34.93 -> 35.41 GB, spill 0.00 -> 0.00 GB, read 49.43 -> 27.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1372 -> 1178 s, shuffle 5.52 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.23 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -4,41 +4,67 @@ Under its target a job keeps three tables. `ledger` has the distinct rows, in fi
 each owner's totals per day. `current` has the results. A batch reads only its own days of the ledger, adds new totals
 for the owners and days that it touches, and builds those owners' months from the totals.
 
-A small batch picks out its rows by broadcast joins. A large one joins nothing: it shuffles once for each table.
+A small batch picks out its rows by broadcast joins. A large one shuffles once for each table instead, and one count
+of its rows by day tells it how to cut them into tasks and where a key can be hot.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.dates import month_label
 from cardmill.operators.columns import stamp_month
 from cardmill.operators.dedup import latest_per_key
 from cardmill.operators.joins import broadcast_if_small, join_null_safe, stack
-from cardmill.operators.skew import HotKeys, Step, in_bounded_tasks, spread_out, tasks_for
+from cardmill.operators.skew import HotKeys, Step, hot_threshold, in_bounded_tasks, spread_out, tasks_for
 from cardmill.settings import BROADCAST_ROWS
 from cardmill.sources.partitioned import BatchTable, PartitionedTable
+from cardmill.sources.tables import small_table
+
+_TASK = "_task"
 
 
 class BatchExtent(NamedTuple):
-    """The months and days of a batch, and whether a count showed it to be small enough to broadcast."""
+    """The months and days of a batch, and whether a count showed it to be small enough to broadcast.
+
+    `day_sizes` counts its rows by day. For a large batch, that includes what earlier ones stored for those days.
+    """
 
     months: list[str]
     day_column: str
-    days: list[str]
+    day_sizes: Counter[date]
     is_small: bool
 
     def rows_in(self, ledger: BatchTable, batches: range) -> DataFrame:
         """The rows that the given batches stored for these days. The Parquet reader skips all other days."""
-        listed = ", ".join(f"DATE '{day}'" for day in self.days) or "NULL"
-        return ledger.read(self.months, batches).where(f"{self.day_column} IN ({listed})")
+        return self._on_days(ledger.read(self.months, batches), self.day_sizes)
 
-    def in_day_order(self, rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-        """Bring equal `keys` of a day together, in tasks of neighbouring days that can be stored as they are."""
-        order = dict.fromkeys([self.day_column, *keys])
-        return rows.repartitionByRange(tasks_for(rows.sparkSession, n_rows), *order)
+    def find_hot(self, rows: DataFrame, keys: Sequence[str]) -> Column | None:
+        """`HotKeys.is_hot` for keys that include the day. No key outgrows its day, so only crowded days are read."""
+        threshold = hot_threshold(rows.sparkSession, self.day_sizes.total())
+        crowded = [day for day, size in self.day_sizes.items() if size > threshold]
+        return HotKeys.find(self._on_days(rows, crowded), keys).is_hot
+
+    def in_day_order(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Bring equal `keys` of a day together, in tasks of neighbouring days that can be stored as they are.
+
+        The days are laid end to end and cut into even tasks, and a hash of `keys` places a row within its day.
+        Unlike a range partitioning, that needs no pass to sample the rows. Group by `_task` too to keep them in place.
+        """
+        spark, n_rows = rows.sparkSession, self.day_sizes.total()
+        n_tasks = tasks_for(spark, n_rows)
+        days = sorted(self.day_sizes)
+        sizes = [self.day_sizes[day] for day in days]
+        spans = small_table(spark, zip(days, sizes, accumulate(sizes), strict=True), "_day date, _size long, _end long")
+        placed = rows.join(F.broadcast(spans), F.unix_date(self.day_column) == F.unix_date("_day"), "left")
+        place = F.col("_end") - F.col("_size") + F.pmod(F.xxhash64(*keys), F.col("_size"))
+        task = F.coalesce(place * n_tasks / n_rows, F.lit(0)).cast("int")
+        return placed.select(*rows.columns, task.alias(_TASK)).repartitionById(n_tasks, _TASK)
 
     def store(self, table: BatchTable, rows: DataFrame, batch_id: int) -> None:
         """Add rows, sorted by day. Spark would leave all months of a small batch to one task, so they are dealt out.
@@ -48,17 +74,22 @@ class BatchExtent(NamedTuple):
         dealt = spread_out(rows, table.column) if self.is_small else rows
         table.add(dealt, batch_id, regroup=False, order_by=[self.day_column])
 
+    def _on_days(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+        return rows.where(f"{self.day_column} IN ({listed})")
+
 
 class Rollup(NamedTuple):
     """How results follow from distinct rows that have an `owner`, a `day` and a `month`.
 
-    `per_day` reduces the rows of each owner, month and day to exactly one, even where none of them counts.
+    `per_day` gets the rows and the columns that tell each owner, month and day apart. It reduces every such group to
+    exactly one row, even where none of its rows counts.
     `per_month` turns those into results, treating each owner and month on its own.
     """
 
     owner: str
     day: str
-    per_day: Step
+    per_day: Callable[[DataFrame, Sequence[str]], DataFrame]
     per_month: Step
 
 
@@ -76,21 +107,19 @@ def with_month_label(rows: DataFrame) -> DataFrame:
 def add_new_rows(ledger: BatchTable, batch: DataFrame, batch_id: int, day: str) -> BatchExtent:
     """Store, once each, the rows of the batch that no earlier batch brought. `day` names their date."""
     ledger.declare(batch.schema)
-    summary = batch.agg(F.collect_set(ledger.column), F.collect_set(day).cast("array<string>"), F.count("*"))
-    months, days, n_rows = summary.first()
-    extent = BatchExtent(sorted(months), day, sorted(days), n_rows <= BROADCAST_ROWS.of(batch.sparkSession))
+    extent = _extent_of(batch, ledger, batch_id, day)
     stored = extent.rows_in(ledger, range(batch_id))
     if extent.is_small:
         fingerprint = F.xxhash64(*batch.columns)
         arrived = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
         stored = stored.join(arrived, fingerprint == F.col("_fingerprint"), "left_semi")
-    elif (is_hot := HotKeys.find(batch, batch.columns).is_hot) is not None:
+    elif (is_hot := extent.find_hot(batch, batch.columns)) is not None:
         batch = stack([batch.where(~is_hot), batch.where(is_hot).distinct()])
     both = stack([batch.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))])
     if not extent.is_small:
-        both = extent.in_day_order(both, batch.columns, n_rows + stored.count())
-    distinct = both.groupBy(*batch.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
-    extent.store(ledger, distinct.where("NOT _is_stored").drop("_is_stored"), batch_id)
+        both = extent.in_day_order(both, batch.columns)
+    distinct = both.groupBy(*both.drop("_is_stored").columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
+    extent.store(ledger, distinct.where("NOT _is_stored").select(*batch.columns), batch_id)
     return extent
 
 
@@ -127,22 +156,41 @@ def rebuild_owners(owners: DataFrame, target: str, rollup: Rollup) -> None:
         _rebuild(target, rollup, keys, totals.partitions_of(keys))
 
 
+def _extent_of(batch: DataFrame, ledger: BatchTable, batch_id: int, day: str) -> BatchExtent:
+    counts = batch.groupBy(ledger.column, day).count().collect()
+    months = sorted({row[ledger.column] for row in counts} - {None})
+    is_small = sum(row["count"] for row in counts) <= BROADCAST_ROWS.of(batch.sparkSession)
+    extent = BatchExtent(months, day, _day_sizes(counts, day), is_small)
+    if is_small:
+        return extent
+    stored_counts = extent.rows_in(ledger, range(batch_id)).groupBy(day).count().collect()
+    return extent._replace(day_sizes=_day_sizes([*counts, *stored_counts], day))
+
+
+def _day_sizes(counts: Iterable[Row], day: str) -> Counter[date]:
+    sizes: Counter[date] = Counter()
+    for row in counts:
+        if row[day] is not None:
+            sizes[row[day]] += row["count"]
+    return sizes
+
+
 def _changed_days(ledger: BatchTable, extent: BatchExtent, batch_id: int, rollup: Rollup) -> DataFrame:
     """The totals of the owners and days for which a batch has stored rows."""
     key = [rollup.owner, "month", rollup.day]
     arrived = extent.rows_in(ledger, range(batch_id, batch_id + 1))
     if extent.is_small:
         so_far = extent.rows_in(ledger, range(batch_id + 1))
-        return rollup.per_day(join_null_safe(so_far, F.broadcast(arrived.select(*key)), key, "left_semi"))
+        return rollup.per_day(join_null_safe(so_far, F.broadcast(arrived.select(*key)), key, "left_semi"), key)
 
     so_far = stack([arrived.withColumn("_is_new", F.lit(True)), extent.rows_in(ledger, range(batch_id))])
-    hot = HotKeys.find(so_far, key)
-    ordinary = so_far if hot.is_hot is None else so_far.where(~hot.is_hot)
-    together = extent.in_day_order(ordinary, [rollup.owner], hot.n_rows)
-    changed = together.withColumn("_is_new", F.bool_or("_is_new").over(Window.partitionBy(*key))).where("_is_new")
-    days = rollup.per_day(changed.drop("_is_new"))
+    is_hot = extent.find_hot(so_far, key)
+    together = extent.in_day_order(so_far if is_hot is None else so_far.where(~is_hot), [rollup.owner, rollup.day])
+    in_task = [*key, _TASK]
+    changed = together.withColumn("_is_new", F.bool_or("_is_new").over(Window.partitionBy(*in_task))).where("_is_new")
+    days = rollup.per_day(changed.drop("_is_new"), in_task).drop(_TASK)
     # The few hot days are added up where their rows lie, whether or not they have changed.
-    return days if hot.is_hot is None else days.unionByName(rollup.per_day(so_far.where(hot.is_hot).drop("_is_new")))
+    return days if is_hot is None else days.unionByName(rollup.per_day(so_far.where(is_hot).drop("_is_new"), key))
 
 
 def _rebuild(target: str, rollup: Rollup, keys: DataFrame, months: list[str]) -> None:

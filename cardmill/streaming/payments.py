@@ -1,5 +1,7 @@
 """What is kept current from the stream of payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.functions.dates import DUE_DAY
@@ -20,9 +22,9 @@ def stream_payment_cycles(
     return keep_current(stream, target, Rollup("customer_id", "payment_date", _paid_per_day, _paid_per_cycle))
 
 
-def _paid_per_day(payments: DataFrame) -> DataFrame:
+def _paid_per_day(payments: DataFrame, key: Sequence[str]) -> DataFrame:
     totals = named(n="count(payment_amount)", total="sum(payment_amount)", top="max(payment_amount)")
-    return payments.groupBy(*CYCLE, "payment_date").agg(*totals)
+    return payments.groupBy(*key).agg(*totals)
 
 
 def _paid_per_cycle(days: DataFrame) -> DataFrame:

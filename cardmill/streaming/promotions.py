@@ -1,5 +1,7 @@
 """Joining the streams of promotion responses and card transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ def stream_promo_conversions(spark: SparkSession, data_dir: str, target: str | N
     return keep_current(events, target, rollup).drop("date_of_data")
 
 
-def _events_per_day(events: DataFrame) -> DataFrame:
-    return events.groupBy("customer_id", "month", "day").agg(
+def _events_per_day(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    return events.groupBy(*key).agg(
         *named(sent_date="max(sent_date)", bought_on="max(sales_date)", n="count(amount)", amount="sum(amount)")
     )
 

@@ -1,5 +1,7 @@
 """What is kept current from the stream of card transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +67,13 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str, target: str | None =
     return keep_current(_settled(drop_missing(stream, "card_no", "amount")), target, rollup)
 
 
-def _spend_per_day(transactions: DataFrame) -> DataFrame:
+def _spend_per_day(transactions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Reversal groups are added up before they are judged, so no task needs a whole group, however large."""
-    groups = transactions.withColumn("spent", F.expr("IF(amount >= 0, amount, NULL)")).groupBy(*REVERSAL_KEY, "month")
+    spent = transactions.withColumn("spent", F.expr("IF(amount >= 0, amount, NULL)"))
+    groups = spent.groupBy(*dict.fromkeys([*REVERSAL_KEY, *key]))
     figures = {"n": "count(spent)", "total": "sum(spent)", "top": "max(spent)", "low": "min(spent)"}
     standing = groups.agg(*named(**{name: f"IF({is_cancelled()}, NULL, {value})" for name, value in figures.items()}))
-    days = standing.groupBy("customer_id", "month", "sales_date")
+    days = standing.groupBy(*key)
     return days.agg(*named(n="sum(n)", total="sum(total)", top="max(top)", low="min(low)"))
 
 
@@ -87,8 +90,8 @@ def _spend_per_month(days: DataFrame) -> DataFrame:
     )
 
 
-def _net_per_day(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("card_no", "month", "sales_date").agg(*named(spent="sum(amount)"))
+def _net_per_day(transactions: DataFrame, key: Sequence[str]) -> DataFrame:
+    return transactions.groupBy(*key).agg(*named(spent="sum(amount)"))
 
 
 def _first_days_over_limit(days: DataFrame, limits: DataFrame) -> DataFrame:

@@ -1,14 +1,22 @@
 """Jobs read their tables no more often than they need to. All rows here are made up."""
 
+from collections import Counter
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from cardmill.months import Months
 from cardmill.operators.skew import HotKeys
 from cardmill.operators.transactions import CardCounts, online_transactions, settled_transactions
 from cardmill.plans.features.backfill import FEATURE_JOBS, backfill, feature_profiles
+from cardmill.sources.partitioned import BatchTable
+from cardmill.sources.tables import small_table
 from cardmill.specs import spec_of
+from cardmill.streaming.ledger import BatchExtent
+from cardmill.streaming.transactions import stream_spending_totals
 from tests.compare import assert_same_rows, rows_of, rows_read, run_sql
-from tests.samples import frame, write_tables
+from tests.samples import deliver, frame, write_tables
 
 JUNE = Months.of("202406")
 ODD_ROWS = [
@@ -63,3 +71,57 @@ def test_the_shared_pass_finds_what_each_table_would_find_alone(spark):
         assert rows_of(rows.where(shared.is_hot).where("card_no IN (1, 2)").select("card_no").distinct()) == [(card,)]
         assert rows.where(shared.n_parts != alone.n_parts).isEmpty()
     assert [hot.n_rows for hot in counts.of(transactions, Months.of("202405"))] == [0, 0]
+
+
+@pytest.fixture
+def large_batches(spark):
+    """A session in which every batch of a stream counts as large, and a task should hold few rows."""
+    session = spark.newSession()
+    session.conf.set("spark.cardmill.broadcastRows", "0")
+    session.conf.set("spark.cardmill.taskRows", "500")
+    return session
+
+
+def test_a_large_batch_is_read_once_to_count_and_once_for_each_shuffle(large_batches, tmp_path, monkeypatch, capsys):
+    def explaining(table, rows, *arguments, **options):
+        rows.explain()
+        return add(table, rows, *arguments, **options)
+
+    def stream():
+        return stream_spending_totals(large_batches, str(tmp_path / "data"), str(tmp_path / "out"))
+
+    add = BatchTable.add
+    monkeypatch.setattr(BatchTable, "add", explaining)
+    # The daily and monthly totals are so few that reading them adds up to less than one more pass.
+    sales = [{"ref_no": number, "sales_date": 20240601 + number % 20, "amount": 2} for number in range(2000)]
+    deliver(tmp_path / "data", "card_transactions", sales + ODD_ROWS)
+    assert rows_read(large_batches, stream) // len(sales) == 3
+
+    reversals = [row | {"amount": -1 - row["ref_no"] % 3, "reverse_adj": "3"} for row in sales]
+    deliver(tmp_path / "data", "card_transactions", reversals + ODD_ROWS * 2)
+    assert rows_read(large_batches, stream) // len(sales + reversals) == 3
+    assert capsys.readouterr().out.count("+- Exchange") == 4
+
+    whole = write_tables(tmp_path / "whole", card_transactions=sales + reversals + ODD_ROWS)
+    assert_same_rows(stream(), run_sql(spec_of(stream_spending_totals), whole))
+
+
+def test_counted_days_are_cut_into_even_tasks_of_neighbouring_days(large_batches):
+    sizes = Counter({date(2024, 6, day): 3000 if day == 9 else 100 for day in range(1, 31)})
+    days = [*sizes.elements(), None]
+    rows = small_table(large_batches, enumerate(days), "owner long, day date")
+    dealt = BatchExtent(["202406"], "day", sizes, False).in_day_order(rows, ["owner"])
+    tasks = sorted(dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("day"), F.max("day")).collect())
+    assert sum(size for _, size, *_ in tasks) == len(days)
+    assert max(size for _, size, *_ in tasks) < 600
+    edges = [day for _, _, *ends in tasks for day in ends]
+    assert edges == sorted(edges)
+
+
+def test_a_hot_key_is_found_on_a_crowded_day(large_batches):
+    large_batches.conf.set("spark.cardmill.hotKeyRows", "100")
+    events = [*((owner, date(2024, 6, 1 + owner % 30)) for owner in range(2400)), *[(None, date(2024, 6, 9))] * 600]
+    rows = small_table(large_batches, events, "owner long, day date")
+    extent = BatchExtent(["202406"], "day", Counter(day for _, day in events), False)
+    ordinary = rows.where(~extent.find_hot(rows, ["owner", "day"]))
+    assert ordinary.where("owner IS NULL").isEmpty() and ordinary.count() > 2300
